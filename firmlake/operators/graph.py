@@ -1,0 +1,142 @@
+"""Walks over parent links and connected groups, in a logarithmic number of joins.
+
+Each pass is written to the shared scratch folder, so plans stay short and a lost executor costs
+only the pass under way. Joins are salted, since most paths end at a few top nodes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmlake.operators.skew import measure_keys, salted_join
+from firmlake.operators.union import union_all
+from firmlake.sources.scratch import materialize
+
+
+def find_roots(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Follow ``parent`` from every ``node`` to one that has none: ``root`` and ``hops``.
+
+    ``links`` has one row per node within each ``scope``. Nodes whose chain breaks off or runs
+    into a ring are left out. Every pass doubles the distance that the unsettled nodes have
+    covered; a pass that settles none proves that the rest circle.
+    """
+    at_root = F.col("parent").isNull()
+    pointers = materialize(
+        links.select(
+            *scope,
+            "node",
+            F.coalesce("parent", "node").alias("root"),
+            (~at_root).cast("long").alias("hops"),
+            at_root.alias("settled"),
+        )
+    )
+    keys = [*scope, "root"]
+    settled, unsettled_before = [], None
+    while True:
+        settled.append(pointers.where("settled"))
+        unsettled = pointers.where(~F.col("settled"))
+        load = measure_keys(unsettled, keys)
+        if load.rows in (0, unsettled_before):
+            return union_all(settled).select(*scope, "node", "root", F.col("hops").cast("int"))
+        unsettled_before = load.rows
+        onward = union_all([*settled, unsettled]).select(
+            *scope, F.col("node").alias("root"), F.struct("root", "hops", "settled").alias("onward")
+        )
+        pointers = materialize(
+            salted_join(unsettled, onward, keys, load=load).select(
+                *scope,
+                "node",
+                "onward.root",
+                (F.col("hops") + F.col("onward.hops")).alias("hops"),
+                "onward.settled",
+            )
+        )
+
+
+def find_ancestors(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Every other node that a ``node`` reaches by ``parent`` links: ``ancestor``, ``distance``.
+
+    ``links`` has at most one row per node within each ``scope``. Knowing all ancestors up to some
+    distance, those of the farthest one give all up to twice that distance. A ring is followed
+    once.
+    """
+    paths = materialize(
+        links.where(F.col("node") != F.col("parent")).select(
+            *scope, "node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance")
+        )
+    )
+    keys = [*scope, "via"]
+    reach = 1
+    while True:
+        farthest = paths.where(F.col("distance") == reach).select(
+            *scope, "node", F.col("ancestor").alias("via")
+        )
+        load = measure_keys(farthest, keys)
+        if not load.rows:
+            return paths
+        beyond = (
+            salted_join(farthest, paths.withColumnRenamed("node", "via"), keys, load=load)
+            .where(F.col("node") != F.col("ancestor"))
+            .select(*scope, "node", "ancestor", (F.col("distance") + reach).alias("distance"))
+        )
+        paths = materialize(
+            paths.unionByName(beyond)
+            .groupBy(*scope, "node", "ancestor")
+            .agg(F.min("distance").alias("distance"))
+        )
+        reach *= 2
+
+
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """For every ``node`` of the undirected (``node``, ``neighbor``) edges, its group's ``least``.
+
+    The least node of a group has no row itself. Alternates the large-star and small-star steps of
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), until every group is a
+    star around its least node.
+    """
+    edges = materialize(_descending(edges))
+    while not _are_stars(edges):
+        edges = materialize(_small_star(materialize(_large_star(edges))))
+    return edges.withColumnRenamed("neighbor", "least")
+
+
+def _descending(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its greater end to its lesser."""
+    ends = edges.columns
+    return (
+        edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbor"))
+        .where(F.col("node") != F.col("neighbor"))
+        .distinct()
+    )
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.union(edges.select("neighbor", "node"))
+
+
+def _with_least(edges: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+    least = neighborhoods.groupBy("node").agg(F.min(F.least("node", "neighbor")).alias("least"))
+    return salted_join(edges, least, ["node"])
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Attach every node's greater neighbors to the least node it sees."""
+    upward = edges.select("neighbor", "node").toDF("node", "neighbor")
+    return _descending(_with_least(upward, _both_ways(edges)).select("neighbor", "least"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach every node and its lesser neighbors to the least of them."""
+    ends = F.explode(F.array("node", "neighbor"))
+    return _descending(_with_least(edges, edges).select(ends, "least"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lesser neighbor has no other neighbor."""
+    degrees = _both_ways(edges).groupBy("node").agg(
+        F.count("*").alias("degree"), F.min("neighbor").alias("least")
+    )
+    return degrees.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()

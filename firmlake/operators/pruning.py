@@ -1,0 +1,23 @@
+"""Semi and anti joins that become scan filters when the other side is short."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmlake.operators.skew import salted_join
+
+MAX_LISTED_VALUES = 5_000
+
+
+def where_in(rows: DataFrame, column: str, values: DataFrame, negate: bool = False) -> DataFrame:
+    """The rows whose non-null ``column`` is (or is not) among that column of ``values``.
+
+    Up to ``MAX_LISTED_VALUES`` become a literal list, so that partitions are skipped and nothing
+    is shuffled. More are joined.
+    """
+    listed = [row[0] for row in values.select(column).take(MAX_LISTED_VALUES + 1)]
+    if len(listed) > MAX_LISTED_VALUES:
+        return salted_join(rows, values, [column], "left_anti" if negate else "left_semi")
+    is_listed = F.col(column).isin(listed)
+    return rows.where(~is_listed if negate else is_listed)

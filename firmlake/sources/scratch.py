@@ -1,0 +1,48 @@
+"""Intermediate results, kept where every executor can reach them."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``; only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="firmlake-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The name of a fresh folder below the shared one."""
+    return f"{shared_folder(spark)}/firmlake/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a written table.
+
+    It outlives any executor, later steps read only the columns they need, and the planner sees
+    its true size when it decides whether to broadcast it.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Share one computation between several writes. Lost blocks are recomputed from lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

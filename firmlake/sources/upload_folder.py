@@ -1,0 +1,46 @@
+"""A folder tree of uploaded files, read as the ``upload_files`` table."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firmlake.functions.dates import as_utc
+from firmlake.sources import folders
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file below ``folder``: upload_id, folder, file_name, modified_at and content.
+
+    Files are read whole and parsed later, so one corrupt file cannot fail or reshape the read.
+    As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are not seen.
+    """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return _as_uploads(files, folder)
+
+
+def watch_upload_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The same rows as a stream. ``options`` go to Spark's file source."""
+    files = spark.readStream.load(
+        folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, **options
+    )
+    return _as_uploads(files, folder)
+
+
+def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
+    (root,) = folders.find(files.sparkSession, folder)
+    relative = F.substr("path", F.lit(len(root) + 2))
+    return files.select(
+        F.xxhash64(relative, "modificationTime").alias("upload_id"),
+        F.regexp_replace(relative, r"/?[^/]*\z", "").alias("folder"),
+        F.substring_index(relative, "/", -1).alias("file_name"),
+        as_utc(F.col("modificationTime")).alias("modified_at"),
+        _as_text(F.col("content")).alias("content"),
+    )
+
+
+def _as_text(content: Column) -> Column:
+    """UTF-8 without a byte order mark; broken sequences become replacement characters."""
+    return F.ltrim(F.make_valid_utf8(content.cast("string")), F.lit("\N{BYTE ORDER MARK}"))
