@@ -18,7 +18,9 @@ def time_increments(rows: DataFrame, column: str, count: int) -> list[DataFrame]
     if count == 1:
         return [rows]
     quantiles = F.percentile_approx(column, [step / count for step in range(1, count)], 1000)
-    texts = rows.agg(quantiles.cast("array<string>")).first()[0] or []
+    texts = rows.agg(quantiles.cast("array<string>")).first()[0]
+    if texts is None:
+        return [rows] * count
     cuts = [F.lit(text).cast("timestamp_ntz") for text in texts]
     increments = []
     for after, through in pairwise([None, *cuts, None]):

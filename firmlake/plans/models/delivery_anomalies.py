@@ -35,14 +35,22 @@ def _spread(values: str, center: Column) -> Column:
     return _median(F.transform(values, lambda value: F.abs(value - center))) * _MAD_TO_SIGMA
 
 
-def _binomial_score(hits: Column, trials: Column, rate: Column) -> Column:
-    """The signed root of the deviance, which unlike a z-score stays sober for few trials."""
+def _surprise(observed: Column, expected: Column) -> Column:
+    return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
-    def term(observed: Column, expected: Column) -> Column:
-        return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
-    deviance = 2 * (term(hits, trials * rate) + term(trials - hits, trials * (1 - rate)))
-    return F.signum(hits - trials * rate) * F.sqrt(F.abs(deviance))
+def _share_score(hits: Column, trials: Column, share: Column) -> Column:
+    """The signed root of the binomial deviance, which unlike a z-score holds for few trials."""
+    expected = trials * share
+    deviance = 2 * (_surprise(hits, expected) + _surprise(trials - hits, trials - expected))
+    return F.signum(hits - expected) * F.sqrt(F.abs(deviance))
+
+
+def _count_score(count: Column, usual: Column, relative_spread: Column) -> Column:
+    """The same for a negative binomial count, which varies by chance and by ``relative_spread``."""
+    shape = 1 / relative_spread**2
+    deviance = 2 * (_surprise(count, usual) - _surprise(count + shape, usual + shape))
+    return F.signum(count - usual) * F.sqrt(F.abs(deviance))
 
 
 def _with_habits(deliveries: DataFrame) -> DataFrame:
@@ -88,15 +96,11 @@ def delivery_anomaly_detection(
     much in size for the feed to stand in.
     """
     documents, usual, usual_lag = F.col("documents"), F.col("usual_documents"), F.col("usual_lag_days")
-    # Small counts vary by chance alone, by one over their root on a log scale.
-    volume_spread = F.hypot(
-        F.greatest(_spread("past_volumes", F.log(usual)), F.lit(_MIN_VOLUME_SPREAD)),
-        1 / F.sqrt(usual),
-    )
+    volume_spread = F.greatest(_spread("past_volumes", F.log(usual)), F.lit(_MIN_VOLUME_SPREAD))
     own_lag_spread = F.when(F.col("history") >= MIN_HISTORY, _spread("past_lags", usual_lag))
     scores = {
-        "volume_score": F.log(documents / usual) / volume_spread,
-        "invalid_score": _binomial_score(F.col("invalid"), documents, F.col("usual_invalid_share")),
+        "volume_score": _count_score(documents, usual, F.col("volume_spread")),
+        "invalid_score": _share_score(F.col("invalid"), documents, F.col("usual_invalid_share")),
         "lag_score": (F.col("lag_days") - usual_lag)
         / F.greatest(own_lag_spread, F.lit(_MIN_LAG_SPREAD)),
     }
@@ -110,6 +114,7 @@ def delivery_anomaly_detection(
     reasons = F.concat_ws(",", *[F.when(departs, name) for name, departs in departures.items()])
     return (
         _with_habits(delivery_volumes(Lake(spark, data_dir, lake_dir)))
+        .withColumn("volume_spread", volume_spread)
         .withColumns({name: F.round(score, 3) for name, score in scores.items()})
         .select(
             *SENDER,

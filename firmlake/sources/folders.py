@@ -64,6 +64,7 @@ def read_by_date(
 
     ``ref_date`` comes back as the text it was, and a filter on it skips the other dates' files.
     """
-    reader = spark.read.schema(schema).option("basePath", base)
-    rows = reader.parquet(*([base] if folders is None else folders))
+    paths = [base] if folders is None else folders
+    options = {"basePath": base} if paths else {}
+    rows = spark.read.schema(schema).options(**options).parquet(*paths)
     return rows.withColumn("ref_date", F.regexp_replace("ref_date", r"_\z", "")).select(schema.names)
