@@ -9,10 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
-# Levels to open between checks for whether any are left. Spark's JSON parser rejects more than
-# their sum, and most documents end within the first stretch.
-_LEVEL_STRETCHES = (6, 24, 970)
-
 
 def is_object(value: Column) -> Column:
     """Whether the value is a JSON object. Does not look at what the object holds."""
@@ -83,42 +79,3 @@ def _with_text_leaves(data_type: DataType) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(_with_text_leaves(data_type.elementType))
     return StringType()
-
-
-def nodes(document: Column, element_mark: str) -> Column:
-    """Every value below a JSON object, at any depth, as an array of (field_path, kind).
-
-    A path joins keys by dots and gains ``element_mark`` on entering an array. The document is
-    opened level by level inside one expression, so no depth costs a shuffle or a second scan.
-    """
-
-    def node(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("field_path"), kind_of(value).alias("kind"), value.alias("value"))
-
-    def members(prefix: Column, value: Column) -> Column:
-        entries = F.map_entries(value.try_cast("map<string,variant>"))
-        return F.transform(entries, lambda entry: node(F.concat(prefix, entry.key), entry.value))
-
-    def children(parent: Column) -> Column:
-        element_path = F.concat(parent.field_path, F.lit(element_mark))
-        return F.when(
-            parent.kind == "object", members(F.concat(parent.field_path, F.lit(".")), parent.value)
-        ).otherwise(F.transform(elements(parent.value), lambda value: node(element_path, value)))
-
-    def next_level(walk: Column, _: Column) -> Column:
-        containers = F.filter(walk.level, lambda found: found.kind.isin("object", "array"))
-        described = F.transform(walk.level, lambda found: found.dropFields("value"))
-        return F.struct(
-            F.flatten(F.transform(containers, children)).alias("level"),
-            F.concat(walk.seen, described).alias("seen"),
-        )
-
-    def next_stretch(walk: Column, levels: Column) -> Column:
-        deeper = F.aggregate(F.sequence(F.lit(1), levels), walk, next_level)
-        return F.when(F.array_size(walk.level) > 0, deeper).otherwise(walk)
-
-    start = F.struct(
-        members(F.lit(""), document).alias("level"),
-        F.array().cast("array<struct<field_path:string,kind:string>>").alias("seen"),
-    )
-    return F.aggregate(F.lit(list(_LEVEL_STRETCHES)), start, next_stretch).seen

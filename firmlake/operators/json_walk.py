@@ -1,0 +1,98 @@
+"""Listing every value of JSON documents with its path, in one pass and without a shuffle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmlake.functions.json_values import elements, kind_of
+
+# This many levels are opened by generators, which run as compiled code. The rare rest is opened
+# by an interpreted loop, in stretches that add up to all the nesting Spark's parser accepts.
+_COMPILED_LEVELS = 6
+_LOOPED_LEVELS = (4, 20, 970)
+
+PathStep = Callable[[Column], Column]
+
+
+def dotted(element_mark: str) -> PathStep:
+    """Paths that join keys by dots and gain ``element_mark`` on entering an array."""
+    return lambda key: F.coalesce(F.concat(F.lit("."), key), F.lit(element_mark))
+
+
+def explode_values(documents: DataFrame, step: PathStep) -> DataFrame:
+    """Replace each object in ``document`` by one row per value in it: ``field_path``, ``kind``.
+
+    Objects, arrays and nulls are values too. ``step`` gives what a path gains from a key, or from
+    the null key of an array element; the first character of a whole path is dropped.
+    """
+    carried = documents.drop("document").columns
+    path, kind, value = F.col("field_path"), F.col("kind"), F.col("value")
+    rows = documents.select(
+        *carried,
+        F.lit("").alias("field_path"),
+        F.lit("object").alias("kind"),
+        F.col("document").alias("value"),
+    )
+
+    # A row passes on itself, now without its value, and its children.
+    child = F.col("child")
+    itself_and_children = F.explode_outer(F.array_prepend(_children(value), F.lit(None)))
+    opened = [
+        F.when(child.isNull(), path).otherwise(F.concat(path, step(child.key))).alias("field_path"),
+        F.when(child.isNull(), kind).otherwise(kind_of(child.value)).alias("kind"),
+        child.value.alias("value"),
+    ]
+    for _ in range(_COMPILED_LEVELS):
+        rows = rows.withColumn("child", itself_and_children).select(*carried, *opened)
+
+    deeper = F.when(_children(value).isNotNull(), _subtree(path, value, step))
+    found = F.coalesce("deep", F.struct(path, kind))
+    return (
+        rows.where(path != "")
+        .withColumn("deep", F.explode_outer(deeper))
+        .select(
+            *carried, F.substr(found.field_path, F.lit(2)).alias("field_path"), found.kind.alias("kind")
+        )
+    )
+
+
+def _children(value: Column) -> Column:
+    """An object's members or an array's elements as (key, value); null for any other value."""
+    members = F.map_entries(value.try_cast("map<string,variant>"))
+    no_keys = F.array().cast("array<string>")
+    return F.coalesce(members, F.arrays_zip(no_keys.alias("key"), elements(value).alias("value")))
+
+
+def _subtree(path: Column, value: Column, step: PathStep) -> Column:
+    """A value and all below it as an array of (field_path, kind)."""
+
+    def node(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), value.alias("value"))
+
+    def described(found: Column) -> Column:
+        return F.struct(found.path.alias("field_path"), kind_of(found.value).alias("kind"))
+
+    def below(parent: Column) -> Column:
+        return F.transform(
+            _children(parent.value),
+            lambda child: node(F.concat(parent.path, step(child.key)), child.value),
+        )
+
+    def next_level(walk: Column, _: Column) -> Column:
+        return F.struct(
+            F.flatten(F.array_compact(F.transform(walk.level, below))).alias("level"),
+            F.concat(walk.seen, F.transform(walk.level, described)).alias("seen"),
+        )
+
+    def next_stretch(walk: Column, levels: Column) -> Column:
+        further = F.aggregate(F.sequence(F.lit(1), levels), walk, next_level)
+        return F.when(F.array_size(walk.level) > 0, further).otherwise(walk)
+
+    start = F.struct(
+        F.array(node(path, value)).alias("level"),
+        F.array().cast("array<struct<field_path:string,kind:string>>").alias("seen"),
+    )
+    return F.aggregate(F.lit(list(_LOOPED_LEVELS)), start, next_stretch).seen

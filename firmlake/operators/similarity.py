@@ -31,11 +31,17 @@ def near_pairs(
     holders = materialize(
         rows.select(*keys, F.col(identifier).alias("id"), F.col(text).alias("text")).dropna()
     )
+    texts = holders.groupBy(*keys, "text").count()
     near_texts = (
-        candidate_pairs(holders.select(*keys, "text").distinct(), keys, max_edits)
+        candidate_pairs(texts.drop("count"), keys, max_edits)
         .withColumn("edits", F.levenshtein("text", "other_text", max_edits))
         .where(F.col("edits") >= 0)
         .distinct()
+        .unionByName(
+            texts.where(F.col("count") > 1).select(
+                *keys, "text", F.col("text").alias("other_text"), F.lit(0).alias("edits")
+            )
+        )
     )
     halves = materialize(salted_join(holders, near_texts, [*keys, "text"]))
     others = holders.withColumnsRenamed({"id": "other_id", "text": "other_text"})
@@ -57,32 +63,28 @@ def candidate_pairs(
     max_edits: int,
     comparisons_per_text: int = COMPARISONS_PER_TEXT,
 ) -> DataFrame:
-    """(``text``, ``other_text``) pairs among which all near ones are, possibly repeated.
+    """Pairs of distinct texts among which all near ones are: one way round, but maybe repeated.
 
-    Each text is paired with itself, and any other pair comes one way round. A block holds texts
-    of one length and their possible partners, which are ``gap`` characters longer. It is split
-    while it would take more than ``comparisons_per_text`` for each of its texts; that setting
-    trades passes for comparisons and never changes which near pairs are found.
+    A block holds texts of one length and their possible partners, which are ``gap`` characters
+    longer. It is split while it would take more than ``comparisons_per_text`` for each of its
+    texts; that setting trades passes for comparisons and never changes which near pairs are found.
     """
+    # A text enters once as itself, with a null gap, and once as a partner for each gap.
+    gaps = F.array_prepend(F.sequence(F.lit(0), F.lit(max_edits)), F.lit(None))
     entries = (
-        texts.withColumn("gap", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
-        .withColumn("is_partner", F.explode(F.array(F.lit(False), F.lit(True))))
+        texts.withColumn("gap", F.explode(gaps))
         .withColumn("rest", F.col("text"))
-        .withColumn("block", F.xxhash64(*keys, "gap", _block_length()))
-    )
-    partners, own = F.count_if("is_partner"), F.count_if(~F.col("is_partner"))
-    crowded = (own * partners > (own + partners) * comparisons_per_text) & (
-        F.min(F.length("rest")) > max_edits
+        .withColumn("block", F.xxhash64(*keys, _block_length()))
     )
+    own, partners = F.count_if(F.col("gap").isNull()), F.count("gap")
+    paired = (own > 0) & (partners > 0) & (F.min(F.xxhash64("text")) < F.max(F.xxhash64("text")))
+    divisible = F.min(F.length("rest")) > max_edits
+    crowded = divisible & (own * partners > (own + partners) * comparisons_per_text)
     pairs = []
     while True:
         entries = _split_blocks(entries, max_edits)
-        blocks = (
-            entries.groupBy("block")
-            .agg(((own > 0) & (partners > 0)).alias("paired"), crowded.alias("crowded"))
-            .where("paired")
-        )
-        entries = materialize(salted_join(entries, blocks.drop("paired"), ["block"]))
+        blocks = entries.groupBy("block").agg(F.when(paired, crowded).alias("crowded")).dropna()
+        entries = materialize(salted_join(entries, blocks, ["block"]))
         pairs.append(_pair_up(entries.where(~F.col("crowded")), keys))
         entries = entries.where("crowded").drop("crowded")
         if entries.isEmpty():
@@ -91,7 +93,7 @@ def candidate_pairs(
 
 def _block_length() -> Column:
     """The length of what remains of a block's shorter texts."""
-    return F.length("rest") - F.when(F.col("is_partner"), F.col("gap")).otherwise(0)
+    return F.length("rest") - F.zeroifnull("gap")
 
 
 def _split_blocks(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -104,7 +106,7 @@ def _split_blocks(entries: DataFrame, max_edits: int) -> DataFrame:
     return (
         entries.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
         .withColumn("shift", F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits))))
-        .where(F.when(F.col("is_partner"), reachable).otherwise(shift == 0))
+        .where(F.when(F.col("gap").isNull(), shift == 0).otherwise(reachable))
         .where((start >= 0) & (end <= F.length(rest)))
         .withColumns(
             {
@@ -117,7 +119,8 @@ def _split_blocks(entries: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _pair_up(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    own = entries.where(~F.col("is_partner")).select("block", *keys, "text")
-    partners = entries.where("is_partner").select("block", *keys, F.col("text").alias("other_text"))
-    one_way = (F.length("text") < F.length("other_text")) | (F.col("text") <= F.col("other_text"))
+    text, other_text = F.col("text"), F.col("other_text")
+    own = entries.where(F.col("gap").isNull()).select("block", *keys, text)
+    partners = entries.dropna(subset="gap").select("block", *keys, text.alias("other_text"))
+    one_way = (F.length(text) < F.length(other_text)) | (text < other_text)
     return own.join(partners, ["block", *keys]).where(one_way).drop("block")

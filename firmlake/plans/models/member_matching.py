@@ -70,22 +70,18 @@ def _members(staged: DataFrame) -> DataFrame:
     )
 
 
-def _search_keys(profile: str) -> Column:
-    """One hash per combination of fields that the profile has values for."""
+def _keyed(rows: DataFrame, identity: list[str], profile: str) -> DataFrame:
+    """One ``key`` per combination of fields that a row's profile has values for."""
     field_sets = [("full_name",), _COMPARED_FIELDS]
     for size in range(1, len(_SEARCH_FIELDS) + 1):
         field_sets += combinations(_SEARCH_FIELDS, size)
-    # Plain texts hold no separator, and one null field makes its whole key null.
-    keys = [
-        " || '|' || ".join([f"'{number}'", *(f"{profile}.{field}" for field in fields)])
-        for number, fields in enumerate(field_sets)
+    values = {field: F.col(profile)[field] for field in _COMPARED_FIELDS}
+    hashes = [
+        F.when(value.isNotNull(), F.xxhash64(F.lit(field), value)).alias(field)
+        for field, value in values.items()
     ]
-    return F.array(*map(F.expr, keys))
-
-
-def _keyed(rows: DataFrame, identity: list[str], profile: str) -> DataFrame:
-    keys = rows.select(*identity, F.explode(_search_keys(profile)).alias("key")).dropna()
-    return keys.withColumn("key", F.xxhash64("key"))
+    keys = F.array(*[F.expr(" ^ ".join(fields)) for fields in field_sets])
+    return rows.select(*identity, *hashes).select(*identity, F.explode(keys).alias("key")).dropna()
 
 
 def _candidates(members: DataFrame, companies: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ These jobs look at every upload once, whatever its folder and however often it w
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -16,13 +18,12 @@ from firmlake.functions.json_values import (
     as_integer,
     as_text,
     declared_kind,
-    elements,
     is_object,
     kind_of,
     member,
-    nodes,
 )
 from firmlake.operators.documents import split_documents, split_objects
+from firmlake.operators.json_walk import dotted, explode_values
 from firmlake.sources.lake import Lake
 
 
@@ -44,7 +45,7 @@ def count_documents(files: DataFrame) -> DataFrame:
     document = F.col("document")
 
     def holding(key: str) -> Column:
-        return F.count_if(~F.is_variant_null(member(document, key)) & member(document, key).isNotNull())
+        return F.count(kind_of(member(document, key)))
 
     return (
         split_documents(files)
@@ -94,7 +95,7 @@ def upload_schema_inference(
     """
     documents = _objects(Lake(spark, data_dir, lake_dir).uploads(), "modified_at")
     paths = (
-        documents.select("modified_at", F.inline(nodes(F.col("document"), "[]")))
+        explode_values(documents, dotted("[]"))
         .groupBy("field_path", "kind")
         .agg(F.count("kind").alias("occurrences"), F.min("modified_at").alias("first_seen"))
         .groupBy("field_path")
@@ -118,10 +119,12 @@ def upload_schema_inference(
 def whitelist_coverage(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Tell which delivered fields the whitelist keeps or drops, and which it awaits in vain."""
     lake = Lake(spark, data_dir, lake_dir)
-    scalars = F.filter(nodes(F.col("document"), ""), lambda n: ~n.kind.isin("object", "array"))
+    # The documents are already partitioned by upload, so the distinct needs no shuffle.
     delivered = (
-        _objects(lake.uploads(), _feed())
-        .select("feed", F.explode(F.array_distinct(scalars.field_path)).alias("field_path"))
+        explode_values(_objects(lake.uploads(), _feed()), dotted(""))
+        .where(~F.col("kind").isin("object", "array"))
+        .select("upload_id", "doc_no", "feed", "field_path")
+        .distinct()
         .groupBy("feed", "field_path")
         .agg(F.count("*").alias("documents"))
     )
@@ -141,40 +144,33 @@ def whitelist_coverage(spark: SparkSession, data_dir: str, lake_dir: str | None
 def upload_type_violations(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Count, per upload and path, the values whose JSON type is not the one their feed declares."""
+    """Count, per upload and path, the values whose JSON type is not the one their feed declares.
+
+    No path below a value of the wrong shape is declared, so one mistake is reported once.
+    """
     documents = _objects(Lake(spark, data_dir, lake_dir).uploads(), _feed())
-    checks = [
-        F.when(F.col("feed") == feed.name, _declared_values(F.col("document"), feed.schema, ""))
+    # A key such as "a.b" must not pass for the nested path that it spells.
+    values = explode_values(documents, lambda key: dotted("[]")(F.translate(key, ".[", "??")))
+    declared = [
+        F.struct(*map(F.lit, (feed.name, *entry)))
         for feed in FEEDS
+        for field in feed.schema
+        for entry in _declared_kinds(field.name, field.dataType)
     ]
+    expected = spark.tvf.inline(F.array(*declared)).toDF("feed", "field_path", "expected_kind")
     return (
-        documents.select("upload_id", F.inline(F.coalesce(*checks)))
-        .select("upload_id", "field_path", kind_of(F.col("value")).alias("found_kind"), "expected_kind")
-        .where(F.col("found_kind") != F.col("expected_kind"))
-        .groupBy("upload_id", "field_path", "found_kind", "expected_kind")
+        values.join(F.broadcast(expected), ["feed", "field_path"])
+        .where(F.col("kind") != F.col("expected_kind"))
+        .groupBy("upload_id", "field_path", F.col("kind").alias("found_kind"), "expected_kind")
         .agg(F.count("*").alias("violations"))
     )
 
 
-def _declared_values(value: Column, data_type: DataType, path: str) -> Column:
-    """The value and all declared ones below it, as an array of (field_path, expected_kind, value).
-
-    Below a value of the wrong shape there are only nulls, so one mistake is reported once.
-    """
-    itself = F.struct(
-        F.lit(path).alias("field_path"),
-        F.lit(declared_kind(data_type)).alias("expected_kind"),
-        value.alias("value"),
-    )
-    below = []
-    if isinstance(data_type, StructType):
-        below = [
-            _declared_values(member(value, f.name), f.dataType, f"{path}.{f.name}".lstrip("."))
-            for f in data_type
-        ]
-    elif isinstance(data_type, ArrayType):
-        per_element = F.transform(
-            elements(value), lambda item: _declared_values(item, data_type.elementType, f"{path}[]")
-        )
-        below = [F.coalesce(F.flatten(per_element), F.array())]
-    return F.concat(F.array(itself), *below)
+def _declared_kinds(path: str, data_type: DataType) -> Iterator[tuple[str, str]]:
+    """The path and all declared paths below it, each with the kind of value it expects."""
+    yield path, declared_kind(data_type)
+    if isinstance(data_type, ArrayType):
+        yield from _declared_kinds(f"{path}[]", data_type.elementType)
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _declared_kinds(f"{path}.{field.name}", field.dataType)
