@@ -1,36 +1,55 @@
-"""Splitting uploaded files into their JSON documents."""
+"""From notices of uploaded files to the JSON documents in them.
+
+Blank content holds no document, a JSON array one per element, and anything else one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.json_values import array_length, elements, is_object
+from firmlake.functions.json_values import elements, is_object
+
+UPLOAD = ["upload_id", "file_name"]
+
+_BLANK = r"\A[ \t\r\n]*+\z"
+
+
+def distinct_uploads(notices: DataFrame) -> DataFrame:
+    """One row per upload, however often it was announced. Copies are dropped before the shuffle."""
+    return notices.dropDuplicates(UPLOAD)
 
-_WHITE_SPACE = " \t\r\n"
+
+def with_documents(files: DataFrame) -> DataFrame:
+    """Parse each file's ``content`` once, adding ``is_array`` and the array ``documents``.
+
+    A document is a VARIANT, or null where the file is not JSON. Blank files get a null array.
+    """
+    parsed = F.col("parsed")
+    is_blank = parsed.isNull() & F.col("content").rlike(_BLANK)
+    return (
+        files.withColumn("parsed", F.try_parse_json("content"))
+        .withColumn("documents", elements(parsed))
+        .withColumn("is_array", F.col("documents").isNotNull())
+        .withColumn("documents", F.coalesce("documents", F.when(~is_blank, F.array(parsed))))
+        .drop("parsed")
+    )
 
 
 def split_documents(files: DataFrame, with_text: bool = False) -> DataFrame:
     """Replace each file's ``content`` by one row per document: ``doc_no`` and ``document``.
 
-    Blank content holds no document, a JSON array one per element, anything else one. ``document``
-    is a VARIANT, null where the file is not JSON. ``with_text`` adds ``text``: the document as
-    compact JSON, or the whole content of a file that is neither an object nor an array.
+    ``with_text`` adds ``text``: an array's element as compact JSON, else the whole content.
     """
-    content, parsed = F.col("content"), F.col("parsed")
-    lists = {"document": F.coalesce(elements(parsed), F.array(parsed))}
+    lists = [F.col("documents").alias("document")]
     if with_text:
-        lists["text"] = (
-            F.when(is_object(parsed), F.array(F.get_json_object(content, "$")))
-            .when(array_length(parsed).isNotNull(), F.from_json(content, "array<string>"))
-            .otherwise(F.array(content))
-        )
-    has_documents = parsed.isNotNull() | (F.btrim(content, F.lit(_WHITE_SPACE)) != "")
-    zipped = F.arrays_zip(*[values.alias(name) for name, values in lists.items()])
-    carried = [name for name in files.columns if name != "content"]
+        texts = F.when(F.col("is_array"), F.from_json("content", "array<string>"))
+        whole = F.when(F.col("documents").isNotNull(), F.array("content"))
+        lists.append(F.coalesce(texts, whole).alias("text"))
+    carried = files.drop("content").columns
     return (
-        files.withColumn("parsed", F.try_parse_json(content))
-        .select(*carried, F.posexplode(F.when(has_documents, zipped)).alias("position", "found"))
+        with_documents(files)
+        .select(*carried, F.posexplode(F.arrays_zip(*lists)).alias("position", "found"))
         .select(*carried, (F.col("position") + 1).alias("doc_no"), "found.*")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firmlake.operators.skew import measure_keys, salted_join
 from firmlake.operators.union import union_all
-from firmlake.sources.scratch import materialize
+from firmlake.scratch import materialize
 
 
 def find_roots(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import row_hash, shuffle_partitions
+from firmlake.operators.skew import shuffle_partitions
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
     values = F.struct(*[name for name in rows.columns if name not in keys])
     chosen = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("chosen"))
     return chosen.select(*keys, "chosen.*").select(*rows.columns)
@@ -30,13 +32,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.min_by)
 
 
-def all_at_greatest(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def all_at_greatest(rows: DataFrame, keys: Sequence[str], column: str, spread_by: str) -> DataFrame:
     """All rows that have their key's greatest value in ``column``.
 
-    Every key is cut into slices. Only the slices' maxima meet in one task, and each slice is then
-    filtered on its own, so a key with very many or very wide rows stays spread out.
+    Every key is cut into slices by ``spread_by``. Only the slices' maxima meet in one task, and
+    each slice is then filtered on its own, so a key with very many or wide rows stays spread out.
     """
-    sliced = rows.withColumn("slice", F.pmod(row_hash(rows), F.lit(shuffle_partitions(rows))))
+    slices = F.lit(shuffle_partitions(rows))
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(spread_by), slices))
     leading = (
         sliced.groupBy(*keys, "slice")
         .agg(F.max(column).alias(column))

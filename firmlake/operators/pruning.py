@@ -1,8 +1,12 @@
-"""Semi and anti joins that become scan filters when the other side is short."""
+"""Joins that become scan filters when the other side proves short, as a list of dates does.
+
+Up to ``MAX_LISTED_VALUES`` become a literal list, so that partitions are skipped and nothing is
+shuffled. More are joined with their hot keys salted. The join column must not be null.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.skew import salted_join
@@ -10,14 +14,23 @@ from firmlake.operators.skew import salted_join
 MAX_LISTED_VALUES = 5_000
 
 
-def where_in(rows: DataFrame, column: str, values: DataFrame, negate: bool = False) -> DataFrame:
-    """The rows whose non-null ``column`` is (or is not) among that column of ``values``.
+def pruning_join(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The inner join of two frames on ``column``."""
+    is_listed = _membership(other, column)
+    if is_listed is None:
+        return salted_join(rows, other, [column])
+    return rows.where(is_listed).join(F.broadcast(other), column)
+
+
+def pruning_anti_join(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` does not occur in ``other``."""
+    is_listed = _membership(other, column)
+    if is_listed is None:
+        return salted_join(rows, other, [column], "left_anti")
+    return rows.where(~is_listed)
+
 
-    Up to ``MAX_LISTED_VALUES`` become a literal list, so that partitions are skipped and nothing
-    is shuffled. More are joined.
-    """
-    listed = [row[0] for row in values.select(column).take(MAX_LISTED_VALUES + 1)]
-    if len(listed) > MAX_LISTED_VALUES:
-        return salted_join(rows, values, [column], "left_anti" if negate else "left_semi")
-    is_listed = F.col(column).isin(listed)
-    return rows.where(~is_listed if negate else is_listed)
+def _membership(other: DataFrame, column: str) -> Column | None:
+    """A test for the values that ``other`` has in ``column``, or None if it has too many rows."""
+    values = [row[0] for row in other.select(column).take(MAX_LISTED_VALUES + 1)]
+    return F.col(column).isin(values) if len(values) <= MAX_LISTED_VALUES else None

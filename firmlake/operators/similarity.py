@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from firmlake.operators.skew import salted_join
 from firmlake.operators.union import union_all
-from firmlake.sources.scratch import materialize
+from firmlake.scratch import materialize
 
 COMPARISONS_PER_TEXT = 50
 

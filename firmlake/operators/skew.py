@@ -6,13 +6,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.paths import is_scalar, named
+from firmlake.functions.hashing import slice_number
 
-_HOT_KEYS = 1_000
-_TRACKED_KEYS = 10_000
+# Keys are counted in stripes with a sketch each, so that many tasks share the merging.
+_STRIPES = 64
+_TRACKED_KEYS_PER_STRIPE = 375
+_HOT_KEYS_PER_STRIPE = 16
 _MIN_ROWS_PER_SLICE = 10_000
 
 
@@ -29,18 +31,27 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def row_hash(rows: DataFrame) -> Column:
-    """A hash of a row's scalar columns: a salt that a retried task computes alike."""
-    return F.xxhash64(*[named(field.name) for field in rows.schema if is_scalar(field.dataType)])
-
-
 def measure_keys(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
-    """Find the keys that would overfill a shuffle partition, in one pass with a bounded sketch."""
-    frequent = F.expr(f"approx_top_k(key_hash, {_HOT_KEYS}, {_TRACKED_KEYS})")
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
-    total, counts = hashes.agg(F.count("*"), frequent).first()
+    """Find the keys that would overfill a shuffle partition.
+
+    One pass over the key columns that shuffles only sketches and collects one row per stripe.
+    """
+    frequent = f"approx_top_k(key_hash, {_HOT_KEYS_PER_STRIPE}, {_TRACKED_KEYS_PER_STRIPE})"
+    stripes = (
+        rows.select(F.xxhash64(*keys).alias("key_hash"))
+        .groupBy(F.pmod("key_hash", F.lit(_STRIPES)))
+        .agg(F.count("*").alias("rows"), F.expr(frequent).alias("frequent"))
+        .collect()
+    )
+    total = sum(stripe.rows for stripe in stripes)
     slice_rows = max(total / shuffle_partitions(rows) / 2, _MIN_ROWS_PER_SLICE)
-    return KeyLoad(total, {key: math.ceil(n / slice_rows) for key, n in counts if n > slice_rows})
+    slices = {
+        key_hash: math.ceil(count / slice_rows)
+        for stripe in stripes
+        for key_hash, count in stripe.frequent
+        if count > slice_rows
+    }
+    return KeyLoad(total, slices)
 
 
 def salted_join(
@@ -63,8 +74,8 @@ def salted_join(
     if not hot:
         return rows.join(other, list(keys), how)
 
-    pairs = ", ".join(f"{key}L, {count}" for key, count in hot.items())
+    pairs = ", ".join(f"{key_hash}L, {count}" for key_hash, count in hot.items())
     slices = F.coalesce(F.expr(f"map({pairs})")[F.xxhash64(*keys)], F.lit(1))
-    sliced = rows.withColumn("slice", F.pmod(row_hash(rows), slices).cast("int"))
+    sliced = rows.withColumn("slice", slice_number(rows, slices))
     repeated = other.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return sliced.join(repeated, [*keys, "slice"], how).drop("slice")

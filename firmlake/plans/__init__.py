@@ -55,9 +55,9 @@ from firmlake.plans.uploads.contents import (
     whitelist_coverage,
 )
 from firmlake.plans.uploads.names import upload_name_audit
+from firmlake.plans.warehouse.catchup import late_file_catchup
 from firmlake.plans.warehouse.full_load import control_register, full_load_run
 from firmlake.plans.warehouse.load import (
-    late_file_catchup,
     warehouse_load,
     warehouse_load_data_blocks,
     warehouse_load_family_tree,

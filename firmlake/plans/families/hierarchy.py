@@ -9,8 +9,8 @@ from firmlake.feeds import TREES
 from firmlake.operators.graph import connected_groups, find_ancestors, find_roots
 from firmlake.operators.skew import salted_join
 from firmlake.plans.families.trees import current_members, current_trees, entries, tree_pages
+from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
-from firmlake.sources.scratch import materialize
 
 
 def _parent_links(staged: DataFrame, *columns: str) -> DataFrame:

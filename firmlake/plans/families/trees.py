@@ -32,7 +32,7 @@ def tree_pages(staged: DataFrame, *columns: str) -> DataFrame:
 
 def current_trees(rows: DataFrame) -> DataFrame:
     """The pages or entries that belong to their family's current tree."""
-    return all_at_greatest(rows, ["global_duns"], "ref_date")
+    return all_at_greatest(rows, ["global_duns"], "ref_date", spread_by="staged_id")
 
 
 def entries(pages: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from firmlake.operators.skew import measure_keys, salted_join
 from firmlake.parallel import side_by_side
 from firmlake.plans.companies.documents import current_companies, daily_companies
 from firmlake.plans.families.trees import current_members, entries, tree_pages
+from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
-from firmlake.sources.scratch import materialize
 
 
 def company_family_enrichment(

@@ -13,8 +13,8 @@ from firmlake.feeds import COMPANIES, TREES
 from firmlake.operators.skew import salted_join
 from firmlake.plans.companies.documents import current_companies, listings
 from firmlake.plans.families.trees import current_members
+from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
-from firmlake.sources.scratch import materialize
 
 
 def _listed_companies(lake: Lake, *columns: str) -> DataFrame:

@@ -12,8 +12,8 @@ from firmlake.feeds import COMPANIES
 from firmlake.functions.text import words
 from firmlake.plans.companies.documents import current_companies
 from firmlake.plans.models.splits import TRAIN, split_of
+from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
-from firmlake.sources.scratch import materialize
 
 # The model has one weight per group and trait, so this bounds its size.
 _MAX_TRAITS = 1 << 16

@@ -25,8 +25,8 @@ from firmlake.parallel import side_by_side
 from firmlake.plans.companies.documents import current_companies
 from firmlake.plans.families.trees import current_trees
 from firmlake.plans.models.splits import TRAIN, split_of
+from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
-from firmlake.sources.scratch import materialize
 
 _MEMBER = ["tree_staged_id", "member_no"]
 _SEARCH_FIELDS = ("core_name", "street", "postal_code", "founded", "industry")

@@ -9,18 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.functions.file_names import is_listed
+from firmlake.operators.documents import UPLOAD, distinct_uploads
 from firmlake.operators.skew import salted_join
 from firmlake.plans.control.units import UNIT, staging_successes, with_staging_unit
-from firmlake.functions.file_names import is_listed
 from firmlake.plans.staging.ingest import stage_uploads
+from firmlake.scratch import materialize
 from firmlake.sources.lake import STAGING_STEP, Lake
 
 ARCHIVE_STEP = "archive"
 PROCESSED_FILES = "processed_files"
 REMAINING_UPLOADS = "remaining_uploads"
 
-_FILE = ["upload_id", "file_name"]
-
 
 def processed_files(lake: Lake, uploads: DataFrame) -> DataFrame:
     """The processed area, with the columns of ``uploads``."""
@@ -33,19 +33,31 @@ def archive_uploads(lake: Lake, uploads: DataFrame) -> DataFrame:
     Going by the log means that no file is archived before its unit is logged, and that files of a
     run that stopped after logging are archived by the next.
     """
-    logged = lake.logged(lake.loads(STAGING_STEP)).select(_FILE)
-    due = logged.join(processed_files(lake, uploads), _FILE, "left_anti")
-    consumed = uploads.join(due, _FILE, "left_semi")
+    logged = lake.logged(lake.loads(STAGING_STEP)).select(*UPLOAD, "activity")
+    unarchived = materialize(
+        distinct_uploads(uploads.select(UPLOAD))
+        .join(processed_files(lake, uploads), UPLOAD, "left_anti")
+        .join(logged, UPLOAD, "left")
+        .select(*UPLOAD, F.col("activity").isNotNull().alias("is_staged"))
+    )
+
+    def with_content(files: DataFrame) -> DataFrame:
+        return distinct_uploads(uploads).join(files, UPLOAD, "left_semi").select(uploads.columns)
+
+    consumed = unarchived.where(F.col("is_staged"))
     if not consumed.isEmpty():
-        lake.load(lake.load_id(ARCHIVE_STEP), {PROCESSED_FILES: consumed.dropDuplicates(_FILE)})
-    remaining = uploads.join(logged, _FILE, "left_anti").dropDuplicates(_FILE)
-    return lake.publish(REMAINING_UPLOADS, remaining.select(uploads.columns))
+        lake.load(lake.load_id(ARCHIVE_STEP), {PROCESSED_FILES: with_content(consumed)})
+    return lake.publish(REMAINING_UPLOADS, with_content(unarchived.where(~F.col("is_staged"))))
 
 
 def upload_archive(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
 ) -> DataFrame:
-    """Stage and archive the waiting uploads, then tell each file's outcome and where it lies."""
+    """Stage and archive the waiting uploads, and account for every file.
+
+    Returns one row per upload with the ``location`` where it was found afterwards and its
+    ``outcome``: staged, or else not_listed, bad_name, already_loaded or duplicate_unit.
+    """
     lake = Lake(spark, data_dir, lake_dir, shards)
     uploads = lake.uploads()
     done_before = staging_successes(lake.control_log()).select(UNIT).distinct()
@@ -58,9 +70,8 @@ def upload_archive(
         .unionByName(remaining.withColumn("location", F.lit("uploads")))
         .drop("content")
     )
-    units = done_before.unionByName(
-        staged_now.select(*UNIT, F.col("upload_id").alias("staged_upload")), allowMissingColumns=True
-    )
+    done_now = staged_now.select(*UNIT, F.col("upload_id").alias("staged_upload"))
+    units = done_before.unionByName(done_now, allowMissingColumns=True)
     outcome = (
         F.when(~is_listed(F.col("folder"), F.col("file_name")), "not_listed")
         .when(F.col("activity").isNull(), "bad_name")
@@ -69,5 +80,5 @@ def upload_archive(
         .otherwise("staged")
     )
     return salted_join(files, units, UNIT, "left").select(
-        *_FILE, outcome.alias("outcome"), "location"
+        *UPLOAD, outcome.alias("outcome"), "location"
     )

@@ -2,38 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.feeds import FEEDS, Feed
 from firmlake.functions.dates import utc_now
 from firmlake.functions.json_values import as_declared, as_text, is_object, member
-from firmlake.operators.documents import split_documents
+from firmlake.operators.documents import UPLOAD, distinct_uploads, split_documents
 from firmlake.operators.latest import first_per_key
 from firmlake.operators.union import union_all
 from firmlake.plans.control.units import UNIT, staging_successes, with_staging_unit
+from firmlake.scratch import cached, materialize
 from firmlake.sources.lake import STAGING_STEP, SUPERSEDED_FILES, Lake
-from firmlake.sources.scratch import cached
 
 
 def files_to_stage(uploads: DataFrame, control_log: DataFrame) -> DataFrame:
-    """The first file to arrive for every unit that is not done yet."""
-    candidates = with_staging_unit(uploads).where(F.col("activity").isNotNull())
-    done = staging_successes(control_log).select(UNIT).distinct()
-    return first_per_key(candidates, UNIT, ["modified_at", "upload_id"]).join(
-        done, UNIT, "left_anti"
+    """Every unit that is not done yet, with the first upload to arrive for it."""
+    candidates = (
+        with_staging_unit(uploads)
+        .where(F.col("activity").isNotNull())
+        .select(*UNIT, *UPLOAD, "modified_at")
     )
+    first_files = first_per_key(candidates, UNIT, ["modified_at", "upload_id"])
+    done = staging_successes(control_log).select(UNIT).distinct()
+    return first_files.join(done, UNIT, "left_anti").select(*UNIT, *UPLOAD)
 
 
 def wrap_documents(files: DataFrame, feed: Feed) -> DataFrame:
-    """One staged row per document of a feed's files.
+    """One staged row per document of those files whose names route them to the feed.
 
     ``raw_data`` holds the declared fields, typed so that later jobs read only those they need.
     Nothing is lost by that: ``raw_json`` is the whole object, unknown fields included, and
     ``rejected_text`` whatever was no object.
     """
     document = F.col("document")
-    own_files = files.where(F.col("feed") == feed.name)
+    own_files = with_staging_unit(files).where(F.col("feed") == feed.name)
     return split_documents(own_files, with_text=True).select(
         # A name is staged once, so this id is the same on a retry and rises through the file.
         (F.shiftrightunsigned(F.xxhash64("file_name"), 2) + F.col("doc_no")).alias("staged_id"),
@@ -42,6 +45,7 @@ def wrap_documents(files: DataFrame, feed: Feed) -> DataFrame:
         as_declared(document, feed.schema).alias("raw_data"),
         utc_now().alias("load_timestamp"),
         "ref_date",
+        as_text(member(document, feed.key)).alias("doc_key"),
         F.when(is_object(document), F.col("text")).alias("raw_json"),
         F.when(~is_object(document), F.col("text")).alias("rejected_text"),
     )
@@ -50,36 +54,42 @@ def wrap_documents(files: DataFrame, feed: Feed) -> DataFrame:
 def stage_uploads(lake: Lake, uploads: DataFrame, replace_leftovers: bool = False) -> list[str]:
     """Stage and log the open units among ``uploads``. Returns the load made, if any.
 
-    The uploads are read once, however many files and dates they span. With ``replace_leftovers``
-    the same commit withdraws the rows that the given staging tables hold of these files.
+    Files are chosen by their names alone, so a run with nothing new reads no content. Content is
+    otherwise read once, however many files and dates there are. With ``replace_leftovers`` the
+    same commit withdraws the rows that the given staging tables hold of the chosen files.
     """
-    with cached(files_to_stage(uploads, lake.control_log())) as files:
-        if files.isEmpty():
-            return []
+    chosen = materialize(files_to_stage(uploads, lake.control_log()))
+    if chosen.isEmpty():
+        return []
+    load = lake.load_id(STAGING_STEP)
+    contents = distinct_uploads(uploads.select(*UPLOAD, "content"))
+    with cached(contents.join(chosen, UPLOAD, "left_semi")) as files:
         outputs = {feed.staging_table: wrap_documents(files, feed) for feed in FEEDS}
         if replace_leftovers:
             staged_names = lake.provenance().select("file_name").distinct()
-            outputs[SUPERSEDED_FILES] = staged_names.join(files, "file_name", "left_semi")
-        load = lake.load_id(STAGING_STEP)
-        lake.load(load, outputs, units=files.select("file_name", *UNIT, "upload_id"))
+            outputs[SUPERSEDED_FILES] = staged_names.join(chosen, "file_name", "left_semi")
+        lake.load(load, outputs, units=chosen)
     return [load]
 
 
 def staging_ingest(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
 ) -> DataFrame:
-    """Stage the waiting uploads, and return the new documents as JSON with their keys."""
+    """Stage the waiting uploads, once per sender, file type and date.
+
+    A bad file does not stop the others, and a rerun stages nothing. Returns one row per new
+    document with its feed, date, sender and file. ``doc_key`` is the number of its company or
+    family, and ``raw_data`` its JSON text, null if it is malformed or no object.
+    """
     lake = Lake(spark, data_dir, lake_dir, shards)
     loads = stage_uploads(lake, lake.uploads())
     return union_all(
-        lake.newly_staged(feed, loads)
-        .withColumn("key", member(F.parse_json("raw_json"), feed.key))
-        .select(
+        lake.newly_staged(feed, loads).select(
             F.lit(feed.name).alias("feed"),
             "ref_date",
             "company_name",
             "file_name",
-            as_text(F.col("key")).alias("doc_key"),
+            "doc_key",
             F.col("raw_json").alias("raw_data"),
         )
         for feed in FEEDS
@@ -95,25 +105,25 @@ def staging_restart(
     how many rows were kept, replaced and added, and how many staging holds afterwards.
     """
     lake = Lake(spark, data_dir, lake_dir, shards)
-
-    def per_file(documents: DataFrame) -> DataFrame:
-        return documents.groupBy("feed", "ref_date", "file_name").count()
-
-    before = per_file(lake.provenance()).withColumn("is_final", F.lit(False))
+    before = lake.provenance().withColumn("is_final", F.lit(False))
     loads = stage_uploads(lake, lake.uploads(), replace_leftovers=True)
-    after = per_file(lake.provenance()).withColumn("is_final", F.lit(True))
-    staged_now = lake.logged(loads).select("file_name", "upload_id")
+    after = lake.provenance().withColumn("is_final", F.lit(True))
+    staged_now = lake.logged(loads).select(UPLOAD)
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     is_final, is_restaged = F.col("is_final"), F.col("upload_id").isNotNull()
-    tallies = {
-        "kept": ~is_final & ~is_restaged,
-        "replaced": ~is_final & is_restaged,
-        "added": is_final & is_restaged,
-        "final_rows": is_final,
-    }
     return (
         before.unionByName(after)
+        .groupBy("feed", "ref_date", "file_name", "is_final")
+        .count()
         .join(staged_now, "file_name", "left")
         .groupBy("feed", "ref_date")
-        .agg(*[F.sum(F.when(c, F.col("count")).otherwise(0)).alias(n) for n, c in tallies.items()])
+        .agg(
+            rows_where(~is_final & ~is_restaged).alias("kept"),
+            rows_where(~is_final & is_restaged).alias("replaced"),
+            rows_where(is_final & is_restaged).alias("added"),
+            rows_where(is_final).alias("final_rows"),
+        )
     )

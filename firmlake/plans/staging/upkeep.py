@@ -12,9 +12,9 @@ from firmlake.feeds import COMPANIES, FEEDS, Feed
 from firmlake.operators.skew import salted_join
 from firmlake.operators.union import union_all, union_widening
 from firmlake.parallel import side_by_side
+from firmlake.scratch import materialize
 from firmlake.sources.folders import read_by_date, write_by_date
 from firmlake.sources.lake import Lake
-from firmlake.sources.scratch import materialize
 
 LEGACY_TABLE = "ods_datablocks_legacy"
 

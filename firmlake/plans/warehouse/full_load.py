@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.feeds import FEEDS
+from firmlake.parallel import together
 from firmlake.plans.staging.archive import archive_uploads
 from firmlake.plans.staging.ingest import stage_uploads
 from firmlake.plans.warehouse.load import load_pending_dates, row_counts, warehouse_targets
@@ -29,11 +30,12 @@ def full_load_run(
     lake = Lake(spark, data_dir, lake_dir, shards)
     feeds = FEEDS if rule_set is None else feeds_by_rules(lake, rule_set)
     uploads = lake.uploads()
-    loads = stage_uploads(lake, uploads)
-    archive_uploads(lake, uploads)
-    loads += load_pending_dates(lake, feeds)
-    staging_tables = [feed.staging_table for feed in feeds]
-    counts = row_counts(lake, loads, [*staging_tables, *warehouse_targets(feeds), CONTROL_LOG])
+    staging_loads = stage_uploads(lake, uploads)
+    _, warehouse_loads = together(
+        spark, lambda: archive_uploads(lake, uploads), lambda: load_pending_dates(lake, feeds)
+    )
+    targets = [*(feed.staging_table for feed in feeds), *warehouse_targets(feeds), CONTROL_LOG]
+    counts = row_counts(lake, staging_loads + warehouse_loads, targets)
     return counts.withColumnRenamed("row_count", "rows_added")
 
 

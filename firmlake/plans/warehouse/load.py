@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,48 +20,33 @@ from firmlake.feeds import (
     Feed,
     Table,
 )
-from firmlake.operators.flatten import flatten
-from firmlake.operators.pruning import where_in
+from firmlake.operators.pruning import pruning_anti_join
 from firmlake.operators.union import union_all
-from firmlake.operators.validation import has_all
+from firmlake.operators.validation import valid_documents
 from firmlake.parallel import side_by_side
 from firmlake.plans.control.units import loaded_dates, warehouse_activity
-from firmlake.plans.warehouse.quarantine import QUARANTINE, quarantine_entry, quarantine_table
+from firmlake.plans.warehouse.quarantine import QUARANTINE, invalid_documents, quarantine_table
+from firmlake.plans.warehouse.tables import table_rows
 from firmlake.sources.lake import CONTROL_LOG, Lake
-from firmlake.sources.scratch import cached, materialize
-
-_ROW_ORIGIN = ["ref_date", "load_timestamp"]
 
 
 def load_documents(lake: Lake, feed: Feed, staged: DataFrame, load: str) -> list[str]:
     """Append staged rows to the feed's tables or the quarantine, then log their dates.
 
-    The rows are scanned and validated once; only the fields that some table needs are kept for
-    the writes. Returns the load, unless there was no row.
+    The tables are written side by side and without a shuffle, each from a scan of just the fields
+    it needs. That is cheaper than sharing one scan through Spark's cache, where nested documents
+    take about ten times the space they take in Parquet. Returns the load, unless there was no row.
     """
-    roots = {path.partition(".")[0] for table in feed.tables for path in table.columns.values()}
-    roots |= {feed.key, *(table.array_root for table in feed.tables)}
-    fields = [name for name in staged.schema["raw_data"].dataType.names if name in roots]
-    is_valid = has_all(staged, feed.mandatory)
-    whitelisted = F.struct(*[F.col("raw_data").getField(name).alias(name) for name in fields])
-    checked = staged.select(
-        *_ROW_ORIGIN,
-        is_valid.alias("is_valid"),
-        F.when(is_valid, whitelisted).alias("raw_data"),
-        F.when(~is_valid, quarantine_entry(staged, feed)).alias("entry"),
+    if staged.isEmpty():
+        return []
+    outputs = table_rows(valid_documents(staged, feed), feed)
+    outputs[quarantine_table(lake)] = invalid_documents(staged, feed)
+    dates = (
+        staged.groupBy("ref_date")
+        .agg(F.max("load_timestamp").alias("loaded_through"))
+        .withColumns({"file_name": F.lit(feed.label), "activity": warehouse_activity(feed)})
     )
-    with cached(checked):
-        if checked.isEmpty():
-            return []
-        valid = checked.where("is_valid")
-        outputs = {table.name: flatten(valid, table, keep=_ROW_ORIGIN) for table in feed.tables}
-        outputs[quarantine_table(lake)] = checked.where(~F.col("is_valid")).select("entry.*")
-        dates = (
-            checked.groupBy("ref_date")
-            .agg(F.max("load_timestamp").alias("loaded_through"))
-            .withColumns({"file_name": F.lit(feed.label), "activity": warehouse_activity(feed)})
-        )
-        lake.load(load, outputs, units=dates)
+    lake.load(load, outputs, units=dates)
     return [load]
 
 
@@ -71,7 +56,7 @@ def load_pending_dates(lake: Lake, feeds: Sequence[Feed] = FEEDS) -> list[str]:
 
     def load_feed(feed: Feed) -> list[str]:
         done = loaded_dates(control_log, feed)
-        pending = where_in(lake.staged(feed), "ref_date", done, negate=True)
+        pending = pruning_anti_join(lake.staged(feed), done, "ref_date")
         return load_documents(lake, feed, pending, lake.load_id(feed.name))
 
     return [load for loads in side_by_side(lake.spark, load_feed, feeds) for load in loads]
@@ -79,7 +64,7 @@ def load_pending_dates(lake: Lake, feeds: Sequence[Feed] = FEEDS) -> list[str]:
 
 def loaded_table(lake: Lake, feed: Feed, table: Table) -> DataFrame:
     """A warehouse table as committed loads have filled it, with the ``ref_date`` of each row."""
-    schema = flatten(lake.staged(feed), table, keep=_ROW_ORIGIN).schema
+    schema = table_rows(lake.staged(feed), feed)[table.name].schema
     return lake.read(table.name, lake.loads(), schema)
 
 
@@ -89,7 +74,7 @@ def warehouse_targets(feeds: Sequence[Feed] = FEEDS) -> list[str]:
 
 
 def row_counts(lake: Lake, loads: Sequence[str], targets: Sequence[str]) -> DataFrame:
-    """What the loads added to each target per date, counted from the files' footers."""
+    """What the loads added to each target per date, counted from the written files."""
 
     def dates(target: str) -> DataFrame:
         if target == CONTROL_LOG:
@@ -117,16 +102,16 @@ def warehouse_load(
 
 
 def _load_and_report(lake: Lake, feed: Feed, count_names: Mapping[str, str]) -> DataFrame:
-    """Load one feed's pending dates and give each target's row count a column of its own."""
+    """Load one feed's pending dates and give each table's row count a column of its own."""
+
+    def rows_in(*targets: str) -> Column:
+        return F.sum(F.when(F.col("target").isin(*targets), F.col("row_count")).otherwise(0))
+
     counts = row_counts(lake, load_pending_dates(lake, [feed]), warehouse_targets([feed]))
-    holding_documents = [QUARANTINE, feed.tables[0].name]
-    columns = {"documents": holding_documents, "quarantined": [QUARANTINE]}
-    columns |= {name: [target] for target, name in count_names.items()}
     return counts.groupBy("ref_date").agg(
-        *[
-            F.sum(F.when(F.col("target").isin(targets), F.col("row_count")).otherwise(0)).alias(name)
-            for name, targets in columns.items()
-        ]
+        rows_in(QUARANTINE, feed.tables[0].name).alias("documents"),
+        rows_in(QUARANTINE).alias("quarantined"),
+        *[rows_in(table).alias(name) for table, name in count_names.items()],
     )
 
 
@@ -148,45 +133,3 @@ def warehouse_load_family_tree(
     """Load the pending dates of family trees, and count per date what was written."""
     count_names = {FAMILY_TREES.name: "tree_rows", FAMILY_MEMBERS.name: "member_rows"}
     return _load_and_report(Lake(spark, data_dir, lake_dir, shards), TREES, count_names)
-
-
-def late_documents(staged: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The rows staged after their date was loaded. Only dates that have any are read in full."""
-    behind = materialize(
-        staged.groupBy("ref_date")
-        .agg(F.max("load_timestamp").alias("staged_through"))
-        .join(loaded, "ref_date")
-        .where(F.col("staged_through") > F.col("loaded_through"))
-        .select("ref_date", "loaded_through")
-    )
-    return (
-        where_in(staged, "ref_date", behind)
-        .join(behind, "ref_date")
-        .where(F.col("load_timestamp") > F.col("loaded_through"))
-        .drop("loaded_through")
-    )
-
-
-def late_file_catchup(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
-) -> DataFrame:
-    """Load the documents that were staged after their date was done, and count them per file."""
-    lake = Lake(spark, data_dir, lake_dir, shards)
-    control_log = lake.control_log()
-
-    def catch_up(feed: Feed) -> DataFrame:
-        late = late_documents(lake.staged(feed), loaded_dates(control_log, feed))
-        load_documents(lake, feed, late, lake.load_id(feed.name))
-        is_valid = has_all(late, feed.mandatory)
-        children = sum(
-            F.zeroifnull(F.array_size(F.col("raw_data")[table.array_root]))
-            for table in feed.tables
-            if table.array_root
-        )
-        return late.groupBy(F.lit(feed.name).alias("feed"), "ref_date", "file_name").agg(
-            F.count_if(~is_valid).alias("quarantined"),
-            F.count_if(is_valid).alias("parent_rows"),
-            F.sum(F.when(is_valid, children).otherwise(0)).alias("child_rows"),
-        )
-
-    return union_all(side_by_side(spark, catch_up, FEEDS))

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmlake.feeds import COMPANIES, Feed
+from firmlake.feeds import COMPANIES, FEEDS, INDUSTRY_CODES, STOCK_EXCHANGES, Feed, Table
 from firmlake.functions.dates import utc_now
 from firmlake.functions.json_values import as_declared
-from firmlake.operators.flatten import flatten
+from firmlake.operators.union import union_all
 from firmlake.operators.validation import has_all, missing_paths
+from firmlake.plans.warehouse.tables import table_rows
+from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
-from firmlake.sources.scratch import cached
 
 QUARANTINE = "quarantine"
 REPLAY_STEP = "replay"
@@ -27,14 +28,14 @@ _SCHEMA = (
 )
 
 
-def quarantine_entry(staged: DataFrame, feed: Feed) -> Column:
-    """A staged row as the quarantine keeps it: whole, with the reason and the time."""
+def invalid_documents(staged: DataFrame, feed: Feed) -> DataFrame:
+    """The staged rows that lack a mandatory field, each whole and with the reason and the time."""
 
     def source_text(name: str) -> Column:
         return F.col(name) if name in staged.columns else F.lit(None).cast("string")
 
     reason = F.concat(F.lit(f"Missing fields in {feed.label} for date "), "ref_date")
-    return F.struct(
+    return staged.where(~has_all(staged, feed.mandatory)).select(
         F.lit(feed.name).alias("feed"),
         "staged_id",
         "company_name",
@@ -59,16 +60,14 @@ def quarantined(lake: Lake) -> DataFrame:
     return lake.read(quarantine_table(lake), lake.loads(), StructType.fromDDL(_SCHEMA))
 
 
-def invalid_documents(staged: DataFrame, feed: Feed) -> DataFrame:
-    """The quarantine rows of those staged rows that lack a mandatory field."""
-    invalid = staged.where(~has_all(staged, feed.mandatory))
-    return invalid.select(quarantine_entry(staged, feed).alias("entry")).select("entry.*")
-
-
 def quarantine_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Build the quarantine anew from all staged documents, and tell what each one lacks."""
+    """Build the quarantine anew from all staged documents of both feeds.
+
+    Returns one row per invalid document with its provenance, the reason, and its missing paths
+    joined by commas. Empty text counts as present.
+    """
     lake = Lake(spark, data_dir, lake_dir)
-    invalid = lake.across_feeds(lambda staged, feed: invalid_documents(staged, feed).drop("feed"))
+    invalid = union_all(invalid_documents(lake.staged(feed), feed) for feed in FEEDS)
     stored = lake.publish(QUARANTINE, invalid)
     return stored.drop("raw_json", "rejected_text", "load_timestamp", "quarantined_at")
 
@@ -82,19 +81,16 @@ def replay_quarantine(lake: Lake, feed: Feed) -> DataFrame:
     held = quarantined(lake)
     is_own = F.col("feed") == feed.name
     documents = held.withColumn(
-        "raw_data", F.when(is_own, as_declared(F.parse_json("raw_json"), feed.schema))
+        "raw_data", F.when(is_own, as_declared(F.try_parse_json("raw_json"), feed.schema))
     )
-    checked = documents.withColumn("released", is_own & has_all(documents, feed.mandatory))
-    with cached(checked):
-        released = checked.where("released")
-        if not released.isEmpty():
-            outputs = {
-                table.name: flatten(released, table, keep=["ref_date", "load_timestamp"])
-                for table in feed.tables
-            }
-            remainder = checked.where(~F.col("released")).select(held.columns)
-            outputs[quarantine_table(lake, replays_ahead=1)] = remainder
-            lake.load(lake.load_id(f"{REPLAY_STEP}-{feed.name}"), outputs)
+    passes = is_own & has_all(documents, feed.mandatory)
+    checked = materialize(documents.withColumn("released", passes))
+    released = checked.where("released")
+    if not released.isEmpty():
+        outputs = table_rows(released, feed)
+        remainder = checked.where(~F.col("released")).select(held.columns)
+        outputs[quarantine_table(lake, replays_ahead=1)] = remainder
+        lake.load(lake.load_id(f"{REPLAY_STEP}-{feed.name}"), outputs)
     return checked.where(is_own)
 
 
@@ -106,8 +102,9 @@ def quarantine_replay(
 ) -> DataFrame:
     """Waive one mandatory company field and release the quarantined documents that then pass.
 
-    A lake without a quarantine first gets one of all invalid company documents. Returns each
-    document's fate and the child rows it added.
+    A lake without a quarantine first gets one of all invalid company documents. Returns one row
+    per company document that was in quarantine: whether it was released, and the industry and
+    stock rows that it added. A second replay releases nothing.
     """
     lake = Lake(spark, data_dir, lake_dir)
     relaxed = COMPANIES.waiving(waived_path)
@@ -115,8 +112,8 @@ def quarantine_replay(
         invalid = invalid_documents(lake.staged(COMPANIES), COMPANIES)
         lake.load(lake.load_id(QUARANTINE), {quarantine_table(lake): invalid})
 
-    def rows_added(array: str) -> Column:
-        count = F.when(F.col("released"), F.array_size(F.col("raw_data")[array]))
+    def rows_added(table: Table) -> Column:
+        count = F.when(F.col("released"), F.array_size(F.col("raw_data")[table.array_root]))
         return F.zeroifnull(count).cast("long")
 
     return replay_quarantine(lake, relaxed).select(
@@ -124,6 +121,6 @@ def quarantine_replay(
         "ref_date",
         "raw_data.duns",
         "released",
-        rows_added("industryCodes").alias("industry_rows"),
-        rows_added("stockExchanges").alias("stock_rows"),
+        rows_added(INDUSTRY_CODES).alias("industry_rows"),
+        rows_added(STOCK_EXCHANGES).alias("stock_rows"),
     )

@@ -20,11 +20,22 @@ from firmlake.feeds import (
     Feed,
     Table,
 )
+from firmlake.functions.paths import named
 from firmlake.operators.flatten import flatten
 from firmlake.operators.validation import valid_documents
 from firmlake.sources.lake import Lake
 
 
+def table_rows(documents: DataFrame, feed: Feed) -> dict[str, DataFrame]:
+    """What valid documents add to each table of their feed, followed by their ``ref_date``."""
+
+    def rows_of(table: Table) -> DataFrame:
+        rows = flatten(documents, table, keep=["load_timestamp", "ref_date"])
+        return rows.select("load_timestamp", *map(named, table.columns), "ref_date")
+
+    return {table.name: rows_of(table) for table in feed.tables}
+
+
 def rebuild(lake: Lake, feed: Feed, table: Table) -> DataFrame:
     """Publish one table of a feed: ``load_timestamp``, then its whitelisted columns."""
     documents = valid_documents(lake.staged(feed), feed)

@@ -1 +1 @@
-"""Reading and writing: the lake's tables, upload folders and the shared scratch folder."""
+"""Reading and writing: the lake's tables and the folders that files are delivered in."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmlake.operators.skew import row_hash
+from firmlake.functions.hashing import slice_number
 
 
 def pattern(folder: str, glob: str) -> str:
@@ -25,18 +25,30 @@ def find(spark: SparkSession, folder: str, glob: str = "") -> list[str]:
 
 
 def finished(spark: SparkSession, folder: str, glob: str) -> list[str]:
-    """The names of the matching sub-folders whose ``marked`` write ran to its end."""
+    """The names of the matching sub-folders whose write ran to its end."""
     return [path.split("/")[-2] for path in find(spark, folder, f"{glob}/_SUCCESS")]
 
 
 def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its whole folder, whatever the session's overwrite mode."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """A writer that replaces its whole folder and marks its success, whatever the settings."""
+    return (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    )
 
 
-def marked(writer: DataFrameWriter) -> DataFrameWriter:
-    """A writer that leaves a success marker, even on a cluster that switches them off."""
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def sharded(rows: DataFrame, shards: int | None) -> DataFrameWriter:
+    """A replacing writer that puts each ``ref_date`` in at most ``shards`` files.
+
+    Without ``shards`` the rows are written from the tasks that hold them, with no shuffle.
+    """
+    if shards is None:
+        return replacing(rows)
+    if shards < 1:
+        raise ValueError("shards must be at least 1")
+    gathered = rows.repartition("ref_date", slice_number(rows, shards))
+    return replacing(gathered).option("maxRecordsPerFile", 0)
 
 
 def write_by_date(rows: DataFrame, folder: str, shards: int | None = None) -> None:
@@ -48,13 +60,8 @@ def write_by_date(rows: DataFrame, folder: str, shards: int | None = None) -> No
     # Spark would lose an empty date and reserves some names, all of which end in an underscore.
     rows = rows.withColumn("ref_date", F.regexp_replace("ref_date", r"(\A|_)\z", "$1_"))
     if shards is None:
-        writer = replacing(rows.hint("rebalance", "ref_date"))
-    elif shards < 1:
-        raise ValueError("shards must be at least 1")
-    else:
-        shard = F.pmod(row_hash(rows), F.lit(shards))
-        writer = replacing(rows.repartition("ref_date", shard)).option("maxRecordsPerFile", 0)
-    writer.partitionBy("ref_date").parquet(folder)
+        rows = rows.hint("rebalance", "ref_date")
+    sharded(rows, shards).partitionBy("ref_date").parquet(folder)
 
 
 def read_by_date(
@@ -67,4 +74,5 @@ def read_by_date(
     paths = [base] if folders is None else folders
     options = {"basePath": base} if paths else {}
     rows = spark.read.schema(schema).options(**options).parquet(*paths)
-    return rows.withColumn("ref_date", F.regexp_replace("ref_date", r"_\z", "")).select(schema.names)
+    ref_date = F.regexp_replace("ref_date", r"_\z", "")
+    return rows.withColumn("ref_date", ref_date).select(schema.names)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.sources import folders
-from firmlake.sources.scratch import cached
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -38,24 +40,29 @@ class KeyedTable:
         return self._read(self._bucket_folders(self._versions()).values())
 
     def merge(self, increment: DataFrame) -> None:
-        """Insert, update and delete rows as ``combine`` decides."""
+        """Insert, update and delete rows as ``combine`` decides.
+
+        The increment is read twice: its keys to find the touched buckets, then all of it.
+        """
         versions = self._versions()
-        stored = self._bucket_folders(versions)
         # Keys must stay in their buckets, so a table keeps the count that it was created with.
         buckets = int(versions[0].rpartition("-")[2]) if versions else self.buckets
         number = int(versions[-1].split("-")[1]) + 1 if versions else 1
         bucket = F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets))
 
-        with cached(self.combine(increment)) as changes:
-            touched = changes.agg(F.collect_set(bucket)).first()[0]
+        rows = increment
+        if versions:
+            touched = increment.agg(F.collect_set(bucket)).first()[0]
             if not touched:
                 return
+            stored = self._bucket_folders(versions)
             affected = self._read(stored[index] for index in touched if index in stored)
-            merged = self.combine(affected.unionByName(changes)).withColumn("bucket", bucket)
-            writer = folders.marked(folders.replacing(merged.hint("rebalance", "bucket")))
-            writer.partitionBy("bucket").parquet(
-                f"{self.folder}/version-{number:08d}-buckets-{buckets}"
-            )
+            rows = affected.unionByName(increment, allowMissingColumns=True)
+
+        version = f"{self.folder}/version-{number:08d}-buckets-{buckets}"
+        merged = self.combine(rows).withColumn("bucket", bucket).hint("rebalance", "bucket")
+        folders.replacing(merged).partitionBy("bucket").parquet(version)
+        logger.info("merged an increment into %s", version)
 
     def _versions(self) -> list[str]:
         return folders.finished(self.spark, self.folder, "version-*")

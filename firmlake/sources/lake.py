@@ -7,21 +7,24 @@ stopped is given the same id again, so its retry replaces whatever it left behin
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from firmlake.feeds import FEEDS, Feed
 from firmlake.functions.dates import utc_now
 from firmlake.operators.union import union_all, union_widening
 from firmlake.parallel import side_by_side
+from firmlake.scratch import new_folder
 from firmlake.sources import folders
 from firmlake.sources.keyed_table import KeyedTable
-from firmlake.sources.scratch import new_folder
 from firmlake.sources.upload_folder import read_upload_folder
 
+logger = logging.getLogger(__name__)
+
 CONTROL_LOG = "control_log"
 SUPERSEDED_FILES = "superseded_files"
 STAGING_STEP = "staging"
@@ -30,6 +33,9 @@ SUCCESS = "SUCCESS"
 BUCKETS_SETTING = "spark.firmlake.buckets"
 DEFAULT_BUCKETS = 16
 
+# Loads pick staged documents by date, so only these tables pay for a folder per date.
+_DATED_TABLES = {feed.staging_table for feed in FEEDS}
+
 # The lake's own entries add which upload was staged, or up to which staging time a date is loaded.
 _CONTROL_SCHEMA = (
     "file_name string, activity string, status string, load_timestamp timestamp_ntz, "
@@ -45,7 +51,7 @@ _RULE_SCHEMAS = {
 
 
 def staging_schema(feed: Feed) -> StructType:
-    """The columns of a feed's staged rows. Given staging tables may lack the last two."""
+    """The columns of a feed's staged rows. Given staging tables may lack the last three."""
     return (
         StructType()
         .add("staged_id", "long")
@@ -54,6 +60,7 @@ def staging_schema(feed: Feed) -> StructType:
         .add("raw_data", feed.schema)
         .add("load_timestamp", "timestamp_ntz")
         .add("ref_date", "string")
+        .add("doc_key", "string")
         .add("raw_json", "string")
         .add("rejected_text", "string")
     )
@@ -63,7 +70,7 @@ class Lake:
     """The tables in ``data_dir`` together with what has been added in ``lake_dir``.
 
     Without a ``lake_dir`` a fresh folder below ``spark.checkpoint.dir`` is used. ``shards`` caps
-    the files that a load writes per table and date. One job writes to a lake at a time.
+    the files in which a load puts one date of a table. One job writes to a lake at a time.
     """
 
     def __init__(
@@ -79,6 +86,7 @@ class Lake:
         self.data_dir = data_dir
         self.root = lake_dir or new_folder(spark, "lake")
         self.shards = shards
+        self._given_schemas: dict[str, StructType] = {}
 
     def has_given(self, name: str) -> bool:
         """Whether the data folder holds the table. A new lake starts without staging and log."""
@@ -87,11 +95,12 @@ class Lake:
     def given(self, name: str) -> DataFrame:
         """A table of the data folder. ``ref_date`` is text even where it names partitions."""
         path = f"{self.data_dir}/{name}.parquet"
-        rows = self.spark.read.parquet(path)
-        if dict(rows.dtypes).get("ref_date", "string") == "string":
-            return rows
-        schema = rows.drop("ref_date").schema.add(StructField("ref_date", StringType()))
-        return self.spark.read.schema(schema).parquet(path)
+        if name not in self._given_schemas:
+            schema = self.spark.read.parquet(path).schema
+            if "ref_date" in schema.names:
+                schema["ref_date"].dataType = StringType()
+            self._given_schemas[name] = schema
+        return self.spark.read.schema(self._given_schemas[name]).parquet(path)
 
     def rules(self, name: str) -> DataFrame:
         """A rule table of the data folder, which may also be a JSON file with an array of rows."""
@@ -172,16 +181,18 @@ class Lake:
         self.commit(load, units)
 
     def append(self, load: str, table: str, rows: DataFrame) -> None:
-        """Write a load's part of a table, in one folder per ``ref_date`` if the rows have one."""
-        if "ref_date" in rows.columns:
-            folders.write_by_date(rows, self.load_folder(table, load), self.shards)
+        """Write a load's part of a table, in place of whatever an earlier attempt left."""
+        folder = self.load_folder(table, load)
+        shards = self.shards if "ref_date" in rows.columns else None
+        if table in _DATED_TABLES:
+            folders.write_by_date(rows, folder, shards)
         else:
-            folders.replacing(rows).parquet(self.load_folder(table, load))
+            folders.sharded(rows, shards).parquet(folder)
 
     def read(self, table: str, loads: Sequence[str], schema: StructType) -> DataFrame:
         """The columns in ``schema`` of what the given loads appended to a table."""
         written = self._written(table, loads)
-        if "ref_date" in schema.names:
+        if table in _DATED_TABLES:
             return folders.read_by_date(self.spark, self.table_folder(table), schema, written)
         return self.spark.read.schema(schema).parquet(*written)
 
@@ -198,8 +209,8 @@ class Lake:
         """Log a load's finished units (file_name, activity, ref_date), which makes it visible."""
         units = self.logged([]) if units is None else units
         entries = units.withColumns({"status": F.lit(SUCCESS), "load_timestamp": utc_now()})
-        writer = folders.marked(folders.replacing(entries.hint("rebalance")))
-        writer.parquet(self.load_folder(CONTROL_LOG, load))
+        folders.replacing(entries.hint("rebalance")).parquet(self.load_folder(CONTROL_LOG, load))
+        logger.info("committed load %s in %s", load, self.root)
 
     def published_folder(self, name: str) -> str:
         """Where a table that is rebuilt as a whole lies."""
@@ -207,8 +218,10 @@ class Lake:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by the rows, and return it as stored."""
-        folders.replacing(rows).parquet(self.published_folder(name))
-        return self.spark.read.schema(rows.schema).parquet(self.published_folder(name))
+        folder = self.published_folder(name)
+        folders.replacing(rows).parquet(folder)
+        logger.info("published %s", folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def keyed_table(
         self,

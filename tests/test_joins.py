@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.operators.as_of import as_of_join
-from firmlake.operators.pruning import MAX_LISTED_VALUES, where_in
+from firmlake.operators.pruning import MAX_LISTED_VALUES, pruning_anti_join, pruning_join
 from firmlake.operators.skew import measure_keys, salted_join
 from tests.builders import bag, settings
 
@@ -80,7 +80,7 @@ def test_as_of_join_equals_a_search_of_the_history(spark, forward, strict, allow
 
 
 @pytest.mark.parametrize("count", [0, 3, MAX_LISTED_VALUES + 1])
-def test_where_in_holds_for_short_and_long_lists(spark, count):
+def test_pruning_joins_hold_for_short_and_long_lists(spark, count):
     rows, values = spark.range(10_000), spark.range(count)
-    assert where_in(rows, "id", values).count() == count
-    assert where_in(rows, "id", values, negate=True).count() == 10_000 - count
+    assert pruning_join(rows, values, "id").count() == count
+    assert pruning_anti_join(rows, values, "id").count() == 10_000 - count

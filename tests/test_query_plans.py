@@ -7,7 +7,7 @@ import pytest
 from firmlake import plans
 from firmlake.feeds import COMPANIES, FAMILY_MEMBERS, TREES
 from firmlake.operators.flatten import flatten
-from firmlake.operators.pruning import where_in
+from firmlake.operators.pruning import pruning_anti_join
 from firmlake.operators.validation import valid_documents
 from firmlake.sources.lake import Lake
 from tests.builders import company, run, settings, upload
@@ -44,7 +44,7 @@ def test_loaded_dates_and_unused_fields_of_new_staging_are_not_read(lake_of, pla
     lake = lake_of(upload_files=[upload("a_data_blocks_20260101.json", company("1"))])
     run(plans.staging_ingest, lake)
 
-    pending = where_in(lake.staged(COMPANIES), "ref_date", lake.control_log(), negate=True)
+    pending = pruning_anti_join(lake.staged(COMPANIES), lake.control_log(), "ref_date")
     plan = plan_of(pending.select("raw_data.duns"))
 
     assert re.search("PartitionFilters: .*20260101", plan)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from firmlake import plans
 from firmlake.feeds import COMPANIES
 from firmlake.plans.quality.sketches import COMPANY_SKETCHES, PERCENTILES, companies_between
-from firmlake.sources.lake import Lake
 from tests.builders import add_rows, bag, run, staged, tree, upload, write_tables
 
 DATES = ["", "20260101", "20260102", "blocks"]
