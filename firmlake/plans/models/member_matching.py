@@ -52,16 +52,16 @@ def _members(staged: DataFrame) -> DataFrame:
     pages = valid_documents(staged, TREES).select(
         F.col("raw_data.globalUltimateDuns").alias("global_duns"),
         "ref_date",
-        F.col("staged_id").alias("tree_staged_id"),
+        "staged_id",
         "raw_data.familyTreeMembers",
     )
     element = F.col("element")
     return (
         current_trees(pages)
-        .select("tree_staged_id", F.posexplode("familyTreeMembers").alias("position", "element"))
+        .select("staged_id", F.posexplode("familyTreeMembers").alias("position", "element"))
         .where(element.isNotNull())
         .select(
-            "tree_staged_id",
+            F.col("staged_id").alias("tree_staged_id"),
             (F.col("position") + 1).alias("member_no"),
             split_of(element.duns, label=element.duns).alias("split"),
             element.duns.alias("known_duns"),

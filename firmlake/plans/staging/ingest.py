@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from firmlake.feeds import FEEDS, Feed
 from firmlake.functions.dates import utc_now
+from firmlake.functions.file_names import name_fields
 from firmlake.functions.json_values import as_declared, as_text, is_object, member
 from firmlake.operators.documents import UPLOAD, distinct_uploads, split_documents
 from firmlake.operators.latest import first_per_key
@@ -36,7 +37,7 @@ def wrap_documents(files: DataFrame, feed: Feed) -> DataFrame:
     ``rejected_text`` whatever was no object.
     """
     document = F.col("document")
-    own_files = with_staging_unit(files).where(F.col("feed") == feed.name)
+    own_files = files.withColumns(name_fields(F.col("file_name"))).where(F.col("feed") == feed.name)
     return split_documents(own_files, with_text=True).select(
         # A name is staged once, so this id is the same on a retry and rises through the file.
         (F.shiftrightunsigned(F.xxhash64("file_name"), 2) + F.col("doc_no")).alias("staged_id"),
