@@ -22,11 +22,11 @@ class Table:
 
     @property
     def element_paths(self) -> dict[str, str]:
-        """The columns that lie inside the array, with their paths below one of its elements."""
-        parts = {name: path.partition(".") for name, path in self.columns.items()}
-        return {
-            name: below for name, (root, dot, below) in parts.items() if dot and root == self.array_root
-        }
+        """The columns that lie inside the array, with their paths."""
+        if self.array_root is None:
+            return {}
+        inside = f"{self.array_root}."
+        return {name: path for name, path in self.columns.items() if path.startswith(inside)}
 
     def only(self, *names: str) -> Table:
         """The same rows with just the named columns, in the order given."""

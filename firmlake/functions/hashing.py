@@ -1,14 +1,19 @@
-"""Spreading rows evenly without randomness, so that a retried task sends them the same way."""
+"""Spreading and numbering rows without randomness, so that a retried task does the same."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.paths import is_scalar, named
+from firmlake.functions.paths import is_scalar, quoted
 
 
 def slice_number(rows: DataFrame, slices: Column | int) -> Column:
     """A number below ``slices`` that a hash of the row's scalar columns decides."""
-    scalars = [named(field.name) for field in rows.schema if is_scalar(field.dataType)]
+    scalars = [quoted(field.name) for field in rows.schema if is_scalar(field.dataType)]
     return F.pmod(F.xxhash64(*scalars), F.lit(slices)).cast("int")
+
+
+def row_id(file: Column, position: Column) -> Column:
+    """A positive id that rises through a file, starting from a 62-bit hash of the file's name."""
+    return F.shiftrightunsigned(F.xxhash64(file), 2) + position

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 
 def is_object(value: Column) -> Column:
@@ -30,37 +30,20 @@ def member(value: Column, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "variant")
 
 
-def kind_of(value: Column) -> Column:
-    """object, array, string, boolean, long or double; null for a null.
+def as_text(value: Column) -> Column:
+    """A string as it is, an integer as its digits, anything else as null.
 
-    A long is a number written without fraction or exponent. VARIANT holds both ``1.0`` and
-    integers beyond 64 bits as decimals, which their range tells apart.
+    VARIANT holds both ``1.0`` and integers beyond 64 bits as whole decimals, which their length
+    tells apart.
     """
-    plain_kinds = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'BIGINT', 'long')")
-    text = value.try_cast("string")
-    wide_integer = text.rlike(r"\A-?[0-9]+\z") & text.try_cast("bigint").isNull()
-    return F.coalesce(
-        F.when(is_object(value), "object").when(array_length(value).isNotNull(), "array"),
-        plain_kinds[F.schema_of_variant(value)],
-        F.when(wide_integer, "long").when(text.isNotNull(), "double"),
-    )
-
-
-def declared_kind(data_type: DataType) -> str:
-    """The kind of JSON value that a declared type expects."""
-    kinds = {StructType: "object", ArrayType: "array", StringType: "string", LongType: "long"}
-    return kinds[type(data_type)]
-
-
-def as_text(value: Column) -> Column:
-    """A string as it is, an integer as its digits, anything else as null."""
-    return F.when(kind_of(value).isin("string", "long"), value.try_cast("string"))
+    fitting = r"\A(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))\z"
+    return F.when(F.schema_of_variant(value).rlike(fitting), value.try_cast("string"))
 
 
 def as_integer(value: Column) -> Column:
     """An integer, or a string of ASCII digits, that fits 64 bits; anything else as null."""
-    kind, text = kind_of(value), value.try_cast("string")
-    digits = (kind == "long") | ((kind == "string") & text.rlike(r"\A[0-9]+\z"))
+    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    digits = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"\A[0-9]+\z"))
     return F.when(digits, text.try_cast("bigint"))
 
 

@@ -1,4 +1,4 @@
-"""Dotted field paths, resolved against a schema when the plan is built.
+"""Dotted paths below a staged row's ``raw_data``, resolved against its schema at planning time.
 
 Names match exactly, whatever the session's case sensitivity, and a path descends through structs
 only. A path that the schema lacks gives a constant instead of failing the query.
@@ -7,16 +7,20 @@ only. A path that the schema lacks gives a constant instead of failing the query
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, which is not read as a path even if it has dots."""
-    return F.col("`{}`".format(name.replace("`", "``")))
+def quoted(*names: str) -> str:
+    """SQL for a column and the fields below it, each name taken literally even if it has dots."""
+    return ".".join("`{}`".format(name.replace("`", "``")) for name in names)
+
+
+def field_sql(path: str) -> str:
+    """SQL for the value at a path known to exist; inside an array, for one value per element."""
+    return quoted("raw_data", *path.split("."))
 
 
 def type_at(data_type: DataType | None, path: str) -> DataType | None:
@@ -33,29 +37,20 @@ def is_scalar(data_type: DataType | None) -> bool:
     return data_type is not None and not isinstance(data_type, (StructType, ArrayType, MapType))
 
 
-def value_at(record: Column, path: str) -> Column:
-    """The value at a path known to exist; over an array of structs, one value per element."""
-    return reduce(lambda value, name: value.getField(name), path.split("."), record)
+def scalar_sql(schema: DataType, path: str) -> str:
+    """SQL for the scalar at ``path``, or for a null string if the schema has no scalar there."""
+    return field_sql(path) if is_scalar(type_at(schema, path)) else "CAST(NULL AS STRING)"
+
+
+def presence_sql(schema: DataType, path: str) -> str:
+    """SQL for whether anything but null lies at ``path``. It is never null itself."""
+    return "false" if type_at(schema, path) is None else f"{field_sql(path)} IS NOT NULL"
 
 
-def zip_paths(array: Column, paths: Mapping[str, str]) -> Column:
-    """An array of structs cut down to flat elements with one field per ``name: path``.
+def zip_paths(paths: Mapping[str, str]) -> Column:
+    """The array that all ``paths`` lead into, cut down to one flat field per ``name: path``.
 
     Unlike exploding or transforming whole elements, this lets a scan skip all other leaves. A null
     element becomes one whose fields are all null.
     """
-    return F.arrays_zip(*[value_at(array, path).alias(name) for name, path in paths.items()])
-
-
-def scalar_at(record: Column, data_type: DataType, path: str) -> Column:
-    """The scalar at ``path``, or a null string if the schema has no scalar there."""
-    if is_scalar(type_at(data_type, path)):
-        return value_at(record, path)
-    return F.lit(None).cast("string")
-
-
-def is_present(record: Column, data_type: DataType, path: str) -> Column:
-    """Whether anything but null lies at ``path``. Never null itself."""
-    if type_at(data_type, path) is None:
-        return F.lit(False)
-    return value_at(record, path).isNotNull()
+    return F.arrays_zip(*[F.expr(field_sql(path)).alias(name) for name, path in paths.items()])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import salt
 
 
 def as_of_join(
@@ -23,46 +23,52 @@ def as_of_join(
     the least not before it; with ``strict`` never the same time. ``history`` has at most one row
     per key and time.
 
-    The rows themselves are never sorted by key: their distinct (key, time) pairs are answered,
-    and the answers joined back. That is enough where times are dates. For finer times give a
-    ``period``, a coarser reading of ``time`` that keeps its order. A key's times are then sorted
-    one period at a time, and one summary row per period carries matches across periods, so no
-    task holds a hot key's whole history.
+    Both sides are sorted together in one shuffle. The rows of a hot key are salted, each slice
+    getting a copy of the key's history, which is short where times are dates. For finer times give
+    a ``period``: a coarser reading of ``time`` that keeps its order, and may be null for keys with
+    a short history. No task then holds more than one period of a key's history.
     """
     values = [name for name in history.columns if name not in (key, time)]
-    answers = history.select(key, time, F.struct(*values).alias("match"))
-    questions = rows.select(key, time).distinct()
-    events = (
-        answers.unionByName(questions, allowMissingColumns=True)
-        .dropna(subset=[key, time])
-        .withColumn("is_question", F.col("match").isNull())
+    questions, group = rows, [key]
+    answers = history.dropna(subset=[key, time]).select(key, time, F.struct(*values).alias("match"))
+    if period is not None:
+        questions, answers = [side.withColumn("period", period) for side in (questions, answers)]
+        answers = answers.unionByName(_carried_over(questions, answers, key, time, forward))
+        group.append("period")
+
+    questions, answers, group = salt(questions, answers, group)
+    is_question = F.col("match").isNull()
+    order = _toward(time, forward), is_question.desc() if strict else is_question.asc()
+    return (
+        questions.unionByName(answers, allowMissingColumns=True)
+        .withColumn("found", _last_before("match", Window.partitionBy(*group).orderBy(*order)))
+        .where(is_question)
+        .select(*rows.columns, "found.*")
+    )
+
+
+def _carried_over(
+    questions: DataFrame, answers: DataFrame, key: str, time: str, forward: bool
+) -> DataFrame:
+    """For each period of a key, a copy of the nearest answer that lies outside it."""
+    nearest = F.min_by if forward else F.max_by
+    answer_time = F.when(F.col("match").isNotNull(), F.col(time))
+    over_periods = Window.partitionBy(key).orderBy(_toward("period", forward))
+    return (
+        answers.unionByName(questions.select(key, "period"), allowMissingColumns=True)
+        .dropna(subset="period")
+        .groupBy(key, "period")
+        .agg(nearest(F.struct(time, "match"), answer_time).alias("edge"))
+        .withColumn("carried", _last_before("edge", over_periods))
+        .dropna(subset="carried")
+        .select(key, "period", "carried.*")
     )
-    toward, nearest = (F.desc, F.min_by) if forward else (F.asc, F.max_by)
-    last_match = F.last("match", ignorenulls=True)
 
-    def answered_within(events: DataFrame, *group: str) -> DataFrame:
-        tie = F.desc("is_question") if strict else F.asc("is_question")
-        so_far = _preceding(Window.partitionBy(*group).orderBy(toward(time), tie))
-        return events.withColumn("match", last_match.over(so_far)).where("is_question")
 
-    if period is None:
-        matches = answered_within(events, key)
-    else:
-        events = events.withColumn("period", period)
-        other_periods = _preceding(Window.partitionBy(key).orderBy(toward("period")))
-        carried = (
-            events.groupBy(key, "period")
-            .agg(nearest("match", F.when(~F.col("is_question"), F.col(time))).alias("match"))
-            .select(key, "period", last_match.over(other_periods).alias("carried"))
-        )
-        matches = (
-            answered_within(events, key, "period")
-            .join(carried, [key, "period"])
-            .withColumn("match", F.coalesce("match", "carried"))
-        )
-    matched = salted_join(rows, matches.select(key, time, "match"), [key, time], "left")
-    return matched.select(*rows.columns, "match.*")
+def _toward(column: str, forward: bool) -> Column:
+    """The order in which possible matches come before the rows that they match."""
+    return F.desc_nulls_first(column) if forward else F.asc_nulls_first(column)
 
 
-def _preceding(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _last_before(column: str, window: WindowSpec) -> Column:
+    return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))

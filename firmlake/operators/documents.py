@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.json_values import elements, is_object
+from firmlake.functions.json_values import elements
 
 UPLOAD = ["upload_id", "file_name"]
 
@@ -52,8 +52,3 @@ def split_documents(files: DataFrame, with_text: bool = False) -> DataFrame:
         .select(*carried, F.posexplode(F.arrays_zip(*lists)).alias("position", "found"))
         .select(*carried, (F.col("position") + 1).alias("doc_no"), "found.*")
     )
-
-
-def split_objects(files: DataFrame) -> DataFrame:
-    """The documents that are well-formed JSON objects, numbered among all of their file's."""
-    return split_documents(files).where(is_object(F.col("document")))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from firmlake.feeds import Table
-from firmlake.functions.paths import is_scalar, scalar_at, type_at, value_at, zip_paths
+from firmlake.functions.paths import field_sql, is_scalar, quoted, scalar_sql, type_at, zip_paths
 
 
 def flatten(
@@ -27,28 +27,38 @@ def flatten(
     scalar gives nulls, and an array that it lacks gives no rows.
     """
     schema = documents.schema["raw_data"].dataType
-    document = F.col("raw_data")
-    columns = {name: scalar_at(document, schema, path) for name, path in table.columns.items()}
-    if table.array_root is None:
-        return documents.select(*keep, *[value.alias(name) for name, value in columns.items()])
+    columns = {name: scalar_sql(schema, path) for name, path in table.columns.items()}
+    if table.array_root is not None:
+        elements, fields = _elements(schema, table)
+        explode = F.posexplode_outer if outer else F.posexplode
+        documents = documents.select("*", explode(elements).alias("element_index", "element"))
+        columns |= {name: quoted("element", *below) for name, below in fields.items()}
+        if position:
+            columns = {position: "coalesce(element_index + 1, 0)", **columns}
+    return documents.selectExpr(*map(quoted, keep), *columns.values()).toDF(*keep, *columns)
 
-    array_type = type_at(schema, table.array_root)
-    if "." not in table.array_root and isinstance(array_type, ArrayType):
-        array, element_type = value_at(document, table.array_root), array_type.elementType
-    else:
-        array, element_type = F.array(), None
 
-    leaves = {
+def _elements(schema: DataType, table: Table) -> tuple[Column, dict[str, list[str]]]:
+    """The array that gives the table its rows, and where in an element each column lies.
+
+    Exploding whole elements is the faster way but reads all their leaves, so a table that needs
+    only a minority of them gets a narrowed array.
+    """
+    array_type = type_at(schema, table.array_root)
+    if "." in table.array_root or not isinstance(array_type, ArrayType):
+        return F.array(), {}
+    paths = {
         name: path
         for name, path in table.element_paths.items()
-        if is_scalar(type_at(element_type, path))
+        if is_scalar(type_at(array_type.elementType, path.partition(".")[2]))
     }
-    columns |= {name: F.col("element").getField(name) for name in leaves}
-    if position:
-        columns = {position: F.coalesce(F.col("element_index") + 1, F.lit(0)), **columns}
-
-    explode = F.posexplode_outer if outer else F.posexplode
-    rows = explode(zip_paths(array, leaves) if leaves else array).alias("element_index", "element")
-    return documents.select("*", rows).select(
-        *keep, *[value.alias(name) for name, value in columns.items()]
-    )
+    if 0 < 2 * len(paths) < _leaf_count(array_type.elementType):
+        return zip_paths(paths), {name: [name] for name in paths}
+    fields = {name: path.split(".")[1:] for name, path in paths.items()}
+    return F.expr(field_sql(table.array_root)), fields
+
+
+def _leaf_count(data_type: DataType) -> int:
+    if isinstance(data_type, StructType):
+        return sum(_leaf_count(field.dataType) for field in data_type)
+    return 1

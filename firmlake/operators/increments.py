@@ -22,8 +22,6 @@ def time_increments(rows: DataFrame, column: str, count: int) -> list[DataFrame]
     if texts is None:
         return [rows] * count
     cuts = [F.lit(text).cast("timestamp_ntz") for text in texts]
-    increments = []
-    for after, through in pairwise([None, *cuts, None]):
-        increment = rows if after is None else rows.where(F.col(column) > after)
-        increments.append(increment if through is None else increment.where(F.col(column) <= through))
-    return increments
+    time = F.col(column)
+    between = [(time > after) & (time <= through) for after, through in pairwise(cuts)]
+    return [rows.where(span) for span in (time <= cuts[0], *between, time > cuts[-1])]

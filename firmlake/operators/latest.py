@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,26 +10,24 @@ from pyspark.sql import functions as F
 from firmlake.operators.skew import shuffle_partitions
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
-) -> DataFrame:
-    values = F.struct(*[name for name in rows.columns if name not in keys])
-    chosen = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("chosen"))
-    return chosen.select(*keys, "chosen.*").select(*rows.columns)
+def _leading_row(rows: DataFrame, keys: Sequence[str], order: Iterable[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``.
 
-    An aggregation, so every task passes on one row per key however hot the key is. All columns
-    travel with the winner: select the needed ones first.
+    Spark applies the limit of one row per key before the shuffle as well (a partial
+    ``WindowGroupLimit``), so every task passes on a single row of even the hottest key. All
+    columns travel with the winner: select the needed ones first.
     """
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _leading_row(rows, keys, map(F.desc, order))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the least ``order``."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    """Each key's row with the least ``order``, chosen in the same way."""
+    return _leading_row(rows, keys, map(F.asc, order))
 
 
 def all_at_greatest(rows: DataFrame, keys: Sequence[str], column: str, spread_by: str) -> DataFrame:

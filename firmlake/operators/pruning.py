@@ -30,6 +30,13 @@ def pruning_anti_join(rows: DataFrame, other: DataFrame, column: str) -> DataFra
     return rows.where(~is_listed)
 
 
+def lookup_join(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The left join of two frames on ``column``. It skips nothing, but saves the shuffle."""
+    if _membership(other, column) is None:
+        return salted_join(rows, other, [column], "left")
+    return rows.join(F.broadcast(other), column, "left")
+
+
 def _membership(other: DataFrame, column: str) -> Column | None:
     """A test for the values that ``other`` has in ``column``, or None if it has too many rows."""
     values = [row[0] for row in other.select(column).take(MAX_LISTED_VALUES + 1)]

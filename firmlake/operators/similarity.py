@@ -28,26 +28,15 @@ def near_pairs(
     Returns the keys, ``{identifier}_a`` < ``{identifier}_b`` and ``edits``, the Levenshtein
     distance over code points. Equal texts are searched for once, however many rows hold them.
     """
-    holders = materialize(
-        rows.select(*keys, F.col(identifier).alias("id"), F.col(text).alias("text")).dropna()
-    )
+    holders = _holders(rows, keys, identifier, text)
     texts = holders.groupBy(*keys, "text").count()
-    near_texts = (
-        candidate_pairs(texts.drop("count"), keys, max_edits)
-        .withColumn("edits", F.levenshtein("text", "other_text", max_edits))
-        .where(F.col("edits") >= 0)
-        .distinct()
-        .unionByName(
-            texts.where(F.col("count") > 1).select(
-                *keys, "text", F.col("text").alias("other_text"), F.lit(0).alias("edits")
-            )
-        )
-    )
+    equal = texts.where("count > 1").selectExpr(*keys, "text", "text AS other_text", "0 AS edits")
+    near_texts = _near_texts(texts.drop("count"), keys, max_edits).unionByName(equal)
     halves = materialize(salted_join(holders, near_texts, [*keys, "text"]))
     others = holders.withColumnsRenamed({"id": "other_id", "text": "other_text"})
     return (
         salted_join(halves, others, [*keys, "other_text"])
-        .where((F.col("edits") > 0) | (F.col("id") < F.col("other_id")))
+        .where("edits > 0 OR id < other_id")
         .select(
             F.least("id", "other_id").alias(f"{identifier}_a"),
             F.greatest("id", "other_id").alias(f"{identifier}_b"),
@@ -57,6 +46,39 @@ def near_pairs(
     )
 
 
+def near_links(
+    rows: DataFrame, keys: Sequence[str], identifier: str, text: str, max_edits: int
+) -> DataFrame:
+    """Edges between identifiers that connect the same rows as ``near_pairs`` does.
+
+    Rows with equal texts are linked to one of them rather than to each other, so the edges do not
+    grow with the square of their number.
+    """
+    holders = _holders(rows, keys, identifier, text)
+    texts = materialize(holders.groupBy(*keys, "text").agg(F.min("id").alias("first_id")))
+    other_texts = texts.withColumnsRenamed({"first_id": "id", "text": "other_text"})
+    between_texts = (
+        _near_texts(texts.drop("first_id"), keys, max_edits)
+        .join(texts, [*keys, "text"])
+        .join(other_texts, [*keys, "other_text"])
+    )
+    within_texts = salted_join(holders, texts, [*keys, "text"])
+    return union_all(links.select("id", "first_id") for links in (between_texts, within_texts))
+
+
+def _holders(rows: DataFrame, keys: Sequence[str], identifier: str, text: str) -> DataFrame:
+    return materialize(rows.select(*keys, identifier, text).toDF(*keys, "id", "text").dropna())
+
+
+def _near_texts(texts: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
+    return (
+        candidate_pairs(texts, keys, max_edits)
+        .withColumn("edits", F.levenshtein("text", "other_text", max_edits))
+        .where("edits >= 0")
+        .distinct()
+    )
+
+
 def candidate_pairs(
     texts: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.hashing import slice_number
@@ -25,6 +25,12 @@ class KeyLoad:
     rows: int
     slices: dict[int, int]
 
+    def slice_count(self, keys: Sequence[str]) -> Column:
+        """The number of slices of a row's key: 1 unless it is hot."""
+        pairs = ", ".join(f"{key_hash}L, {count}" for key_hash, count in self.slices.items())
+        counts = F.expr(f"map({pairs})").cast("map<bigint,int>")
+        return F.coalesce(counts[F.xxhash64(*keys)], F.lit(1))
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that a shuffle of these rows starts with."""
@@ -54,6 +60,25 @@ def measure_keys(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
     return KeyLoad(total, slices)
 
 
+def salt(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], load: KeyLoad | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both frames and the keys to match them on, with the hot keys of ``rows`` spread out.
+
+    Rows of a hot key are cut into slices and only that key's rows of ``other`` are repeated, once
+    per slice. The keys of ``rows`` are measured at once unless ``load`` is given.
+    """
+    load = load or measure_keys(rows, keys)
+    if not load.slices:
+        return rows, other, list(keys)
+    slices = load.slice_count(keys)
+    return (
+        rows.withColumn("slice", slice_number(rows, slices)),
+        other.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))),
+        [*keys, "slice"],
+    )
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -63,19 +88,10 @@ def salted_join(
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` with the hot keys of ``rows`` spread over many tasks.
 
-    Rows of a hot key are cut into slices and only that key's rows of ``other`` are repeated, once
-    per slice. Adaptive execution cannot do this when ``other`` comes straight from an aggregation
-    on the same keys, as most lookups here do. ``how`` is inner, left, left_semi or left_anti.
-    The keys of ``rows`` are measured at once unless ``load`` is given.
+    Adaptive execution cannot do this when ``other`` comes straight from an aggregation on the same
+    keys, as most lookups here do. ``how`` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the other side")
-    hot = (load or measure_keys(rows, keys)).slices
-    if not hot:
-        return rows.join(other, list(keys), how)
-
-    pairs = ", ".join(f"{key_hash}L, {count}" for key_hash, count in hot.items())
-    slices = F.coalesce(F.expr(f"map({pairs})")[F.xxhash64(*keys)], F.lit(1))
-    sliced = rows.withColumn("slice", slice_number(rows, slices))
-    repeated = other.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.join(repeated, [*keys, "slice"], how).drop("slice")
+    rows, other, keys = salt(rows, other, keys, load)
+    return rows.join(other, keys, how).drop("slice")

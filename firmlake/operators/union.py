@@ -34,9 +34,7 @@ def union_widening(*frames: DataFrame) -> DataFrame:
     Fields match by name at any depth, also inside arrays, and are null where a frame lacks them.
     """
     merged = reduce(wider_type, [frame.schema for frame in frames])
-    return union_all(
-        frame.select(_fields(frame, frame.schema, merged)) for frame in frames
-    )
+    return union_all(frame.select(_fields(frame, frame.schema, merged)) for frame in frames)
 
 
 def wider_type(left: DataType, right: DataType) -> DataType:
@@ -59,20 +57,27 @@ def wider_type(left: DataType, right: DataType) -> DataType:
     return StringType()
 
 
-def _fields(record: Column | DataFrame, have: StructType, want: StructType) -> list[Column]:
-    return [
-        _widen(record[field.name], have[field.name].dataType, field.dataType).alias(field.name)
-        if field.name in have.names
-        else F.lit(None).cast(field.dataType).alias(field.name)
-        for field in want
-    ]
+def conform(value: Column, have: DataType, want: DataType) -> Column:
+    """A cast that matches fields by name at any depth. What does not fit becomes null.
 
-
-def _widen(value: Column, have: DataType, want: DataType) -> Column:
+    Structs and arrays turn into JSON text and back.
+    """
     if have.simpleString() == want.simpleString():
         return value
     if isinstance(have, StructType) and isinstance(want, StructType):
         return F.when(value.isNotNull(), F.struct(*_fields(value, have, want)))
     if isinstance(have, ArrayType) and isinstance(want, ArrayType):
-        return F.transform(value, lambda item: _widen(item, have.elementType, want.elementType))
-    return value.cast(want) if is_scalar(have) else F.to_json(value)
+        return F.transform(value, lambda item: conform(item, have.elementType, want.elementType))
+    if is_scalar(have) and is_scalar(want):
+        return value.try_cast(want)
+    text = value.cast("string") if is_scalar(have) else F.to_json(value)
+    return (text if is_scalar(want) else F.try_parse_json(text)).try_cast(want)
+
+
+def _fields(record: Column | DataFrame, have: StructType, want: StructType) -> list[Column]:
+    return [
+        conform(record[field.name], have[field.name].dataType, field.dataType).alias(field.name)
+        if field.name in have.names
+        else F.lit(None).cast(field.dataType).alias(field.name)
+        for field in want
+    ]

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.feeds import Feed
-from firmlake.functions.paths import is_present
+from firmlake.functions.paths import presence_sql
 
 
-def _presence(staged: DataFrame, paths: Iterable[str]) -> dict[str, Column]:
+def _checks(staged: DataFrame, paths: Iterable[str]) -> dict[str, str]:
     schema = staged.schema["raw_data"].dataType
-    return {path: is_present(F.col("raw_data"), schema, path) for path in paths}
+    return {path: presence_sql(schema, path) for path in paths}
 
 
 def has_all(staged: DataFrame, paths: Iterable[str]) -> Column:
@@ -23,13 +21,13 @@ def has_all(staged: DataFrame, paths: Iterable[str]) -> Column:
 
     A plain conjunction, so that Parquet scans take it as a pushed filter.
     """
-    return reduce(operator.and_, _presence(staged, paths).values(), F.lit(True))
+    return F.expr(" AND ".join(_checks(staged, paths).values()) or "true")
 
 
 def missing_paths(staged: DataFrame, paths: Iterable[str]) -> Column:
-    """The paths at which ``raw_data`` is null, as an array in the order given."""
-    absent = [F.when(~present, path) for path, present in _presence(staged, paths).items()]
-    return F.array_compact(F.array(*absent).cast("array<string>"))
+    """The paths at which ``raw_data`` is null, joined by commas in the order given."""
+    checks = _checks(staged, paths)
+    return F.concat_ws(",", *[F.when(F.expr(f"NOT {checks[path]}"), path) for path in checks])
 
 
 def valid_documents(staged: DataFrame, feed: Feed) -> DataFrame:

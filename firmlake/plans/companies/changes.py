@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from firmlake.feeds import COMPANIES, COMPANY_DATA
-from firmlake.plans.companies.documents import daily_companies, listings
+from firmlake.feeds import COMPANIES
+from firmlake.plans.companies.documents import ATTRIBUTES, daily_companies, listings
 from firmlake.sources.lake import Lake
 
 TRACKED_COLUMNS = (
@@ -37,7 +37,11 @@ def _steps(daily: DataFrame, state: Column) -> DataFrame:
 
 
 def company_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Write each company's versions with gapless validity ranges; the last one is open."""
+    """Write each company's versions with gapless validity ranges; the last one is open.
+
+    A version starts wherever one of ``TRACKED_COLUMNS`` differs from the previous date, and holds
+    from its ``valid_from`` until just before ``valid_to``.
+    """
     lake = Lake(spark, data_dir, lake_dir)
     daily = daily_companies(lake.staged(COMPANIES), *TRACKED_COLUMNS)
     versions = _steps(daily, F.struct(*TRACKED_COLUMNS)).select(
@@ -52,12 +56,15 @@ def company_history(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 def company_change_feed(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """List every company-table value that differs from the company's previous date, as text."""
-    names = [name for name in COMPANY_DATA.columns if name != "duns"]
-    daily = daily_companies(Lake(spark, data_dir, lake_dir).staged(COMPANIES), *names)
-    values = F.array(*[F.col(name).cast("string") for name in names])
+    """List every company-table value that differs from the company's previous date, as text.
+
+    Returns one row per company, date and column with the old and the new value, so that consumers
+    can apply or review changes without comparing whole tables.
+    """
+    daily = daily_companies(Lake(spark, data_dir, lake_dir).staged(COMPANIES), *ATTRIBUTES)
+    values = F.array(*[F.col(name).cast("string") for name in ATTRIBUTES])
     cells = F.arrays_zip(
-        F.lit(names).alias("column_name"),
+        F.lit(ATTRIBUTES).alias("column_name"),
         F.col("old").alias("old_value"),
         F.col("new").alias("new_value"),
     )
@@ -71,14 +78,17 @@ def company_change_feed(
 
 
 def listing_changes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Find new listings and delistings between each company's successive dates."""
-    held = listings(F.array_compact("raw_data.stockExchanges"))
+    """Find new listings and delistings between each company's successive dates.
+
+    Returns one row per listing that only one of the two dates has, with ``change`` listed or
+    delisted. Order and repetition within a document do not matter.
+    """
+    held = F.filter(listings(), lambda _, at: F.get("raw_data.stockExchanges", at).isNotNull())
     daily = daily_companies(Lake(spark, data_dir, lake_dir).staged(COMPANIES), listings=held)
-    changes = F.create_map(
-        F.lit("listed"), F.array_except("new", "old"), F.lit("delisted"), F.array_except("old", "new")
-    )
+    changes = F.expr("map('listed', array_except(new, old), 'delisted', array_except(old, new))")
+    step = ["duns", "ref_date", "previous_ref_date"]
     return (
         _steps(daily, F.coalesce("listings", F.array()))
-        .select("duns", "ref_date", "previous_ref_date", F.explode(changes).alias("change", "found"))
-        .select("duns", "ref_date", "previous_ref_date", "change", F.inline("found"))
+        .select(*step, F.explode(changes).alias("change", "found"))
+        .select(*step, "change", F.inline("found"))
     )

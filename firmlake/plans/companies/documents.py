@@ -7,7 +7,6 @@ newer data; then the later load, then the greater ``staged_id``.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from firmlake.feeds import COMPANIES, COMPANY_DATA, STOCK_EXCHANGES
 from firmlake.functions.paths import zip_paths
@@ -16,6 +15,7 @@ from firmlake.operators.latest import last_per_key
 from firmlake.operators.validation import valid_documents
 
 RECENCY = ["ref_date", "load_timestamp", "staged_id"]
+ATTRIBUTES = [name for name in COMPANY_DATA.columns if name != "duns"]
 
 
 def company_rows(staged: DataFrame, *columns: str, **derived: Column) -> DataFrame:
@@ -46,7 +46,6 @@ def daily_companies(staged: DataFrame, *columns: str, **derived: Column) -> Data
     return last_per_key(company_rows(staged, *columns, **derived), ["duns", "ref_date"], RECENCY)
 
 
-def listings(exchanges: Column | None = None) -> Column:
+def listings() -> Column:
     """A document's listings as an array of (stock_name, country, exchange_name)."""
-    exchanges = F.col("raw_data.stockExchanges") if exchanges is None else exchanges
-    return zip_paths(exchanges, STOCK_EXCHANGES.element_paths)
+    return zip_paths(STOCK_EXCHANGES.element_paths)

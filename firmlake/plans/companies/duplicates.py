@@ -1,4 +1,9 @@
-"""Companies that were probably entered under two numbers."""
+"""Companies that were probably entered under several numbers.
+
+Two current companies are candidates if they have the same country and postal code and their names
+are at most ``max_edits`` apart. Names are compared without spaces, periods and commas, and with A
+to Z in lower case.
+"""
 
 from __future__ import annotations
 
@@ -8,25 +13,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.feeds import COMPANIES
-from firmlake.operators.similarity import near_pairs
+from firmlake.operators.components import connected_groups, with_group_sizes
+from firmlake.operators.similarity import near_links, near_pairs
 from firmlake.plans.companies.documents import current_companies
 from firmlake.sources.lake import Lake
 
+_PLACE = ["country", "postal_code"]
 
-def duplicate_company_candidates(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, max_edits: int = 2
-) -> DataFrame:
-    """Find all pairs of current companies with one country and postal code and nearly one name.
 
-    Names are compared without spaces, periods and commas, and with A to Z in lower case.
-    """
-    staged = Lake(spark, data_dir, lake_dir).staged(COMPANIES)
-    companies = current_companies(staged, "primary_name", "primary_address_country", "postal_code")
-    names = companies.select(
+def _plain_names(lake: Lake) -> DataFrame:
+    columns = ["primary_name", "primary_address_country", "postal_code"]
+    names = current_companies(lake.staged(COMPANIES), *columns).select(
         "duns",
         F.col("primary_address_country").alias("country"),
         "postal_code",
         F.translate("primary_name", ascii_uppercase + " .,", ascii_lowercase).alias("plain_name"),
     )
-    named = names.where(F.col("plain_name") != "")
-    return near_pairs(named, ["country", "postal_code"], "duns", "plain_name", max_edits)
+    return names.where(F.col("plain_name") != "")
+
+
+def duplicate_company_candidates(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, max_edits: int = 2
+) -> DataFrame:
+    """Find all pairs of current companies with one country and postal code and nearly one name.
+
+    Returns each pair once, with its place and the ``edits`` between the names.
+    """
+    names = _plain_names(Lake(spark, data_dir, lake_dir))
+    return near_pairs(names, _PLACE, "duns", "plain_name", max_edits)
+
+
+def duplicate_company_clusters(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, max_edits: int = 2
+) -> DataFrame:
+    """Gather probable duplicates into clusters, so that each firm is checked or merged once.
+
+    A cluster is all companies that chains of candidates connect. Returns one row per company in
+    one, with the cluster's least number and its size.
+    """
+    names = _plain_names(Lake(spark, data_dir, lake_dir))
+    linked = connected_groups(near_links(names, _PLACE, "duns", "plain_name", max_edits))
+    return with_group_sizes(linked).toDF("duns", "cluster_duns", "cluster_companies")

@@ -13,15 +13,18 @@ from firmlake.sources.lake import Lake
 
 def _codes(*columns: str) -> Column:
     """A document's codes that have a scheme and a value, in array order."""
-    paths = INDUSTRY_CODES.only("type_dnb_code", "code", *columns).element_paths
-    codes = zip_paths(F.col("raw_data.industryCodes"), paths)
+    codes = zip_paths(INDUSTRY_CODES.only("type_dnb_code", "code", *columns).element_paths)
     return F.filter(codes, lambda held: held.type_dnb_code.isNotNull() & held.code.isNotNull())
 
 
 def leading_industry_codes(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Pick each company's leading code per scheme: least priority, unranked last, then earliest."""
+    """Pick each company's leading code per scheme: least priority, unranked last, then earliest.
+
+    The result joins to companies without multiplying them. ``scheme_codes`` counts the distinct
+    codes that the company has in the scheme.
+    """
     staged = Lake(spark, data_dir, lake_dir).staged(COMPANIES)
     rank = F.struct(F.col("held.priority").isNull(), "held.priority", "position")
     return (
@@ -36,10 +39,14 @@ def leading_industry_codes(
     )
 
 
-def industry_crosswalk(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def industry_crosswalk(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Map every code to the code that most of its holders have in each other scheme.
 
     Codes are paired only within one document, and companies with the same codes are paired once.
+    ``companies`` hold both codes, ``candidates`` the first and any of the other scheme, and
+    ``share`` is their ratio.
     """
     staged = Lake(spark, data_dir, lake_dir).staged(COMPANIES)
     held = F.array_sort(F.array_distinct(_codes()))

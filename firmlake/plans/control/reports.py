@@ -13,7 +13,11 @@ from firmlake.sources.lake import Lake
 def staged_date_listing(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """List each feed's staged dates in processing order, with their size and load state."""
+    """List each feed's staged dates in processing order, with their size and load state.
+
+    Returns each date's rank in text order, its files and documents, and when the warehouse last
+    loaded it; a date never loaded is ``pending``.
+    """
     lake = Lake(spark, data_dir, lake_dir)
     control_log = lake.control_log()
 
@@ -38,7 +42,11 @@ def staged_date_listing(
 def control_reconciliation(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Find the files that are staged but unlogged, logged without data, or loaded repeatedly."""
+    """Find the files that are staged but unlogged, logged without data, or loaded repeatedly.
+
+    Returns one row per file name with its documents, loads and log entries, and the ``finding``
+    unlogged, no_documents, repeated or ok.
+    """
     lake = Lake(spark, data_dir, lake_dir)
     staged = (
         lake.provenance()

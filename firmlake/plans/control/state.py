@@ -32,7 +32,11 @@ def merge_control_state(lake: Lake, entries: DataFrame) -> DataFrame:
 def control_state_upsert(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, increments: int = 2
 ) -> DataFrame:
-    """Keep one entry per finished unit, keyed ``{ref_date}:{activity}``, from its latest success."""
+    """Keep the control state: one entry per finished unit, from its latest success.
+
+    The key is ``{ref_date}:{activity}``. The log is merged into the stored state in ``increments``,
+    whose cuts and order do not affect the result.
+    """
     lake = Lake(spark, data_dir, lake_dir)
     for increment in time_increments(lake.control_log(), "load_timestamp", increments):
         state = merge_control_state(lake, increment)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmlake.feeds import Feed
 from firmlake.functions.file_names import is_listed, name_fields
-from firmlake.sources.lake import SUCCESS
+from firmlake.sources.loads import SUCCESS
 
 UNIT = ["activity", "ref_date"]
 STAGING_PREFIX = "ODSIngest_"

@@ -1,4 +1,4 @@
-"""Following parent links inside families and ownership between them, to any depth."""
+"""Following parent links inside each family's current tree, whatever levels it states."""
 
 from __future__ import annotations
 
@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.feeds import TREES
-from firmlake.operators.graph import connected_groups, find_ancestors, find_roots
-from firmlake.operators.skew import salted_join
-from firmlake.plans.families.trees import current_members, current_trees, entries, tree_pages
+from firmlake.operators.ancestry import find_ancestors, with_roots
+from firmlake.plans.families.trees import current_members
 from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
 
 
 def _parent_links(staged: DataFrame, *columns: str) -> DataFrame:
-    """Each current member as a ``node`` with its stated ``parent``. The top company has none."""
+    """Each family as a graph of its members and their parents. The top company has none."""
     is_top = F.col("duns") == F.col("global_duns")
     return materialize(
         current_members(staged, "parent_duns", *columns).select(
-            "global_duns",
+            F.col("global_duns").alias("graph"),
             F.col("duns").alias("node"),
             F.when(~is_top, F.col("parent_duns")).alias("parent"),
             *columns,
@@ -26,100 +25,38 @@ def _parent_links(staged: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def _holdings(staged: DataFrame) -> DataFrame:
-    """Every ``company`` of each current tree, the family's top company included, maybe repeated."""
-    return entries(current_trees(tree_pages(staged))).select(
-        "global_duns", "ref_date", F.coalesce("duns", "global_duns").alias("company")
-    )
-
-
 def family_ancestor_closure(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Build the bridge table of every current member and all its ancestors in the family."""
+    """Build the bridge table of every current member and all its ancestors in the family.
+
+    Joining facts to it rolls them up to any level. ``distance`` is 1 for the parent.
+    """
     links = _parent_links(Lake(spark, data_dir, lake_dir).staged(TREES))
-    members = links.select("global_duns", F.col("node").alias("parent"))
-    within_family = salted_join(links, members, ["global_duns", "parent"], "left_semi")
-    return find_ancestors(within_family, scope=["global_duns"]).withColumnsRenamed(
-        {"node": "duns", "ancestor": "ancestor_duns"}
-    )
+    return find_ancestors(links).toDF("global_duns", "duns", "ancestor_duns", "distance")
 
 
-def family_level_check(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Recompute members' levels from parent links; flag wrong levels and detached branches."""
+def family_level_check(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Recompute members' levels from parent links; flag wrong levels and detached branches.
+
+    The top company has level 1. ``status`` is detached if a member's parents do not lead to it,
+    else unstated, wrong_level or ok, by the level that the tree states.
+    """
     links = _parent_links(Lake(spark, data_dir, lake_dir).staged(TREES), "hierarchy_level")
-    attached = find_roots(links, scope=["global_duns"]).where(F.col("root") == F.col("global_duns"))
-    stated, computed = F.col("hierarchy_level"), F.col("hops") + 1
+    stated = F.col("hierarchy_level")
+    computed = F.when(F.col("root") == F.col("graph"), F.col("hops") + 1)
     status = (
         F.when(computed.isNull(), "detached")
         .when(stated.isNull(), "unstated")
         .when(stated != computed, "wrong_level")
         .otherwise("ok")
     )
-    return links.join(attached, ["global_duns", "node"], "left").select(
-        "global_duns",
+    return with_roots(links).select(
+        F.col("graph").alias("global_duns"),
         F.col("node").alias("duns"),
         stated.alias("stated_level"),
         computed.alias("computed_level"),
         status.alias("status"),
     )
-
-
-def ultimate_owner_resolution(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
-) -> DataFrame:
-    """Find each family's top owner by following the families that list its top company.
-
-    Of several such families the one with the newest tree owns it, then the one with the least
-    number. A chain of takeovers that runs into a ring has no top owner.
-    """
-    is_own_top = F.col("company") == F.col("global_duns")
-    links = materialize(
-        _holdings(Lake(spark, data_dir, lake_dir).staged(TREES))
-        .groupBy(F.col("company").alias("node"), "ref_date")
-        .agg(
-            F.bool_or(is_own_top).alias("is_family"),
-            F.min(F.when(~is_own_top, F.col("global_duns"))).alias("holder"),
-        )
-        .groupBy("node")
-        .agg(
-            F.bool_or("is_family").alias("is_family"),
-            F.max_by("holder", F.when(F.col("holder").isNotNull(), F.col("ref_date"))).alias("parent"),
-        )
-        .where("is_family")
-    )
-    return links.join(find_roots(links), "node", "left").select(
-        F.col("node").alias("global_duns"),
-        F.col("parent").alias("owner_duns"),
-        F.col("root").alias("top_duns"),
-        "hops",
-    )
-
-
-def linked_family_groups(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
-) -> DataFrame:
-    """Group the families that shared companies connect, naming each group by its least family.
-
-    A shared company links each of its families to the least of them, not to one another.
-    """
-    holdings = _holdings(Lake(spark, data_dir, lake_dir).staged(TREES))
-    holdings = materialize(holdings.select(F.col("global_duns").alias("node"), "company").distinct())
-    shared = (
-        holdings.groupBy("company")
-        .agg(F.min("node").alias("neighbor"), F.count("*").alias("families"))
-        .where(F.col("families") > 1)
-    )
-    linked = connected_groups(salted_join(holdings, shared, ["company"]).select("node", "neighbor"))
-
-    sizes = linked.groupBy("least").agg((F.count("*") + 1).alias("group_families"))
-    leaders = (
-        holdings.where(F.col("node") == F.col("company"))
-        .join(linked, "node", "left_anti")
-        .select("node", F.col("node").alias("least"))
-    )
-    return salted_join(linked.unionByName(leaders), sizes, ["least"], "left").select(
-        F.col("node").alias("global_duns"),
-        F.col("least").alias("group_duns"),
-        F.coalesce("group_families", F.lit(1)).alias("group_families"),
-    )

@@ -39,7 +39,11 @@ def merge_family_members(lake: Lake, staged: DataFrame) -> DataFrame:
 def family_members_merge(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, increments: int = 2
 ) -> DataFrame:
-    """Merge the staged trees, load by load, into a table of each family's current members."""
+    """Merge the staged trees, load by load, into a table of each family's current members.
+
+    The backlog is merged in ``increments`` by load time. A newer tree deletes the members that
+    left, and an older one that comes late changes nothing.
+    """
     lake = Lake(spark, data_dir, lake_dir)
     for increment in time_increments(lake.staged(TREES), "load_timestamp", increments):
         members = merge_family_members(lake, increment)
@@ -51,7 +55,11 @@ def family_members_merge(
 def family_member_changes(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Find the companies that joined, left or changed level between a family's successive trees."""
+    """Find the companies that joined, left or changed level between a family's successive trees.
+
+    Returns one row per family, later date and member, with ``change`` joined, left or moved and
+    both levels. A level that only one side states is no move.
+    """
     pages = tree_pages(Lake(spark, data_dir, lake_dir).staged(TREES), "hierarchy_level")
     snapshot = ["global_duns", "ref_date"]
     over_dates = Window.partitionBy("global_duns").orderBy("ref_date")
@@ -93,7 +101,11 @@ def family_member_changes(
 
 
 def family_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Describe each family's current size, stated depth, and spread over countries and industries."""
+    """Describe each family's current size, depth, and spread over countries and industries.
+
+    Returns its members, greatest stated level, distinct countries and industries, and the country
+    with the most members, the least on a tie.
+    """
     staged = Lake(spark, data_dir, lake_dir).staged(TREES)
     family = ["global_duns", "ref_date"]
     country = F.col("address_country")

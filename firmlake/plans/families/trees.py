@@ -26,7 +26,7 @@ def tree_pages(staged: DataFrame, *columns: str) -> DataFrame:
         F.col("raw_data.globalUltimateDuns").alias("global_duns"),
         "ref_date",
         "staged_id",
-        zip_paths(F.col("raw_data.familyTreeMembers"), paths).alias("members"),
+        zip_paths(paths).alias("members"),
     )
 
 

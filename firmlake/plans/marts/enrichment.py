@@ -56,14 +56,16 @@ def company_family_enrichment(
 def members_as_of_company(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Give every member of every tree the company record that applied on the tree's date."""
+    """Give every member of every tree the company record that applied on the tree's date.
+
+    That is the newest valid document dated no later than the tree, so history is never described by
+    what came after. Without one the company columns are null.
+    """
     lake = Lake(spark, data_dir, lake_dir)
     members = (
         entries(tree_pages(lake.staged(TREES)))
         .where(F.col("duns").isNotNull())
-        .select(
-            F.col("staged_id").alias("tree_staged_id"), "member_no", "global_duns", "ref_date", "duns"
-        )
+        .selectExpr("staged_id AS tree_staged_id", "member_no", "global_duns", "ref_date", "duns")
     )
     records = daily_companies(lake.staged(COMPANIES), "registered_name").select(
         "duns",

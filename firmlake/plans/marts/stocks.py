@@ -30,7 +30,11 @@ def _distinct(field: str) -> Column:
 def app_stocks_by_company(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the stocks mart: one row per listing of each company's current document."""
+    """Rebuild the stocks mart: one row per listing of each company's current document.
+
+    Each row has the company's number, name and country, and the ticker with its exchange and that
+    exchange's country. Unlisted companies have no row.
+    """
     lake = Lake(spark, data_dir, lake_dir)
     columns = ["primary_name", "primary_address_country"]
     mart = _listed_companies(lake, *columns).select("duns", *columns, F.inline("listings"))
@@ -40,7 +44,10 @@ def app_stocks_by_company(
 def listings_per_company(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Summarize each listed company: its listings, exchanges, countries and tickers."""
+    """Summarize each listed company: its listings, exchanges, countries and tickers.
+
+    Exchanges, countries and tickers count once each; the tickers are sorted and joined by commas.
+    """
     return _listed_companies(Lake(spark, data_dir, lake_dir), "primary_name").select(
         "duns",
         "primary_name",
@@ -52,12 +59,16 @@ def listings_per_company(
 
 
 def exchange_rollup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Count current listings and listed companies per exchange, per country and in total."""
+    """Count current listings and listed companies per exchange, per country and in total.
+
+    ``level`` is exchange, country or total, and tells a subtotal from an unknown exchange.
+    """
     rows = _listed_companies(Lake(spark, data_dir, lake_dir)).select("duns", F.inline("listings"))
     counts = [F.count("*").alias("listings"), F.count_distinct("duns").alias("companies")]
     exchange = ["country", "exchange_name"]
     level = F.when(F.grouping("exchange_name") == 0, "exchange").otherwise("country")
-    subtotals = rows.groupingSets([exchange, ["country"]], *exchange).agg(level.alias("level"), *counts)
+    groups = rows.groupingSets([exchange, ["country"]], *exchange)
+    subtotals = groups.agg(level.alias("level"), *counts)
     # A rollup would give no total at all when nothing is listed.
     total = rows.agg(F.lit("total").alias("level"), *counts)
     return subtotals.unionByName(total, allowMissingColumns=True).select(
@@ -94,7 +105,10 @@ def industry_geography_cube(
 
 
 def stocks_by_family(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Roll listings up to the families that have any. A company counts in each of its families."""
+    """Roll listings up to the families that have any. A company counts in each of its families.
+
+    Returns each family's current members, those listed, their listings and distinct exchanges.
+    """
     lake = Lake(spark, data_dir, lake_dir)
     members = materialize(current_members(lake.staged(TREES)))
     listed = _listed_companies(lake).select(

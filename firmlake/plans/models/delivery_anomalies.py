@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.plans.quality.deliveries import SENDER, delivery_volumes
+from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
 
 HISTORY_DELIVERIES = 30
@@ -93,9 +94,10 @@ def delivery_anomaly_detection(
     """Score every delivery's volume, completeness and timing, and name what exceeds ``threshold``.
 
     Volume is judged only once a sender has ``MIN_HISTORY`` deliveries, since senders differ too
-    much in size for the feed to stand in.
+    much in size for the feed to stand in. Returns one row per feed, sender and date with what was
+    seen and what was usual, the three scores, and the ``reasons`` if it ``is_anomaly``.
     """
-    documents, usual, usual_lag = F.col("documents"), F.col("usual_documents"), F.col("usual_lag_days")
+    documents, usual, usual_lag = map(F.col, ("documents", "usual_documents", "usual_lag_days"))
     volume_spread = F.greatest(_spread("past_volumes", F.log(usual)), F.lit(_MIN_VOLUME_SPREAD))
     own_lag_spread = F.when(F.col("history") >= MIN_HISTORY, _spread("past_lags", usual_lag))
     scores = {
@@ -113,7 +115,7 @@ def delivery_anomaly_detection(
     }
     reasons = F.concat_ws(",", *[F.when(departs, name) for name, departs in departures.items()])
     return (
-        _with_habits(delivery_volumes(Lake(spark, data_dir, lake_dir)))
+        _with_habits(materialize(delivery_volumes(Lake(spark, data_dir, lake_dir))))
         .withColumn("volume_spread", volume_spread)
         .withColumns({name: F.round(score, 3) for name, score in scores.items()})
         .select(

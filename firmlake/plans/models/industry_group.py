@@ -9,29 +9,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.feeds import COMPANIES
+from firmlake.functions.paths import field_sql
 from firmlake.functions.text import words
 from firmlake.plans.companies.documents import current_companies
 from firmlake.plans.models.splits import TRAIN, split_of
 from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
 
+_TEXT_PATHS = ("primaryName", "registeredName", "tradeStyleNames.name", "summary")
 # The model has one weight per group and trait, so this bounds its size.
 _MAX_TRAITS = 1 << 16
 # Rarer traits are mostly a company's own brand, which says nothing about others.
 _MIN_COMPANIES_PER_TRAIT = 3
 
 
-def _traits() -> Column:
-    """The words of a company's names and summary, and its legal form. Never empty."""
-    document = F.col("raw_data")
-    texts = [
-        document.primaryName,
-        document.registeredName,
-        document.tradeStyleNames["name"],
-        document.summary,
-    ]
-    legal_form = F.concat_ws(":", F.lit("form"), document.businessEntityType.description)
-    return F.array_union(words(F.concat_ws(" ", *texts)), F.array(legal_form, F.lit("any:")))
+def _traits(text: Column, legal_form: Column) -> Column:
+    """The words of a company's texts, and its legal form. Never empty."""
+    form = F.concat_ws(":", F.lit("form"), legal_form)
+    return F.array_union(words(text), F.array(form, F.lit("any:")))
 
 
 def _predict(companies: DataFrame) -> DataFrame:
@@ -60,12 +55,13 @@ def industry_group_prediction(
     """
     staged = Lake(spark, data_dir, lake_dir).staged(COMPANIES)
     group = F.substring("sic_id", 1, 2)
+    text = F.concat_ws(" ", *map(field_sql, _TEXT_PATHS))
     companies = materialize(
-        current_companies(staged, "sic_id", traits=_traits()).select(
+        current_companies(staged, "sic_id", "business_entity_type", text=text).select(
             "duns",
             split_of(F.col("duns"), label=group).alias("split"),
             group.alias("known_group"),
-            "traits",
+            _traits(F.col("text"), F.col("business_entity_type")).alias("traits"),
         )
     )
     return _predict(companies).select("duns", "split", "known_group", "predicted_group")

@@ -1,19 +1,18 @@
 """Linking family members to company records by name, address, founding date and industry.
 
-A company is a candidate for a member if it is the only one that agrees with the member on some
-combination of fields. Companies that share a combination are told apart by a longer one, and if
-none does, nothing known could choose between them. So the search needs no comparison of all
-companies at an address or under a name, however many there are.
+A company is a candidate for a member if it is the only one that agrees with the member on one of
+several combinations of fields. Companies that share a short combination are told apart by a longer
+one, up to the whole profile. So the search needs no comparison of all companies at an address or
+under a name, however many there are.
 
 A logistic regression then learns from the numbered members how much each agreement counts.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import product
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from firmlake.feeds import COMPANIES, TREES
 from firmlake.functions.text import core_name, plain_text
 from firmlake.operators.skew import salted_join
 from firmlake.operators.validation import valid_documents
-from firmlake.parallel import side_by_side
+from firmlake.parallel import together
 from firmlake.plans.companies.documents import current_companies
 from firmlake.plans.families.trees import current_trees
 from firmlake.plans.models.splits import TRAIN, split_of
@@ -29,23 +28,46 @@ from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
 
 _MEMBER = ["tree_staged_id", "member_no"]
-_SEARCH_FIELDS = ("core_name", "street", "postal_code", "founded", "industry")
-_COMPARED_FIELDS = ("full_name", *_SEARCH_FIELDS, "country")
+_TELLING_FIELDS = ("core_name", "street")
+_COMMON_FIELDS = ("postal_code", "founded", "industry")
+_COMPARED_FIELDS = ("full_name", *_TELLING_FIELDS, *_COMMON_FIELDS, "country")
+_COMBINATIONS = (
+    *[(field,) for field in ("full_name", *_TELLING_FIELDS)],
+    *product(_TELLING_FIELDS, _COMMON_FIELDS),
+    _TELLING_FIELDS,
+    _COMMON_FIELDS,
+    (*_TELLING_FIELDS, *_COMMON_FIELDS),
+    _COMPARED_FIELDS,
+)
 _MISSPELLING_EDITS = 2
+_WEIGHT_PENALTY = 0.1
+_NEWTON_STEPS = 50
 
 
-def _profile(record: Column, founded: str) -> Column:
-    """What members and companies can be compared on. Their numbers are no part of it."""
-    address = record.primaryAddress
-    return F.struct(
-        plain_text(record.primaryName).alias("full_name"),
-        core_name(record.primaryName).alias("core_name"),
-        plain_text(address.streetAddress.line1).alias("street"),
-        plain_text(address.postalCode).alias("postal_code"),
-        plain_text(record[founded]).alias("founded"),
-        plain_text(record.primaryIndustryCode.usSicV4).alias("industry"),
-        plain_text(address.addressCountry["name"]).alias("country"),
-    )
+def _profile(record: str, founded: str) -> Column:
+    """What members and companies are compared on, as delivered. Numbers are no part of it."""
+    paths = {
+        "name": "primaryName",
+        "street": "primaryAddress.streetAddress.line1",
+        "postal_code": "primaryAddress.postalCode",
+        "founded": founded,
+        "industry": "primaryIndustryCode.usSicV4",
+        "country": "primaryAddress.addressCountry.name",
+    }
+    return F.struct(*[F.expr(f"{record}.{path} AS {field}") for field, path in paths.items()])
+
+
+def _in_plain_text(rows: DataFrame, profile: str) -> DataFrame:
+    name = F.col(f"{profile}.name")
+    values = {"full_name": plain_text(name), "core_name": core_name(name)}
+    for field in _COMPARED_FIELDS[len(values) :]:
+        values[field] = plain_text(F.col(f"{profile}.{field}"))
+    return rows.withColumn(profile, F.struct(*[values[field].alias(field) for field in values]))
+
+
+def _companies(staged: DataFrame) -> DataFrame:
+    current = current_companies(staged, company=_profile("raw_data", "incorporatedDate"))
+    return _in_plain_text(current, "company")
 
 
 def _members(staged: DataFrame) -> DataFrame:
@@ -55,33 +77,31 @@ def _members(staged: DataFrame) -> DataFrame:
         "staged_id",
         "raw_data.familyTreeMembers",
     )
-    element = F.col("element")
-    return (
+    duns = F.col("element.duns")
+    members = (
         current_trees(pages)
         .select("staged_id", F.posexplode("familyTreeMembers").alias("position", "element"))
-        .where(element.isNotNull())
+        .where("element IS NOT NULL")
         .select(
             F.col("staged_id").alias("tree_staged_id"),
             (F.col("position") + 1).alias("member_no"),
-            split_of(element.duns, label=element.duns).alias("split"),
-            element.duns.alias("known_duns"),
-            _profile(element, "startDate").alias("member"),
+            split_of(duns, label=duns).alias("split"),
+            duns.alias("known_duns"),
+            _profile("element", "startDate").alias("member"),
         )
     )
+    return _in_plain_text(members, "member")
 
 
 def _keyed(rows: DataFrame, identity: list[str], profile: str) -> DataFrame:
     """One ``key`` per combination of fields that a row's profile has values for."""
-    field_sets = [("full_name",), _COMPARED_FIELDS]
-    for size in range(1, len(_SEARCH_FIELDS) + 1):
-        field_sets += combinations(_SEARCH_FIELDS, size)
-    values = {field: F.col(profile)[field] for field in _COMPARED_FIELDS}
     hashes = [
-        F.when(value.isNotNull(), F.xxhash64(F.lit(field), value)).alias(field)
-        for field, value in values.items()
+        f"nvl2({profile}.{field}, xxhash64('{field}', {profile}.{field}), NULL) AS {field}"
+        for field in _COMPARED_FIELDS
     ]
-    keys = F.array(*[F.expr(" ^ ".join(fields)) for fields in field_sets])
-    return rows.select(*identity, *hashes).select(*identity, F.explode(keys).alias("key")).dropna()
+    keys = ", ".join(" ^ ".join(fields) for fields in _COMBINATIONS)
+    hashed = rows.selectExpr(*identity, *hashes)
+    return hashed.selectExpr(*identity, f"explode(array({keys})) AS key").dropna()
 
 
 def _candidates(members: DataFrame, companies: DataFrame) -> DataFrame:
@@ -89,42 +109,47 @@ def _candidates(members: DataFrame, companies: DataFrame) -> DataFrame:
         _keyed(companies, ["duns"], "company")
         .groupBy("key")
         .agg(F.count("*").alias("holders"), F.min("duns").alias("duns"))
-        .where(F.col("holders") == 1)
+        .where("holders = 1")
     )
     found = salted_join(_keyed(members, _MEMBER, "member"), identifying, ["key"])
     links = materialize(found.select(*_MEMBER, "duns").distinct())
     return salted_join(links, companies, ["duns"]).join(members, _MEMBER)
 
 
-def _signals() -> tuple[list[Column], list[Column]]:
-    """What speaks for a pair and what against it. A missing value does neither."""
-    member, company = F.col("member"), F.col("company")
-    agree = [member[field] == company[field] for field in _COMPARED_FIELDS]
+def _signals() -> tuple[list[str], list[str]]:
+    """Conditions that speak for a pair and against it. A missing value meets neither."""
+    agree = [f"member.{field} = company.{field}" for field in _COMPARED_FIELDS]
+    one, other = "member.core_name", "company.core_name"
     resemble = [
-        F.levenshtein(member.core_name, company.core_name, _MISSPELLING_EDITS) >= 0,
-        member.core_name.startswith(company.core_name)
-        | company.core_name.startswith(member.core_name),
+        f"levenshtein({one}, {other}, {_MISSPELLING_EDITS}) >= 0",
+        f"startswith({one}, {other}) OR startswith({other}, {one})",
     ]
-    return [*agree, *resemble], [~agreement for agreement in agree]
+    return [*agree, *resemble], [f"NOT {agreement}" for agreement in agree]
 
 
 def _learn_log_odds(examples: DataFrame, for_count: int, against_count: int) -> Column:
-    """Fit the model on the counts of evidence patterns, of which there are only so many."""
-    patterns = examples.groupBy(
-        "evidence", (F.col("duns") == F.col("known_duns")).cast("double").alias("label")
-    ).count()
+    """Fit the regression by Newton's method.
+
+    Spark counts the examples per pattern of evidence. Whatever the data, there are fewer than
+    20,000 such counts, and they are all that the fit needs.
+    """
+    patterns = examples.groupBy("evidence", F.expr("duns = known_duns")).count().collect()
     # The prior: full agreement is a match and full disagreement is none. It alone decides when
     # there is nothing to learn from.
-    prior = [
-        F.struct(F.lit([label] * for_count + [1 - label] * against_count), F.lit(label), F.lit(1))
-        for label in (0.0, 1.0)
-    ]
-    weighted = patterns.union(examples.sparkSession.tvf.inline(F.array(*prior)))
-    model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4).fit(
-        materialize(weighted).withColumn("features", array_to_vector("evidence"))
-    )
-    terms = [F.col("evidence")[i] * weight for i, weight in enumerate(model.coefficients.toArray())]
-    return sum(terms, F.lit(model.intercept))
+    prior = [([same] * for_count + [not same] * against_count, same, 1) for same in (False, True)]
+    evidence, labels, counts = map(np.array, zip(*sorted([*patterns, *prior])))
+    features = np.column_stack([np.ones(len(evidence)), evidence])
+    weights = np.zeros(features.shape[1])
+    penalty = _WEIGHT_PENALTY * np.eye(len(weights))
+    for _ in range(_NEWTON_STEPS):
+        chances = 1 / (1 + np.exp(-features @ weights))
+        slope = features.T @ (counts * (labels - chances)) - penalty @ weights
+        curvature = (features.T * counts * chances * (1 - chances)) @ features + penalty
+        step = np.linalg.solve(curvature, slope)
+        weights += step / max(1, np.abs(step).max())
+    intercept, *gains = weights.tolist()
+    terms = [f"if(evidence[{index}], {gain:e}, 0)" for index, gain in enumerate(gains)]
+    return F.expr(" + ".join([f"{intercept:e}", *terms]))
 
 
 def member_company_matching(
@@ -135,14 +160,13 @@ def member_company_matching(
     A member is matched if its best candidate is more likely right than wrong and has no equal.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    company = _profile(F.col("raw_data"), "incorporatedDate")
-    members, companies = side_by_side(
+    members, companies = together(
         spark,
-        materialize,
-        [_members(lake.staged(TREES)), current_companies(lake.staged(COMPANIES), company=company)],
+        lambda: materialize(_members(lake.staged(TREES))),
+        lambda: materialize(_companies(lake.staged(COMPANIES))),
     )
     speak_for, speak_against = _signals()
-    evidence = F.array(*[F.when(signal, 1.0).otherwise(0.0) for signal in speak_for + speak_against])
+    evidence = F.array(*[F.expr(f"({signal}) IS TRUE") for signal in speak_for + speak_against])
     pairs = materialize(
         _candidates(members, companies).withColumn("evidence", evidence).drop("member", "company")
     )

@@ -24,7 +24,7 @@ def with_lag(deliveries: DataFrame) -> DataFrame:
 
 
 def delivery_volumes(lake: Lake) -> DataFrame:
-    """Each delivery's ``documents``, ``invalid`` ones and lag. Repeated loads of a file are left out."""
+    """Each delivery's ``documents``, ``invalid`` ones and lag, by the first load of each file."""
 
     def validity(staged: DataFrame, feed: Feed) -> DataFrame:
         is_valid = has_all(staged, feed.mandatory).alias("is_valid")
@@ -50,7 +50,11 @@ def delivery_volumes(lake: Lake) -> DataFrame:
 def delivery_timeliness(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, allowed_days: int = 1
 ) -> DataFrame:
-    """Measure per sender and feed how late its dates are first staged, and its longest pause."""
+    """Measure per sender and feed how late its dates are first staged, and its longest pause.
+
+    A delivery is late if it was first staged more than ``allowed_days`` after its date. Dates that
+    are no real days are left out.
+    """
     deliveries = with_lag(
         Lake(spark, data_dir, lake_dir)
         .provenance()

@@ -15,7 +15,10 @@ from firmlake.sources.lake import Lake
 def company_column_profile(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Profile every company-table column per date, so that one going empty or constant shows."""
+    """Profile every company-table column per date, so that one going empty or constant shows.
+
+    Returns exact counts of rows, nulls, blanks and distinct values, and the commonest value.
+    """
     names = list(COMPANY_DATA.columns)
     value, count = F.col("value"), F.col("count")
 
@@ -43,7 +46,11 @@ def company_column_profile(
 def company_date_typing(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Turn the text dates of valid company documents into dates, marking partial and bad ones."""
+    """Turn the text dates of valid company documents into dates, marking partial and bad ones.
+
+    ``date_precision`` says whether the incorporation date names a day, month or year, or is missing
+    or invalid. A month or year gives its first day.
+    """
     incorporated = F.col("incorporated_date")
     staged = Lake(spark, data_dir, lake_dir).staged(COMPANIES)
     return company_rows(staged, "incorporated_date").select(
@@ -61,6 +68,7 @@ def warehouse_integrity(
     """List the company numbers that one warehouse table uses and a linked one lacks.
 
     One aggregation counts the roles in which each number occurs, in place of four anti joins.
+    Returns one row per check and number, with the rows that fail.
     """
     lake = Lake(spark, data_dir, lake_dir)
     in_companies = company_rows(lake.staged(COMPANIES)).select("duns", F.lit(True).alias("company"))
@@ -70,11 +78,8 @@ def warehouse_integrity(
         F.col("duns").isNotNull().alias("member"),
         (F.col("duns") == F.col("global_duns")).alias("own_member"),
     )
-    roles = (
-        in_companies.unionByName(in_trees, allowMissingColumns=True)
-        .groupBy("duns")
-        .agg(*[F.count_if(role).alias(role) for role in ("company", "root", "member", "own_member")])
-    )
+    uses = in_companies.unionByName(in_trees, allowMissingColumns=True)
+    roles = uses.groupBy("duns").agg(*[F.count_if(role).alias(role) for role in uses.columns[1:]])
     checks = {
         "member_without_company": ("member", "company"),
         "company_without_family": ("company", "member"),

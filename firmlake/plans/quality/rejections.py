@@ -7,26 +7,32 @@ from pyspark.sql import functions as F
 
 from firmlake.feeds import COMPANIES, Feed
 from firmlake.operators.as_of import as_of_join
+from firmlake.operators.skew import measure_keys
 from firmlake.operators.validation import has_all, missing_paths
 from firmlake.sources.lake import Lake
 
 
 def quarantine_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Show each sender which mandatory fields its documents lack, and how often only that one."""
+    """Show each sender which mandatory fields its documents lack, and how often only that one.
+
+    Returns one row per feed, sender and path: the documents ``missing`` it, those that lack nothing
+    else, and their share of all the sender's documents.
+    """
 
     def gaps(staged: DataFrame, feed: Feed) -> DataFrame:
         return staged.select("company_name", missing_paths(staged, feed.mandatory).alias("paths"))
 
     # A sender has one row per combination of missing paths when the window totals its documents.
     sender = ["feed", "company_name"]
-    only_gap = F.when(F.array_size("paths") == 1, F.col("count")).otherwise(0)
+    only_gap = F.when(F.col("paths") == F.col("field_path"), F.col("count")).otherwise(0)
     return (
         Lake(spark, data_dir, lake_dir)
         .across_feeds(gaps)
         .groupBy(*sender, "paths")
         .count()
         .withColumn("documents", F.sum("count").over(Window.partitionBy(*sender)))
-        .withColumn("field_path", F.explode("paths"))
+        .where("paths != ''")
+        .withColumn("field_path", F.explode(F.split("paths", ",")))
         .groupBy(*sender, "field_path")
         .agg(
             F.sum("count").alias("missing"),
@@ -40,7 +46,11 @@ def quarantine_report(spark: SparkSession, data_dir: str, lake_dir: str | None =
 def quarantine_resolution(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Tell for each invalid company document which later valid one resolved it, and how soon."""
+    """Tell for each invalid company document which later valid one resolved it, and how soon.
+
+    That is the first valid document of the same company loaded after it, by any sender. ``status``
+    is resolved, open, or unidentified if the document has no number.
+    """
     staged = Lake(spark, data_dir, lake_dir).staged(COMPANIES)
     is_valid = has_all(staged, COMPANIES.mandatory)
     loaded_at = F.col("load_timestamp")
@@ -51,14 +61,16 @@ def quarantine_resolution(
         .agg(F.min("staged_id").alias("resolved_by"))
         .withColumn("resolved_at", loaded_at)
     )
-    hour = F.unix_date(loaded_at.cast("date")).cast("long") * 24 + F.hour(loaded_at)
+    minute = F.expr("(load_timestamp - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL 1 MINUTE")
     status = (
         F.when(F.col("duns").isNull(), "unidentified")
         .when(F.col("resolved_by").isNotNull(), "resolved")
         .otherwise("open")
     )
+    load = measure_keys(staged.select("raw_data.duns").dropna(), ["duns"])
+    period = F.when(load.slice_count(["duns"]) > 1, minute) if load.slices else None
     matched = as_of_join(
-        invalid, resolvers, "duns", "load_timestamp", period=hour, forward=True, strict=True
+        invalid, resolvers, "duns", "load_timestamp", period, forward=True, strict=True
     )
     return matched.select(
         "staged_id",

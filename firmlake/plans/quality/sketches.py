@@ -49,7 +49,7 @@ def approx_distinct_companies(
 
 def companies_between(lake: Lake, first_date: str, last_date: str) -> DataFrame:
     """Estimate the distinct companies of a range of dates from the stored sketches alone."""
-    sketches = lake.spark.read.parquet(lake.published_folder(COMPANY_SKETCHES))
+    sketches = lake.published(COMPANY_SKETCHES)
     combined = F.theta_union_agg("sketch", _LG_SKETCH_ENTRIES)
     in_range = sketches.where(F.col("ref_date").between(first_date, last_date))
     return in_range.agg(F.theta_sketch_estimate(combined).alias("companies"))
@@ -58,7 +58,10 @@ def companies_between(lake: Lake, first_date: str, last_date: str) -> DataFrame:
 def approx_size_quantiles(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Estimate percentiles of upload bytes, documents per staged file and members per tree page."""
+    """Estimate percentiles of upload bytes, documents per staged file and members per tree page.
+
+    They tell how to size shards and what an oversized delivery is. Counts and maxima are exact.
+    """
     lake = Lake(spark, data_dir, lake_dir)
     members = F.zeroifnull(F.array_size("raw_data.familyTreeMembers.duns"))
     loads = lake.staged(COMPANIES).groupBy("file_name", "load_timestamp")

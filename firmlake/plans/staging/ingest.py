@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmlake.feeds import FEEDS, Feed
 from firmlake.functions.dates import utc_now
 from firmlake.functions.file_names import name_fields
+from firmlake.functions.hashing import row_id
 from firmlake.functions.json_values import as_declared, as_text, is_object, member
 from firmlake.operators.documents import UPLOAD, distinct_uploads, split_documents
 from firmlake.operators.latest import first_per_key
@@ -26,7 +27,21 @@ def files_to_stage(uploads: DataFrame, control_log: DataFrame) -> DataFrame:
     )
     first_files = first_per_key(candidates, UNIT, ["modified_at", "upload_id"])
     done = staging_successes(control_log).select(UNIT).distinct()
-    return first_files.join(done, UNIT, "left_anti").select(*UNIT, *UPLOAD)
+    return first_files.join(done, UNIT, "left_anti")
+
+
+def _fetch(uploads: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The chosen files with their content and the fields of their names, ready to be parsed.
+
+    Ranges of dates and names give every task an equal share and few date folders to write, even
+    when most files have one date. It is cheaper to move the text than the parsed documents.
+    """
+    return (
+        distinct_uploads(uploads.select(*UPLOAD, "content"))
+        .join(chosen, UPLOAD, "left_semi")
+        .withColumns(name_fields(F.col("file_name")))
+        .repartitionByRange("ref_date", "file_name")
+    )
 
 
 def wrap_documents(files: DataFrame, feed: Feed) -> DataFrame:
@@ -37,10 +52,8 @@ def wrap_documents(files: DataFrame, feed: Feed) -> DataFrame:
     ``rejected_text`` whatever was no object.
     """
     document = F.col("document")
-    own_files = files.withColumns(name_fields(F.col("file_name"))).where(F.col("feed") == feed.name)
-    return split_documents(own_files, with_text=True).select(
-        # A name is staged once, so this id is the same on a retry and rises through the file.
-        (F.shiftrightunsigned(F.xxhash64("file_name"), 2) + F.col("doc_no")).alias("staged_id"),
+    return split_documents(files.where(F.col("feed") == feed.name), with_text=True).select(
+        row_id(F.col("file_name"), F.col("doc_no")).alias("staged_id"),
         "company_name",
         "file_name",
         as_declared(document, feed.schema).alias("raw_data"),
@@ -55,16 +68,17 @@ def wrap_documents(files: DataFrame, feed: Feed) -> DataFrame:
 def stage_uploads(lake: Lake, uploads: DataFrame, replace_leftovers: bool = False) -> list[str]:
     """Stage and log the open units among ``uploads``. Returns the load made, if any.
 
-    Files are chosen by their names alone, so a run with nothing new reads no content. Content is
-    otherwise read once, however many files and dates there are. With ``replace_leftovers`` the
+    Files are chosen by their names alone, and none older than the oldest chosen one is opened.
+    Content is read once, however many files and dates there are. With ``replace_leftovers`` the
     same commit withdraws the rows that the given staging tables hold of the chosen files.
     """
     chosen = materialize(files_to_stage(uploads, lake.control_log()))
-    if chosen.isEmpty():
+    (oldest,) = chosen.agg(F.min("modified_at").cast("string")).first()
+    if oldest is None:
         return []
+    recent = uploads.where(F.col("modified_at") >= F.lit(oldest).cast("timestamp_ntz"))
     load = lake.load_id(STAGING_STEP)
-    contents = distinct_uploads(uploads.select(*UPLOAD, "content"))
-    with cached(contents.join(chosen, UPLOAD, "left_semi")) as files:
+    with cached(_fetch(recent, chosen)) as files:
         outputs = {feed.staging_table: wrap_documents(files, feed) for feed in FEEDS}
         if replace_leftovers:
             staged_names = lake.provenance().select("file_name").distinct()

@@ -13,7 +13,6 @@ from firmlake.operators.skew import salted_join
 from firmlake.operators.union import union_all, union_widening
 from firmlake.parallel import side_by_side
 from firmlake.scratch import materialize
-from firmlake.sources.folders import read_by_date, write_by_date
 from firmlake.sources.lake import Lake
 
 LEGACY_TABLE = "ods_datablocks_legacy"
@@ -24,15 +23,14 @@ def staging_compaction(
 ) -> DataFrame:
     """Rewrite staging into one folder per feed and date with at most ``shards`` files each.
 
-    ``shards`` is also the number of tasks that write one date, so size it for the largest.
+    ``shards`` is also the number of tasks that write one date, so size it for the largest. Returns
+    each folder's rows, source files, id range and data files, as read back.
     """
-    lake = Lake(spark, data_dir, lake_dir)
+    lake = Lake(spark, data_dir, lake_dir, shards)
 
     def compact(feed: Feed) -> DataFrame:
-        staged = lake.staged(feed)
-        folder = lake.published_folder(f"compacted/{feed.staging_table}")
-        write_by_date(staged, folder, shards)
-        return read_by_date(spark, folder, staged.schema).select(
+        stored = lake.publish(f"compacted/{feed.staging_table}", lake.staged(feed), by_date=True)
+        return stored.select(
             F.lit(feed.name).alias("feed"),
             "ref_date",
             "file_name",
@@ -56,7 +54,10 @@ def staging_compaction(
 def staged_duplicate_repair(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite staging with only the earliest load of each file, and list the files repaired."""
+    """Rewrite staging with only the earliest load of each file, and list the files repaired.
+
+    A load is all rows with one file name and load time. Equal documents within the kept load stay.
+    """
     lake = Lake(spark, data_dir, lake_dir)
 
     def repair(feed: Feed) -> DataFrame:

@@ -1,42 +1,16 @@
-"""What uploaded files hold: their documents, fields and types.
-
-These jobs look at every upload once, whatever its folder and however often it was announced.
-"""
+"""The documents in uploaded files, whatever their folder and however often they were announced."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
 
-from firmlake.feeds import COMPANIES, FEEDS, TREES
-from firmlake.functions.file_names import feed_named_in
-from firmlake.functions.json_values import (
-    array_length,
-    as_integer,
-    as_text,
-    declared_kind,
-    is_object,
-    kind_of,
-    member,
-)
-from firmlake.operators.documents import split_documents, split_objects
-from firmlake.operators.json_walk import dotted, explode_values
+from firmlake.feeds import COMPANIES, TREES
+from firmlake.functions.json_values import array_length, as_integer, as_text, is_object, member
+from firmlake.operators.documents import distinct_uploads, split_documents
 from firmlake.sources.lake import Lake
 
 
-def _objects(uploads: DataFrame, *columns: Column | str) -> DataFrame:
-    """The well-formed objects of each distinct upload, with further columns of the upload."""
-    files = uploads.select("upload_id", "content", *columns).dropDuplicates(["upload_id"])
-    return split_objects(files)
-
-
-def _feed() -> Column:
-    return feed_named_in(F.col("file_name")).alias("feed")
-
-
 def count_documents(files: DataFrame) -> DataFrame:
     """Per file with any document: how many it has, and how many are corrupt, companies or trees.
 
@@ -45,7 +19,7 @@ def count_documents(files: DataFrame) -> DataFrame:
     document = F.col("document")
 
     def holding(key: str) -> Column:
-        return F.count(kind_of(member(document, key)))
+        return F.count(member(document, key).try_cast("string"))
 
     return (
         split_documents(files)
@@ -59,118 +33,38 @@ def count_documents(files: DataFrame) -> DataFrame:
     )
 
 
-def upload_folder_scan(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def upload_folder_scan(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Count the documents of every file in the upload tree; a corrupt file affects only its row."""
-    uploads = Lake(spark, data_dir, lake_dir).uploads().dropDuplicates(["upload_id"])
+    uploads = distinct_uploads(Lake(spark, data_dir, lake_dir).uploads())
     return count_documents(uploads.select("upload_id", "folder", "file_name", "content"))
 
 
 def upload_typed_read(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Read uploaded company documents strictly: a mistyped value spoils only its own field."""
-    uploads = Lake(spark, data_dir, lake_dir).uploads()
-
-    def at(path: str) -> Column:
-        return member(F.col("document"), path)
-
-    return _objects(uploads.where(F.col("file_name").contains(COMPANIES.name))).select(
-        "upload_id",
-        "doc_no",
-        as_text(at("duns")).alias("duns"),
-        as_text(at("primaryName")).alias("primary_name"),
-        as_text(at("primaryAddress.addressCountry.name")).alias("country"),
-        as_text(at("primaryAddress.postalCode")).alias("postal_code"),
-        as_integer(at("businessEntityType.dnbCode")).alias("business_dnb_code"),
-        as_integer(at("industryCodes[0].priority")).alias("first_priority"),
-        array_length(at("industryCodes")).alias("industry_codes"),
-        array_length(at("stockExchanges")).alias("listings"),
-    )
-
-
-def upload_schema_inference(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
-) -> DataFrame:
-    """Infer the uploads' common schema, showing type conflicts and when each field first came.
-
-    Integers and fractions together make a double; any other conflict makes a string.
-    """
-    documents = _objects(Lake(spark, data_dir, lake_dir).uploads(), "modified_at")
-    paths = (
-        explode_values(documents, dotted("[]"))
-        .groupBy("field_path", "kind")
-        .agg(F.count("kind").alias("occurrences"), F.min("modified_at").alias("first_seen"))
-        .groupBy("field_path")
-        .agg(
-            F.array_join(F.array_sort(F.collect_list("kind")), ",").alias("kinds"),
-            F.count("kind").alias("kind_count"),
-            F.sum("occurrences").alias("occurrences"),
-            F.min("first_seen").alias("first_seen"),
-        )
-    )
-    data_type = (
-        F.when(F.col("kind_count") == 1, F.col("kinds"))
-        .when(F.col("kinds") == "double,long", "double")
-        .otherwise("string")
-    )
-    return paths.select(
-        "field_path", "kinds", data_type.alias("data_type"), "occurrences", "first_seen"
-    )
-
-
-def whitelist_coverage(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Tell which delivered fields the whitelist keeps or drops, and which it awaits in vain."""
-    lake = Lake(spark, data_dir, lake_dir)
-    # The documents are already partitioned by upload, so the distinct needs no shuffle.
-    delivered = (
-        explode_values(_objects(lake.uploads(), _feed()), dotted(""))
-        .where(~F.col("kind").isin("object", "array"))
-        .select("upload_id", "doc_no", "feed", "field_path")
-        .distinct()
-        .groupBy("feed", "field_path")
-        .agg(F.count("*").alias("documents"))
-    )
-    whitelisted = lake.rules("whitelist_rules").select("feed", "field_path").distinct()
-    status = (
-        F.when(F.col("documents").isNull(), "never_delivered")
-        .when(F.col("whitelisted"), "kept")
-        .otherwise("dropped")
-    )
-    return delivered.join(
-        whitelisted.withColumn("whitelisted", F.lit(True)), ["feed", "field_path"], "full"
-    ).select(
-        "feed", "field_path", F.zeroifnull("documents").alias("documents"), status.alias("status")
-    )
+    """Read uploaded company documents strictly: a mistyped value spoils only its own field.
 
-
-def upload_type_violations(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
-) -> DataFrame:
-    """Count, per upload and path, the values whose JSON type is not the one their feed declares.
-
-    No path below a value of the wrong shape is declared, so one mistake is reported once.
+    Returns one row per well-formed object, with ``doc_no`` as its place in the file. Text columns
+    take strings and integers, number columns integers and strings of digits; all else is null.
+    Repeated notices are dropped from the short result rows, so no file's text is shuffled.
     """
-    documents = _objects(Lake(spark, data_dir, lake_dir).uploads(), _feed())
-    # A key such as "a.b" must not pass for the nested path that it spells.
-    values = explode_values(documents, lambda key: dotted("[]")(F.translate(key, ".[", "??")))
-    declared = [
-        F.struct(*map(F.lit, (feed.name, *entry)))
-        for feed in FEEDS
-        for field in feed.schema
-        for entry in _declared_kinds(field.name, field.dataType)
-    ]
-    expected = spark.tvf.inline(F.array(*declared)).toDF("feed", "field_path", "expected_kind")
+    uploads = Lake(spark, data_dir, lake_dir).uploads()
+    files = uploads.where(F.col("file_name").contains(COMPANIES.name))
+    document = F.col("document")
+    columns = {
+        "duns": (as_text, "duns"),
+        "primary_name": (as_text, "primaryName"),
+        "country": (as_text, "primaryAddress.addressCountry.name"),
+        "postal_code": (as_text, "primaryAddress.postalCode"),
+        "business_dnb_code": (as_integer, "businessEntityType.dnbCode"),
+        "first_priority": (as_integer, "industryCodes[0].priority"),
+        "industry_codes": (array_length, "industryCodes"),
+        "listings": (array_length, "stockExchanges"),
+    }
+    values = [read(member(document, path)).alias(name) for name, (read, path) in columns.items()]
     return (
-        values.join(F.broadcast(expected), ["feed", "field_path"])
-        .where(F.col("kind") != F.col("expected_kind"))
-        .groupBy("upload_id", "field_path", F.col("kind").alias("found_kind"), "expected_kind")
-        .agg(F.count("*").alias("violations"))
+        split_documents(files.select("upload_id", "content"))
+        .where(is_object(document))
+        .select("upload_id", "doc_no", *values)
+        .distinct()
     )
-
-
-def _declared_kinds(path: str, data_type: DataType) -> Iterator[tuple[str, str]]:
-    """The path and all declared paths below it, each with the kind of value it expects."""
-    yield path, declared_kind(data_type)
-    if isinstance(data_type, ArrayType):
-        yield from _declared_kinds(f"{path}[]", data_type.elementType)
-    elif isinstance(data_type, StructType):
-        for field in data_type:
-            yield from _declared_kinds(f"{path}.{field.name}", field.dataType)

@@ -12,7 +12,11 @@ from firmlake.sources.lake import Lake
 
 
 def upload_name_audit(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Read every upload's name as staging would, and flag those it would skip or misroute."""
+    """Read every upload's name as staging would, and flag those it would skip or misroute.
+
+    ``problem`` is the first of not_json, too_few_pieces, unknown_feed, bad_date and extra_pieces
+    that applies, or null.
+    """
     name = F.col("file_name")
     problem = (
         F.when(~name.endswith(SUFFIX), "not_json")

@@ -10,7 +10,8 @@ from firmlake.plans.staging.archive import archive_uploads
 from firmlake.plans.staging.ingest import stage_uploads
 from firmlake.plans.warehouse.load import load_pending_dates, row_counts, warehouse_targets
 from firmlake.plans.warehouse.rules import feeds_by_rules
-from firmlake.sources.lake import CONTROL_LOG, Lake
+from firmlake.sources.lake import Lake
+from firmlake.sources.loads import CONTROL_LOG
 
 
 def full_load_run(

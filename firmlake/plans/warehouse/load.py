@@ -27,7 +27,8 @@ from firmlake.parallel import side_by_side
 from firmlake.plans.control.units import loaded_dates, warehouse_activity
 from firmlake.plans.warehouse.quarantine import QUARANTINE, invalid_documents, quarantine_table
 from firmlake.plans.warehouse.tables import table_rows
-from firmlake.sources.lake import CONTROL_LOG, Lake
+from firmlake.sources.lake import Lake
+from firmlake.sources.loads import CONTROL_LOG
 
 
 def load_documents(lake: Lake, feed: Feed, staged: DataFrame, load: str) -> list[str]:
@@ -77,11 +78,8 @@ def row_counts(lake: Lake, loads: Sequence[str], targets: Sequence[str]) -> Data
     """What the loads added to each target per date, counted from the written files."""
 
     def dates(target: str) -> DataFrame:
-        if target == CONTROL_LOG:
-            rows = lake.logged(loads)
-        else:
-            table = quarantine_table(lake) if target == QUARANTINE else target
-            rows = lake.read(table, loads, StructType().add("ref_date", "string"))
+        table = quarantine_table(lake) if target == QUARANTINE else target
+        rows = lake.read(table, loads, StructType().add("ref_date", "string"))
         return rows.select(F.lit(target).alias("target"), "ref_date")
 
     written = union_all(side_by_side(lake.spark, dates, targets))
@@ -118,7 +116,11 @@ def _load_and_report(lake: Lake, feed: Feed, count_names: Mapping[str, str]) ->
 def warehouse_load_data_blocks(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
 ) -> DataFrame:
-    """Load the pending dates of company documents, and count per date what was written."""
+    """Load the pending dates of company documents, and count per date what was written.
+
+    Valid documents fill the company, industry-code and stock-exchange tables, the others the
+    quarantine. Dates are logged once all are written, and a rerun loads nothing.
+    """
     count_names = {
         COMPANY_DATA.name: "company_rows",
         INDUSTRY_CODES.name: "industry_rows",
@@ -130,6 +132,10 @@ def warehouse_load_data_blocks(
 def warehouse_load_family_tree(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
 ) -> DataFrame:
-    """Load the pending dates of family trees, and count per date what was written."""
+    """Load the pending dates of family trees, and count per date what was written.
+
+    Valid documents fill the tree and member tables, the others the quarantine. Dates are logged
+    once all are written, and a rerun loads nothing.
+    """
     count_names = {FAMILY_TREES.name: "tree_rows", FAMILY_MEMBERS.name: "member_rows"}
     return _load_and_report(Lake(spark, data_dir, lake_dir, shards), TREES, count_names)

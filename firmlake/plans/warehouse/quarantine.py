@@ -42,7 +42,7 @@ def invalid_documents(staged: DataFrame, feed: Feed) -> DataFrame:
         "file_name",
         "ref_date",
         reason.alias("quarantine_reason"),
-        F.array_join(missing_paths(staged, feed.mandatory), ",").alias("missing_fields"),
+        missing_paths(staged, feed.mandatory).alias("missing_fields"),
         F.coalesce(source_text("raw_json"), F.to_json("raw_data")).alias("raw_json"),
         source_text("rejected_text").alias("rejected_text"),
         "load_timestamp",
@@ -52,7 +52,8 @@ def invalid_documents(staged: DataFrame, feed: Feed) -> DataFrame:
 
 def quarantine_table(lake: Lake, replays_ahead: int = 0) -> str:
     """The table that loads append to. Every replay starts a new generation of it."""
-    return f"{QUARANTINE}/generation-{len(lake.loads(REPLAY_STEP)) + replays_ahead:04d}"
+    generation = len(lake.loads(REPLAY_STEP)) + replays_ahead
+    return f"{QUARANTINE}-{generation:04d}" if generation else QUARANTINE
 
 
 def quarantined(lake: Lake) -> DataFrame:

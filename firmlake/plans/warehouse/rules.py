@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.feeds import FEEDS, Feed, Table
-from firmlake.functions.paths import named
+from firmlake.functions.paths import quoted
 from firmlake.operators.flatten import flatten
 from firmlake.operators.union import union_all
 from firmlake.operators.validation import has_all, valid_documents
 from firmlake.parallel import side_by_side
 from firmlake.plans.warehouse.quarantine import QUARANTINE
-from firmlake.sources.lake import CONTROL_LOG, Lake
+from firmlake.sources.lake import Lake
+from firmlake.sources.loads import CONTROL_LOG
 
 MAX_RULES = 100_000
 STANDARD_RULES = "standard"
@@ -99,7 +100,11 @@ def feeds_by_rules(lake: Lake, rule_set: str) -> list[Feed]:
 def rule_driven_validation(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Count what every rule set would accept and quarantine per feed and date, in one pass."""
+    """Count what every rule set would accept and quarantine per feed and date, in one pass.
+
+    It shows what a stricter or looser set would cost before it is adopted. A path that no document
+    can have rejects all, and a set without rules for a feed accepts all.
+    """
     lake = Lake(spark, data_dir, lake_dir)
     rule_sets = mandatory_paths(lake)
 
@@ -108,10 +113,9 @@ def rule_driven_validation(
             F.struct(F.lit(rule_set), F.count_if(has_all(staged, paths.get(feed.name, ()))))
             for rule_set, paths in rule_sets.items()
         ]
-        return staged.groupBy("ref_date").agg(
-            F.count("*").alias("documents"),
-            F.array(*accepted).cast("array<struct<rule_set:string,valid:bigint>>").alias("accepted"),
-        )
+        by_set = F.array(*accepted).cast("array<struct<rule_set:string,valid:bigint>>")
+        counts = F.count("*").alias("documents"), by_set.alias("accepted")
+        return staged.groupBy("ref_date").agg(*counts)
 
     return (
         lake.across_feeds(tally)
@@ -129,7 +133,11 @@ def rule_driven_validation(
 def rule_driven_flatten(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, rule_set: str = STANDARD_RULES
 ) -> DataFrame:
-    """Write whatever tables the whitelist describes, and profile each written column."""
+    """Write whatever tables the whitelist describes, and profile each written column.
+
+    Tables are cut from the documents that pass ``rule_set``. Returns one row per whitelist rule
+    with its column's row, non-null and distinct counts and its extremes as text.
+    """
     lake = Lake(spark, data_dir, lake_dir)
     paths = mandatory_paths(lake).get(rule_set, {})
     valid = {
@@ -143,9 +151,9 @@ def rule_driven_flatten(
     def write(entry: WhitelistedTable) -> DataFrame:
         rows = flatten(valid.get(entry.feed, no_documents), entry.table, keep=["load_timestamp"])
         stored = lake.publish(f"whitelist/{entry.table.name}", rows)
-        texts = F.array(*[named(name).cast("string") for name in entry.table.columns])
-        by_rule = F.map_from_arrays(F.lit(entry.rule_ids), texts)
-        return stored.select(F.explode(by_rule).alias("rule_id", "value"))
+        texts = F.array(*[F.expr(f"string({quoted(name)})") for name in entry.table.columns])
+        cells = stored.select(F.posexplode(texts).alias("position", "value"))
+        return cells.select(F.get(F.lit(entry.rule_ids), "position").alias("rule_id"), "value")
 
     no_cells = spark.range(0).select(F.col("id").alias("rule_id"), F.lit("").alias("value"))
     profiles = (

@@ -20,7 +20,7 @@ from firmlake.feeds import (
     Feed,
     Table,
 )
-from firmlake.functions.paths import named
+from firmlake.functions.paths import quoted
 from firmlake.operators.flatten import flatten
 from firmlake.operators.validation import valid_documents
 from firmlake.sources.lake import Lake
@@ -31,7 +31,7 @@ def table_rows(documents: DataFrame, feed: Feed) -> dict[str, DataFrame]:
 
     def rows_of(table: Table) -> DataFrame:
         rows = flatten(documents, table, keep=["load_timestamp", "ref_date"])
-        return rows.select("load_timestamp", *map(named, table.columns), "ref_date")
+        return rows.selectExpr("load_timestamp", *map(quoted, table.columns), "ref_date")
 
     return {table.name: rows_of(table) for table in feed.tables}
 
@@ -52,7 +52,9 @@ def dw_industry_code(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return rebuild(Lake(spark, data_dir, lake_dir), COMPANIES, INDUSTRY_CODES)
 
 
-def dw_stock_exchanges(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def dw_stock_exchanges(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Build the stock-exchange table: one row per listing of each valid company document."""
     return rebuild(Lake(spark, data_dir, lake_dir), COMPANIES, STOCK_EXCHANGES)
 

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlake.sources.folders import discard_at_exit
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -31,11 +33,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a written table.
 
     It outlives any executor, later steps read only the columns they need, and the planner sees
-    its true size when it decides whether to broadcast it.
+    its true size when it decides whether to broadcast it. The table is written for speed rather
+    than size, and goes when the application ends.
     """
-    folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    discard_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

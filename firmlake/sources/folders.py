@@ -1,15 +1,27 @@
-"""Folder conventions, on any file system that Spark can write to."""
+"""Folder conventions, on any file system that Spark can write to.
+
+Every write goes to a folder that does not exist yet, and counts once it has left its success mark.
+"""
 
 from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.functions.hashing import slice_number
 
+_VERSION = "version-"
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
 
 def pattern(folder: str, glob: str) -> str:
     """A glob below ``folder``, whose own name is taken literally."""
@@ -19,49 +31,67 @@ def pattern(folder: str, glob: str) -> str:
 
 def find(spark: SparkSession, folder: str, glob: str = "") -> list[str]:
     """The full paths that match a glob below ``folder``; by default the folder, if it exists."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern(folder, glob))
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in matches or [])
+    file_system, path = _locate(spark, pattern(folder, glob))
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
 def finished(spark: SparkSession, folder: str, glob: str) -> list[str]:
-    """The names of the matching sub-folders whose write ran to its end."""
-    return [path.split("/")[-2] for path in find(spark, folder, f"{glob}/_SUCCESS")]
+    """The full paths of the matching sub-folders whose write ran to its end."""
+    return [path.removesuffix("/_SUCCESS") for path in find(spark, folder, f"{glob}/_SUCCESS")]
+
+
+def name_of(path: str) -> str:
+    """The last part of a path."""
+    return path.rpartition("/")[2]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new place, which must be free."""
+    file_system, target_path = _locate(spark, target)
+    if file_system.exists(target_path):
+        raise FileExistsError(target)
+    file_system.mkdirs(target_path.getParent())
+    if not file_system.rename(_locate(spark, source)[1], target_path):
+        raise OSError(f"could not move {source} to {target}")
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its whole folder and marks its success, whatever the settings."""
-    return (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+def discard_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)
 
 
-def sharded(rows: DataFrame, shards: int | None) -> DataFrameWriter:
-    """A replacing writer that puts each ``ref_date`` in at most ``shards`` files.
+def versions(spark: SparkSession, folder: str) -> list[str]:
+    """The complete versions of a table, oldest first."""
+    return finished(spark, folder, f"{_VERSION}*")
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """Where a table's next version goes: past all earlier ones, complete or not."""
+    names = map(name_of, find(spark, folder, f"{_VERSION}*"))
+    last = max((int(name.split("-")[1]) for name in names), default=0)
+    return f"{folder}/{_VERSION}{last + 1:08d}"
+
+
+def writer(rows: DataFrame, shards: int | None = None) -> DataFrameWriter:
+    """A writer that marks its success and puts each ``ref_date`` in at most ``shards`` files.
 
     Without ``shards`` the rows are written from the tasks that hold them, with no shuffle.
     """
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     if shards is None:
-        return replacing(rows)
+        return rows.write.options(**options)
     if shards < 1:
         raise ValueError("shards must be at least 1")
     gathered = rows.repartition("ref_date", slice_number(rows, shards))
-    return replacing(gathered).option("maxRecordsPerFile", 0)
+    return gathered.write.options(maxRecordsPerFile=0, **options)
 
 
 def write_by_date(rows: DataFrame, folder: str, shards: int | None = None) -> None:
-    """Replace ``folder`` by the rows, in one sub-folder per ``ref_date``.
-
-    With ``shards`` a date has at most that many files. Without, adaptive execution sizes the
-    files, so a large date is written by many tasks.
-    """
+    """Write the rows to a new folder, in one sub-folder per ``ref_date``."""
     # Spark would lose an empty date and reserves some names, all of which end in an underscore.
     rows = rows.withColumn("ref_date", F.regexp_replace("ref_date", r"(\A|_)\z", "$1_"))
-    if shards is None:
-        rows = rows.hint("rebalance", "ref_date")
-    sharded(rows, shards).partitionBy("ref_date").parquet(folder)
+    writer(rows, shards).partitionBy("ref_date").parquet(folder)
 
 
 def read_by_date(

@@ -37,17 +37,16 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
-        return self._read(self._bucket_folders(self._versions()).values())
+        return self._read(current_buckets(self.spark, self.folder).values())
 
     def merge(self, increment: DataFrame) -> None:
         """Insert, update and delete rows as ``combine`` decides.
 
         The increment is read twice: its keys to find the touched buckets, then all of it.
         """
-        versions = self._versions()
+        versions = folders.versions(self.spark, self.folder)
         # Keys must stay in their buckets, so a table keeps the count that it was created with.
-        buckets = int(versions[0].rpartition("-")[2]) if versions else self.buckets
-        number = int(versions[-1].split("-")[1]) + 1 if versions else 1
+        buckets = _bucket_count(versions[0]) if versions else self.buckets
         bucket = F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets))
 
         rows = increment
@@ -55,25 +54,29 @@ class KeyedTable:
             touched = increment.agg(F.collect_set(bucket)).first()[0]
             if not touched:
                 return
-            stored = self._bucket_folders(versions)
+            stored = current_buckets(self.spark, self.folder)
             affected = self._read(stored[index] for index in touched if index in stored)
             rows = affected.unionByName(increment, allowMissingColumns=True)
 
-        version = f"{self.folder}/version-{number:08d}-buckets-{buckets}"
+        version = f"{folders.next_version(self.spark, self.folder)}-buckets-{buckets}"
         merged = self.combine(rows).withColumn("bucket", bucket).hint("rebalance", "bucket")
-        folders.replacing(merged).partitionBy("bucket").parquet(version)
+        folders.writer(merged).partitionBy("bucket").parquet(version)
         logger.info("merged an increment into %s", version)
 
-    def _versions(self) -> list[str]:
-        return folders.finished(self.spark, self.folder, "version-*")
-
-    def _bucket_folders(self, versions: list[str]) -> dict[int, str]:
-        """Each bucket's folder in the newest version that has one."""
-        return {
-            int(path.rpartition("=")[2]): path
-            for path in folders.find(self.spark, self.folder, "version-*/bucket=*")
-            if path.split("/")[-2] in versions
-        }
-
     def _read(self, paths: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def current_buckets(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Each bucket of a keyed table with its folder in the newest complete version that has one."""
+    buckets: dict[int, str] = {}
+    for version in reversed(folders.versions(spark, folder)):
+        for path in folders.find(spark, version, "bucket=*"):
+            buckets.setdefault(int(path.rpartition("=")[2]), path)
+        if len(buckets) == _bucket_count(version):
+            break
+    return buckets
+
+
+def _bucket_count(version: str) -> int:
+    return int(version.rpartition("-")[2])

@@ -1,46 +1,37 @@
 """The lake: given tables that are only read, and a folder for everything that jobs add.
 
-Jobs add rows in *loads*. A load writes to a folder of its own in each table and is committed by
-its control log entries, which are written last. Readers see committed loads only, and a load that
-stopped is given the same id again, so its retry replaces whatever it left behind.
+Jobs keep three kinds of tables there: *loaded* ones grow by loads, *published* ones are rebuilt as
+a whole, and *keyed* ones are kept current by merges. No file is ever changed or removed; a rebuild
+or merge writes a new version that takes over once it is complete.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from firmlake.feeds import FEEDS, Feed
-from firmlake.functions.dates import utc_now
 from firmlake.operators.union import union_all, union_widening
 from firmlake.parallel import side_by_side
 from firmlake.scratch import new_folder
 from firmlake.sources import folders
 from firmlake.sources.keyed_table import KeyedTable
+from firmlake.sources.loads import CONTROL_LOG, LoadedTables
 from firmlake.sources.upload_folder import read_upload_folder
 
 logger = logging.getLogger(__name__)
 
-CONTROL_LOG = "control_log"
-SUPERSEDED_FILES = "superseded_files"
 STAGING_STEP = "staging"
-SUCCESS = "SUCCESS"
+SUPERSEDED_FILES = "superseded_files"
+UPLOAD_FOLDER = "uploads"
+UPLOAD_TABLE = "upload_files"
 
 BUCKETS_SETTING = "spark.firmlake.buckets"
-DEFAULT_BUCKETS = 16
-
-# Loads pick staged documents by date, so only these tables pay for a folder per date.
-_DATED_TABLES = {feed.staging_table for feed in FEEDS}
 
-# The lake's own entries add which upload was staged, or up to which staging time a date is loaded.
-_CONTROL_SCHEMA = (
-    "file_name string, activity string, status string, load_timestamp timestamp_ntz, "
-    "ref_date string, upload_id bigint, loaded_through timestamp_ntz"
-)
 _RULE_SCHEMAS = {
     "mandatory_rules": "rule_id bigint, rule_set string, feed string, field_path string",
     "whitelist_rules": (
@@ -66,11 +57,10 @@ def staging_schema(feed: Feed) -> StructType:
     )
 
 
-class Lake:
+class Lake(LoadedTables):
     """The tables in ``data_dir`` together with what has been added in ``lake_dir``.
 
-    Without a ``lake_dir`` a fresh folder below ``spark.checkpoint.dir`` is used. ``shards`` caps
-    the files in which a load puts one date of a table. One job writes to a lake at a time.
+    Without a ``lake_dir`` a fresh folder below ``spark.checkpoint.dir`` is used.
     """
 
     def __init__(
@@ -82,10 +72,10 @@ class Lake:
     ) -> None:
         if not folders.find(spark, data_dir):
             raise FileNotFoundError(f"no data folder at {data_dir}")
-        self.spark = spark
+        # Loads pick staged documents by date, so only those tables pay for a folder per date.
+        dated_tables = [feed.staging_table for feed in FEEDS]
+        super().__init__(spark, lake_dir or new_folder(spark, "lake"), dated_tables, shards)
         self.data_dir = data_dir
-        self.root = lake_dir or new_folder(spark, "lake")
-        self.shards = shards
         self._given_schemas: dict[str, StructType] = {}
 
     def has_given(self, name: str) -> bool:
@@ -93,10 +83,13 @@ class Lake:
         return bool(folders.find(self.spark, self.data_dir, f"{name}.parquet"))
 
     def given(self, name: str) -> DataFrame:
-        """A table of the data folder. ``ref_date`` is text even where it names partitions."""
+        """A table of the data folder, with the fields of all its files.
+
+        ``ref_date`` is text even where it names partitions.
+        """
         path = f"{self.data_dir}/{name}.parquet"
         if name not in self._given_schemas:
-            schema = self.spark.read.parquet(path).schema
+            schema = self.spark.read.parquet(path, mergeSchema=True).schema
             if "ref_date" in schema.names:
                 schema["ref_date"].dataType = StringType()
             self._given_schemas[name] = schema
@@ -111,9 +104,9 @@ class Lake:
 
     def uploads(self) -> DataFrame:
         """The waiting files: the ``upload_files`` table, or else the folder ``uploads``."""
-        if self.has_given("upload_files"):
-            return self.given("upload_files")
-        return read_upload_folder(self.spark, f"{self.data_dir}/uploads")
+        if self.has_given(UPLOAD_TABLE):
+            return self.given(UPLOAD_TABLE)
+        return read_upload_folder(self.spark, f"{self.data_dir}/{UPLOAD_FOLDER}")
 
     def staged(self, feed: Feed) -> DataFrame:
         """All staged documents of a feed, with every declared field even if no batch had it."""
@@ -123,7 +116,7 @@ class Lake:
         given = self.given(feed.staging_table)
         if not loads and given.schema["raw_data"].dataType == feed.schema:
             return given
-        if self._written(SUPERSEDED_FILES, loads):
+        if self.has_loaded(SUPERSEDED_FILES):
             superseded = self.read(SUPERSEDED_FILES, loads, given.select("file_name").schema)
             given = given.join(superseded, "file_name", "left_anti")
         return union_widening(self.newly_staged(feed, loads), given)
@@ -134,10 +127,11 @@ class Lake:
 
     def across_feeds(self, shape: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
         """Both feeds' staged rows, brought to one shape and told apart by a ``feed`` column."""
-        return union_all(
-            shape(self.staged(feed), feed).select(F.lit(feed.name).alias("feed"), "*")
-            for feed in FEEDS
-        )
+
+        def rows_of(feed: Feed) -> DataFrame:
+            return shape(self.staged(feed), feed).select(F.lit(feed.name).alias("feed"), "*")
+
+        return union_all(side_by_side(self.spark, rows_of, FEEDS))
 
     def provenance(self) -> DataFrame:
         """Who sent each staged document of either feed, in which file and when."""
@@ -145,83 +139,35 @@ class Lake:
         return self.across_feeds(lambda staged, _: staged.select(columns))
 
     def control_log(self) -> DataFrame:
-        """The whole control log: the given entries and those of all committed loads."""
+        """The whole control log: the given entries and those of all loads."""
         entries = self.logged(self.loads())
         if not self.has_given(CONTROL_LOG):
             return entries
         return self.given(CONTROL_LOG).unionByName(entries, allowMissingColumns=True)
 
-    def logged(self, loads: Sequence[str]) -> DataFrame:
-        """The control log entries of the given loads."""
-        paths = [self.load_folder(CONTROL_LOG, load) for load in loads]
-        return self.spark.read.schema(_CONTROL_SCHEMA).parquet(*paths)
-
-    def loads(self, step: str = "*") -> list[str]:
-        """The ids of a step's committed loads, oldest first. ``step`` may be a glob pattern."""
-        names = folders.finished(self.spark, self.table_folder(CONTROL_LOG), f"load_id={step}-*")
-        return [name.removeprefix("load_id=") for name in names]
-
-    def load_id(self, step: str, number: int | None = None) -> str:
-        """The id of a step's load with that number; by default of its next one."""
-        return f"{step}-{len(self.loads(step)) if number is None else number:08d}"
-
-    def table_folder(self, table: str) -> str:
-        """Where a table that is filled by loads lies."""
-        return f"{self.root}/tables/{table}"
-
-    def load_folder(self, table: str, load: str) -> str:
-        """Where one load's part of a table lies."""
-        return f"{self.table_folder(table)}/load_id={load}"
-
-    def load(
-        self, load: str, outputs: Mapping[str, DataFrame], units: DataFrame | None = None
-    ) -> None:
-        """Append rows to several tables as one load. If any write fails, nothing is logged."""
-        side_by_side(self.spark, lambda table: self.append(load, table, outputs[table]), outputs)
-        self.commit(load, units)
-
-    def append(self, load: str, table: str, rows: DataFrame) -> None:
-        """Write a load's part of a table, in place of whatever an earlier attempt left."""
-        folder = self.load_folder(table, load)
-        shards = self.shards if "ref_date" in rows.columns else None
-        if table in _DATED_TABLES:
-            folders.write_by_date(rows, folder, shards)
+    def publish(self, name: str, rows: DataFrame, by_date: bool = False) -> DataFrame:
+        """Replace a table by the rows and return it as stored; ``by_date`` in a folder per date."""
+        version = folders.next_version(self.spark, f"{self.root}/published/{name}")
+        if by_date:
+            folders.write_by_date(rows, version, self.shards)
+            stored = folders.read_by_date(self.spark, version, rows.schema)
         else:
-            folders.sharded(rows, shards).parquet(folder)
-
-    def read(self, table: str, loads: Sequence[str], schema: StructType) -> DataFrame:
-        """The columns in ``schema`` of what the given loads appended to a table."""
-        written = self._written(table, loads)
-        if table in _DATED_TABLES:
-            return folders.read_by_date(self.spark, self.table_folder(table), schema, written)
-        return self.spark.read.schema(schema).parquet(*written)
-
-    def has_loaded(self, table: str) -> bool:
-        """Whether any committed load has written to the table, be it no rows."""
-        return bool(self._written(table, self.loads()))
-
-    def _written(self, table: str, loads: Sequence[str]) -> list[str]:
-        wanted = set(loads)
-        paths = folders.find(self.spark, self.table_folder(table), "load_id=*")
-        return [path for path in paths if path.rpartition("=")[2] in wanted]
-
-    def commit(self, load: str, units: DataFrame | None = None) -> None:
-        """Log a load's finished units (file_name, activity, ref_date), which makes it visible."""
-        units = self.logged([]) if units is None else units
-        entries = units.withColumns({"status": F.lit(SUCCESS), "load_timestamp": utc_now()})
-        folders.replacing(entries.hint("rebalance")).parquet(self.load_folder(CONTROL_LOG, load))
-        logger.info("committed load %s in %s", load, self.root)
+            folders.writer(rows).parquet(version)
+            stored = self.spark.read.schema(rows.schema).parquet(version)
+        logger.info("published %s", version)
+        return stored
 
     def published_folder(self, name: str) -> str:
-        """Where a table that is rebuilt as a whole lies."""
-        return f"{self.root}/published/{name}"
+        """Where the current version of a published table lies."""
+        table = f"{self.root}/published/{name}"
+        versions = folders.versions(self.spark, table)
+        if not versions:
+            raise FileNotFoundError(f"{name} has not been published in {self.root}")
+        return f"{table}/{folders.name_of(versions[-1])}"
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table by the rows, and return it as stored."""
-        folder = self.published_folder(name)
-        folders.replacing(rows).parquet(folder)
-        logger.info("published %s", folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+    def published(self, name: str) -> DataFrame:
+        """A published table as of its last complete rebuild."""
+        return self.spark.read.parquet(self.published_folder(name))
 
     def keyed_table(
         self,
@@ -230,8 +176,9 @@ class Lake:
         combine: Callable[[DataFrame], DataFrame],
         bucket_by: Column,
     ) -> KeyedTable:
-        """A table that is kept current by merges."""
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        """A table that is kept current by merges; by default with one bucket per core."""
+        cores = self.spark.sparkContext.defaultParallelism
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))
         folder = f"{self.root}/merged/{name}"
         return KeyedTable(self.spark, folder, schema, combine, bucket_by, buckets)
 

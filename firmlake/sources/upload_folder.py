@@ -6,19 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.dates import as_utc
+from firmlake.operators.skew import shuffle_partitions
 from firmlake.sources import folders
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_TASKS_PER_CORE = 2
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file below ``folder``: upload_id, folder, file_name, modified_at and content.
 
     Files are read whole and parsed later, so one corrupt file cannot fail or reshape the read.
+    A file is opened only if its content is selected and it passes any filter on ``modified_at``.
     As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are not seen.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return _as_uploads(files, folder)
+    # Left alone, Spark would start a task for every few dozen files, however small they are.
+    tasks = _TASKS_PER_CORE * max(spark.sparkContext.defaultParallelism, shuffle_partitions(files))
+    return _as_uploads(files, folder).coalesce(tasks)
 
 
 def watch_upload_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -36,7 +41,7 @@ def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
         F.xxhash64(relative, "modificationTime").alias("upload_id"),
         F.regexp_replace(relative, r"/?[^/]*\z", "").alias("folder"),
         F.substring_index(relative, "/", -1).alias("file_name"),
-        as_utc(F.col("modificationTime")).alias("modified_at"),
+        as_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
         _as_text(F.col("content")).alias("content"),
     )
 

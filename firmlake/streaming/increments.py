@@ -11,31 +11,29 @@ from pyspark.sql.types import StructType
 
 from firmlake.feeds import Feed
 from firmlake.functions.file_names import name_fields
+from firmlake.scratch import cached
 from firmlake.sources import folders
-from firmlake.sources.lake import STAGING_STEP, Lake, staging_schema
+from firmlake.sources.lake import UPLOAD_FOLDER, UPLOAD_TABLE, Lake, staging_schema
 from firmlake.sources.upload_folder import watch_upload_folder
 
+INCREMENT_BYTES_SETTING = "spark.firmlake.incrementBytes"
+DEFAULT_INCREMENT_BYTES = 64 << 30
+
 
 def arriving_uploads(lake: Lake) -> DataFrame:
     """The uploads as they arrive in the ``upload_files`` table, or else in the folder."""
-    if lake.has_given("upload_files"):
-        return _arriving_rows(lake, "upload_files", lake.given("upload_files").schema)
-    return watch_upload_folder(lake.spark, f"{lake.data_dir}/uploads")
+    if lake.has_given(UPLOAD_TABLE):
+        return _arriving_rows(lake, UPLOAD_TABLE, lake.given(UPLOAD_TABLE).schema)
+    return watch_upload_folder(lake.spark, f"{lake.data_dir}/{UPLOAD_FOLDER}", **_pace(lake))
 
 
 def arriving_documents(lake: Lake, feed: Feed) -> DataFrame:
-    """A feed's staged documents as they arrive, in the given table or from staging loads.
-
-    A file stream cannot tell committed loads from others, so it must not run beside staging or
-    before a stopped staging run has been repeated.
-    """
-    unfinished = lake.load_folder(feed.staging_table, lake.load_id(STAGING_STEP))
-    if folders.find(lake.spark, unfinished):
-        raise RuntimeError(f"{unfinished} is not committed; let staging finish first")
+    """A feed's staged documents as they arrive, in the given table or from staging loads."""
     schema = staging_schema(feed)
     loads = folders.pattern(lake.table_folder(feed.staging_table), "load_id=*")
     staged_here = (
         lake.spark.readStream.schema(schema)
+        .options(**_pace(lake))
         .parquet(loads, recursiveFileLookup=True)
         .withColumn("ref_date", name_fields(F.col("file_name"))["ref_date"])
     )
@@ -47,7 +45,13 @@ def _arriving_rows(lake: Lake, table: str, schema: StructType) -> DataFrame:
     if not folders.find(lake.spark, path, "*"):
         # Only as a pattern may the path of a stream name a single file, or nothing yet.
         path = folders.pattern(lake.data_dir, f"{table}[.]parquet")
-    return lake.spark.readStream.schema(schema).parquet(path)
+    return lake.spark.readStream.schema(schema).options(**_pace(lake)).parquet(path)
+
+
+def _pace(lake: Lake) -> dict[str, str]:
+    """Source options: a backlog is worked off in bounded steps, and no file is too old to count."""
+    limit = lake.spark.conf.get(INCREMENT_BYTES_SETTING, str(DEFAULT_INCREMENT_BYTES))
+    return {"maxBytesPerTrigger": limit, "maxFileAge": "36500d"}
 
 
 def start(
@@ -60,11 +64,17 @@ def start(
     """Hand each increment of new or changed rows to ``store``, with the increment's number.
 
     The stream stops when it has caught up, unless ``every`` is an interval such as "5 minutes".
-    After a failure the last increment comes again, so ``store`` must tolerate repeats.
+    After a failure the last increment comes again, so ``store`` must tolerate repeats. It may use
+    an increment several times: the source is read once.
     """
+
+    def store_cached(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            store(batch, number)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
-        rows.writeStream.foreachBatch(store)
+        rows.writeStream.foreachBatch(store_cached)
         .outputMode("update")
         .option("checkpointLocation", lake.progress_folder(name))
         .trigger(**trigger)

@@ -30,7 +30,10 @@ def start_staging(lake: Lake, uploads: DataFrame, every: str | None = None) -> S
 def stream_staging_ingest(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
 ) -> DataFrame:
-    """Stage newly arrived uploads, and list all files staged so far with their document counts."""
+    """Stage newly arrived uploads, and list all files staged so far with their document counts.
+
+    Each unit is staged from its first file, whatever is repeated, late or restarted.
+    """
     lake = Lake(spark, data_dir, lake_dir, shards)
     start_staging(lake, arriving_uploads(lake)).awaitTermination()
     loads = lake.loads(STAGING_STEP)
@@ -69,7 +72,10 @@ def start_warehouse_load(
 def stream_warehouse_load(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
 ) -> DataFrame:
-    """Load newly staged documents of both feeds, and count all rows loaded so far."""
+    """Load newly staged documents of both feeds, and count all rows loaded so far.
+
+    Unlike the batch load it goes by arrival and not by date, so late files need no catch-up.
+    """
     lake = Lake(spark, data_dir, lake_dir, shards)
 
     def catch_up(feed: Feed) -> None:

@@ -64,7 +64,10 @@ def start_quarantine_rate(
 def stream_quarantine_rate(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Update and return each feed's volume and quarantine rate per quarter hour of load time."""
+    """Update and return each feed's volume and quarantine rate per quarter hour of load time.
+
+    A row counts in its window however late it arrives.
+    """
     lake = Lake(spark, data_dir, lake_dir)
     streams = [arriving_documents(lake, feed) for feed in FEEDS]
     start_quarantine_rate(lake, *streams).awaitTermination()
@@ -74,7 +77,9 @@ def stream_quarantine_rate(
 def _pair_halves(rows: DataFrame) -> DataFrame:
     blocks, tree = F.min("blocks_loaded_at"), F.min("tree_loaded_at")
     status = (
-        F.when(tree.isNull(), "blocks_only").when(blocks.isNull(), "tree_only").otherwise("complete")
+        F.when(tree.isNull(), "blocks_only")
+        .when(blocks.isNull(), "tree_only")
+        .otherwise("complete")
     )
     return rows.groupBy("company_name", "ref_date").agg(
         blocks.alias("blocks_loaded_at"),
@@ -110,7 +115,10 @@ def start_feed_pairing(
 def stream_feed_pairing(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Update and return, per sender and date, whether both feeds have arrived and when."""
+    """Update and return, per sender and date, whether both feeds have arrived and when.
+
+    ``status`` is complete, blocks_only or tree_only.
+    """
     lake = Lake(spark, data_dir, lake_dir)
     streams = [arriving_documents(lake, feed) for feed in FEEDS]
     start_feed_pairing(lake, *streams).awaitTermination()

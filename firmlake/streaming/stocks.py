@@ -18,18 +18,16 @@ _SCHEMA = (
 )
 
 
-def _mart_rows(staged: DataFrame) -> DataFrame:
-    """The listings of each company's newest document among ``staged``.
+def _mart_rows(documents: DataFrame) -> DataFrame:
+    """The listings of each company's newest document in an increment.
 
     A document without listings gives one row with a null ``listing_no``. It withdraws the
     company's listings and keeps older documents from bringing them back.
     """
     return (
-        current_of(company_rows(staged, "primary_name", listings=listings()))
+        current_of(documents)
         .select("*", F.posexplode_outer("listings").alias("position", "listing"))
-        .select(
-            "duns", (F.col("position") + 1).alias("listing_no"), "primary_name", "listing.*", *RECENCY
-        )
+        .selectExpr("duns", "position + 1 AS listing_no", "primary_name", "listing.*", *RECENCY)
     )
 
 
@@ -47,11 +45,17 @@ def _mart(lake: Lake) -> KeyedTable:
 def start_stocks_mart(lake: Lake, staged: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge a stream of company documents, in any order, into the stored mart."""
     mart = _mart(lake)
-    return start(lake, "stocks_mart", staged, lambda batch, _: mart.merge(_mart_rows(batch)), every)
+    rows = company_rows(staged, "primary_name", listings=listings())
+    return start(lake, "stocks_mart", rows, lambda batch, _: mart.merge(_mart_rows(batch)), every)
 
 
-def stream_stocks_mart(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Bring the stocks mart up to date with newly staged documents, and return its listings."""
+def stream_stocks_mart(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Bring the stocks mart up to date with newly staged documents, and return its listings.
+
+    A newer document withdraws the listings that it drops, and an older one cannot restore them.
+    """
     lake = Lake(spark, data_dir, lake_dir)
     start_stocks_mart(lake, arriving_documents(lake, COMPANIES)).awaitTermination()
     stored = _mart(lake).read()

@@ -1,0 +1,90 @@
+"""Following links among rows that lie in one task. The callers bound how many those are."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+Batches = Iterable[pa.RecordBatch]
+
+
+def add_roots(batches: Batches) -> Batches:
+    """Give (graph, node, parent) rows, sorted by graph, their ``root`` and ``hops``."""
+    for links in _whole_graphs(batches):
+        end, hops = _chain_ends(_parent_rows(links))
+        rootless = links["parent"].is_valid().to_numpy()[end]
+        rooted = links.append_column("root", links["node"].take(pa.array(end, mask=rootless)))
+        yield from rooted.append_column("hops", pa.array(hops, mask=rootless)).to_batches()
+
+
+def list_ancestors(batches: Batches) -> Batches:
+    """Turn such rows into (graph, node, ancestor, distance), one distance at a time."""
+    for links in _whole_graphs(batches):
+        parent = _parent_rows(links)
+        on_ring = np.zeros(len(parent), bool)
+        on_ring[_chain_ends(parent)[0]] = True
+        # A walk is over when it comes back to the row at which it entered its ring.
+        start = reached = np.arange(len(parent))
+        entry = np.full(len(parent), -1)
+        distance = 0
+        while len(start):
+            entry = np.where((entry < 0) & on_ring[reached], reached, entry)
+            going = parent[reached] != entry
+            start, reached, entry = start[going], parent[reached[going]], entry[going]
+            distance += 1
+            found = links.select(["graph", "node"]).take(start)
+            found = found.append_column("ancestor", links["node"].take(reached))
+            distances = pa.array(np.full(len(start), distance, np.int32))
+            yield from found.append_column("distance", distances).to_batches()
+
+
+def contract_edges(batches: Batches) -> Batches:
+    """Replace (node, neighbor) edges by one from each node to the least that it is joined to."""
+    held = list(batches)
+    if not held:
+        return
+    edges = pa.Table.from_batches(held)
+    nodes = pa.chunked_array(edges["node"].chunks + edges["neighbor"].chunks).unique().sort()
+    ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in edges.columns])
+    least = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
+        least = _chain_ends(least)[0]
+        ends = least[ends]
+    stars = pa.record_batch({"node": nodes, "neighbor": nodes.take(least)})
+    yield stars.filter(least != np.arange(len(nodes)))
+
+
+def _whole_graphs(batches: Batches) -> Iterator[pa.Table]:
+    """The batches, cut anew so that no graph lies in two."""
+    waiting = []
+    for batch in batches:
+        last_begins = batch["graph"].index(batch["graph"][-1]).as_py()
+        if waiting and (last_begins or waiting[-1]["graph"][-1] != batch["graph"][0]):
+            yield pa.Table.from_batches([*waiting, batch[:last_begins]]).combine_chunks()
+            waiting, batch = [], batch[last_begins:]
+        waiting.append(batch)
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def _parent_rows(links: pa.Table) -> np.ndarray:
+    """The position of each row's parent; its own, a ring of one, if the graph has no such node."""
+    rows = np.arange(len(links))
+    numbered = links.select(["graph", "node", "parent"]).append_column("row", pa.array(rows))
+    parents = pa.table({"graph": links["graph"], "parent": links["node"], "parent_row": rows})
+    linked = numbered.join(parents, ["graph", "parent"], join_type="inner", use_threads=False)
+    parent = rows.copy()
+    parent[linked["row"].to_numpy()] = linked["parent_row"].to_numpy()
+    return parent
+
+
+def _chain_ends(parent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row stands after more steps than there are rows, and how many of them moved it."""
+    end, hops = parent, (parent != np.arange(len(parent))).astype(np.int32)
+    for _ in range(len(parent).bit_length()):
+        end, hops = end[end], hops + hops[end]
+    return end, hops

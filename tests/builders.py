@@ -193,7 +193,8 @@ def assert_equals_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     with duckdb.connect() as database:
         for name in COLUMNS:
             path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         actual, expected = database.from_arrow(result.toArrow()), database.sql(statement)
-        assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
+        assert (actual.columns, actual.types) == (expected.columns, expected.types)
         assert Counter(actual.fetchall()) == Counter(expected.fetchall())

@@ -11,7 +11,8 @@ from firmlake.sources.lake import Lake
 @contextmanager
 def stopping_before_logging():
     """Expect the enclosed run to fail with its tables written but nothing logged."""
-    with patch.object(Lake, "commit", side_effect=InterruptedError), pytest.raises(InterruptedError):
+    failing_commit = patch.object(Lake, "commit", side_effect=InterruptedError)
+    with failing_commit, pytest.raises(InterruptedError):
         yield
 
 
@@ -20,10 +21,10 @@ def failing_to_write(failing_table: str):
     """Expect the enclosed run to fail because one table cannot be written."""
     append = Lake.append
 
-    def append_or_fail(lake, load, table, rows):
+    def append_or_fail(lake, attempt, table, rows):
         if table == failing_table:
             raise InterruptedError(table)
-        append(lake, load, table, rows)
+        append(lake, attempt, table, rows)
 
     with patch.object(Lake, "append", append_or_fail), pytest.raises(InterruptedError):
         yield

@@ -5,8 +5,9 @@ from random import Random
 
 import pytest
 
-from firmlake.operators.graph import connected_groups, find_ancestors, find_roots
-from tests.builders import bag
+from firmlake.operators.ancestry import find_ancestors, with_roots
+from firmlake.operators.components import connected_groups
+from tests.builders import bag, settings
 
 
 @pytest.fixture(scope="module")
@@ -21,38 +22,61 @@ def parents():
     return links
 
 
-def frame_of(spark, parents):
-    """The links in scope "a", and the same nodes without any link in scope "b"."""
-    rows = [("a", *link) for link in parents.items()] + [("b", node, None) for node in parents]
-    return spark.createDataFrame(rows, "scope string, node long, parent long")
+@pytest.fixture(scope="module")
+def graphs(parents):
+    """That graph, its nodes without any link, and many small graphs that reuse the numbers."""
+    random = Random(8)
+    small = {
+        f"small {number}": {
+            node: random.choice([None, *range(size + 1)]) for node in range(size)
+        }
+        for number, size in enumerate(random.choices(range(1, 9), k=100))
+    }
+    return {"linked": parents, "unlinked": dict.fromkeys(parents), **small}
+
+
+@pytest.fixture
+def links(spark, graphs):
+    """The graphs as rows, in Arrow batches so short that many graphs span several."""
+    rows = [(name, *link) for name, parents in graphs.items() for link in parents.items()]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        yield spark.createDataFrame(rows, "graph string, node long, parent long")
 
 
 def path_from(node, parents):
     path = [node]
-    while parents.get(path[-1]) not in (None, *path):
+    while parents[path[-1]] in parents and parents[path[-1]] not in path:
         path.append(parents[path[-1]])
     return path
 
 
-def test_roots(spark, parents):
-    expected = Counter(("b", node, node, 0) for node in parents)
-    for node in parents:
-        path = path_from(node, parents)
-        if path[-1] == 0:
-            expected["a", node, 0, len(path) - 1] += 1
-    assert bag(find_roots(frame_of(spark, parents), ["scope"])) == expected
+BOTH_WAYS = pytest.mark.parametrize("limit", [1000, 50], ids=["in tasks", "by joins"])
+
+
+@BOTH_WAYS
+def test_roots(graphs, links, limit):
+    expected = Counter()
+    for name, parents in graphs.items():
+        for node, parent in parents.items():
+            *steps, end = path_from(node, parents)
+            root = (end, len(steps)) if parents[end] is None else (None, None)
+            expected[(name, node, parent, *root)] += 1
+    assert bag(with_roots(links, limit)) == expected
 
 
-def test_ancestors(spark, parents):
+@BOTH_WAYS
+def test_ancestors(graphs, links, limit):
     expected = Counter(
-        ("a", node, ancestor, distance)
+        (name, node, ancestor, distance)
+        for name, parents in graphs.items()
         for node in parents
         for distance, ancestor in enumerate(path_from(node, parents)[1:], start=1)
     )
-    assert bag(find_ancestors(frame_of(spark, parents), ["scope"])) == expected
+    assert bag(find_ancestors(links, limit)) == expected
 
 
-def test_connected_groups(spark):
+@BOTH_WAYS
+def test_connected_groups(spark, limit):
     random = Random(2)
     chain = random.sample(range(150), 150)
     edges = [*zip(chain, chain[1:]), (500, 500), (600, 601), (601, 600)]
@@ -62,6 +86,6 @@ def test_connected_groups(spark):
         joined = groups[one] | groups[other]
         groups |= dict.fromkeys(joined, joined)
 
-    found = connected_groups(spark.createDataFrame(edges, "node long, neighbor long"))
+    found = connected_groups(spark.createDataFrame(edges, "node long, neighbor long"), limit)
 
     assert bag(found) == Counter((n, min(group)) for n, group in groups.items() if n != min(group))

@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.operators.as_of import as_of_join
-from firmlake.operators.pruning import MAX_LISTED_VALUES, pruning_anti_join, pruning_join
+from firmlake.operators.pruning import (
+    MAX_LISTED_VALUES,
+    lookup_join,
+    pruning_anti_join,
+    pruning_join,
+)
 from firmlake.operators.skew import measure_keys, salted_join
 from tests.builders import bag, settings
 
@@ -79,8 +84,22 @@ def test_as_of_join_equals_a_search_of_the_history(spark, forward, strict, allow
     assert bag(joined) == expected
 
 
+@pytest.mark.parametrize("in_periods", [False, True])
+def test_as_of_join_holds_for_salted_keys(spark, in_periods):
+    rows = skewed(spark).withColumn("time", F.col("id") % 100)
+    history = spark.range(10, 40, 10).selectExpr("0L AS key", "id AS time", "id AS found")
+    period = F.when(F.col("key") == 0, F.floor(F.col("time") / 50)) if in_periods else None
+
+    joined = as_of_join(rows, history, "key", "time", period)
+
+    is_right = F.expr("found <=> if(key = 0 AND time >= 10, least(time - time % 10, 30), NULL)")
+    assert bag(joined.groupBy(is_right).count()) == {(True, ROWS): 1}
+
+
 @pytest.mark.parametrize("count", [0, 3, MAX_LISTED_VALUES + 1])
 def test_pruning_joins_hold_for_short_and_long_lists(spark, count):
     rows, values = spark.range(10_000), spark.range(count)
     assert pruning_join(rows, values, "id").count() == count
     assert pruning_anti_join(rows, values, "id").count() == 10_000 - count
+    looked_up = lookup_join(rows, values.withColumn("found", F.lit(True)), "id")
+    assert bag(looked_up, "found") == Counter({True: count, None: 10_000 - count})

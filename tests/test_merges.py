@@ -61,7 +61,9 @@ def test_a_merge_rewrites_only_touched_buckets_and_counts_only_when_complete(spa
 
     (second / "_SUCCESS").unlink()
     with settings(spark, {BUCKETS_SETTING: "3"}):
-        state = merge(logged("load", "20260120", "again", at=LATER), logged("x", "y", status="FAILED"))
+        failure = logged("x", "y", status="FAILED")
+        state = merge(logged("load", "20260120", "again", at=LATER), failure)
 
     assert bag(state, "file_name") == {"any": 29, "again": 1}
-    assert versions() == [first, second]
+    assert [version.name.split("-")[1] for version in versions()] == [f"{n:08d}" for n in (1, 2, 3)]
+    assert len({version.name.split("-")[-1] for version in versions()}) == 1

@@ -71,10 +71,8 @@ def test_members_are_matched_by_traits_and_never_by_number(lake_of):
         entry("20", "Twin Ltd", "2 Lane"),
         {"duns": "t11"},
     ]
-    lake = lake_of(
-        ods_datablocks_raw=tower + twins,
-        ods_familytree_raw=[staged(tree("A", *members), "20260102"), staged(tree("A", "outdated0"))],
-    )
+    trees = [staged(tree("A", *members), "20260102"), staged(tree("A", "outdated0"))]
+    lake = lake_of(ods_datablocks_raw=tower + twins, ods_familytree_raw=trees)
 
     assert bag(run(plans.member_company_matching, lake).drop("tree_staged_id")) == {
         (1, "unlabeled", None, "t5"): 1,
@@ -86,7 +84,12 @@ def test_members_are_matched_by_traits_and_never_by_number(lake_of):
 
 def test_planted_departures_are_flagged_and_habits_are_not(lake_of):
     random = Random(6)
-    habits = {"large": (120, 0.03, 1), "small": (3, 0.03, 1), "sloppy": (60, 0.3, 1), "slow": (40, 0, 4)}
+    habits = {
+        "large": (120, 0.03, 1),
+        "small": (3, 0.03, 1),
+        "sloppy": (60, 0.3, 1),
+        "slow": (40, 0, 4),
+    }
     planted = {
         ("large", 10): ((8, 0.03, 1), "volume_drop"),
         ("large", 15): ((120, 0.4, 1), "incomplete"),

@@ -37,7 +37,7 @@ def test_flattening_reads_only_its_leaves_and_does_not_shuffle(spark, sample_dir
 def test_current_documents_are_chosen_before_their_one_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(plans.leading_industry_codes(spark, sample_dir))
     assert len(re.findall(r"\) Exchange", plan)) == 1
-    assert plan.index("partial_max_by") < plan.index(") Exchange")
+    assert plan.index("row_number(), 1, Partial") < plan.index(") Exchange")
 
 
 def test_loaded_dates_and_unused_fields_of_new_staging_are_not_read(lake_of, plan_of):

@@ -51,7 +51,7 @@ def test_flattening_equals_a_walk_over_the_documents(spark, awkward, awkward_dir
     tables = tmp_path / "published" / "whitelist"
     written = {folder.name for folder in tables.iterdir()}
     assert written == {"firms", "firms_7", "table_11", "no_array", "members", "items"}
-    members = spark.read.parquet(str(tables / "members"))
+    members = Lake(spark, awkward_dir, str(tmp_path)).published("whitelist/members")
     assert members.columns == ["load_timestamp", "top", "duns", "none"]
 
 
@@ -77,7 +77,8 @@ def test_json_rules_give_the_full_load_new_tables_without_new_code(spark, tmp_pa
 
     added = bag(run(plans.full_load_run, lake, rule_set="lenient"), "target", "rows_added")
 
-    assert dict(added.keys()) == {"ods_datablocks_raw": 2, "brands": 2, "quarantine": 1, "control_log": 2}
+    expected = {"ods_datablocks_raw": 2, "brands": 2, "quarantine": 1, "control_log": 2}
+    assert dict(added.keys()) == expected
     brands = spark.read.parquet(lake.table_folder("brands"))
     assert set(bag(brands, "duns", "brand")) == {("1", "A"), ("1", "B")}
     with pytest.raises(ValueError, match="no rule set"):

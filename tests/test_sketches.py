@@ -24,7 +24,9 @@ def number_of(row):
 @pytest.fixture(scope="module")
 def tables():
     documents = [
-        staged({"duns": number_of(row)}, DATES[row % 7 % 4], sender=f"s{int(row**0.8) * (row % 9 > 0)}")
+        staged(
+            {"duns": number_of(row)}, DATES[row % 7 % 4], sender=f"s{int(row**0.8) * (row % 9 > 0)}"
+        )
         for row in range(90_000)
     ]
     files = [upload("any", "é" * (size * size % 97)) for size in range(300)]
@@ -50,7 +52,8 @@ def test_distinct_companies_are_close_and_deaf_to_repeats(lake_of, tables):
 
     rows = run(plans.approx_distinct_companies, lake).collect()
 
-    assert {row.ref_date: row.documents for row in rows} == Counter(r["ref_date"] for r in documents)
+    sizes = Counter(document["ref_date"] for document in documents)
+    assert {row.ref_date: row.documents for row in rows} == sizes
     for row in rows:
         assert row.companies == exact(row.ref_date, row.ref_date)
         assert row.companies_to_date == exact("", row.ref_date)
@@ -85,7 +88,7 @@ def test_size_quantiles_are_values_of_nearly_the_right_rank(spark, tables, data_
     trees = [row["raw_data"] for row in tables["ods_familytree_raw"]]
     sizes = {
         "upload_bytes": [len(content.encode()) for content in contents.values()],
-        "file_documents": Counter(row["file_name"] for row in tables["ods_datablocks_raw"]).values(),
+        "file_documents": Counter(r["file_name"] for r in tables["ods_datablocks_raw"]).values(),
         "tree_members": [len(document.get("familyTreeMembers", [])) for document in trees],
     }
 

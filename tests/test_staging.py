@@ -80,8 +80,9 @@ def test_nothing_of_a_document_is_lost_and_a_misfit_spoils_only_its_field(lake_o
     stored = lake.staged(COMPANIES)
     assert bag(stored, "rejected_text") == {None: 2, "[1]": 1, cut_off: 1}
     typed = stored.where(F.col("company_name") == "one").first().raw_data
-    assert (typed.duns, typed.businessEntityType, typed.stockExchanges) == ("1.5", ("Trust", None), None)
-    assert [code and (code.code, code.priority) for code in typed.industryCodes] == [None, ("12", 3)]
+    assert (typed.duns, typed.businessEntityType) == ("1.5", ("Trust", None))
+    codes = [code and (code.code, code.priority) for code in typed.industryCodes]
+    assert (codes, typed.stockExchanges) == ([None, ("12", 3)], None)
 
 
 def test_restart_replaces_what_stopped_runs_left(lake_of):
@@ -139,15 +140,17 @@ def test_compaction_keeps_every_row_and_replaces_its_files(spark, awkward, awkwa
         assert max(files.values()) <= 2
         for row in rows:
             given = [r for r in awkward[feed.staging_table] if r["ref_date"] == row.ref_date]
-            ids = [r["staged_id"] for r in given]
-            assert row[2:6] == (len(given), len({r["file_name"] for r in given}), min(ids), max(ids))
+            ids, names = [r["staged_id"] for r in given], {r["file_name"] for r in given}
+            assert row[2:6] == (len(given), len(names), min(ids), max(ids))
 
 
 def test_any_text_survives_as_a_date_folder(spark, tmp_path):
-    dates = ["007", "", " ", "_", "__HIVE_DEFAULT_PARTITION__", "x._COPYING_", "..", "a/b=c%20", "a\n"]
+    dates = ["007", "", " ", "_", "..", "a/b=c%20", "a\n"]
+    dates += ["__HIVE_DEFAULT_PARTITION__", "x._COPYING_"]
     rows = spark.range(1).select("id", F.explode(F.lit(dates)).alias("ref_date"))
-    write_by_date(rows, str(tmp_path))
-    assert bag(read_by_date(spark, str(tmp_path), rows.schema), "ref_date") == Counter(dates)
+    folder = str(tmp_path / "table")
+    write_by_date(rows, folder)
+    assert bag(read_by_date(spark, folder, rows.schema), "ref_date") == Counter(dates)
 
 
 def test_repair_keeps_each_files_first_load_and_all_other_files(lake_of):

@@ -1,6 +1,7 @@
 """Streams resume from saved progress, and an increment that comes again changes nothing."""
 
 import json
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,14 +12,24 @@ from firmlake.feeds import COMPANIES, COMPANY_DATA, FEEDS
 from firmlake.plans.equivalents import equivalent_sql
 from firmlake.plans.warehouse.load import loaded_table
 from firmlake.sources.lake import Lake
-from firmlake.streaming.increments import arriving_uploads
+from firmlake.streaming.increments import INCREMENT_BYTES_SETTING, arriving_uploads
 from firmlake.streaming.loads import start_staging
-from tests.builders import NOON, add_rows, assert_equals_sql, bag, company, run, staged, upload
+from tests.builders import (
+    NOON,
+    add_rows,
+    assert_equals_sql,
+    bag,
+    company,
+    run,
+    settings,
+    staged,
+    upload,
+)
 from tests.failures import stopping_before_logging
 
 
 def forget_last_increment(lake):
-    """Leave each stream as if it had died after storing its first increment but before noting so."""
+    """Leave each stream as if it had died between storing its increment and noting so."""
     notes = list(Path(lake.root, "streams").glob("*/commits/*"))
     assert notes
     for note in notes:
@@ -96,5 +107,21 @@ def test_a_stream_does_not_read_what_a_stopped_staging_run_left(lake_of):
     lake = lake_of(upload_files=[upload("a_data_blocks_20260101.json", company("1"))])
     with stopping_before_logging():
         run(plans.staging_ingest, lake)
-    with pytest.raises(RuntimeError, match="not committed"):
-        run(streaming.stream_stocks_mart, lake)
+    assert run(streaming.stream_warehouse_load, lake).isEmpty()
+
+    run(plans.staging_ingest, lake)
+    counts = run(streaming.stream_warehouse_load, lake)
+    assert bag(counts) == {(COMPANY_DATA.name, "20260101", 1): 1}
+
+
+def test_a_backlog_is_worked_off_in_steps_and_an_old_file_still_counts(spark, lake_of):
+    lake = lake_of(ods_datablocks_raw=[staged(company("1"))])
+    add_rows(lake.data_dir, ods_datablocks_raw=[staged(company("2"))])
+    with settings(spark, {INCREMENT_BYTES_SETTING: "1"}):
+        run(streaming.stream_warehouse_load, lake)
+    assert len(lake.loads()) == 2
+
+    add_rows(lake.data_dir, ods_datablocks_raw=[staged(company("3"))])
+    files = Path(lake.data_dir, "ods_datablocks_raw.parquet").iterdir()
+    os.utime(max(files, key=os.path.getmtime), (1e9, 1e9))
+    assert bag(run(streaming.stream_warehouse_load, lake), "row_count") == {3: 1}

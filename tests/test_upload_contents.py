@@ -12,7 +12,14 @@ from firmlake.feeds import COMPANY_DOCUMENT, TREE_DOCUMENT
 from firmlake.sources.upload_folder import read_upload_folder
 from tests.builders import bag, run, upload
 
-KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", int: "long", float: "double"}
+KINDS = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    bool: "boolean",
+    int: "long",
+    float: "double",
+}
 EXPECTED = {StructType: "object", ArrayType: "array", StringType: "string", LongType: "long"}
 
 
@@ -50,8 +57,8 @@ def test_type_violations_equal_a_recursive_check(spark, awkward, awkward_dir):
 
 
 def test_a_number_is_long_or_double_by_how_it_is_written(lake_of):
-    content = '{"a": 1, "b": 1.0, "c": 1e2, "d": 123456789012345678901234567890, "e": -0, "f": null}'
-    lake = lake_of(upload_files=[upload("numbers", content)])
+    text = '{"a": 1, "b": 1.0, "c": 1e2, "d": 123456789012345678901234567890, "e": -0, "f": null}'
+    lake = lake_of(upload_files=[upload("numbers", text)])
     kinds = dict(bag(run(plans.upload_schema_inference, lake), "field_path", "kinds").keys())
     assert kinds == {"a": "long", "b": "double", "c": "double", "d": "long", "e": "long", "f": ""}
 
@@ -83,3 +90,35 @@ def test_folder_reader_keeps_names_times_and_text(spark, tmp_path):
         ("day=1", "x.json", moment, '"caf\N{REPLACEMENT CHARACTER}"'),
     }
     assert len(bag(uploads, "upload_id")) == 3
+
+
+def test_a_filter_on_arrival_time_keeps_older_files_closed(spark, tmp_path):
+    for name, modified in [("old.json", 1e9), ("new.json", 2e9)]:
+        (tmp_path / name).write_text("{}")
+        os.utime(tmp_path / name, (0, modified))
+    uploads = read_upload_folder(spark, str(tmp_path))
+    (tmp_path / "old.json").unlink()
+
+    recent = uploads.where("modified_at >= TIMESTAMP_NTZ '2020-01-01'")
+
+    assert bag(recent, "file_name", "content") == {("new.json", "{}"): 1}
+
+
+def test_redeliveries_are_compared_with_the_first_file_of_their_unit(lake_of):
+    name, documents = "a_data_blocks_20260101.json", [{"a": 1, "b": [2]}, {"a": "é"}]
+    verdicts = [
+        (json.dumps(documents), 2, "identical"),
+        ('[{"a":"é"},\n {"b":[2],"a":1}]', 2, "same_documents"),
+        (json.dumps([*documents, documents[0]]), 3, "changed"),
+        (json.dumps(documents)[:-5], 1, "changed"),
+        (" ", 0, "changed"),
+    ]
+    first = upload(name, documents)
+    repeats = [upload(name.replace(".", "_v2."), content) for content, *_ in verdicts]
+    others = [upload(name, "", folder="retry"), *[upload("b_data_blocks_20260101.json", "")] * 2]
+    lake = lake_of(upload_files=[*repeats, first, first, *repeats, *others])
+
+    assert bag(run(plans.upload_redelivery_check, lake).drop("file_name")) == {
+        (repeat["upload_id"], count, first["upload_id"], 2, verdict): 1
+        for repeat, (_, count, verdict) in zip(repeats, verdicts)
+    }

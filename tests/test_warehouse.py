@@ -38,7 +38,7 @@ def test_a_load_that_stops_twice_ends_like_a_rebuild(lake_of, awkward):
             assert bag(loaded_table(lake, feed, table).drop("ref_date")) == bag(rebuilt)
             files = list(Path(lake.table_folder(table.name)).rglob("*.parquet"))
             assert sum(pq.read_metadata(file).num_rows for file in files) == rebuilt.count()
-            assert pq.read_schema(files[0]).names == rebuilt.columns
+            assert pq.read_schema(files[0]).names == [*rebuilt.columns, "ref_date"]
     rebuilt = run(plans.quarantine_load, lake)
     assert bag(quarantined(lake), *rebuilt.columns) == bag(rebuilt)
 
@@ -49,10 +49,12 @@ def test_a_second_full_run_adds_nothing_and_a_late_file_waits_for_the_catch_up(l
     assert run(plans.full_load_run, lake).isEmpty()
 
     add_rows(lake.data_dir, upload_files=[upload("b_data_blocks_20260101.json", company("2"))])
-    assert set(bag(run(plans.full_load_run, lake), "target")) == {"ods_datablocks_raw", "control_log"}
+    added = run(plans.full_load_run, lake)
+    assert set(bag(added, "target")) == {"ods_datablocks_raw", "control_log"}
     assert loaded_companies(lake) == {"1": 1}
 
-    assert bag(run(plans.late_file_catchup, lake), "file_name") == {"b_data_blocks_20260101.json": 1}
+    caught_up = run(plans.late_file_catchup, lake)
+    assert bag(caught_up, "file_name") == {"b_data_blocks_20260101.json": 1}
     assert loaded_companies(lake) == {"1": 1, "2": 1}
 
 
@@ -93,7 +95,8 @@ def test_quarantine_keeps_whole_documents_of_both_feeds(lake_of):
 
 
 def test_replay_moves_documents_from_quarantine_to_warehouse_in_one_step(lake_of):
-    no_region = company("2", primaryAddress=address(region=None), industryCodes=[{"priority": 5}, None])
+    codes = [{"priority": 5}, None]
+    no_region = company("2", primaryAddress=address(region=None), industryCodes=codes)
     lake = lake_of(
         ods_datablocks_raw=[staged(company("1")), staged(no_region), staged(company(None))],
         ods_familytree_raw=[staged(tree(None))],
@@ -133,8 +136,38 @@ def test_a_mistyped_data_folder_is_not_taken_for_an_empty_lake(spark, tmp_path):
 def test_given_staging_may_be_partitioned_and_lack_declared_fields(spark, lake_of, tmp_path):
     source = lake_of(ods_datablocks_raw=[staged(company("1"), "00000101")]).staged(COMPANIES)
     narrow = source.withColumn("raw_data", source.raw_data.dropFields("stockExchanges", "summary"))
-    narrow.write.partitionBy("ref_date").parquet(str(tmp_path / "old" / "ods_datablocks_raw.parquet"))
+    narrow.write.partitionBy("ref_date").parquet(f"{tmp_path}/old/ods_datablocks_raw.parquet")
 
     report = plans.warehouse_load_data_blocks(spark, str(tmp_path / "old"))
 
     assert bag(report) == {("00000101", 1, 0, 1, 0, 0): 1}
+
+
+def test_the_audit_finds_waiting_doubled_and_lost_rows(lake_of):
+    lake = lake_of(
+        ods_datablocks_raw=[staged(company("1")), staged(company(None))],
+        ods_familytree_raw=[staged(tree("1"))],
+    )
+    run(plans.warehouse_load, lake)
+    add_rows(lake.data_dir, ods_datablocks_raw=[staged(company("2"), loaded=datetime(2126, 1, 1))])
+    assert set(bag(run(plans.warehouse_audit, lake))) == {
+        ("data_blocks", "20260101", 2, 1, 1, 1, 0),
+        ("family_tree", "20260101", 1, 0, 1, 0, 0),
+    }
+
+    for file in list(Path(lake.table_folder(COMPANY_DATA.name)).rglob("*.parquet")):
+        file.with_name(f"copy-{file.name}").write_bytes(file.read_bytes())
+    for file in Path(lake.table_folder("dw_family_tree")).rglob("*.parquet"):
+        file.unlink()
+    findings = bag(run(plans.warehouse_audit, lake), "feed", "unaccounted")
+    assert set(findings) == {("data_blocks", -1), ("family_tree", 1)}
+
+
+def test_a_field_that_only_some_given_files_have_is_loaded(spark, lake_of, tmp_path):
+    listed = company("1", stockExchanges=[{"tickerName": "ONE"}])
+    whole = lake_of(ods_datablocks_raw=[staged(listed)]).staged(COMPANIES).drop("ref_date")
+    narrow = whole.withColumn("raw_data", whole.raw_data.dropFields("stockExchanges"))
+    for ref_date, rows in enumerate([narrow, whole, narrow]):
+        rows.write.parquet(f"{tmp_path}/mixed/ods_datablocks_raw.parquet/ref_date={ref_date}")
+
+    assert bag(plans.dw_stock_exchanges(spark, f"{tmp_path}/mixed"), "stock_name") == {"ONE": 1}
