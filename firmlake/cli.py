@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from firmlake import plans, streaming
+from firmlake import plans, session, streaming
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -23,7 +24,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose options and help come from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="firmlake", description="Run one job of the lake.")
+    parser = argparse.ArgumentParser(
+        prog="firmlake",
+        description="Run one job of the lake. @FILE stands for the arguments in it, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(jobs().items()):
         summary = inspect.getdoc(job)
@@ -47,7 +52,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name. A failure ends the process with a non-zero status."""
     options = vars(build_parser().parse_args(arguments))
     name, output = options.pop("job"), options.pop("output")
-    spark = SparkSession.builder.appName(f"firmlake {name}").getOrCreate()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("firmlake").setLevel(logging.INFO)
+    spark = session.builder(f"firmlake {name}").getOrCreate()
     result = jobs()[name](spark, **options)
     if output:
         result.write.parquet(output)

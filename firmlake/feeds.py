@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
+from firmlake.functions.paths import with_path
+
 
 @dataclass(frozen=True)
 class Table:
@@ -43,6 +46,7 @@ class Feed:
 
     ``name`` is its spelling in file names and rules, ``label`` that in the control log and in
     quarantine reasons. ``key`` is the top-level field that says whom a document is about.
+    ``schema`` has the fields that staging stores with a type; rules may name others too.
     """
 
     name: str
@@ -53,6 +57,18 @@ class Feed:
     mandatory: tuple[str, ...]
     tables: tuple[Table, ...]
 
+    @cached_property
+    def ruled_schema(self) -> StructType:
+        """``schema`` with a text field for each further path that the feed's rules name."""
+        named = [(path, None) for path in self.mandatory]
+        for table in self.tables:
+            paths = filter(None, [*table.columns.values(), table.array_root])
+            named += [(path, table.array_root) for path in paths]
+        schema = self.schema
+        for path, array_root in sorted(named, key=lambda entry: -len(entry[0])):
+            schema = with_path(schema, path, array_root)
+        return schema
+
     def waiving(self, path: str) -> Feed:
         """The same feed with one mandatory path no longer required."""
         if path not in self.mandatory:

@@ -17,3 +17,8 @@ def slice_number(rows: DataFrame, slices: Column | int) -> Column:
 def row_id(file: Column, position: Column) -> Column:
     """A positive id that rises through a file, starting from a 62-bit hash of the file's name."""
     return F.shiftrightunsigned(F.xxhash64(file), 2) + position
+
+
+def set_digest(*columns: Column | str) -> Column:
+    """An aggregate that tells one set of distinct rows from another; null for no rows."""
+    return F.hex(F.bit_xor(F.xxhash64(*columns)))

@@ -20,11 +20,6 @@ def array_length(value: Column) -> Column:
     return F.array_size(value.try_cast("array<struct<>>"))
 
 
-def elements(value: Column) -> Column:
-    """The elements of a JSON array; null for any other value."""
-    return value.try_cast("array<variant>")
-
-
 def member(value: Column, path: str) -> Column:
     """The value at a JSON path such as ``a.b[0].c``; null if the path leads nowhere."""
     return F.try_variant_get(value, f"$.{path}", "variant")

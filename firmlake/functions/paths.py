@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 
 def quoted(*names: str) -> str:
@@ -32,6 +32,31 @@ def type_at(data_type: DataType | None, path: str) -> DataType | None:
     return data_type
 
 
+def with_path(schema: StructType, path: str, array_root: str | None = None) -> StructType:
+    """The schema with a text field at ``path``, unless something else is there or in the way.
+
+    The path may lead through the top-level array named ``array_root``.
+    """
+    name, dot, below = path.partition(".")
+    is_array = name == array_root
+    if name in schema.names:
+        found = schema[name].dataType
+        if is_array != isinstance(found, ArrayType):
+            return schema
+        found = found.elementType if is_array else found
+    elif name.lower() in map(str.lower, ["", *schema.names]):
+        return schema
+    else:
+        found = StructType() if dot else StringType()
+    if dot and isinstance(found, StructType):
+        found = with_path(found, below)
+    if found == StructType():
+        return schema
+    types = {field.name: field.dataType for field in schema}
+    types[name] = ArrayType(found) if is_array else found
+    return StructType([StructField(*field) for field in types.items()])
+
+
 def is_scalar(data_type: DataType | None) -> bool:
     """Whether a column of a flat table can hold values of this type."""
     return data_type is not None and not isinstance(data_type, (StructType, ArrayType, MapType))

@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.json_values import elements
-
 UPLOAD = ["upload_id", "file_name"]
 
 _BLANK = r"\A[ \t\r\n]*+\z"
+_ARRAY_START = r"\A[ \t\r\n]*+\["
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def distinct_uploads(notices: DataFrame) -> DataFrame:
@@ -21,18 +21,18 @@ def distinct_uploads(notices: DataFrame) -> DataFrame:
 
 
 def with_documents(files: DataFrame) -> DataFrame:
-    """Parse each file's ``content`` once, adding ``is_array`` and the array ``documents``.
+    """Parse each file's ``content``, adding ``is_array`` and the array ``documents``.
 
-    A document is a VARIANT, or null where the file is not JSON. Blank files get a null array.
+    A document is a VARIANT, or null where the file is not JSON. Blank files get a null array. The
+    elements of an array are parsed singly, so a file may be larger than a VARIANT can be.
     """
-    parsed = F.col("parsed")
-    is_blank = parsed.isNull() & F.col("content").rlike(_BLANK)
+    content, elements = F.col("content"), F.col("elements")
+    parsed = F.from_json(content, "array<variant>", _STRICT_JSON)
+    single = F.when(~content.rlike(_BLANK), F.array(F.try_parse_json(content)))
     return (
-        files.withColumn("parsed", F.try_parse_json("content"))
-        .withColumn("documents", elements(parsed))
-        .withColumn("is_array", F.col("documents").isNotNull())
-        .withColumn("documents", F.coalesce("documents", F.when(~is_blank, F.array(parsed))))
-        .drop("parsed")
+        files.withColumn("elements", F.when(content.rlike(_ARRAY_START), parsed))
+        .withColumns({"is_array": elements.isNotNull(), "documents": F.coalesce(elements, single)})
+        .drop("elements")
     )
 
 
@@ -44,8 +44,7 @@ def split_documents(files: DataFrame, with_text: bool = False) -> DataFrame:
     lists = [F.col("documents").alias("document")]
     if with_text:
         texts = F.when(F.col("is_array"), F.from_json("content", "array<string>"))
-        whole = F.when(F.col("documents").isNotNull(), F.array("content"))
-        lists.append(F.coalesce(texts, whole).alias("text"))
+        lists.append(texts.otherwise(F.array("content")).alias("text"))
     carried = files.drop("content").columns
     return (
         with_documents(files)

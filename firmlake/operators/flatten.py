@@ -38,6 +38,12 @@ def flatten(
     return documents.selectExpr(*map(quoted, keep), *columns.values()).toDF(*keep, *columns)
 
 
+def row_count(documents: DataFrame, table: Table) -> Column:
+    """How many rows a document gives to a table that has an array root."""
+    elements, _ = _elements(documents.schema["raw_data"].dataType, table)
+    return F.zeroifnull(F.array_size(elements)).cast("long")
+
+
 def _elements(schema: DataType, table: Table) -> tuple[Column, dict[str, list[str]]]:
     """The array that gives the table its rows, and where in an element each column lies.
 

@@ -15,10 +15,9 @@ from firmlake.operators.skew import salted_join
 from firmlake.plans.control.units import UNIT, staging_successes, with_staging_unit
 from firmlake.plans.staging.ingest import stage_uploads
 from firmlake.scratch import materialize
-from firmlake.sources.lake import STAGING_STEP, Lake
+from firmlake.sources.lake import PROCESSED_FILES, STAGING_STEP, Lake
 
 ARCHIVE_STEP = "archive"
-PROCESSED_FILES = "processed_files"
 REMAINING_UPLOADS = "remaining_uploads"
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmlake.feeds import FEEDS, Feed
 from firmlake.functions.dates import utc_now
 from firmlake.functions.file_names import name_fields
-from firmlake.functions.hashing import row_id
+from firmlake.functions.hashing import row_id, set_digest
 from firmlake.functions.json_values import as_declared, as_text, is_object, member
 from firmlake.operators.documents import UPLOAD, distinct_uploads, split_documents
 from firmlake.operators.latest import first_per_key
@@ -17,6 +17,8 @@ from firmlake.plans.control.units import UNIT, staging_successes, with_staging_u
 from firmlake.scratch import cached, materialize
 from firmlake.sources.lake import STAGING_STEP, SUPERSEDED_FILES, Lake
 
+_FILES_PER_TASK = 20_000
+
 
 def files_to_stage(uploads: DataFrame, control_log: DataFrame) -> DataFrame:
     """Every unit that is not done yet, with the first upload to arrive for it."""
@@ -30,17 +32,18 @@ def files_to_stage(uploads: DataFrame, control_log: DataFrame) -> DataFrame:
     return first_files.join(done, UNIT, "left_anti")
 
 
-def _fetch(uploads: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The chosen files with their content and the fields of their names, ready to be parsed.
+def _fetch(uploads: DataFrame, chosen: DataFrame, count: int) -> DataFrame:
+    """The ``count`` chosen files with their content and the fields of their names.
 
     Ranges of dates and names give every task an equal share and few date folders to write, even
     when most files have one date. It is cheaper to move the text than the parsed documents.
     """
+    tasks = max(uploads.sparkSession.sparkContext.defaultParallelism, count // _FILES_PER_TASK)
     return (
         distinct_uploads(uploads.select(*UPLOAD, "content"))
         .join(chosen, UPLOAD, "left_semi")
         .withColumns(name_fields(F.col("file_name")))
-        .repartitionByRange("ref_date", "file_name")
+        .repartitionByRange(tasks, F.xxhash64("ref_date"), "file_name")
     )
 
 
@@ -73,17 +76,19 @@ def stage_uploads(lake: Lake, uploads: DataFrame, replace_leftovers: bool = Fals
     same commit withdraws the rows that the given staging tables hold of the chosen files.
     """
     chosen = materialize(files_to_stage(uploads, lake.control_log()))
-    (oldest,) = chosen.agg(F.min("modified_at").cast("string")).first()
-    if oldest is None:
+    count, oldest, digest = chosen.agg(
+        F.count("*"), F.min("modified_at").cast("string"), set_digest(*UPLOAD, "modified_at")
+    ).first()
+    if not count:
         return []
     recent = uploads.where(F.col("modified_at") >= F.lit(oldest).cast("timestamp_ntz"))
     load = lake.load_id(STAGING_STEP)
-    with cached(_fetch(recent, chosen)) as files:
+    with cached(_fetch(recent, chosen, count)) as files:
         outputs = {feed.staging_table: wrap_documents(files, feed) for feed in FEEDS}
         if replace_leftovers:
             staged_names = lake.provenance().select("file_name").distinct()
             outputs[SUPERSEDED_FILES] = staged_names.join(chosen, "file_name", "left_semi")
-        lake.load(load, outputs, units=chosen)
+        lake.load(load, outputs, units=chosen, digest=digest)
     return [load]
 
 

@@ -109,6 +109,8 @@ uploads AS (
         CASE
             WHEN regexp_full_match(content, '[ \t\r\n]*') THEN []
             WHEN NOT json_valid(content) THEN ['null'::JSON]
+            -- json_valid lets trailing commas and NaN pass, which JSON does not allow.
+            WHEN regexp_matches(regexp_replace(content, '"(\\.|[^"\\])*"', '0', 'g'), ',\s*[\]}]|NaN') THEN ['null'::JSON]
             WHEN json_type(content) = 'ARRAY' THEN json_extract(content, '$[*]')
             ELSE [content::JSON]
         END AS docs

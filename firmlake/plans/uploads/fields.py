@@ -18,6 +18,7 @@ from firmlake.feeds import FEEDS
 from firmlake.functions.file_names import feed_named_in
 from firmlake.operators.documents import distinct_uploads
 from firmlake.sources.lake import Lake
+from firmlake.sources.rules import WHITELIST_RULES, rule_table
 from firmlake.tasks.json_fields import count_deliveries, count_kinds, count_misfits
 
 
@@ -70,7 +71,7 @@ def whitelist_coverage(
     delivered = _with_feed(distinct_uploads(lake.uploads())).mapInArrow(
         count_deliveries, "feed string, field_path string, documents bigint"
     )
-    whitelisted = lake.rules("whitelist_rules").select(*field, "rule_id")
+    whitelisted = rule_table(lake, WHITELIST_RULES).select(*field, "rule_id")
     documents = F.zeroifnull(F.sum("documents"))
     status = (
         F.when(documents == 0, "never_delivered")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.feeds import FEEDS, Feed
+from firmlake.feeds import Feed
+from firmlake.operators.flatten import row_count
 from firmlake.operators.pruning import pruning_join
 from firmlake.operators.union import union_all
 from firmlake.operators.validation import has_all
@@ -14,6 +15,7 @@ from firmlake.plans.control.units import loaded_dates
 from firmlake.plans.warehouse.load import load_documents
 from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
+from firmlake.sources.rules import feeds_by_rules
 
 
 def late_documents(staged: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -34,11 +36,7 @@ def late_documents(staged: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def _count_per_file(late: DataFrame, feed: Feed) -> DataFrame:
     is_valid = has_all(late, feed.mandatory)
-    children = sum(
-        F.zeroifnull(F.array_size(F.col("raw_data")[table.array_root]))
-        for table in feed.tables
-        if table.array_root
-    )
+    children = sum(row_count(late, table) for table in feed.tables if table.array_root)
     return late.groupBy(F.lit(feed.name).alias("feed"), "ref_date", "file_name").agg(
         F.count_if(~is_valid).alias("quarantined"),
         F.count_if(is_valid).alias("parent_rows"),
@@ -47,7 +45,11 @@ def _count_per_file(late: DataFrame, feed: Feed) -> DataFrame:
 
 
 def late_file_catchup(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    shards: int | None = None,
+    rule_set: str | None = None,
 ) -> DataFrame:
     """Load the documents that were staged after their date was done.
 
@@ -65,4 +67,4 @@ def late_file_catchup(
         load_documents(lake, feed, late, lake.load_id(feed.name))
         return _count_per_file(late, feed)
 
-    return union_all(side_by_side(spark, catch_up, FEEDS))
+    return union_all(side_by_side(spark, catch_up, feeds_by_rules(lake, rule_set)))

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.feeds import FEEDS
 from firmlake.parallel import together
 from firmlake.plans.staging.archive import archive_uploads
 from firmlake.plans.staging.ingest import stage_uploads
 from firmlake.plans.warehouse.load import load_pending_dates, row_counts, warehouse_targets
-from firmlake.plans.warehouse.rules import feeds_by_rules
 from firmlake.sources.lake import Lake
 from firmlake.sources.loads import CONTROL_LOG
+from firmlake.sources.rules import feeds_by_rules
 
 
 def full_load_run(
@@ -29,7 +28,7 @@ def full_load_run(
     ``late_file_catchup`` loads them.
     """
     lake = Lake(spark, data_dir, lake_dir, shards)
-    feeds = FEEDS if rule_set is None else feeds_by_rules(lake, rule_set)
+    feeds = feeds_by_rules(lake, rule_set)
     uploads = lake.uploads()
     staging_loads = stage_uploads(lake, uploads)
     _, warehouse_loads = together(

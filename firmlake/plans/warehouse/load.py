@@ -20,15 +20,17 @@ from firmlake.feeds import (
     Feed,
     Table,
 )
+from firmlake.functions.hashing import set_digest
 from firmlake.operators.pruning import pruning_anti_join
 from firmlake.operators.union import union_all
 from firmlake.operators.validation import valid_documents
 from firmlake.parallel import side_by_side
 from firmlake.plans.control.units import loaded_dates, warehouse_activity
-from firmlake.plans.warehouse.quarantine import QUARANTINE, invalid_documents, quarantine_table
+from firmlake.plans.warehouse.quarantine import invalid_documents, quarantine_table
 from firmlake.plans.warehouse.tables import table_rows
-from firmlake.sources.lake import Lake
+from firmlake.sources.lake import QUARANTINE, Lake
 from firmlake.sources.loads import CONTROL_LOG
+from firmlake.sources.rules import feeds_by_rules
 
 
 def load_documents(lake: Lake, feed: Feed, staged: DataFrame, load: str) -> list[str]:
@@ -38,7 +40,9 @@ def load_documents(lake: Lake, feed: Feed, staged: DataFrame, load: str) -> list
     it needs. That is cheaper than sharing one scan through Spark's cache, where nested documents
     take about ten times the space they take in Parquet. Returns the load, unless there was no row.
     """
-    if staged.isEmpty():
+    rules = F.xxhash64(F.lit(repr(feed)))
+    (digest,) = staged.agg(set_digest(rules, "staged_id", "load_timestamp")).first()
+    if digest is None:
         return []
     outputs = table_rows(valid_documents(staged, feed), feed)
     outputs[quarantine_table(lake)] = invalid_documents(staged, feed)
@@ -47,7 +51,7 @@ def load_documents(lake: Lake, feed: Feed, staged: DataFrame, load: str) -> list
         .agg(F.max("load_timestamp").alias("loaded_through"))
         .withColumns({"file_name": F.lit(feed.label), "activity": warehouse_activity(feed)})
     )
-    lake.load(load, outputs, units=dates)
+    lake.load(load, outputs, units=dates, digest=digest)
     return [load]
 
 
@@ -87,16 +91,21 @@ def row_counts(lake: Lake, loads: Sequence[str], targets: Sequence[str]) -> Data
 
 
 def warehouse_load(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    shards: int | None = None,
+    rule_set: str | None = None,
 ) -> DataFrame:
     """Load both feeds' pending dates, or finish a load that stopped between its tables.
 
     Returns the rows per table and date that warehouse loads of this lake have written so far.
     """
     lake = Lake(spark, data_dir, lake_dir, shards)
-    load_pending_dates(lake)
-    loads = [load for feed in FEEDS for load in lake.loads(feed.name)]
-    return row_counts(lake, loads, [*warehouse_targets(), CONTROL_LOG])
+    feeds = feeds_by_rules(lake, rule_set)
+    load_pending_dates(lake, feeds)
+    loads = [load for feed in feeds for load in lake.loads(feed.name)]
+    return row_counts(lake, loads, [*warehouse_targets(feeds), CONTROL_LOG])
 
 
 def _load_and_report(lake: Lake, feed: Feed, count_names: Mapping[str, str]) -> DataFrame:

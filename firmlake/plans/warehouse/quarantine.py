@@ -12,13 +12,13 @@ from pyspark.sql.types import StructType
 from firmlake.feeds import COMPANIES, FEEDS, INDUSTRY_CODES, STOCK_EXCHANGES, Feed, Table
 from firmlake.functions.dates import utc_now
 from firmlake.functions.json_values import as_declared
+from firmlake.operators.flatten import row_count
 from firmlake.operators.union import union_all
 from firmlake.operators.validation import has_all, missing_paths
 from firmlake.plans.warehouse.tables import table_rows
 from firmlake.scratch import materialize
-from firmlake.sources.lake import Lake
+from firmlake.sources.lake import QUARANTINE, Lake
 
-QUARANTINE = "quarantine"
 REPLAY_STEP = "replay"
 
 _SCHEMA = (
@@ -82,7 +82,7 @@ def replay_quarantine(lake: Lake, feed: Feed) -> DataFrame:
     held = quarantined(lake)
     is_own = F.col("feed") == feed.name
     documents = held.withColumn(
-        "raw_data", F.when(is_own, as_declared(F.try_parse_json("raw_json"), feed.schema))
+        "raw_data", F.when(is_own, as_declared(F.try_parse_json("raw_json"), feed.ruled_schema))
     )
     passes = is_own & has_all(documents, feed.mandatory)
     checked = materialize(documents.withColumn("released", passes))
@@ -113,11 +113,12 @@ def quarantine_replay(
         invalid = invalid_documents(lake.staged(COMPANIES), COMPANIES)
         lake.load(lake.load_id(QUARANTINE), {quarantine_table(lake): invalid})
 
+    checked = replay_quarantine(lake, relaxed)
+
     def rows_added(table: Table) -> Column:
-        count = F.when(F.col("released"), F.array_size(F.col("raw_data")[table.array_root]))
-        return F.zeroifnull(count).cast("long")
+        return F.when(F.col("released"), row_count(checked, table)).otherwise(0)
 
-    return replay_quarantine(lake, relaxed).select(
+    return checked.select(
         "staged_id",
         "ref_date",
         "raw_data.duns",

@@ -1,100 +1,26 @@
-"""Validation and flattening by rules that are supplied as tables instead of code.
-
-``mandatory_rules`` has one row per required path of a rule set and feed, ``whitelist_rules`` one
-per column of a table. Rules are compiled into plain column expressions.
-"""
+"""Validation and flattening by the rule tables, which are compiled into column expressions."""
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from dataclasses import dataclass, replace
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.feeds import FEEDS, Feed, Table
+from firmlake.feeds import FEEDS, Feed
 from firmlake.functions.paths import quoted
 from firmlake.operators.flatten import flatten
 from firmlake.operators.union import union_all
 from firmlake.operators.validation import has_all, valid_documents
 from firmlake.parallel import side_by_side
-from firmlake.plans.warehouse.quarantine import QUARANTINE
 from firmlake.sources.lake import Lake
-from firmlake.sources.loads import CONTROL_LOG
-
-MAX_RULES = 100_000
-STANDARD_RULES = "standard"
-
-_TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]{0,127}")
-
-
-@dataclass(frozen=True)
-class WhitelistedTable:
-    """A table that whitelist rules describe, with the rule behind each column."""
-
-    feed: str
-    table: Table
-    rule_ids: list[int]
-
-
-def _read_rules(lake: Lake, name: str) -> list[Row]:
-    rules = lake.rules(name).take(MAX_RULES + 1)
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"{name} has more than {MAX_RULES} rules, too many to compile into a plan")
-    return sorted(rules, key=lambda rule: rule.rule_id)
-
-
-def mandatory_paths(lake: Lake) -> dict[str, dict[str, list[str]]]:
-    """The required paths by rule set and feed."""
-    paths: dict[str, dict[str, list[str]]] = {}
-    for rule in _read_rules(lake, "mandatory_rules"):
-        paths.setdefault(rule.rule_set, {}).setdefault(rule.feed, []).append(rule.field_path)
-    return paths
-
-
-def whitelisted_tables(lake: Lake) -> list[WhitelistedTable]:
-    """One table per distinct feed, target table and array root.
-
-    Names become folders and Parquet columns, so one that is taken gets its rule's id appended,
-    and a table name that is no plain identifier is replaced.
-    """
-    groups = defaultdict(list)
-    for rule in _read_rules(lake, "whitelist_rules"):
-        groups[rule.feed, rule.target_table, rule.array_root].append(rule)
-
-    tables = []
-    table_names = {"table", CONTROL_LOG, QUARANTINE, *(feed.staging_table for feed in FEEDS)}
-    for (feed, target, array_root), rules in groups.items():
-        name = _claim(target if _TABLE_NAME.fullmatch(target) else "table", rules[0], table_names)
-        column_names = {"", "load_timestamp", "ref_date"}
-        columns = {_claim(rule.column_alias, rule, column_names): rule.field_path for rule in rules}
-        rule_ids = [rule.rule_id for rule in rules]
-        tables.append(WhitelistedTable(feed, Table(name, columns, array_root), rule_ids))
-    return tables
-
-
-def _claim(name: str, rule: Row, taken: set[str]) -> str:
-    while name.lower() in taken:
-        name = f"{name}_{rule.rule_id}"
-    taken.add(name.lower())
-    return name
-
-
-def feeds_by_rules(lake: Lake, rule_set: str) -> list[Feed]:
-    """The feeds with the mandatory paths of a rule set and the tables of the whitelist."""
-    rule_sets = mandatory_paths(lake)
-    if rule_set not in rule_sets:
-        raise ValueError(f"mandatory_rules has no rule set {rule_set!r}")
-    tables = whitelisted_tables(lake)
-    return [
-        replace(
-            feed,
-            mandatory=tuple(rule_sets[rule_set].get(feed.name, ())),
-            tables=tuple(entry.table for entry in tables if entry.feed == feed.name),
-        )
-        for feed in FEEDS
-    ]
+from firmlake.sources.rules import (
+    STANDARD_RULES,
+    WHITELIST_RULES,
+    WhitelistedTable,
+    mandatory_paths,
+    rule_table,
+    ruled_feeds,
+    whitelisted_tables,
+)
 
 
 def rule_driven_validation(
@@ -107,6 +33,10 @@ def rule_driven_validation(
     """
     lake = Lake(spark, data_dir, lake_dir)
     rule_sets = mandatory_paths(lake)
+    all_paths = {
+        feed.name: [path for paths in rule_sets.values() for path in paths.get(feed.name, ())]
+        for feed in FEEDS
+    }
 
     def tally(staged: DataFrame, feed: Feed) -> DataFrame:
         accepted = [
@@ -118,7 +48,7 @@ def rule_driven_validation(
         return staged.groupBy("ref_date").agg(*counts)
 
     return (
-        lake.across_feeds(tally)
+        lake.across_feeds(tally, ruled_feeds(all_paths))
         .select("*", F.inline("accepted"))
         .select(
             "rule_set",
@@ -139,13 +69,9 @@ def rule_driven_flatten(
     with its column's row, non-null and distinct counts and its extremes as text.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    paths = mandatory_paths(lake).get(rule_set, {})
-    valid = {
-        feed.name: valid_documents(
-            lake.staged(feed), replace(feed, mandatory=tuple(paths.get(feed.name, ())))
-        )
-        for feed in FEEDS
-    }
+    tables = whitelisted_tables(lake)
+    feeds = ruled_feeds(mandatory_paths(lake).get(rule_set, {}), tables)
+    valid = {feed.name: valid_documents(lake.staged(feed), feed) for feed in feeds}
     no_documents = valid[FEEDS[0].name].limit(0)
 
     def write(entry: WhitelistedTable) -> DataFrame:
@@ -157,7 +83,7 @@ def rule_driven_flatten(
 
     no_cells = spark.range(0).select(F.col("id").alias("rule_id"), F.lit("").alias("value"))
     profiles = (
-        union_all([no_cells, *side_by_side(spark, write, whitelisted_tables(lake))])
+        union_all([no_cells, *side_by_side(spark, write, tables)])
         .groupBy("rule_id", "value")
         .count()
         .groupBy("rule_id")
@@ -169,5 +95,5 @@ def rule_driven_flatten(
             F.max("value").alias("max_value"),
         )
     )
-    rules = lake.rules("whitelist_rules").select("rule_id", "target_table", "column_alias")
+    rules = rule_table(lake, WHITELIST_RULES).select("rule_id", "target_table", "column_alias")
     return rules.join(profiles, "rule_id", "left").fillna(0)

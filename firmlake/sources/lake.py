@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from firmlake.feeds import FEEDS, Feed
+from firmlake.functions.json_values import as_declared
 from firmlake.operators.union import union_all, union_widening
 from firmlake.parallel import side_by_side
 from firmlake.scratch import new_folder
@@ -25,20 +26,17 @@ from firmlake.sources.upload_folder import read_upload_folder
 
 logger = logging.getLogger(__name__)
 
-STAGING_STEP = "staging"
-SUPERSEDED_FILES = "superseded_files"
 UPLOAD_FOLDER = "uploads"
 UPLOAD_TABLE = "upload_files"
 
-BUCKETS_SETTING = "spark.firmlake.buckets"
+PROCESSED_FILES = "processed_files"
+QUARANTINE = "quarantine"
+SUPERSEDED_FILES = "superseded_files"
+STAGING_TABLES = tuple(feed.staging_table for feed in FEEDS)
+OWN_TABLES = (CONTROL_LOG, PROCESSED_FILES, QUARANTINE, SUPERSEDED_FILES, *STAGING_TABLES)
 
-_RULE_SCHEMAS = {
-    "mandatory_rules": "rule_id bigint, rule_set string, feed string, field_path string",
-    "whitelist_rules": (
-        "rule_id bigint, feed string, target_table string, array_root string, "
-        "field_path string, column_alias string"
-    ),
-}
+STAGING_STEP = "staging"
+BUCKETS_SETTING = "spark.firmlake.buckets"
 
 
 def staging_schema(feed: Feed) -> StructType:
@@ -73,8 +71,7 @@ class Lake(LoadedTables):
         if not folders.find(spark, data_dir):
             raise FileNotFoundError(f"no data folder at {data_dir}")
         # Loads pick staged documents by date, so only those tables pay for a folder per date.
-        dated_tables = [feed.staging_table for feed in FEEDS]
-        super().__init__(spark, lake_dir or new_folder(spark, "lake"), dated_tables, shards)
+        super().__init__(spark, lake_dir or new_folder(spark, "lake"), STAGING_TABLES, shards)
         self.data_dir = data_dir
         self._given_schemas: dict[str, StructType] = {}
 
@@ -95,13 +92,6 @@ class Lake(LoadedTables):
             self._given_schemas[name] = schema
         return self.spark.read.schema(self._given_schemas[name]).parquet(path)
 
-    def rules(self, name: str) -> DataFrame:
-        """A rule table of the data folder, which may also be a JSON file with an array of rows."""
-        if self.has_given(name):
-            return self.given(name)
-        path = f"{self.data_dir}/{name}.json"
-        return self.spark.read.json(path, _RULE_SCHEMAS[name], multiLine=True, mode="FAILFAST")
-
     def uploads(self) -> DataFrame:
         """The waiting files: the ``upload_files`` table, or else the folder ``uploads``."""
         if self.has_given(UPLOAD_TABLE):
@@ -122,16 +112,25 @@ class Lake(LoadedTables):
         return union_widening(self.newly_staged(feed, loads), given)
 
     def newly_staged(self, feed: Feed, loads: Sequence[str]) -> DataFrame:
-        """The documents that the given loads staged, with the text that they came from."""
-        return self.read(feed.staging_table, loads, staging_schema(feed))
+        """The documents that the given loads staged, with the text that they came from.
 
-    def across_feeds(self, shape: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
+        That text is parsed again only if the feed's rules name fields that were not stored typed.
+        """
+        rows = self.read(feed.staging_table, loads, staging_schema(feed))
+        if feed.ruled_schema == feed.schema:
+            return rows
+        document = as_declared(F.try_parse_json("raw_json"), feed.ruled_schema)
+        return rows.withColumn("raw_data", document)
+
+    def across_feeds(
+        self, shape: Callable[[DataFrame, Feed], DataFrame], feeds: Sequence[Feed] = FEEDS
+    ) -> DataFrame:
         """Both feeds' staged rows, brought to one shape and told apart by a ``feed`` column."""
 
         def rows_of(feed: Feed) -> DataFrame:
             return shape(self.staged(feed), feed).select(F.lit(feed.name).alias("feed"), "*")
 
-        return union_all(side_by_side(self.spark, rows_of, FEEDS))
+        return union_all(side_by_side(self.spark, rows_of, feeds))
 
     def provenance(self) -> DataFrame:
         """Who sent each staged document of either feed, in which file and when."""

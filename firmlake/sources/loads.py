@@ -64,21 +64,34 @@ class LoadedTables:
         return f"{step}-{len(self.loads(step)) if number is None else number:08d}"
 
     def load(
-        self, load: str, outputs: Mapping[str, DataFrame], units: DataFrame | None = None
+        self,
+        load: str,
+        outputs: Mapping[str, DataFrame],
+        units: DataFrame | None = None,
+        digest: str | None = None,
     ) -> None:
-        """Append rows to several tables and log ``units``. If any write fails, nothing arrives."""
-        attempt = f"{self.attempts_folder}/{load}.{uuid.uuid4().hex}"
+        """Append rows to several tables and log ``units``. If any write fails, nothing arrives.
+
+        ``digest`` stands for the load's input. The parts that a stopped attempt has finished from
+        the same input are then taken over instead of written again.
+        """
+        token = uuid.uuid4().hex
+        attempt = f"{self.attempts_folder}/{load}.{digest or token}-{self.shards}.{token}"
         side_by_side(self.spark, lambda table: self.append(attempt, table, outputs[table]), outputs)
         self.commit(attempt, self.logged([]) if units is None else units)
         self._complete_committed()
 
     def append(self, attempt: str, table: str, rows: DataFrame) -> None:
-        """Write an attempt's part of a table."""
-        shards = self.shards if "ref_date" in rows.columns else None
-        if table in self.dated_tables:
-            folders.write_by_date(rows, f"{attempt}/table={table}", shards)
+        """Provide an attempt's part of a table."""
+        part = f"{attempt}/table={table}"
+        same_input = folders.name_of(attempt).rpartition(".")[0]
+        done = folders.finished(self.spark, self.attempts_folder, f"{same_input}.*/table={table}")
+        if done:
+            folders.move(self.spark, done[0], part)
+        elif table in self.dated_tables:
+            folders.write_by_date(rows, part, self.shards)
         else:
-            folders.writer(rows, shards).parquet(f"{attempt}/table={table}")
+            folders.writer(rows, self.shards if "ref_date" in rows.columns else None).parquet(part)
 
     def commit(self, attempt: str, units: DataFrame) -> None:
         """Log an attempt's finished units (file_name, activity, ref_date) as successful."""

@@ -56,9 +56,11 @@ def start_warehouse_load(
 ) -> StreamingQuery:
     """Load a stream of one feed's staged documents, whatever their dates.
 
-    Each increment is one load named by its number, so one that comes again adds nothing. Use it
-    instead of the batch loads of a lake, not besides them.
+    Each increment is one load named by its number, so one that comes again adds nothing. The
+    stream takes the place of a lake's batch loads.
     """
+    if lake.loads(feed.name):
+        raise RuntimeError(f"a stream would repeat the batch loads of {feed.name} in {lake.root}")
     step = f"{STREAM_STEP}-{feed.name}"
 
     def store(batch: DataFrame, number: int) -> None:

@@ -10,12 +10,14 @@ from firmlake.feeds import COMPANIES, FEEDS, TREES
 from firmlake.operators.latest import last_per_key
 from firmlake.operators.union import union_all
 from firmlake.operators.validation import has_all
+from firmlake.session import settings
 from firmlake.sources.keyed_table import KeyedTable
 from firmlake.sources.lake import Lake
 from firmlake.streaming.increments import arriving_documents, start
 
 WINDOW = "15 minutes"
 
+_STATE_STORES = 4
 _WINDOW_SCHEMA = (
     "feed string, window_start timestamp_ntz, documents bigint, quarantined bigint, "
     "quarantine_rate double"
@@ -58,7 +60,9 @@ def start_quarantine_rate(
         .withColumn("quarantine_rate", F.col("quarantined") / F.col("documents"))
     )
     stored = _window_figures(lake)
-    return start(lake, "quarantine_rate", figures, lambda changed, _: stored.merge(changed), every)
+    # A stream keeps one state store per shuffle partition that it is started with.
+    with settings(lake.spark, {"spark.sql.shuffle.partitions": str(_STATE_STORES)}):
+        return start(lake, "quarantine_rate", figures, lambda rows, _: stored.merge(rows), every)
 
 
 def stream_quarantine_rate(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmlake.feeds import COMPANIES
-from firmlake.plans.companies.documents import RECENCY, company_rows, current_of, listings
+from firmlake.plans.companies.documents import RECENCY, company_rows, listings
 from firmlake.sources.keyed_table import KeyedTable
 from firmlake.sources.lake import Lake
 from firmlake.streaming.increments import arriving_documents, start
@@ -18,24 +18,24 @@ _SCHEMA = (
 )
 
 
-def _mart_rows(documents: DataFrame) -> DataFrame:
-    """The listings of each company's newest document in an increment.
+def _mart_rows(staged: DataFrame) -> DataFrame:
+    """The listings of every valid document.
 
     A document without listings gives one row with a null ``listing_no``. It withdraws the
     company's listings and keeps older documents from bringing them back.
     """
     return (
-        current_of(documents)
+        company_rows(staged, "primary_name", listings=listings())
         .select("*", F.posexplode_outer("listings").alias("position", "listing"))
         .selectExpr("duns", "position + 1 AS listing_no", "primary_name", "listing.*", *RECENCY)
     )
 
 
 def _newest_document_only(rows: DataFrame) -> DataFrame:
-    """A company has the rows of at most two documents here: the stored one and the new one."""
+    """Spark applies the rank limit before the shuffle too, so a hot company is no burden."""
     newest_first = Window.partitionBy("duns").orderBy(*map(F.desc, RECENCY))
     ranked = rows.withColumn("rank", F.rank().over(newest_first))
-    return ranked.where(F.col("rank") == 1).drop("rank").distinct()
+    return ranked.where("rank = 1").drop("rank").distinct()
 
 
 def _mart(lake: Lake) -> KeyedTable:
@@ -45,8 +45,7 @@ def _mart(lake: Lake) -> KeyedTable:
 def start_stocks_mart(lake: Lake, staged: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge a stream of company documents, in any order, into the stored mart."""
     mart = _mart(lake)
-    rows = company_rows(staged, "primary_name", listings=listings())
-    return start(lake, "stocks_mart", rows, lambda batch, _: mart.merge(_mart_rows(batch)), every)
+    return start(lake, "stocks_mart", _mart_rows(staged), lambda batch, _: mart.merge(batch), every)
 
 
 def stream_stocks_mart(

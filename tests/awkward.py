@@ -38,6 +38,8 @@ TIMES = [
 SENDERS = ["acme", "Acme", "", "é co"]
 BROKEN_CONTENTS = [
     *("", " \t\r\n", "\f", "[]", "[[]]", "{}", "null", "7", '"text"', "<html>busy</html>"),
+    *("[{'duns': '1'}]", '[{"duns": "1"},]', '[{"duns": "1"}', '\n [{"duns": "1"}]', "[null]"),
+    *('{"duns": NaN}', '[{"duns": "1"}, NaN]'),
     *('[{"duns": "1"}, {"du', '[null, 1, "{}", [{"duns": "1"}], {"duns": null}]'),
     '{"Duns": "1", "duns": {"duns": 1}, "": {"": [[1.0, 1e2, -0]]}, "a.b": 1, "a": {"b": "x"}}',
     '{"primaryAddress.postalCode": 5, "deep": ' + '[{"k": ' * 20 + "true" + "}]" * 20 + "}",

@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from firmlake import session
 from firmlake.sources.lake import Lake
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
@@ -16,13 +16,12 @@ from tests.builders import write_tables
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving time, on which no result may depend."""
     return (
-        SparkSession.builder.master("local[*]")
+        session.builder("firmlake tests")
+        .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
         .getOrCreate()

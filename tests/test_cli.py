@@ -40,3 +40,9 @@ def test_options_take_the_types_and_defaults_of_the_job():
     assert parse(["staging_compaction", *folders]).shards == 2
     with pytest.raises(SystemExit):
         parse(["dw_company_data", *folders, "--shards", "2"])
+
+
+def test_options_can_be_kept_in_a_file(tmp_path):
+    (tmp_path / "lake.args").write_text("--data-dir=in\n--lake-dir=out\n--shards=2\n")
+    options = build_parser().parse_args(["full_load_run", f"@{tmp_path}/lake.args"])
+    assert (options.data_dir, options.lake_dir, options.shards) == ("in", "out", 2)

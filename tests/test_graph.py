@@ -7,7 +7,8 @@ import pytest
 
 from firmlake.operators.ancestry import find_ancestors, with_roots
 from firmlake.operators.components import connected_groups
-from tests.builders import bag, settings
+from firmlake.session import settings
+from tests.builders import bag
 
 
 @pytest.fixture(scope="module")

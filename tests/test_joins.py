@@ -15,7 +15,8 @@ from firmlake.operators.pruning import (
     pruning_join,
 )
 from firmlake.operators.skew import measure_keys, salted_join
-from tests.builders import bag, settings
+from firmlake.session import settings
+from tests.builders import bag
 
 ROWS = 240_000
 

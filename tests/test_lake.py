@@ -72,3 +72,32 @@ def test_reruns_only_add_files_and_the_obsolete_ones_can_go(lake_of):
         shutil.rmtree(folder)
     assert bag(mart, "stock_name") == {"ONE": 1}
     assert bag(current, "duns") == bag(lake.staged(COMPANIES), "raw_data.duns") == {"1": 1, "2": 1}
+
+
+@pytest.mark.parametrize("arrived_since", [[], ["2"]])
+@pytest.mark.parametrize(
+    ("job", "source", "target", "column"),
+    [
+        (plans.staging_ingest, "upload_files", COMPANIES.staging_table, "raw_data.duns"),
+        (plans.warehouse_load, COMPANIES.staging_table, COMPANY_DATA.name, "duns"),
+    ],
+)
+def test_a_restart_keeps_finished_parts_unless_the_input_has_changed(
+    spark, lake_of, job, source, target, column, arrived_since
+):
+    def rows(numbers):
+        if source == "upload_files":
+            return [upload(f"{duns}_data_blocks_20260101.json", company(duns)) for duns in numbers]
+        return [staged(company(duns)) for duns in numbers]
+
+    lake = lake_of(**{source: rows(["1"])})
+    with stopping_before_logging():
+        run(job, lake)
+    left = {file.name for file in Path(lake.attempts_folder).rglob("*.parquet")}
+    add_rows(lake.data_dir, **{source: rows(arrived_since)})
+
+    run(job, lake)
+
+    folder = lake.table_folder(target)
+    assert sorted(bag(spark.read.parquet(folder), column).elements()) == ["1", *arrived_since]
+    assert {file.name in left for file in Path(folder).rglob("*.parquet")} == {not arrived_since}

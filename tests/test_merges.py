@@ -7,8 +7,9 @@ from firmlake.feeds import COMPANIES, COMPANY_DATA, TREES
 from firmlake.plans.companies.current import merge_current_companies
 from firmlake.plans.control.state import merge_control_state
 from firmlake.plans.families.membership import merge_family_members
+from firmlake.session import settings
 from firmlake.sources.lake import BUCKETS_SETTING
-from tests.builders import NOON, bag, company, frame, logged, settings, staged, tree
+from tests.builders import NOON, bag, company, frame, logged, staged, tree
 
 LATER = NOON + timedelta(days=30)
 

@@ -9,8 +9,9 @@ from firmlake.feeds import COMPANIES, FAMILY_MEMBERS, TREES
 from firmlake.operators.flatten import flatten
 from firmlake.operators.pruning import pruning_anti_join
 from firmlake.operators.validation import valid_documents
+from firmlake.session import settings
 from firmlake.sources.lake import Lake
-from tests.builders import company, run, settings, upload
+from tests.builders import company, run, upload
 
 
 @pytest.fixture

@@ -8,8 +8,8 @@ import pytest
 
 from firmlake import plans
 from firmlake.feeds import FEEDS
-from firmlake.plans.warehouse.rules import feeds_by_rules
 from firmlake.sources.lake import Lake
+from firmlake.sources.rules import feeds_by_rules
 from tests.builders import add_rows, bag, company, numbered, run, upload
 
 
@@ -83,3 +83,38 @@ def test_json_rules_give_the_full_load_new_tables_without_new_code(spark, tmp_pa
     assert set(bag(brands, "duns", "brand")) == {("1", "A"), ("1", "B")}
     with pytest.raises(ValueError, match="no rule set"):
         run(plans.full_load_run, lake, rule_set="misspelled")
+
+
+def test_rules_reach_delivered_fields_that_no_schema_declares(lake_of):
+    officers = [{"name": {"last": "Ito"}}, {"name": None}]
+    documents = [company("1", taxId=7, officers=officers), company("2", officers=officers)]
+    paths = {"tax_id": "taxId", "officer": "officers.name.last", "other_case": "DUNS"}
+    whitelist = [("data_blocks", "boards", "officers", path, name) for name, path in paths.items()]
+    lake = lake_of(
+        upload_files=[upload("a_data_blocks_20260101.json", documents)],
+        mandatory_rules=numbered("mandatory_rules", [("taxed", "data_blocks", "taxId")]),
+        whitelist_rules=numbered("whitelist_rules", whitelist),
+    )
+
+    run(plans.full_load_run, lake, rule_set="taxed")
+    add_rows(lake.data_dir, upload_files=[upload("late_data_blocks_20260101.json", documents)])
+    run(plans.staging_ingest, lake)
+    caught_up = run(plans.late_file_catchup, lake, rule_set="taxed")
+
+    assert bag(caught_up, "quarantined", "child_rows") == {(1, 2): 1}
+    boards = lake.spark.read.parquet(lake.table_folder("boards"))
+    assert bag(boards, *paths) == {("7", "Ito", None): 2, ("7", None, None): 2}
+    assert bag(run(plans.rule_driven_validation, lake), "valid", "quarantined") == {(2, 2): 1}
+
+
+def test_awkward_rules_mean_the_same_for_uploaded_and_given_documents(lake_of, awkward):
+    tables = [*(feed.staging_table for feed in FEEDS), "mandatory_rules", "whitelist_rules"]
+    documents = {feed.name: [r["raw_data"] for r in awkward[feed.staging_table]] for feed in FEEDS}
+    files = [upload(f"a_{feed}_20260101.json", content) for feed, content in documents.items()]
+    lake = lake_of(upload_files=files, **{table: awkward[table] for table in tables})
+    once = run(plans.rule_driven_flatten, lake)
+
+    run(plans.staging_ingest, lake)
+
+    twice = once.withColumns({name: once[name] * 2 for name in ("row_count", "non_null_count")})
+    assert bag(run(plans.rule_driven_flatten, lake)) == bag(twice)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from firmlake import plans
 from firmlake.feeds import COMPANIES, FEEDS, TREES
-from firmlake.plans.staging.archive import PROCESSED_FILES, archive_uploads, processed_files
+from firmlake.plans.staging.archive import archive_uploads, processed_files
 from firmlake.sources.folders import read_by_date, write_by_date
-from firmlake.sources.lake import Lake
+from firmlake.sources.lake import PROCESSED_FILES, Lake
 from tests.builders import NOON, bag, company, logged, run, staged, tree, upload
 from tests.failures import failing_to_write, stopping_before_logging
 

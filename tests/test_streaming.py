@@ -11,20 +11,11 @@ from firmlake import plans, streaming
 from firmlake.feeds import COMPANIES, COMPANY_DATA, FEEDS
 from firmlake.plans.equivalents import equivalent_sql
 from firmlake.plans.warehouse.load import loaded_table
+from firmlake.session import settings
 from firmlake.sources.lake import Lake
 from firmlake.streaming.increments import INCREMENT_BYTES_SETTING, arriving_uploads
 from firmlake.streaming.loads import start_staging
-from tests.builders import (
-    NOON,
-    add_rows,
-    assert_equals_sql,
-    bag,
-    company,
-    run,
-    settings,
-    staged,
-    upload,
-)
+from tests.builders import NOON, add_rows, assert_equals_sql, bag, company, run, staged, upload
 from tests.failures import stopping_before_logging
 
 
@@ -125,3 +116,10 @@ def test_a_backlog_is_worked_off_in_steps_and_an_old_file_still_counts(spark, la
     files = Path(lake.data_dir, "ods_datablocks_raw.parquet").iterdir()
     os.utime(max(files, key=os.path.getmtime), (1e9, 1e9))
     assert bag(run(streaming.stream_warehouse_load, lake), "row_count") == {3: 1}
+
+
+def test_a_stream_does_not_load_again_what_batches_have_loaded(lake_of):
+    lake = lake_of(ods_datablocks_raw=[staged(company("1"))])
+    run(plans.warehouse_load, lake)
+    with pytest.raises(RuntimeError, match="batch loads"):
+        run(streaming.stream_warehouse_load, lake)
