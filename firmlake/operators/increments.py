@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def time_increments(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
-    """All rows as ``count`` frames of about equal size, in the order of a zoneless timestamp.
+def time_increments(
+    rows: DataFrame, column: str, count: int, since: str | None = None
+) -> list[DataFrame]:
+    """The rows as ``count`` frames of about equal size, in the order of a zoneless timestamp.
 
     Rows with equal times stay together. Each frame is a plain range filter that scans push down.
+    ``since``, a time such as "2026-01-31 22:00", leaves out what earlier runs have handled.
     """
+    time = F.col(column)
+    if since is not None:
+        start = datetime.fromisoformat(since).isoformat()
+        rows = rows.where(time >= F.lit(start).cast("timestamp_ntz"))
     if count < 1:
         raise ValueError("there must be at least one increment")
     if count == 1:
@@ -22,6 +30,5 @@ def time_increments(rows: DataFrame, column: str, count: int) -> list[DataFrame]
     if texts is None:
         return [rows] * count
     cuts = [F.lit(text).cast("timestamp_ntz") for text in texts]
-    time = F.col(column)
     between = [(time > after) & (time <= through) for after, through in pairwise(cuts)]
     return [rows.where(span) for span in (time <= cuts[0], *between, time > cuts[-1])]

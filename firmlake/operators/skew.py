@@ -66,7 +66,8 @@ def salt(
     """Both frames and the keys to match them on, with the hot keys of ``rows`` spread out.
 
     Rows of a hot key are cut into slices and only that key's rows of ``other`` are repeated, once
-    per slice. The keys of ``rows`` are measured at once unless ``load`` is given.
+    per slice. Equal rows share a slice, so drop or count copies first. The keys of ``rows`` are
+    measured at once unless ``load`` is given.
     """
     load = load or measure_keys(rows, keys)
     if not load.slices:

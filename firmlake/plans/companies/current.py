@@ -20,15 +20,20 @@ def merge_current_companies(lake: Lake, staged: DataFrame) -> DataFrame:
 
 
 def company_current_upsert(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, increments: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    increments: int = 2,
+    since: str | None = None,
 ) -> DataFrame:
     """Merge the staged documents, load by load, into a table of each company's current values.
 
     The backlog is merged in ``increments`` by load time. A late file never overwrites newer data.
-    The table has all company columns; the main ones are returned.
+    The table has all company columns; the main ones are returned. Later runs need only merge what
+    was loaded ``since`` a given UTC time; an overlap does no harm.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    for increment in time_increments(lake.staged(COMPANIES), "load_timestamp", increments):
+    for increment in time_increments(lake.staged(COMPANIES), "load_timestamp", increments, since):
         current = merge_current_companies(lake, increment)
     return current.select(
         "duns",

@@ -30,14 +30,19 @@ def merge_control_state(lake: Lake, entries: DataFrame) -> DataFrame:
 
 
 def control_state_upsert(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, increments: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    increments: int = 2,
+    since: str | None = None,
 ) -> DataFrame:
     """Keep the control state: one entry per finished unit, from its latest success.
 
     The key is ``{ref_date}:{activity}``. The log is merged into the stored state in ``increments``,
-    whose cuts and order do not affect the result.
+    whose cuts and order do not affect the result. Later runs need only merge what was logged
+    ``since`` a given UTC time.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    for increment in time_increments(lake.control_log(), "load_timestamp", increments):
+    for increment in time_increments(lake.control_log(), "load_timestamp", increments, since):
         state = merge_control_state(lake, increment)
     return state

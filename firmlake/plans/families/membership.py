@@ -37,15 +37,20 @@ def merge_family_members(lake: Lake, staged: DataFrame) -> DataFrame:
 
 
 def family_members_merge(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, increments: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    increments: int = 2,
+    since: str | None = None,
 ) -> DataFrame:
     """Merge the staged trees, load by load, into a table of each family's current members.
 
     The backlog is merged in ``increments`` by load time. A newer tree deletes the members that
-    left, and an older one that comes late changes nothing.
+    left, and an older one that comes late changes nothing. Later runs need only merge what was
+    loaded ``since`` a given UTC time; an overlap does no harm.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    for increment in time_increments(lake.staged(TREES), "load_timestamp", increments):
+    for increment in time_increments(lake.staged(TREES), "load_timestamp", increments, since):
         members = merge_family_members(lake, increment)
     return members.select(
         "global_duns", "duns", "ref_date", "primary_name", "hierarchy_level", "parent_duns"

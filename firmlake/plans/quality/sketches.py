@@ -37,6 +37,7 @@ def approx_distinct_companies(
             F.theta_sketch_agg(company, _LG_SKETCH_ENTRIES).alias("sketch"),
         )
     )
+    # The window sees one bounded sketch per date, however many documents there are.
     to_date = Window.orderBy("ref_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     so_far = F.theta_union_agg("sketch", _LG_SKETCH_ENTRIES).over(to_date)
     return lake.publish(COMPANY_SKETCHES, daily).select(

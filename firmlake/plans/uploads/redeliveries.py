@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.operators.documents import UPLOAD, with_documents
+from firmlake.operators.documents import UPLOAD, distinct_uploads, with_documents
 from firmlake.operators.latest import first_per_key
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import measure_keys, salted_join
 from firmlake.plans.control.units import UNIT, with_staging_unit
 from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
@@ -33,14 +33,15 @@ def upload_redelivery_check(
     Returns one row per upload that is not the first of its unit. ``verdict`` is identical if it
     has the first one's text, same_documents if only layout and order differ, else changed.
     """
-    uploads = with_staging_unit(Lake(spark, data_dir, lake_dir).uploads()).dropna(subset="activity")
-    uploads = uploads.select(*UNIT, *UPLOAD, "modified_at", "content")
-    repeated = materialize(
-        uploads.groupBy(*UNIT)
-        .agg((F.min("upload_id") < F.max("upload_id")).alias("is_repeated"))
-        .where("is_repeated")
-    )
-    files = materialize(_with_digests(salted_join(uploads, repeated, UNIT, "left_semi")).distinct())
+    uploads = Lake(spark, data_dir, lake_dir).uploads()
+    names = with_staging_unit(uploads.drop("content").distinct()).dropna(subset="activity")
+    names = materialize(names.select(*UNIT, *UPLOAD, "modified_at"))
+    load = measure_keys(names, UNIT)
+    repeated_units = names.groupBy(*UNIT).count().where("count > 1")
+    repeated = materialize(salted_join(names, repeated_units, UNIT, "left_semi", load))
+    contents = distinct_uploads(uploads.select(*UPLOAD, "content"))
+    digests = _with_digests(contents.join(repeated, UPLOAD, "left_semi"))
+    files = materialize(repeated.join(digests, UPLOAD))
     firsts = first_per_key(files, UNIT, ["modified_at", "upload_id"])
     verdict = (
         F.when(F.col("text_digest") == F.col("first.text_digest"), "identical")
@@ -48,7 +49,7 @@ def upload_redelivery_check(
         .otherwise("changed")
     )
     return (
-        salted_join(files, firsts.select(*UNIT, F.struct("*").alias("first")), UNIT)
+        salted_join(files, firsts.select(*UNIT, F.struct("*").alias("first")), UNIT, load=load)
         .where("upload_id != first.upload_id")
         .select(
             *UPLOAD,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,30 +29,39 @@ from firmlake.parallel import side_by_side
 from firmlake.plans.control.units import loaded_dates, warehouse_activity
 from firmlake.plans.warehouse.quarantine import invalid_documents, quarantine_table
 from firmlake.plans.warehouse.tables import table_rows
+from firmlake.scratch import cached, materialize
 from firmlake.sources.lake import QUARANTINE, Lake
 from firmlake.sources.loads import CONTROL_LOG
 from firmlake.sources.rules import feeds_by_rules
 
+CACHED_DOCUMENTS_PER_CORE = 200_000
+
 
 def load_documents(lake: Lake, feed: Feed, staged: DataFrame, load: str) -> list[str]:
     """Append staged rows to the feed's tables or the quarantine, then log their dates.
 
-    The tables are written side by side and without a shuffle, each from a scan of just the fields
-    it needs. That is cheaper than sharing one scan through Spark's cache, where nested documents
-    take about ten times the space they take in Parquet. Returns the load, unless there was no row.
+    The tables are written side by side, without a shuffle, from one cached scan. Nested documents
+    take about ten times their Parquet size in the cache, so in a backlog too large for it each
+    table scans just the fields that it needs instead. Returns the load, unless there was no row.
     """
-    rules = F.xxhash64(F.lit(repr(feed)))
-    (digest,) = staged.agg(set_digest(rules, "staged_id", "load_timestamp")).first()
-    if digest is None:
-        return []
-    outputs = table_rows(valid_documents(staged, feed), feed)
-    outputs[quarantine_table(lake)] = invalid_documents(staged, feed)
-    dates = (
+    dates = materialize(
         staged.groupBy("ref_date")
-        .agg(F.max("load_timestamp").alias("loaded_through"))
+        .agg(
+            F.max("load_timestamp").alias("loaded_through"),
+            F.count("*").alias("documents"),
+            set_digest("staged_id", "load_timestamp").alias("digest"),
+        )
         .withColumns({"file_name": F.lit(feed.label), "activity": warehouse_activity(feed)})
     )
-    lake.load(load, outputs, units=dates, digest=digest)
+    rules = F.lit(repr(feed))
+    count, digest = dates.agg(F.sum("documents"), set_digest("ref_date", "digest", rules)).first()
+    if not count:
+        return []
+    fits = count <= CACHED_DOCUMENTS_PER_CORE * lake.spark.sparkContext.defaultParallelism
+    with cached(staged, eager=True) if fits else nullcontext():
+        outputs = table_rows(valid_documents(staged, feed), feed)
+        outputs[quarantine_table(lake)] = invalid_documents(staged, feed)
+        lake.load(load, outputs, units=dates, digest=digest)
     return [load]
 
 

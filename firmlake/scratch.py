@@ -44,10 +44,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share one computation between several writes. Lost blocks are recomputed from lineage."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Share one computation between several writes. Lost blocks are recomputed from lineage.
+
+    ``eager`` fills the cache at once, so that writes side by side do not each set out to.
+    """
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -46,12 +46,13 @@ def name_of(path: str) -> str:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a new place, which must be free."""
-    file_system, target_path = _locate(spark, target)
-    if file_system.exists(target_path):
-        raise FileExistsError(target)
-    file_system.mkdirs(target_path.getParent())
-    if not file_system.rename(_locate(spark, source)[1], target_path):
+    """Give a folder a new place, which must be free, unless another job has just done so."""
+    file_system, source_path = _locate(spark, source)
+    _, target_path = _locate(spark, target)
+    if not file_system.exists(target_path):
+        file_system.mkdirs(target_path.getParent())
+        file_system.rename(source_path, target_path)
+    if file_system.exists(source_path) or not file_system.exists(target_path):
         raise OSError(f"could not move {source} to {target}")
 
 
@@ -94,6 +95,15 @@ def write_by_date(rows: DataFrame, folder: str, shards: int | None = None) -> No
     writer(rows, shards).partitionBy("ref_date").parquet(folder)
 
 
+def read(
+    spark: SparkSession, folders: list[str], schema: StructType | str, **options: str
+) -> DataFrame:
+    """The rows in any number of Parquet folders, none included."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).options(**options).parquet(*folders)
+
+
 def read_by_date(
     spark: SparkSession, base: str, schema: StructType, folders: list[str] | None = None
 ) -> DataFrame:
@@ -101,8 +111,6 @@ def read_by_date(
 
     ``ref_date`` comes back as the text it was, and a filter on it skips the other dates' files.
     """
-    paths = [base] if folders is None else folders
-    options = {"basePath": base} if paths else {}
-    rows = spark.read.schema(schema).options(**options).parquet(*paths)
+    rows = read(spark, [base] if folders is None else folders, schema, basePath=base)
     ref_date = F.regexp_replace("ref_date", r"_\z", "")
     return rows.withColumn("ref_date", ref_date).select(schema.names)

@@ -64,7 +64,7 @@ class KeyedTable:
         logger.info("merged an increment into %s", version)
 
     def _read(self, paths: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return folders.read(self.spark, list(paths), self.schema)
 
 
 def current_buckets(spark: SparkSession, folder: str) -> dict[int, str]:

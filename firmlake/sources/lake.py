@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructType
 
 from firmlake.feeds import FEEDS, Feed
 from firmlake.functions.json_values import as_declared
+from firmlake.operators.pruning import pruning_anti_join
 from firmlake.operators.union import union_all, union_widening
 from firmlake.parallel import side_by_side
 from firmlake.scratch import new_folder
@@ -108,7 +109,7 @@ class Lake(LoadedTables):
             return given
         if self.has_loaded(SUPERSEDED_FILES):
             superseded = self.read(SUPERSEDED_FILES, loads, given.select("file_name").schema)
-            given = given.join(superseded, "file_name", "left_anti")
+            given = pruning_anti_join(given, superseded, "file_name")
         return union_widening(self.newly_staged(feed, loads), given)
 
     def newly_staged(self, feed: Feed, loads: Sequence[str]) -> DataFrame:

@@ -1,9 +1,9 @@
 """Parquet tables that grow by loads, each of which arrives in all its tables or in none.
 
-A load is written aside as an *attempt*. Writing its control log entries commits it; its parts are
-then renamed into their tables, the log's last. So a table only ever holds committed rows and any
-Parquet reader or file stream may use it. An attempt that stops earlier is never seen, and one that
-stops later is completed by the next job. This relies on atomic renames of folders.
+A load is written aside as an *attempt*: its part of each table, then its control log entries. One
+rename of that folder commits it. The parts are then renamed into their tables, the log's last. So
+a table only ever holds committed rows and any Parquet reader or file stream may use it. An attempt
+that stops before the commit is never seen; one that stops after it is completed by the next job.
 """
 
 from __future__ import annotations
@@ -47,6 +47,7 @@ class LoadedTables:
         self.spark = spark
         self.root = root
         self.attempts_folder = f"{root}/attempts"
+        self._committed_folder = f"{root}/committed"
         self.dated_tables = dated_tables
         self.shards = shards
 
@@ -78,7 +79,10 @@ class LoadedTables:
         token = uuid.uuid4().hex
         attempt = f"{self.attempts_folder}/{load}.{digest or token}-{self.shards}.{token}"
         side_by_side(self.spark, lambda table: self.append(attempt, table, outputs[table]), outputs)
-        self.commit(attempt, self.logged([]) if units is None else units)
+        self.log(attempt, self.logged([]) if units is None else units)
+        if self._parts(CONTROL_LOG, load):
+            raise FileExistsError(f"another job has made load {load} in the meantime")
+        folders.move(self.spark, attempt, f"{self._committed_folder}/{load}")
         self._complete_committed()
 
     def append(self, attempt: str, table: str, rows: DataFrame) -> None:
@@ -93,7 +97,7 @@ class LoadedTables:
         else:
             folders.writer(rows, self.shards if "ref_date" in rows.columns else None).parquet(part)
 
-    def commit(self, attempt: str, units: DataFrame) -> None:
+    def log(self, attempt: str, units: DataFrame) -> None:
         """Log an attempt's finished units (file_name, activity, ref_date) as successful."""
         entries = units.withColumns({"status": F.lit(SUCCESS), "load_timestamp": utc_now()})
         no_entries = self.logged([])
@@ -103,7 +107,7 @@ class LoadedTables:
     def logged(self, loads: Sequence[str]) -> DataFrame:
         """The control log entries of the given loads."""
         paths = [self._part(CONTROL_LOG, load) for load in loads]
-        return self.spark.read.schema(_CONTROL_SCHEMA).parquet(*paths)
+        return folders.read(self.spark, paths, _CONTROL_SCHEMA)
 
     def read(self, table: str, loads: Sequence[str], schema: StructType) -> DataFrame:
         """The columns in ``schema`` of what the given loads appended to a table."""
@@ -111,7 +115,7 @@ class LoadedTables:
         paths = [parts[load] for load in loads if load in parts]
         if table in self.dated_tables:
             return folders.read_by_date(self.spark, self.table_folder(table), schema, paths)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return folders.read(self.spark, paths, schema)
 
     def has_loaded(self, table: str) -> bool:
         """Whether any load has written to the table, be it no rows."""
@@ -126,9 +130,9 @@ class LoadedTables:
 
     def _complete_committed(self) -> None:
         with _RENAMING:
-            for attempt in folders.finished(self.spark, self.attempts_folder, "*"):
-                load = folders.name_of(attempt).partition(".")[0]
-                for part in folders.find(self.spark, attempt, "table=*"):
+            for folder in folders.find(self.spark, self._committed_folder, "*"):
+                load = folders.name_of(folder)
+                for part in folders.find(self.spark, folder, "table=*"):
                     folders.move(self.spark, part, self._part(part.rpartition("=")[2], load))
-                folders.move(self.spark, attempt, self._part(CONTROL_LOG, load))
+                folders.move(self.spark, folder, self._part(CONTROL_LOG, load))
                 logger.info("load %s has arrived in %s", load, self.root)

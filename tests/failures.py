@@ -11,8 +11,7 @@ from firmlake.sources.lake import Lake
 @contextmanager
 def stopping_before_logging():
     """Expect the enclosed run to fail with its tables written but nothing logged."""
-    failing_commit = patch.object(Lake, "commit", side_effect=InterruptedError)
-    with failing_commit, pytest.raises(InterruptedError):
+    with patch.object(Lake, "log", side_effect=InterruptedError), pytest.raises(InterruptedError):
         yield
 
 

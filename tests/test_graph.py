@@ -1,13 +1,18 @@
 """The graph walks against following the links one by one."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 
 from firmlake.operators.ancestry import find_ancestors, with_roots
 from firmlake.operators.components import connected_groups
 from firmlake.session import settings
+from firmlake.tasks.links import add_roots, list_ancestors
 from tests.builders import bag
 
 
@@ -28,9 +33,7 @@ def graphs(parents):
     """That graph, its nodes without any link, and many small graphs that reuse the numbers."""
     random = Random(8)
     small = {
-        f"small {number}": {
-            node: random.choice([None, *range(size + 1)]) for node in range(size)
-        }
+        f"small {number}": {node: random.choice([None, *range(size + 1)]) for node in range(size)}
         for number, size in enumerate(random.choices(range(1, 9), k=100))
     }
     return {"linked": parents, "unlinked": dict.fromkeys(parents), **small}
@@ -90,3 +93,32 @@ def test_connected_groups(spark, limit):
     found = connected_groups(spark.createDataFrame(edges, "node long, neighbor long"), limit)
 
     assert bag(found) == Counter((n, min(group)) for n, group in groups.items() if n != min(group))
+
+
+PARENT_LISTS = st.lists(st.lists(st.none() | st.integers(0, 12), min_size=1, max_size=12))
+
+
+@given(PARENT_LISTS, st.integers(1, 9))
+@hypothesis_settings(deadline=None, database=None)
+def test_walks_in_a_task_hold_for_any_links_and_batch_size(parent_lists, batch_size):
+    graphs = [dict(enumerate(parents)) for parents in parent_lists]
+    rows = [
+        {"graph": graph, "node": node, "parent": parent}
+        for graph, parents in enumerate(graphs)
+        for node, parent in parents.items()
+    ]
+    schema = pa.schema(dict.fromkeys(["graph", "node", "parent"], pa.int64()))
+    batches = pa.Table.from_pylist(rows, schema).to_batches(batch_size)
+    ancestors = defaultdict(list)
+    for batch in list_ancestors(batches):
+        for row in batch.to_pylist():
+            ancestors[row["graph"], row["node"]].append((row["distance"], row["ancestor"]))
+    rooted = [row for batch in add_roots(batches) for row in batch.to_pylist()]
+
+    assert len(rooted) == len(rows)
+    for row in rooted:
+        parents = graphs[row["graph"]]
+        path = path_from(row["node"], parents)
+        root = (path[-1], len(path) - 1) if parents[path[-1]] is None else (None, None)
+        assert (row["root"], row["hops"]) == root
+        assert ancestors[row["graph"], row["node"]] == list(enumerate(path))[1:]

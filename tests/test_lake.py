@@ -20,7 +20,7 @@ def files_of(*folders):
     return {path: path.read_bytes() for path in paths if path.is_file()}
 
 
-@pytest.mark.parametrize("moves_done", [0, 2, 4])
+@pytest.mark.parametrize("moves_done", [1, 3, 5])
 def test_a_load_that_stops_after_its_commit_is_completed_not_repeated(lake_of, moves_done):
     lake = lake_of(ods_datablocks_raw=[staged(company("1"))])
     move, allowed = folders.move, iter(range(moves_done))
@@ -101,3 +101,12 @@ def test_a_restart_keeps_finished_parts_unless_the_input_has_changed(
     folder = lake.table_folder(target)
     assert sorted(bag(spark.read.parquet(folder), column).elements()) == ["1", *arrived_since]
     assert {file.name in left for file in Path(folder).rglob("*.parquet")} == {not arrived_since}
+
+
+def test_of_two_jobs_that_make_the_same_load_the_second_fails(spark, lake_of):
+    lake = lake_of()
+    load = lake.load_id("any")
+    lake.load(load, {"numbers": spark.range(1)})
+    with pytest.raises(FileExistsError):
+        lake.load(load, {"numbers": spark.range(5)})
+    assert bag(lake.read("numbers", lake.loads(), spark.range(0).schema), "id") == {0: 1}

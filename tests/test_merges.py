@@ -3,13 +3,14 @@
 from datetime import timedelta
 from pathlib import Path
 
+from firmlake import plans
 from firmlake.feeds import COMPANIES, COMPANY_DATA, TREES
 from firmlake.plans.companies.current import merge_current_companies
 from firmlake.plans.control.state import merge_control_state
 from firmlake.plans.families.membership import merge_family_members
 from firmlake.session import settings
 from firmlake.sources.lake import BUCKETS_SETTING
-from tests.builders import NOON, bag, company, frame, logged, staged, tree
+from tests.builders import NOON, bag, company, frame, logged, run, staged, tree
 
 LATER = NOON + timedelta(days=30)
 
@@ -68,3 +69,10 @@ def test_a_merge_rewrites_only_touched_buckets_and_counts_only_when_complete(spa
     assert bag(state, "file_name") == {"any": 29, "again": 1}
     assert [version.name.split("-")[1] for version in versions()] == [f"{n:08d}" for n in (1, 2, 3)]
     assert len({version.name.split("-")[-1] for version in versions()}) == 1
+
+
+def test_a_later_run_merges_only_what_was_loaded_since(lake_of):
+    lake = lake_of(ods_datablocks_raw=[staged(company("1")), staged(company("2"), loaded=LATER)])
+    assert bag(run(plans.company_current_upsert, lake, since=str(LATER)), "duns") == {"2": 1}
+    assert bag(run(plans.company_current_upsert, lake), "duns") == {"1": 1, "2": 1}
+    assert run(plans.company_current_upsert, lake, since="2126-01-01").count() == 2

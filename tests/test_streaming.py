@@ -13,8 +13,12 @@ from firmlake.plans.equivalents import equivalent_sql
 from firmlake.plans.warehouse.load import loaded_table
 from firmlake.session import settings
 from firmlake.sources.lake import Lake
-from firmlake.streaming.increments import INCREMENT_BYTES_SETTING, arriving_uploads
-from firmlake.streaming.loads import start_staging
+from firmlake.streaming.increments import (
+    INCREMENT_BYTES_SETTING,
+    arriving_documents,
+    arriving_uploads,
+)
+from firmlake.streaming.loads import start_staging, start_warehouse_load
 from tests.builders import NOON, add_rows, assert_equals_sql, bag, company, run, staged, upload
 from tests.failures import stopping_before_logging
 
@@ -78,15 +82,21 @@ def test_withdrawn_listings_stay_withdrawn(lake_of):
 def test_files_dropped_in_a_watched_folder_reach_the_warehouse(spark, tmp_path):
     (tmp_path / "uploads").mkdir()
     lake = Lake(spark, str(tmp_path), str(tmp_path / "lake"))
-    watching = start_staging(lake, arriving_uploads(lake), every="100 milliseconds")
+    every = "100 milliseconds"
+    running = [
+        start_staging(lake, arriving_uploads(lake), every),
+        start_warehouse_load(lake, COMPANIES, arriving_documents(lake, COMPANIES), every),
+    ]
     try:
         for duns in "12":
             draft = tmp_path / f"s{duns}_data_blocks_00000101.json"
             draft.write_text(json.dumps(company(duns), indent=2))
             draft.rename(tmp_path / "uploads" / draft.name)
-            watching.processAllAvailable()
+            for stream in running:
+                stream.processAllAvailable()
     finally:
-        watching.stop()
+        for stream in running:
+            stream.stop()
 
     run(streaming.stream_warehouse_load, lake)
 

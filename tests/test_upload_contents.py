@@ -25,7 +25,7 @@ EXPECTED = {StructType: "object", ArrayType: "array", StringType: "string", Long
 
 def objects_in(content):
     try:
-        value = json.loads(content)
+        value = json.loads(content, parse_constant=int)  # NaN is not JSON, and int refuses it.
     except ValueError:
         return []
     return [doc for doc in (value if isinstance(value, list) else [value]) if isinstance(doc, dict)]

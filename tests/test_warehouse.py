@@ -21,7 +21,9 @@ def loaded_companies(lake):
     return bag(loaded_table(lake, COMPANIES, COMPANY_DATA), "duns")
 
 
-def test_a_load_that_stops_twice_ends_like_a_rebuild(lake_of, awkward):
+@pytest.mark.parametrize("limit", [0, 1000], ids=["scan per table", "one cached scan"])
+def test_a_load_that_stops_twice_ends_like_a_rebuild(lake_of, awkward, monkeypatch, limit):
+    monkeypatch.setattr("firmlake.plans.warehouse.load.CACHED_DOCUMENTS_PER_CORE", limit)
     lake = lake_of(**{feed.staging_table: awkward[feed.staging_table] for feed in FEEDS})
 
     with stopping_before_logging():
