@@ -33,13 +33,17 @@ def date_precision(text: Column) -> Column:
     )
 
 
+def moment(text: str | None) -> Column:
+    """A zoneless timestamp literal. A Python datetime would be read in the machine's zone."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def as_utc(instant: Column) -> Column:
     """A timestamp with time zone as the zoneless UTC time that the lake stores."""
     since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
-    return F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
+    return moment("1970-01-01") + since_epoch
 
 
 def utc_now() -> Column:
     """The present UTC time as a literal, so that retried tasks and sibling writes agree on it."""
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    return F.lit(now.isoformat()).cast("timestamp_ntz")
+    return moment(datetime.now(timezone.utc).replace(tzinfo=None).isoformat())

@@ -8,6 +8,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.dates import moment
+
 
 def time_increments(
     rows: DataFrame, column: str, count: int, since: str | None = None
@@ -19,8 +21,7 @@ def time_increments(
     """
     time = F.col(column)
     if since is not None:
-        start = datetime.fromisoformat(since).isoformat()
-        rows = rows.where(time >= F.lit(start).cast("timestamp_ntz"))
+        rows = rows.where(time >= moment(datetime.fromisoformat(since).isoformat()))
     if count < 1:
         raise ValueError("there must be at least one increment")
     if count == 1:
@@ -29,6 +30,6 @@ def time_increments(
     texts = rows.agg(quantiles.cast("array<string>")).first()[0]
     if texts is None:
         return [rows] * count
-    cuts = [F.lit(text).cast("timestamp_ntz") for text in texts]
+    cuts = [moment(text) for text in texts]
     between = [(time > after) & (time <= through) for after, through in pairwise(cuts)]
     return [rows.where(span) for span in (time <= cuts[0], *between, time > cuts[-1])]

@@ -6,9 +6,10 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlake.plans.warehouse.quarantine import quarantine_table
 from firmlake.sources import folders
 from firmlake.sources.keyed_table import current_buckets
-from firmlake.sources.lake import Lake
+from firmlake.sources.lake import QUARANTINE, Lake
 
 
 def _obsolete(lake: Lake) -> Iterator[tuple[str, str]]:
@@ -23,6 +24,10 @@ def _obsolete(lake: Lake) -> Iterator[tuple[str, str]]:
         if complete and version < complete[-1]:
             yield version, "replaced_version"
 
+    for generation in folders.find(spark, lake.root, f"tables/{QUARANTINE}{{,-*}}"):
+        if folders.name_of(generation) < quarantine_table(lake):
+            yield generation, "replaced_version"
+
     for table in folders.find(spark, lake.root, "merged/*"):
         current = current_buckets(spark, table)
         for bucket in folders.find(spark, table, "version-*/bucket=*"):

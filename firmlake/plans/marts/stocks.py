@@ -11,15 +11,24 @@ from pyspark.sql import functions as F
 
 from firmlake.feeds import COMPANIES, TREES
 from firmlake.operators.skew import salted_join
-from firmlake.plans.companies.documents import current_companies, listings
+from firmlake.plans.companies.documents import (
+    RECENCY,
+    company_rows,
+    current_companies,
+    current_of,
+    listings,
+)
 from firmlake.plans.families.trees import current_members
 from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
 
 
 def _listed_companies(lake: Lake, *columns: str) -> DataFrame:
-    companies = current_companies(lake.staged(COMPANIES), *columns, listings=listings())
-    return companies.where(F.array_size("listings") > 0)
+    """Current companies that have ``listings``. Other documents compete with their keys alone."""
+    rows = company_rows(lake.staged(COMPANIES), *columns, listings=listings())
+    details = F.when(F.array_size("listings") > 0, F.struct(*columns, "listings"))
+    current = current_of(rows.select("duns", *RECENCY, details.alias("listed")))
+    return current.where("listed IS NOT NULL").select("duns", "listed.*")
 
 
 def _distinct(field: str) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.functions.dates import moment
 from firmlake.functions.file_names import is_listed
 from firmlake.operators.documents import UPLOAD, distinct_uploads
 from firmlake.operators.skew import salted_join
@@ -30,23 +31,30 @@ def archive_uploads(lake: Lake, uploads: DataFrame) -> DataFrame:
     """Archive the uploads that the control log names as staged, and return those that remain.
 
     Going by the log means that no file is archived before its unit is logged, and that files of a
-    run that stopped after logging are archived by the next.
+    run that stopped after logging are archived by the next. Uploads that are older than all new
+    ones are not opened again.
     """
-    logged = lake.logged(lake.loads(STAGING_STEP)).select(*UPLOAD, "activity")
+    held = lake.published(REMAINING_UPLOADS, default=uploads.limit(0))
+    logged = lake.logged(lake.loads(STAGING_STEP))
     unarchived = materialize(
-        distinct_uploads(uploads.select(UPLOAD))
+        distinct_uploads(uploads.select(*UPLOAD, "modified_at"))
         .join(processed_files(lake, uploads), UPLOAD, "left_anti")
-        .join(logged, UPLOAD, "left")
-        .select(*UPLOAD, F.col("activity").isNotNull().alias("is_staged"))
+        .join(logged.select(*UPLOAD, F.lit(True).alias("is_staged")), UPLOAD, "left")
+        .join(held.select(*UPLOAD, F.lit(True).alias("is_held")), UPLOAD, "left")
+        .fillna(False)
     )
-
-    def with_content(files: DataFrame) -> DataFrame:
-        return distinct_uploads(uploads).join(files, UPLOAD, "left_semi").select(uploads.columns)
-
-    consumed = unarchived.where(F.col("is_staged"))
-    if not consumed.isEmpty():
-        lake.load(lake.load_id(ARCHIVE_STEP), {PROCESSED_FILES: with_content(consumed)})
-    return lake.publish(REMAINING_UPLOADS, with_content(unarchived.where(~F.col("is_staged"))))
+    any_staged, oldest_new = unarchived.agg(
+        F.bool_or("is_staged"), F.expr("string(min(modified_at) FILTER (WHERE NOT is_held))")
+    ).first()
+    contents = held.unionByName(uploads.where(F.col("modified_at") >= moment(oldest_new)))
+
+    def files_where(condition: str) -> DataFrame:
+        files = distinct_uploads(contents).join(unarchived.where(condition), UPLOAD, "left_semi")
+        return files.select(uploads.columns)
+
+    if any_staged:
+        lake.load(lake.load_id(ARCHIVE_STEP), {PROCESSED_FILES: files_where("is_staged")})
+    return lake.publish(REMAINING_UPLOADS, files_where("NOT is_staged"))
 
 
 def upload_archive(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.feeds import FEEDS, Feed
-from firmlake.functions.dates import utc_now
+from firmlake.functions.dates import moment, utc_now
 from firmlake.functions.file_names import name_fields
 from firmlake.functions.hashing import row_id, set_digest
 from firmlake.functions.json_values import as_declared, as_text, is_object, member
@@ -81,7 +81,7 @@ def stage_uploads(lake: Lake, uploads: DataFrame, replace_leftovers: bool = Fals
     ).first()
     if not count:
         return []
-    recent = uploads.where(F.col("modified_at") >= F.lit(oldest).cast("timestamp_ntz"))
+    recent = uploads.where(F.col("modified_at") >= moment(oldest))
     load = lake.load_id(STAGING_STEP)
     with cached(_fetch(recent, chosen, count)) as files:
         outputs = {feed.staging_table: wrap_documents(files, feed) for feed in FEEDS}

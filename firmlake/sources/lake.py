@@ -165,9 +165,14 @@ class Lake(LoadedTables):
             raise FileNotFoundError(f"{name} has not been published in {self.root}")
         return f"{table}/{folders.name_of(versions[-1])}"
 
-    def published(self, name: str) -> DataFrame:
-        """A published table as of its last complete rebuild."""
-        return self.spark.read.parquet(self.published_folder(name))
+    def published(self, name: str, default: DataFrame | None = None) -> DataFrame:
+        """A published table as of its last complete rebuild; before the first, ``default``."""
+        try:
+            return self.spark.read.parquet(self.published_folder(name))
+        except FileNotFoundError:
+            if default is None:
+                raise
+            return default
 
     def keyed_table(
         self,

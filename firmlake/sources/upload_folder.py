@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.dates import as_utc
@@ -11,6 +11,8 @@ from firmlake.sources import folders
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _TASKS_PER_CORE = 2
+# UTF-8 without a byte order mark; broken sequences become replacement characters.
+_TEXT = "trim(LEADING '\N{BYTE ORDER MARK}' FROM make_valid_utf8(string(content)))"
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,10 +44,5 @@ def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
         F.regexp_replace(relative, r"/?[^/]*\z", "").alias("folder"),
         F.substring_index(relative, "/", -1).alias("file_name"),
         as_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
-        _as_text(F.col("content")).alias("content"),
+        F.expr(_TEXT).alias("content"),
     )
-
-
-def _as_text(content: Column) -> Column:
-    """UTF-8 without a byte order mark; broken sequences become replacement characters."""
-    return F.ltrim(F.make_valid_utf8(content.cast("string")), F.lit("\N{BYTE ORDER MARK}"))

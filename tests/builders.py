@@ -179,5 +179,7 @@ def assert_equals_sql(result: DataFrame, statement: str, data_dir: str) -> None:
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(name)
         actual, expected = database.from_arrow(result.toArrow()), database.sql(statement)
-        assert (actual.columns, actual.types) == (expected.columns, expected.types)
-        assert Counter(actual.fetchall()) == Counter(expected.fetchall())
+        assert (actual.columns, actual.types) == (expected.columns, expected.types), expected.dtypes
+        found, wanted = Counter(actual.fetchall()), Counter(expected.fetchall())
+        extra, missing = (found - wanted).most_common(3), (wanted - found).most_common(3)
+        assert found == wanted, f"in {data_dir}: extra {extra}, missing {missing}"

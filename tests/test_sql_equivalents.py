@@ -3,6 +3,7 @@
 import pytest
 
 from firmlake.cli import jobs
+from firmlake.parallel import side_by_side
 from firmlake.plans.equivalents import equivalent_sql
 from tests.builders import assert_equals_sql
 
@@ -11,10 +12,11 @@ WITH_SQL = sorted(name for name, job in JOBS.items() if equivalent_sql(job))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_equals_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_equals_sql(JOBS[name](spark, data_dir), equivalent_sql(JOBS[name]), data_dir)
+def test_job_equals_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir):
+        assert_equals_sql(JOBS[name](spark, data_dir), equivalent_sql(JOBS[name]), data_dir)
+
+    side_by_side(spark, check, [sample_dir, awkward_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(WITH_SQL)))

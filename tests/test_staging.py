@@ -1,6 +1,7 @@
 """Staging, archiving and the upkeep of staged tables."""
 
 import json
+import os
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from firmlake import plans
 from firmlake.feeds import COMPANIES, FEEDS, TREES
-from firmlake.plans.staging.archive import archive_uploads, processed_files
+from firmlake.plans.staging.archive import REMAINING_UPLOADS, archive_uploads, processed_files
+from firmlake.session import settings
 from firmlake.sources.folders import read_by_date, write_by_date
 from firmlake.sources.lake import PROCESSED_FILES, Lake
 from tests.builders import NOON, bag, company, logged, run, staged, tree, upload
@@ -167,3 +169,26 @@ def test_repair_keeps_each_files_first_load_and_all_other_files(lake_of):
 
     assert bag(repaired(COMPANIES), "raw_data.duns") == {"1": 2, None: 1}
     assert repaired(TREES).collect() == lake.staged(TREES).collect()
+
+
+def test_a_run_opens_no_upload_that_an_earlier_run_has_dealt_with(spark, tmp_path):
+    def deliver(name, text, modified):
+        file = tmp_path / "uploads" / name
+        file.parent.mkdir(exist_ok=True)
+        file.write_text(text)
+        os.utime(file, (0, modified))
+
+    long_text = " " * 500 + "{}"
+    deliver("a_data_blocks_20260101.json", long_text, 1e9)
+    deliver("notes.txt", long_text, 1e9)
+    lake = Lake(spark, str(tmp_path), str(tmp_path / "lake"))
+    run(plans.upload_archive, lake)
+
+    deliver("b_data_blocks_20260101.json", "{}", 2e9)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        assert set(bag(run(plans.upload_archive, lake).drop("upload_id"))) == {
+            ("a_data_blocks_20260101.json", "already_loaded", "processed"),
+            ("b_data_blocks_20260101.json", "staged", "processed"),
+            ("notes.txt", "not_listed", "uploads"),
+        }
+    assert bag(lake.published(REMAINING_UPLOADS), "content") == {long_text: 1}

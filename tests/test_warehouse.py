@@ -115,6 +115,8 @@ def test_replay_moves_documents_from_quarantine_to_warehouse_in_one_step(lake_of
     assert loaded_companies(lake) == {"1": 1, "2": 1}
     assert bag(loaded_table(lake, COMPANIES, INDUSTRY_CODES), "priority") == {5: 1, None: 1}
     assert bag(quarantined(lake), "missing_fields") == {"duns": 1, "globalUltimateDuns": 1}
+    obsolete = run(plans.obsolete_folders, lake).where("reason = 'replaced_version'")
+    assert bag(obsolete, "folder") == {f"file:{lake.table_folder('quarantine')}": 1}
 
 
 def test_only_a_mandatory_path_can_be_waived(lake_of):
