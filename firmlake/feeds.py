@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
@@ -16,12 +16,14 @@ class Table:
     """A flat table cut from nested documents.
 
     ``columns`` maps each column name to a dotted path below ``raw_data``. With an ``array_root``
-    the table has one row per element of that top-level array, else one per document.
+    the table has one row per element of that top-level array, else one per document. A ``sparse``
+    table is far smaller than the documents that it is cut from.
     """
 
     name: str
     columns: Mapping[str, str]
     array_root: str | None = None
+    sparse: bool = field(default=False, compare=False)
 
     @property
     def element_paths(self) -> dict[str, str]:
@@ -182,6 +184,7 @@ STOCK_EXCHANGES = Table(
         "exchange_name": "stockExchanges.exchangeName.description",
     },
     array_root="stockExchanges",
+    sparse=True,
 )
 FAMILY_TREES = Table(
     "dw_family_tree",
@@ -191,6 +194,7 @@ FAMILY_TREES = Table(
         "transaction_id": "transactionDetail.transactionID",
         "transaction_timestamp": "transactionDetail.transactionTimestamp",
     },
+    sparse=True,
 )
 FAMILY_MEMBERS = Table(
     "dw_family_tree_members",

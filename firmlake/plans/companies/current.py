@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firmlake.feeds import COMPANIES, COMPANY_DATA
 from firmlake.operators.increments import time_increments
@@ -14,7 +13,7 @@ from firmlake.sources.lake import Lake
 def merge_current_companies(lake: Lake, staged: DataFrame) -> DataFrame:
     """Upsert staged company documents, in any order, and return the stored table."""
     changes = company_rows(staged, *COMPANY_DATA.columns)
-    table = lake.keyed_table("company_current", changes.schema, current_of, F.col("duns"))
+    table = lake.keyed_table("company_current", changes.schema, current_of)
     table.merge(changes)
     return table.read()
 

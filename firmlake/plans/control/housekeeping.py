@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.plans.warehouse.quarantine import quarantine_table
 from firmlake.sources import folders
-from firmlake.sources.keyed_table import current_buckets
+from firmlake.sources.keyed_table import live_versions
 from firmlake.sources.lake import QUARANTINE, Lake
 
 
@@ -19,27 +20,20 @@ def _obsolete(lake: Lake) -> Iterator[tuple[str, str]]:
         if folders.name_of(attempt).partition(".")[0] in arrived:
             yield attempt, "stopped_load"
 
-    for version in folders.find(spark, lake.root, "published/{*,*/*}/version-*"):
-        complete = folders.versions(spark, version.rpartition("/")[0])
-        if complete and version < complete[-1]:
-            yield version, "replaced_version"
+    versions = folders.find(spark, lake.root, "{published,merged}/{*,*/*}/version-*")
+    for table, own_versions in groupby(versions, lambda version: version.rpartition("/")[0]):
+        oldest_live = min(live_versions(spark, table), default="")
+        yield from ((old, "replaced_version") for old in own_versions if old < oldest_live)
 
     for generation in folders.find(spark, lake.root, f"tables/{QUARANTINE}{{,-*}}"):
         if folders.name_of(generation) < quarantine_table(lake):
             yield generation, "replaced_version"
 
-    for table in folders.find(spark, lake.root, "merged/*"):
-        current = current_buckets(spark, table)
-        for bucket in folders.find(spark, table, "version-*/bucket=*"):
-            if bucket < current.get(int(bucket.rpartition("=")[2]), ""):
-                yield bucket, "replaced_bucket"
-
 
 def obsolete_folders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """List the lake's folders that newer writes have replaced, for a retention policy to expire.
 
-    ``reason`` is stopped_load, replaced_version or replaced_bucket. Nothing that a running job is
-    still writing is listed.
+    ``reason`` is stopped_load or replaced_version. Nothing that a job is still writing is listed.
     """
     found = list(_obsolete(Lake(spark, data_dir, lake_dir)))
     return spark.createDataFrame(found, "folder string, reason string")

@@ -23,7 +23,6 @@ def merge_control_state(lake: Lake, entries: DataFrame) -> DataFrame:
         "control_state",
         changes.schema,
         combine=lambda rows: last_per_key(rows, ["state_key"], ["registered_at", "file_name"]),
-        bucket_by=F.substring_index("state_key", ":", 1),
     )
     state.merge(changes)
     return state.read()

@@ -30,7 +30,6 @@ def merge_family_members(lake: Lake, staged: DataFrame) -> DataFrame:
         "family_members_current",
         changes.schema,
         combine=lambda rows: last_entries(current_trees(rows)),
-        bucket_by=F.col("global_duns"),
     )
     table.merge(changes)
     return table.read().where(F.col("duns").isNotNull())

@@ -40,9 +40,9 @@ CACHED_DOCUMENTS_PER_CORE = 200_000
 def load_documents(lake: Lake, feed: Feed, staged: DataFrame, load: str) -> list[str]:
     """Append staged rows to the feed's tables or the quarantine, then log their dates.
 
-    The tables are written side by side, without a shuffle, from one cached scan. Nested documents
-    take about ten times their Parquet size in the cache, so in a backlog too large for it each
-    table scans just the fields that it needs instead. Returns the load, unless there was no row.
+    The tables are written side by side from one cached scan. Nested documents take about ten times
+    their Parquet size in the cache, so in a backlog too large for it each table scans just the
+    fields that it needs instead. Returns the load, unless there was no row.
     """
     dates = materialize(
         staged.groupBy("ref_date")

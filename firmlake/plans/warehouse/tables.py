@@ -1,6 +1,6 @@
 """Building each warehouse table anew from all staged documents, whatever the control log says.
 
-Every job is one pass without a shuffle that reads only the mandatory and whitelisted fields.
+Every job is one pass that reads only the mandatory and whitelisted fields.
 Values are unchanged, and repeated documents and elements are kept.
 """
 
@@ -26,11 +26,17 @@ from firmlake.operators.validation import valid_documents
 from firmlake.sources.lake import Lake
 
 
+def _rows_to_write(documents: DataFrame, table: Table, *keep: str) -> DataFrame:
+    """Only a sparse table is shuffled, since it would leave a tiny file for every input file."""
+    rows = flatten(documents, table, keep)
+    return rows.hint("rebalance") if table.sparse else rows
+
+
 def table_rows(documents: DataFrame, feed: Feed) -> dict[str, DataFrame]:
     """What valid documents add to each table of their feed, followed by their ``ref_date``."""
 
     def rows_of(table: Table) -> DataFrame:
-        rows = flatten(documents, table, keep=["load_timestamp", "ref_date"])
+        rows = _rows_to_write(documents, table, "load_timestamp", "ref_date")
         return rows.selectExpr("load_timestamp", *map(quoted, table.columns), "ref_date")
 
     return {table.name: rows_of(table) for table in feed.tables}
@@ -39,7 +45,7 @@ def table_rows(documents: DataFrame, feed: Feed) -> dict[str, DataFrame]:
 def rebuild(lake: Lake, feed: Feed, table: Table) -> DataFrame:
     """Publish one table of a feed: ``load_timestamp``, then its whitelisted columns."""
     documents = valid_documents(lake.staged(feed), feed)
-    return lake.publish(table.name, flatten(documents, table, keep=["load_timestamp"]))
+    return lake.publish(table.name, _rows_to_write(documents, table, "load_timestamp"))
 
 
 def dw_company_data(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

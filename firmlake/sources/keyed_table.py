@@ -3,80 +3,65 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from firmlake.parallel import together
 from firmlake.sources import folders
 
 logger = logging.getLogger(__name__)
 
+MAX_DELTAS = 20
+_DELTA = "-delta"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows spread over hash buckets, of which a merge rewrites only those it touches.
+    """The rows that ``combine`` keeps of all increments so far.
 
-    ``combine`` reduces stored and new rows to the rows to keep. It must keep at least one row of
-    every key and give the same result when it sees a row twice, which makes merging an increment
-    again harmless. ``bucket_by`` is a part of the key; one that increments cluster in, such as a
-    date, keeps merges small.
+    ``combine`` must give the same result however its rows are split up, ordered or repeated, which
+    makes merging an increment again harmless.
 
-    A merge writes its buckets to a new version folder, which counts only once it is complete. So
-    readers and retries never see half a merge, and no file is changed in place.
+    A merge writes a new version folder, which counts only once it is complete, so readers and
+    retries never see half a merge. An increment that is small beside the table is stored as a
+    *delta* that reads apply, so its cost does not grow with the table. A large one, or one delta
+    too many, rewrites the table with the deltas folded in.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType | str
     combine: Callable[[DataFrame], DataFrame]
-    bucket_by: Column
-    buckets: int
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
-        return self._read(current_buckets(self.spark, self.folder).values())
+        live = live_versions(self.spark, self.folder)
+        stored = folders.read(self.spark, live, self.schema)
+        return self.combine(stored) if len(live) > 1 else stored
 
     def merge(self, increment: DataFrame) -> None:
-        """Insert, update and delete rows as ``combine`` decides.
-
-        The increment is read twice: its keys to find the touched buckets, then all of it.
-        """
-        versions = folders.versions(self.spark, self.folder)
-        # Keys must stay in their buckets, so a table keeps the count that it was created with.
-        buckets = _bucket_count(versions[0]) if versions else self.buckets
-        bucket = F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets))
-
-        rows = increment
-        if versions:
-            touched = increment.agg(F.collect_set(bucket)).first()[0]
-            if not touched:
+        """Insert, update and delete rows as ``combine`` decides."""
+        live = live_versions(self.spark, self.folder)
+        rows, version = increment, folders.next_version(self.spark, self.folder)
+        if live:
+            stored = folders.read(self.spark, live, self.schema)
+            new_rows, stored_rows = together(self.spark, increment.count, stored.count)
+            if not new_rows:
                 return
-            stored = current_buckets(self.spark, self.folder)
-            affected = self._read(stored[index] for index in touched if index in stored)
-            rows = affected.unionByName(increment, allowMissingColumns=True)
-
-        version = f"{folders.next_version(self.spark, self.folder)}-buckets-{buckets}"
-        merged = self.combine(rows).withColumn("bucket", bucket).hint("rebalance", "bucket")
-        folders.writer(merged).partitionBy("bucket").parquet(version)
+            if len(live) <= MAX_DELTAS and new_rows * MAX_DELTAS <= stored_rows:
+                version += _DELTA
+            else:
+                rows = stored.unionByName(increment, allowMissingColumns=True)
+        folders.writer(self.combine(rows)).parquet(version)
         logger.info("merged an increment into %s", version)
 
-    def _read(self, paths: Iterable[str]) -> DataFrame:
-        return folders.read(self.spark, list(paths), self.schema)
-
-
-def current_buckets(spark: SparkSession, folder: str) -> dict[int, str]:
-    """Each bucket of a keyed table with its folder in the newest complete version that has one."""
-    buckets: dict[int, str] = {}
-    for version in reversed(folders.versions(spark, folder)):
-        for path in folders.find(spark, version, "bucket=*"):
-            buckets.setdefault(int(path.rpartition("=")[2]), path)
-        if len(buckets) == _bucket_count(version):
-            break
-    return buckets
-
 
-def _bucket_count(version: str) -> int:
-    return int(version.rpartition("-")[2])
+def live_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The folders that make up a table now: its last whole version and the deltas since."""
+    live = []
+    for version in folders.versions(spark, folder):
+        live = [*live, version] if version.endswith(_DELTA) else [version]
+    return live

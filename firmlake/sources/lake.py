@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -37,7 +37,6 @@ STAGING_TABLES = tuple(feed.staging_table for feed in FEEDS)
 OWN_TABLES = (CONTROL_LOG, PROCESSED_FILES, QUARANTINE, SUPERSEDED_FILES, *STAGING_TABLES)
 
 STAGING_STEP = "staging"
-BUCKETS_SETTING = "spark.firmlake.buckets"
 
 
 def staging_schema(feed: Feed) -> StructType:
@@ -175,17 +174,10 @@ class Lake(LoadedTables):
             return default
 
     def keyed_table(
-        self,
-        name: str,
-        schema: StructType | str,
-        combine: Callable[[DataFrame], DataFrame],
-        bucket_by: Column,
+        self, name: str, schema: StructType | str, combine: Callable[[DataFrame], DataFrame]
     ) -> KeyedTable:
-        """A table that is kept current by merges; by default with one bucket per core."""
-        cores = self.spark.sparkContext.defaultParallelism
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))
-        folder = f"{self.root}/merged/{name}"
-        return KeyedTable(self.spark, folder, schema, combine, bucket_by, buckets)
+        """A table that is kept current by merges."""
+        return KeyedTable(self.spark, f"{self.root}/merged/{name}", schema, combine)
 
     def progress_folder(self, stream: str) -> str:
         """Where a stream saves its progress. It belongs to the lake as much as the tables do."""

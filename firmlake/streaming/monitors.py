@@ -34,7 +34,6 @@ def _window_figures(lake: Lake) -> KeyedTable:
         "quarantine_rate",
         _WINDOW_SCHEMA,
         combine=lambda rows: last_per_key(rows, ["feed", "window_start"], ["documents"]),
-        bucket_by=F.col("window_start").cast("date"),
     )
 
 
@@ -94,7 +93,7 @@ def _pair_halves(rows: DataFrame) -> DataFrame:
 
 
 def _pairings(lake: Lake) -> KeyedTable:
-    return lake.keyed_table("feed_pairing", _PAIRING_SCHEMA, _pair_halves, F.col("ref_date"))
+    return lake.keyed_table("feed_pairing", _PAIRING_SCHEMA, _pair_halves)
 
 
 def start_feed_pairing(

@@ -39,7 +39,7 @@ def _newest_document_only(rows: DataFrame) -> DataFrame:
 
 
 def _mart(lake: Lake) -> KeyedTable:
-    return lake.keyed_table("stocks_by_company", _SCHEMA, _newest_document_only, F.col("duns"))
+    return lake.keyed_table("stocks_by_company", _SCHEMA, _newest_document_only)
 
 
 def start_stocks_mart(lake: Lake, staged: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -64,8 +64,12 @@ def test_reruns_only_add_files_and_the_obsolete_ones_can_go(lake_of):
     assert before.items() <= files_of(lake.data_dir, lake.root).items()
 
     obsolete = run(plans.obsolete_folders, lake).collect()
-    reasons = {row.reason for row in obsolete}
-    assert reasons == {"stopped_load", "replaced_version", "replaced_bucket"}
+    assert sorted((row.folder.split("/")[-2], row.reason) for row in obsolete) == [
+        ("app_stocks_by_company", "replaced_version"),
+        ("attempts", "stopped_load"),
+        ("company_current", "replaced_version"),
+        ("company_current", "replaced_version"),
+    ]
     for row in obsolete:
         folder = Path(row.folder.removeprefix("file:"))
         assert folder.is_relative_to(lake.root)

@@ -3,13 +3,15 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+
 from firmlake import plans
 from firmlake.feeds import COMPANIES, COMPANY_DATA, TREES
 from firmlake.plans.companies.current import merge_current_companies
 from firmlake.plans.control.state import merge_control_state
 from firmlake.plans.families.membership import merge_family_members
-from firmlake.session import settings
-from firmlake.sources.lake import BUCKETS_SETTING
+from firmlake.sources import keyed_table
 from tests.builders import NOON, bag, company, frame, logged, run, staged, tree
 
 LATER = NOON + timedelta(days=30)
@@ -33,42 +35,40 @@ def test_a_late_file_never_overwrites_newer_company_data(spark, lake_of):
     assert set(COMPANY_DATA.columns) <= set(current.columns)
 
 
-def test_newer_trees_replace_members_and_pages_add_up(spark, lake_of):
+@pytest.mark.parametrize("others", [0, 500], ids=["by rewrites", "by deltas"])
+def test_newer_trees_replace_members_and_pages_add_up(spark, lake_of, others):
     lake = lake_of()
 
     def merge(*rows):
         members = merge_family_members(lake, frame(spark, TREES.staging_table, rows))
-        return sorted(bag(members, "global_duns", "duns").elements())
+        return sorted(bag(members.where("global_duns != 'Z'"), "global_duns", "duns").elements())
 
+    merge(staged(tree("Z", *map(str, range(others)))))
     first = [staged(tree("A", "1", "2")), staged(tree("B", "3"))]
     assert merge(*first) == [("A", "1"), ("A", "2"), ("B", "3")]
     assert merge(staged(tree("A", "2"), "20260105"), staged(tree("B"), "20260105")) == [("A", "2")]
     assert merge(*first, staged(tree("A", "4", "2"), "20260105", LATER)) == [("A", "2"), ("A", "4")]
 
 
-def test_a_merge_rewrites_only_touched_buckets_and_counts_only_when_complete(spark, lake_of):
+def test_small_merges_write_only_their_rows_until_they_are_folded_in(spark, lake_of, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_DELTAS", 2)
     lake = lake_of()
 
     def merge(*entries):
-        return merge_control_state(lake, frame(spark, "control_log", entries))
+        return bag(merge_control_state(lake, frame(spark, "control_log", entries)), "file_name")
 
     def versions():
         return sorted(Path(lake.root, "merged", "control_state").iterdir())
 
     merge(*[logged("load", f"202601{day:02d}") for day in range(1, 31)])
     merge(logged("load", "20260107", "never finished", at=LATER))
-    first, second = versions()
-    assert len(list(first.glob("bucket=*"))) > 1
-    assert len(list(second.glob("bucket=*"))) == 1
-
-    (second / "_SUCCESS").unlink()
-    with settings(spark, {BUCKETS_SETTING: "3"}):
-        failure = logged("x", "y", status="FAILED")
-        state = merge(logged("load", "20260120", "again", at=LATER), failure)
-
-    assert bag(state, "file_name") == {"any": 29, "again": 1}
-    assert [version.name.split("-")[1] for version in versions()] == [f"{n:08d}" for n in (1, 2, 3)]
-    assert len({version.name.split("-")[-1] for version in versions()}) == 1
+    (versions()[-1] / "_SUCCESS").unlink()
+    for count in (1, 2, 3):
+        entry = logged("load", f"2026012{count}", "again", at=LATER)
+        state = merge(entry, logged("x", "y", status="FAILED"))
+        assert state == {"any": 30 - count, "again": count}
+
+    assert [pq.read_table(version).num_rows for version in versions()] == [30, 1, 1, 1, 30]
 
 
 def test_a_later_run_merges_only_what_was_loaded_since(lake_of):

@@ -19,7 +19,17 @@ from firmlake.streaming.increments import (
     arriving_uploads,
 )
 from firmlake.streaming.loads import start_staging, start_warehouse_load
-from tests.builders import NOON, add_rows, assert_equals_sql, bag, company, run, staged, upload
+from tests.builders import (
+    NOON,
+    add_rows,
+    assert_equals_sql,
+    bag,
+    company,
+    run,
+    staged,
+    tree,
+    upload,
+)
 from tests.failures import stopping_before_logging
 
 
@@ -51,6 +61,26 @@ def test_a_resumed_stream_with_a_repeated_increment_equals_the_sql(lake_of, awkw
     assert_equals_sql(run(job, lake), equivalent_sql(job), lake.data_dir)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [streaming.stream_stocks_mart, streaming.stream_quarantine_rate, streaming.stream_feed_pairing],
+)
+def test_an_increment_that_is_stored_as_a_delta_equals_the_sql(lake_of, job):
+    listed = [company(str(n), stockExchanges=[{"tickerName": "T"}]) for n in range(90)]
+    rows = [staged(c, loaded=NOON + timedelta(n), sender=c["duns"]) for n, c in enumerate(listed)]
+    lake = lake_of(ods_datablocks_raw=rows)
+    run(job, lake)
+
+    add_rows(
+        lake.data_dir,
+        ods_datablocks_raw=[staged(company("1"), "20260102"), staged(company(None))],
+        ods_familytree_raw=[staged(tree("1"), sender="1")],
+    )
+
+    assert_equals_sql(run(job, lake), equivalent_sql(job), lake.data_dir)
+    assert list(Path(lake.root).glob("merged/*/*-delta"))
+
+
 def test_a_unit_is_staged_once_across_increments(lake_of):
     first = upload("a_data_blocks_20260101.json", [company("1"), company("2")])
     lake = lake_of(upload_files=[first])
