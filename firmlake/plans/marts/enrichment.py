@@ -31,14 +31,12 @@ def company_family_enrichment(
             current_members(lake.staged(TREES), "hierarchy_level", "parent_duns"),
         ],
     )
+    lookups = {"duns": "primary_name", "parent_duns": "parent_name", "global_duns": "global_name"}
+    loads = side_by_side(spark, lambda number: measure_keys(members, [number]), lookups)
     named = members
-    for number, name, how in [
-        ("duns", "primary_name", "inner"),
-        ("parent_duns", "parent_name", "left"),
-        ("global_duns", "global_name", "left"),
-    ]:
-        names = companies.toDF(number, name)
-        named = salted_join(named, names, [number], how, load=measure_keys(members, [number]))
+    for (number, name), load in zip(lookups.items(), loads):
+        how = "inner" if number == "duns" else "left"
+        named = salted_join(named, companies.toDF(number, name), [number], how, load)
 
     unaffiliated = companies.join(members.select("duns").distinct(), "duns", "left_anti")
     enriched = named.unionByName(unaffiliated, allowMissingColumns=True).select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firmlake.operators.skew import measure_keys, salted_join
 from firmlake.plans.quality.deliveries import SENDER, delivery_volumes
 from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
@@ -21,6 +22,9 @@ _PRIOR_DOCUMENTS = 50
 # Even the steadiest sender may vary by this much in log volume, and by this many days in lag.
 _MIN_VOLUME_SPREAD = 0.15
 _MIN_LAG_SPREAD = 1.0
+# A day is an incident if its invalid share is this many times the usual one, with this score.
+_INCIDENT_RISE = 2
+_INCIDENT_SCORE = 4
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 
@@ -54,38 +58,46 @@ def _count_score(count: Column, usual: Column, relative_spread: Column) -> Colum
     return F.signum(count - usual) * F.sqrt(F.abs(deviance))
 
 
-def _with_habits(deliveries: DataFrame) -> DataFrame:
-    """Add what was usual for the sender before each delivery."""
+def _with_feed_norms(deliveries: DataFrame) -> DataFrame:
+    """Add what is usual for the feed, and whether the delivery's day ``is_incident``.
+
+    An incident is a day on which the feed's senders as a whole lack fields far more often than
+    usual. Every delivery has the same weight in that, so one large sender does not make one.
+    """
+    share = F.col("invalid") / F.col("documents")
     norms = deliveries.groupBy("feed").agg(
-        ((F.sum("invalid") + 1) / (F.sum("documents") + 2)).alias("feed_invalid_share"),
+        ((F.sum(share) + 1) / (F.count("*") + 2)).alias("feed_invalid_share"),
         F.median("lag_days").alias("feed_lag_days"),
     )
+    # The norms are one row per feed.
+    judged = deliveries.join(F.broadcast(norms), "feed")
+    usual = F.max("feed_invalid_share")
+    is_unlikely = _share_score(F.sum(share), F.count("*"), usual) > _INCIDENT_SCORE
+    is_incident = is_unlikely & (F.avg(share) > _INCIDENT_RISE * usual)
+    day = ["feed", "day"]
+    days = judged.groupBy(*day).agg(is_incident.alias("is_incident"))
+    return salted_join(judged, days, day, load=measure_keys(deliveries, day))
+
+
+def _with_habits(deliveries: DataFrame) -> DataFrame:
+    """Add what was usual for the sender before each delivery."""
     recent = Window.partitionBy(*SENDER).orderBy("day").rowsBetween(-HISTORY_DELIVERIES, -1)
     prior_invalid = F.col("feed_invalid_share") * _PRIOR_DOCUMENTS
     is_known = F.col("history") >= MIN_HISTORY
-    return (
-        deliveries.withColumns(
-            {
-                "history": F.count("*").over(recent),
-                "past_volumes": F.collect_list(F.log("documents")).over(recent),
-                "past_lags": F.collect_list("lag_days").over(recent),
-                "past_documents": F.zeroifnull(F.sum("documents").over(recent)),
-                "past_invalid": F.zeroifnull(F.sum("invalid").over(recent)),
-            }
-        )
-        # The norms are one row per feed.
-        .join(F.broadcast(norms), "feed")
-        .withColumns(
-            {
-                "usual_documents": F.when(is_known, F.exp(_median(F.col("past_volumes")))),
-                "usual_invalid_share": (F.col("past_invalid") + prior_invalid)
-                / (F.col("past_documents") + _PRIOR_DOCUMENTS),
-                "usual_lag_days": F.when(is_known, _median(F.col("past_lags"))).otherwise(
-                    F.col("feed_lag_days")
-                ),
-            }
-        )
-    )
+    past = {
+        "history": F.count("*").over(recent),
+        "past_volumes": F.collect_list(F.log("documents")).over(recent),
+        "past_lags": F.collect_list("lag_days").over(recent),
+        "past_documents": F.zeroifnull(F.sum("documents").over(recent)) + _PRIOR_DOCUMENTS,
+        "past_invalid": F.zeroifnull(F.sum("invalid").over(recent)) + prior_invalid,
+    }
+    own_lag = F.when(is_known, _median(F.col("past_lags")))
+    usual = {
+        "usual_documents": F.when(is_known, F.exp(_median(F.col("past_volumes")))),
+        "usual_invalid_share": F.col("past_invalid") / F.col("past_documents"),
+        "usual_lag_days": F.coalesce(own_lag, "feed_lag_days"),
+    }
+    return deliveries.withColumns(past).withColumns(usual)
 
 
 def delivery_anomaly_detection(
@@ -95,7 +107,9 @@ def delivery_anomaly_detection(
 
     Volume is judged only once a sender has ``MIN_HISTORY`` deliveries, since senders differ too
     much in size for the feed to stand in. Returns one row per feed, sender and date with what was
-    seen and what was usual, the three scores, and the ``reasons`` if it ``is_anomaly``.
+    seen and what was usual, the three scores, and the ``reasons`` if it ``is_anomaly``. A delivery
+    too small to stand out alone is still flagged, as feed_incident, if it lacks fields on a day on
+    which many senders do.
     """
     documents, usual, usual_lag = map(F.col, ("documents", "usual_documents", "usual_lag_days"))
     volume_spread = F.greatest(_spread("past_volumes", F.log(usual)), F.lit(_MIN_VOLUME_SPREAD))
@@ -110,12 +124,14 @@ def delivery_anomaly_detection(
         "volume_spike": F.col("volume_score") > threshold,
         "volume_drop": F.col("volume_score") < -threshold,
         "incomplete": F.col("invalid_score") > threshold,
+        "feed_incident": F.col("is_incident") & (F.col("invalid_score") > 0),
         "late": F.col("lag_score") > threshold,
         "early": F.col("lag_score") < -threshold,
     }
     reasons = F.concat_ws(",", *[F.when(departs, name) for name, departs in departures.items()])
+    deliveries = materialize(delivery_volumes(Lake(spark, data_dir, lake_dir)))
     return (
-        _with_habits(materialize(delivery_volumes(Lake(spark, data_dir, lake_dir))))
+        _with_habits(_with_feed_norms(deliveries))
         .withColumn("volume_spread", volume_spread)
         .withColumns({name: F.round(score, 3) for name, score in scores.items()})
         .select(

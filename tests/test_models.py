@@ -114,3 +114,18 @@ def test_planted_departures_are_flagged_and_habits_are_not(lake_of):
     assert set(bag(flagged, "company_name", "ref_date", "reasons")) == {
         (sender, f"202601{day}", reason) for (sender, day), (_, reason) in planted.items()
     }
+
+
+def test_small_deliveries_are_flagged_on_a_day_when_many_senders_lack_fields(lake_of):
+    rows = []
+    for day in range(1, 21):
+        for sender in range(40):
+            is_invalid = sender < 16 if day == 13 else sender == day
+            document, loaded = company(None if is_invalid else "1"), datetime(2026, 1, day + 1)
+            rows.append(staged(document, f"202601{day:02d}", loaded, str(sender)))
+
+    flagged = run(plans.delivery_anomaly_detection, lake_of(ods_datablocks_raw=rows))
+
+    assert set(bag(flagged.where("is_anomaly"), "company_name", "ref_date", "reasons")) == {
+        (str(sender), "20260113", "feed_incident") for sender in range(16)
+    }

@@ -110,7 +110,7 @@ def test_redeliveries_are_compared_with_the_first_file_of_their_unit(lake_of):
         (json.dumps(documents), 2, "identical"),
         ('[{"a":"é"},\n {"b":[2],"a":1}]', 2, "same_documents"),
         (json.dumps([*documents, documents[0]]), 3, "changed"),
-        (json.dumps(documents)[:-5], 1, "changed"),
+        (json.dumps(documents)[:-5], 1, "changed"),  # Made up: a file that is cut off.
         (" ", 0, "changed"),
     ]
     first = upload(name, documents)
