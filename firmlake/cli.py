@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame
 
 from firmlake import plans, session, streaming
 
+_SHARED_OPTIONS = {
+    "shards": "most files per table and date",
+    "rule_set": "use this set of mandatory_rules, and whitelist_rules, for the built-in rules",
+    "increments": "steps in which the backlog is merged",
+    "since": "UTC load time from which rows are merged",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All batch and streaming jobs by name."""
@@ -43,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
                 "--" + parameter.name.replace("_", "-"),
                 type=(typing.get_args(kind) or (kind,))[0],
                 default=parameter.default,
-                help="default: %(default)s",
+                help=_SHARED_OPTIONS.get(parameter.name, "see above") + " (default: %(default)s)",
             )
     return parser
 

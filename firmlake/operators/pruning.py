@@ -37,6 +37,12 @@ def lookup_join(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
     return rows.join(F.broadcast(other), column, "left")
 
 
+def prune(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """Ahead of a join with a short ``other``, drop the rows whose ``column`` it does not have."""
+    is_listed = _membership(other, column)
+    return rows if is_listed is None else rows.where(is_listed)
+
+
 def _membership(other: DataFrame, column: str) -> Column | None:
     """A test for the values that ``other`` has in ``column``, or None if it has too many rows."""
     values = [row[0] for row in other.select(column).take(MAX_LISTED_VALUES + 1)]

@@ -15,6 +15,7 @@ from firmlake.sources.loads import SUCCESS
 
 UNIT = ["activity", "ref_date"]
 STAGING_PREFIX = "ODSIngest_"
+WAREHOUSE_PREFIX = "DWIngest_"
 
 
 def with_staging_unit(uploads: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def with_staging_unit(uploads: DataFrame) -> DataFrame:
 
 def warehouse_activity(feed: Feed) -> Column:
     """The activity of loading the row's ``ref_date`` of a feed into the warehouse."""
-    return F.concat(F.lit(f"DWIngest_{feed.label}_"), "ref_date")
+    return F.concat(F.lit(f"{WAREHOUSE_PREFIX}{feed.label}_"), "ref_date")
 
 
 def successes(control_log: DataFrame) -> DataFrame:
@@ -49,6 +50,8 @@ def loaded_dates(control_log: DataFrame, feed: Feed) -> DataFrame:
     """
     return (
         successes(control_log)
+        # Unlike the exact test, the prefix reaches the scan and skips the entries of staged files.
+        .where(F.col("activity").startswith(WAREHOUSE_PREFIX))
         .where(F.col("activity") == warehouse_activity(feed))
         .groupBy("ref_date")
         .agg(

@@ -12,6 +12,7 @@ from firmlake.functions.hashing import row_id, set_digest
 from firmlake.functions.json_values import as_declared, as_text, is_object, member
 from firmlake.operators.documents import UPLOAD, distinct_uploads, split_documents
 from firmlake.operators.latest import first_per_key
+from firmlake.operators.pruning import prune
 from firmlake.operators.union import union_all
 from firmlake.plans.control.units import UNIT, staging_successes, with_staging_unit
 from firmlake.scratch import cached, materialize
@@ -21,14 +22,18 @@ _FILES_PER_TASK = 20_000
 
 
 def files_to_stage(uploads: DataFrame, control_log: DataFrame) -> DataFrame:
-    """Every unit that is not done yet, with the first upload to arrive for it."""
+    """Every unit that is not done yet, with the first upload to arrive for it.
+
+    The log is read only for the dates of these uploads, so a small run stays cheap in an old lake.
+    """
     candidates = (
         with_staging_unit(uploads)
         .where(F.col("activity").isNotNull())
         .select(*UNIT, *UPLOAD, "modified_at")
     )
     first_files = first_per_key(candidates, UNIT, ["modified_at", "upload_id"])
-    done = staging_successes(control_log).select(UNIT).distinct()
+    entries = prune(control_log, candidates.select("ref_date").distinct(), "ref_date")
+    done = staging_successes(entries).select(UNIT).distinct()
     return first_files.join(done, UNIT, "left_anti")
 
 
@@ -36,7 +41,8 @@ def _fetch(uploads: DataFrame, chosen: DataFrame, count: int) -> DataFrame:
     """The ``count`` chosen files with their content and the fields of their names.
 
     Ranges of dates and names give every task an equal share and few date folders to write, even
-    when most files have one date. It is cheaper to move the text than the parsed documents.
+    when most files have one date; hashing the dates scatters the many small ones. It is cheaper to
+    move the text than the parsed documents.
     """
     tasks = max(uploads.sparkSession.sparkContext.defaultParallelism, count // _FILES_PER_TASK)
     return (

@@ -17,6 +17,7 @@ from firmlake.sources.rules import (
     WHITELIST_RULES,
     WhitelistedTable,
     mandatory_paths,
+    paths_of_set,
     rule_table,
     ruled_feeds,
     whitelisted_tables,
@@ -70,7 +71,7 @@ def rule_driven_flatten(
     """
     lake = Lake(spark, data_dir, lake_dir)
     tables = whitelisted_tables(lake)
-    feeds = ruled_feeds(mandatory_paths(lake).get(rule_set, {}), tables)
+    feeds = ruled_feeds(paths_of_set(lake, rule_set), tables)
     valid = {feed.name: valid_documents(lake.staged(feed), feed) for feed in feeds}
     no_documents = valid[FEEDS[0].name].limit(0)
 

@@ -117,7 +117,7 @@ class Lake(LoadedTables):
         That text is parsed again only if the feed's rules name fields that were not stored typed.
         """
         rows = self.read(feed.staging_table, loads, staging_schema(feed))
-        if feed.ruled_schema == feed.schema:
+        if not loads or feed.ruled_schema == feed.schema:
             return rows
         document = as_declared(F.try_parse_json("raw_json"), feed.ruled_schema)
         return rows.withColumn("raw_data", document)

@@ -63,6 +63,14 @@ def mandatory_paths(lake: Lake) -> dict[str, dict[str, list[str]]]:
     return paths
 
 
+def paths_of_set(lake: Lake, rule_set: str) -> dict[str, list[str]]:
+    """One set's required paths by feed. Only the standard set may be without any rule."""
+    rule_sets = {STANDARD_RULES: {}, **mandatory_paths(lake)}
+    if rule_set not in rule_sets:
+        raise ValueError(f"{MANDATORY_RULES} has no rule set {rule_set!r}")
+    return rule_sets[rule_set]
+
+
 def whitelisted_tables(lake: Lake) -> list[WhitelistedTable]:
     """One table per distinct feed, target table and array root.
 
@@ -109,7 +117,4 @@ def feeds_by_rules(lake: Lake, rule_set: str | None) -> Sequence[Feed]:
     """The feeds under a rule set and the whitelist; without a rule set, the built-in ones."""
     if rule_set is None:
         return FEEDS
-    rule_sets = mandatory_paths(lake)
-    if rule_set not in rule_sets:
-        raise ValueError(f"{MANDATORY_RULES} has no rule set {rule_set!r}")
-    return ruled_feeds(rule_sets[rule_set], whitelisted_tables(lake))
+    return ruled_feeds(paths_of_set(lake, rule_set), whitelisted_tables(lake))

@@ -11,6 +11,7 @@ from firmlake.operators.as_of import as_of_join
 from firmlake.operators.pruning import (
     MAX_LISTED_VALUES,
     lookup_join,
+    prune,
     pruning_anti_join,
     pruning_join,
 )
@@ -102,5 +103,6 @@ def test_pruning_joins_hold_for_short_and_long_lists(spark, count):
     rows, values = spark.range(10_000), spark.range(count)
     assert pruning_join(rows, values, "id").count() == count
     assert pruning_anti_join(rows, values, "id").count() == 10_000 - count
+    assert prune(rows, values, "id").join(values, "id").count() == count
     looked_up = lookup_join(rows, values.withColumn("found", F.lit(True)), "id")
     assert bag(looked_up, "found") == Counter({True: count, None: 10_000 - count})

@@ -9,6 +9,7 @@ from firmlake.feeds import COMPANIES, FAMILY_MEMBERS, TREES
 from firmlake.operators.flatten import flatten
 from firmlake.operators.pruning import pruning_anti_join
 from firmlake.operators.validation import valid_documents
+from firmlake.plans.staging.ingest import files_to_stage
 from firmlake.session import settings
 from firmlake.sources.lake import Lake
 from tests.builders import company, run, upload
@@ -50,3 +51,10 @@ def test_loaded_dates_and_unused_fields_of_new_staging_are_not_read(lake_of, pla
 
     assert re.search("PartitionFilters: .*20260101", plan)
     assert not re.search("ReadSchema: .*(primaryName|raw_json)", plan)
+
+
+def test_staging_reads_the_log_only_for_the_dates_of_its_uploads(lake_of, plan_of):
+    lake = lake_of(upload_files=[upload("a_data_blocks_20260101.json", company("1"))])
+    plan = plan_of(files_to_stage(lake.uploads(), lake.control_log()))
+    assert re.search(r"PushedFilters: .*EqualTo\(ref_date,20260101\)", plan)
+    assert not re.search("ReadSchema: .*content", plan)

@@ -5,12 +5,13 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake import plans
 from firmlake.feeds import FEEDS
 from firmlake.sources.lake import Lake
 from firmlake.sources.rules import feeds_by_rules
-from tests.builders import add_rows, bag, company, numbered, run, upload
+from tests.builders import add_rows, bag, company, numbered, run, staged, upload
 
 
 def at(value, path):
@@ -118,3 +119,19 @@ def test_awkward_rules_mean_the_same_for_uploaded_and_given_documents(lake_of, a
 
     twice = once.withColumns({name: once[name] * 2 for name in ("row_count", "non_null_count")})
     assert bag(run(plans.rule_driven_flatten, lake)) == bag(twice)
+
+
+def test_undeclared_fields_of_a_given_table_keep_their_types(spark, lake_of, tmp_path):
+    rows = lake_of(ods_datablocks_raw=[staged(company("1"))]).staged(FEEDS[0])
+    rows = rows.withColumn("raw_data", rows.raw_data.withField("tax", F.expr("struct(7L AS id)")))
+    rows.write.parquet(f"{tmp_path}/wide/ods_datablocks_raw.parquet")
+    table = ("data_blocks", "taxes", None)
+    rules = numbered("whitelist_rules", [(*table, "tax.id", "id"), (*table, "tax", "all")])
+    add_rows(tmp_path / "wide", mandatory_rules=[], whitelist_rules=rules)
+    lake = Lake(spark, f"{tmp_path}/wide", f"{tmp_path}/lake")
+
+    run(plans.rule_driven_flatten, lake)
+
+    assert bag(lake.published("whitelist/taxes"), "id", "all") == {(7, None): 1}
+    with pytest.raises(ValueError, match="no rule set"):
+        run(plans.rule_driven_flatten, lake, rule_set="misspelled")
