@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.feeds import COMPANIES, FEEDS, Feed
-from firmlake.operators.skew import salted_join
 from firmlake.operators.union import union_all, union_widening
 from firmlake.parallel import side_by_side
 from firmlake.scratch import materialize
-from firmlake.sources.lake import Lake
+from firmlake.sources.lake import KEPT_LOADS, Lake
 
 LEGACY_TABLE = "ods_datablocks_legacy"
+REPAIR_STEP = "repair"
 
 
 def staging_compaction(
@@ -57,18 +57,18 @@ def staged_duplicate_repair(
     """Rewrite staging with only the earliest load of each file, and list the files repaired.
 
     A load is all rows with one file name and load time. Equal documents within the kept load stay.
+    The lake records the repair, so its later batch jobs no longer see the other loads.
     """
     lake = Lake(spark, data_dir, lake_dir)
+    repeated = materialize(lake.across_feeds(lambda staged, _: _repeated_files(staged)))
+    if not repeated.isEmpty():
+        lake.load(lake.load_id(REPAIR_STEP), {KEPT_LOADS: repeated})
 
-    def repair(feed: Feed) -> DataFrame:
-        staged = lake.staged(feed)
-        repeated = materialize(_repeated_files(staged))
-        kept = salted_join(staged, repeated.select("file_name", "kept_load"), ["file_name"], "left")
-        kept = kept.where(F.col("load_timestamp") == F.coalesce("kept_load", "load_timestamp"))
-        lake.publish(f"repaired/{feed.staging_table}", kept.select(staged.columns))
-        return repeated.select(F.lit(feed.name).alias("feed"), "*")
+    def publish(feed: Feed) -> None:
+        lake.publish(f"repaired/{feed.staging_table}", lake.staged(feed))
 
-    return union_all(side_by_side(spark, repair, FEEDS))
+    side_by_side(spark, publish, FEEDS)
+    return repeated
 
 
 def _repeated_files(staged: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructType
 from firmlake.feeds import FEEDS, Feed
 from firmlake.functions.json_values import as_declared
 from firmlake.operators.pruning import pruning_anti_join
+from firmlake.operators.skew import salted_join
 from firmlake.operators.union import union_all, union_widening
 from firmlake.parallel import side_by_side
 from firmlake.scratch import new_folder
@@ -30,14 +31,24 @@ logger = logging.getLogger(__name__)
 UPLOAD_FOLDER = "uploads"
 UPLOAD_TABLE = "upload_files"
 
+KEPT_LOADS = "kept_loads"
 PROCESSED_FILES = "processed_files"
 QUARANTINE = "quarantine"
 SUPERSEDED_FILES = "superseded_files"
 STAGING_TABLES = tuple(feed.staging_table for feed in FEEDS)
-OWN_TABLES = (CONTROL_LOG, PROCESSED_FILES, QUARANTINE, SUPERSEDED_FILES, *STAGING_TABLES)
+OWN_TABLES = (
+    CONTROL_LOG,
+    KEPT_LOADS,
+    PROCESSED_FILES,
+    QUARANTINE,
+    SUPERSEDED_FILES,
+    *STAGING_TABLES,
+)
 
 STAGING_STEP = "staging"
 
+_KEPT_LOADS_SCHEMA = "feed string, file_name string, kept_load timestamp_ntz"
+
 
 def staging_schema(feed: Feed) -> StructType:
     """The columns of a feed's staged rows. Given staging tables may lack the last three."""
@@ -99,7 +110,21 @@ class Lake(LoadedTables):
         return read_upload_folder(self.spark, f"{self.data_dir}/{UPLOAD_FOLDER}")
 
     def staged(self, feed: Feed) -> DataFrame:
-        """All staged documents of a feed, with every declared field even if no batch had it."""
+        """A feed's staged documents, without those that a restart or a repair has withdrawn.
+
+        They have every declared field, even if no batch had it.
+        """
+        rows = self._given_and_newly_staged(feed)
+        if not self.has_loaded(KEPT_LOADS):
+            return rows
+        repaired = self.read(KEPT_LOADS, self.loads(), StructType.fromDDL(_KEPT_LOADS_SCHEMA))
+        return (
+            salted_join(rows, repaired.where(F.col("feed") == feed.name), ["file_name"], "left")
+            .where("load_timestamp = coalesce(kept_load, load_timestamp)")
+            .select(rows.columns)
+        )
+
+    def _given_and_newly_staged(self, feed: Feed) -> DataFrame:
         loads = self.loads(STAGING_STEP)
         if not self.has_given(feed.staging_table):
             return self.newly_staged(feed, loads)

@@ -119,7 +119,8 @@ class LoadedTables:
 
     def has_loaded(self, table: str) -> bool:
         """Whether any load has written to the table, be it no rows."""
-        return not self._parts(table).keys().isdisjoint(self.loads())
+        self._complete_committed()
+        return bool(self._parts(table))
 
     def _part(self, table: str, load: str) -> str:
         return f"{self.table_folder(table)}/load_id={load}"

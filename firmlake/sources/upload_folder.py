@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from firmlake.functions.dates import as_utc
 from firmlake.operators.skew import shuffle_partitions
 from firmlake.sources import folders
 
+logger = logging.getLogger(__name__)
+
+_UPLOAD_SCHEMA = (
+    "upload_id bigint, folder string, file_name string, modified_at timestamp_ntz, content string"
+)
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _TASKS_PER_CORE = 2
 # UTF-8 without a byte order mark; broken sequences become replacement characters.
@@ -22,6 +29,9 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     A file is opened only if its content is selected and it passes any filter on ``modified_at``.
     As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are not seen.
     """
+    if not folders.find(spark, folder):
+        logger.warning("there is no upload folder at %s", folder)
+        return folders.read(spark, [], _UPLOAD_SCHEMA)
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     # Left alone, Spark would start a task for every few dozen files, however small they are.
     tasks = _TASKS_PER_CORE * max(spark.sparkContext.defaultParallelism, shuffle_partitions(files))

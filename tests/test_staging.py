@@ -168,7 +168,10 @@ def test_repair_keeps_each_files_first_load_and_all_other_files(lake_of):
         return lake.spark.read.parquet(lake.published_folder(f"repaired/{feed.staging_table}"))
 
     assert bag(repaired(COMPANIES), "raw_data.duns") == {"1": 2, None: 1}
-    assert repaired(TREES).collect() == lake.staged(TREES).collect()
+    assert repaired(TREES).collect() == lake.given(TREES.staging_table).collect()
+    assert run(plans.staged_duplicate_repair, lake).isEmpty()
+    loaded = run(plans.warehouse_load_data_blocks, lake)
+    assert bag(loaded, "company_rows", "quarantined") == {(2, 1): 1}
 
 
 def test_a_run_opens_no_upload_that_an_earlier_run_has_dealt_with(spark, tmp_path):

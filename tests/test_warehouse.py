@@ -175,3 +175,9 @@ def test_a_field_that_only_some_given_files_have_is_loaded(spark, lake_of, tmp_p
         rows.write.parquet(f"{tmp_path}/mixed/ods_datablocks_raw.parquet/ref_date={ref_date}")
 
     assert bag(plans.dw_stock_exchanges(spark, f"{tmp_path}/mixed"), "stock_name") == {"ONE": 1}
+
+
+def test_a_full_run_needs_no_uploads(spark, tmp_path):
+    add_rows(tmp_path, ods_familytree_raw=[staged(tree("1"))])
+    added = plans.full_load_run(spark, str(tmp_path))
+    assert set(bag(added, "target", "rows_added")) == {("dw_family_tree", 1), ("control_log", 1)}
