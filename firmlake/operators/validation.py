@@ -11,7 +11,7 @@ from firmlake.feeds import Feed
 from firmlake.functions.paths import presence_sql
 
 
-def _checks(staged: DataFrame, paths: Iterable[str]) -> dict[str, str]:
+def _presence(staged: DataFrame, paths: Iterable[str]) -> dict[str, str]:
     schema = staged.schema["raw_data"].dataType
     return {path: presence_sql(schema, path) for path in paths}
 
@@ -21,12 +21,12 @@ def has_all(staged: DataFrame, paths: Iterable[str]) -> Column:
 
     A plain conjunction, so that Parquet scans take it as a pushed filter.
     """
-    return F.expr(" AND ".join(_checks(staged, paths).values()) or "true")
+    return F.expr(" AND ".join(_presence(staged, paths).values()) or "true")
 
 
 def missing_paths(staged: DataFrame, paths: Iterable[str]) -> Column:
     """The paths at which ``raw_data`` is null, joined by commas in the order given."""
-    checks = _checks(staged, paths)
+    checks = _presence(staged, paths)
     return F.concat_ws(",", *[F.when(F.expr(f"NOT {checks[path]}"), path) for path in checks])
 
 
