@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,7 +21,10 @@ def side_by_side(
 ) -> list[Result]:
     """The results of ``action`` on every item. A failure is raised once all have ended."""
     with ThreadPoolExecutor(_MAX_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in running]
 
 

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.sources.folders import discard_at_exit
+from firmlake.sources.folders import discard, discard_at_exit
+
+_STEPS_FOLDER: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,8 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="firmlake-"))
-    return context.getCheckpointDir()
+    return _local_session_folder()
+
+
+@cache
+def _local_session_folder() -> str:
+    return tempfile.mkdtemp(prefix="firmlake-")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,12 +42,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     It outlives any executor, later steps read only the columns they need, and the planner sees
     its true size when it decides whether to broadcast it. The table is written for speed rather
-    than size, and goes when the application ends.
+    than size. It goes at the end of the enclosing ``temporary_steps``, else of the application.
+    """
+    return _write_step(_STEPS_FOLDER.get(), rows)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that the enclosed block materializes when it ends.
+
+    Yields a function that materializes a result outside the block, so that it stays readable.
     """
+    keep = partial(_write_step, _STEPS_FOLDER.get())
+    folder = new_folder(spark, "steps")
+    token = _STEPS_FOLDER.set(folder)
+    try:
+        yield keep
+    finally:
+        _STEPS_FOLDER.reset(token)
+        discard(spark, folder)
+
+
+def _write_step(parent: str | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    folder = f"{parent}/{uuid.uuid4().hex}" if parent else new_folder(spark, "step")
     rows.write.option("parquet.enable.dictionary", False).parquet(folder)
-    discard_at_exit(spark, folder)
+    if not parent:
+        discard_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

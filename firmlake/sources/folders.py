@@ -56,6 +56,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as an absolute path with the scheme of its file system."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this application made."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def discard_at_exit(spark: SparkSession, folder: str) -> None:
     """Have a scratch folder that this application made removed when the application ends."""
     file_system, path = _locate(spark, folder)
