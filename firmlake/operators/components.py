@@ -2,31 +2,23 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.skew import salted_join
 from firmlake.scratch import materialize
-from firmlake.tasks.links import contract_edges
-
-TASK_EDGES = 500_000
 
 
-def connected_groups(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """For every ``node`` of the (``node``, ``neighbor``) edges, its group's ``least`` node.
 
-    The least node has no row itself. Tasks first contract about ``task_edges`` edges each. What
-    spans tasks is then merged by the large-star and small-star steps of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014), until every group is a star around its least node.
-    Each pass is written to the shared folder, so a lost executor costs only the one under way.
+    The least node has no row itself. Edges are rewired by the large-star and small-star steps of
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), until every group is a
+    star around its least node. Each pass is written to the shared folder, so a lost executor costs
+    only the one under way.
     """
     edges = materialize(_descending(edges))
-    if count := edges.count():
-        shares = edges.repartitionByRange(math.ceil(count / task_edges), "neighbor", "node")
-        edges = materialize(shares.mapInArrow(contract_edges, edges.schema).distinct())
-    while count > task_edges and not _are_stars(edges):
+    while not _are_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.withColumnRenamed("neighbor", "least")
 
