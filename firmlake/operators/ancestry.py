@@ -1,81 +1,40 @@
 """Following parent links to any depth.
 
-``links`` has one row per ``graph`` and ``node``, with the node's ``parent`` or null. It is read
-more than once, so it should be a stored table.
+``links`` has one row per ``node``, with the node's ``parent`` or null. The columns named in ``graph``
+tell separate graphs apart. It is read more than once, so it should be a stored table.
 
-Graphs are counted first. Those of at most ``task_links`` nodes, which is nearly all, take one
-shuffle and are walked inside tasks. Larger ones are never gathered: they take a logarithmic number
-of joins, salted because most paths end at a few top nodes. Each such pass is written to the shared
-folder, so plans stay short and a lost executor costs only the pass under way.
+No graph is ever gathered in a task. A walk takes a logarithmic number of joins, salted because most
+paths end at a few top nodes. Each pass is written to the shared folder, so plans stay short and a
+lost executor costs only the pass under way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from firmlake.operators.pruning import pruning_anti_join, pruning_join
 from firmlake.operators.skew import measure_keys, salted_join
 from firmlake.operators.union import union_all
 from firmlake.scratch import materialize
-from firmlake.tasks.links import Batches, add_roots, list_ancestors
 
-TASK_LINKS = 250_000
 
-
-def with_roots(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def with_roots(links: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
     """Add the parentless node that each node leads to, as ``root``, and the ``hops`` to it.
 
-    Both are null where the chain breaks off or runs into a ring.
+    Both are null where the chain breaks off or runs into a ring. Every pass doubles the distance
+    covered; one that settles no node shows that the rest circle.
     """
-    node_type = links.schema["node"].dataType
-    schema = StructType(list(links.schema)).add("root", node_type).add("hops", "integer")
-    return _walk(links, task_links, add_roots, schema, _roots_by_joins)
-
-
-def find_ancestors(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
-    """One row per node and other node that it reaches: graph, node, ancestor and distance.
-
-    A parent that is no node of the graph ends the chain, and a ring is followed once.
-    """
-    links = links.select("graph", "node", "parent")
-    schema = links.withColumnRenamed("parent", "ancestor").schema.add("distance", "integer")
-    return _walk(links, task_links, list_ancestors, schema, _ancestors_by_joins)
-
-
-def _walk(
-    links: DataFrame,
-    task_links: int,
-    in_task: Callable[[Batches], Batches],
-    schema: StructType,
-    by_joins: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    def in_tasks(small: DataFrame) -> DataFrame:
-        return small.repartition("graph").sortWithinPartitions("graph").mapInArrow(in_task, schema)
-
-    large = links.groupBy("graph").count().where(F.col("count") > task_links).select("graph")
-    if large.isEmpty():
-        return in_tasks(links)
-    large = materialize(large)
-    return in_tasks(pruning_anti_join(links, large, "graph").select(links.columns)).unionByName(
-        by_joins(pruning_join(links, large, "graph"))
-    )
-
-
-def _roots_by_joins(links: DataFrame) -> DataFrame:
-    """Every pass doubles the distance covered; one that settles no node shows the rest circle."""
     at_root = F.col("parent").isNull()
     pointers = links.select(
-        "graph",
+        *graph,
         "node",
         F.coalesce("parent", "node").alias("root"),
         (~at_root).cast("long").alias("hops"),
         at_root.alias("settled"),
     )
-    keys = ["graph", "root"]
+    keys = [*graph, "root"]
     settled, unsettled_before = [], None
     while True:
         pointers = materialize(pointers)
@@ -86,28 +45,32 @@ def _roots_by_joins(links: DataFrame) -> DataFrame:
             break
         unsettled_before = load.rows
         onward = union_all([*settled, unsettled]).selectExpr(
-            "graph", "struct(root, hops, settled) AS onward", "node AS root"
+            *graph, "struct(root, hops, settled) AS onward", "node AS root"
         )
         pointers = salted_join(unsettled, onward, keys, load=load).selectExpr(
-            "graph", "node", "onward.root", "hops + onward.hops AS hops", "onward.settled"
+            *graph, "node", "onward.root", "hops + onward.hops AS hops", "onward.settled"
         )
-    roots = union_all(settled).select("graph", "node", "root", F.col("hops").cast("int"))
-    return links.join(roots, ["graph", "node"], "left")
+    roots = union_all(settled).select(*graph, "node", "root", F.col("hops").cast("int"))
+    return links.join(roots, [*graph, "node"], "left")
+
 
+def find_ancestors(links: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
+    """One row per node and other node that it reaches: the graph, node, ancestor and distance.
 
-def _ancestors_by_joins(links: DataFrame) -> DataFrame:
-    """Given all ancestors up to some distance, those of the farthest give all up to twice that."""
-    nodes = links.select("graph", F.col("node").alias("parent"))
+    A parent that is no node of the graph ends the chain, and a ring is followed once. Given all
+    ancestors up to some distance, those of the farthest give all up to twice that.
+    """
+    nodes = links.select(*graph, F.col("node").alias("parent"))
     paths = materialize(
-        salted_join(links.where("node != parent"), nodes, ["graph", "parent"], "left_semi").select(
-            "graph", "node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance")
+        salted_join(links.where("node != parent"), nodes, [*graph, "parent"], "left_semi").select(
+            *graph, "node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance")
         )
     )
-    keys = ["graph", "via"]
+    keys = [*graph, "via"]
     reach = 1
     while True:
         farthest = paths.where(F.col("distance") == reach).select(
-            "graph", "node", F.col("ancestor").alias("via")
+            *graph, "node", F.col("ancestor").alias("via")
         )
         load = measure_keys(farthest, keys)
         if not load.rows:
@@ -115,11 +78,11 @@ def _ancestors_by_joins(links: DataFrame) -> DataFrame:
         beyond = (
             salted_join(farthest, paths.withColumnRenamed("node", "via"), keys, load=load)
             .where("node != ancestor")
-            .select("graph", "node", "ancestor", (F.col("distance") + reach).alias("distance"))
+            .select(*graph, "node", "ancestor", (F.col("distance") + reach).alias("distance"))
         )
         paths = materialize(
             paths.unionByName(beyond)
-            .groupBy("graph", "node", "ancestor")
+            .groupBy(*graph, "node", "ancestor")
             .agg(F.min("distance").alias("distance"))
         )
         reach *= 2

@@ -33,7 +33,7 @@ def family_ancestor_closure(
     Joining facts to it rolls them up to any level. ``distance`` is 1 for the parent.
     """
     links = _parent_links(Lake(spark, data_dir, lake_dir).staged(TREES))
-    return find_ancestors(links).toDF("global_duns", "duns", "ancestor_duns", "distance")
+    return find_ancestors(links, ["graph"]).toDF("global_duns", "duns", "ancestor_duns", "distance")
 
 
 def family_level_check(
@@ -53,7 +53,7 @@ def family_level_check(
         .when(stated != computed, "wrong_level")
         .otherwise("ok")
     )
-    return with_roots(links).select(
+    return with_roots(links, ["graph"]).select(
         F.col("graph").alias("global_duns"),
         F.col("node").alias("duns"),
         stated.alias("stated_level"),

@@ -51,7 +51,7 @@ def ultimate_owner_resolution(
     # Only the few families that take part in a takeover are walked.
     owners = owned.select(F.col("parent").alias("node")).distinct()
     takeovers = owned.unionByName(independent.join(owners, "node", "left_semi"))
-    resolved = with_roots(materialize(takeovers.withColumn("graph", F.lit("takeovers"))))
+    resolved = with_roots(materialize(takeovers))
     return (
         resolved.where("parent IS NOT NULL")
         .select("node", "parent", "root", "hops")

@@ -1,18 +1,12 @@
 """The graph walks against following the links one by one."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from random import Random
 
-import pyarrow as pa
 import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
-from hypothesis import strategies as st
 
 from firmlake.operators.ancestry import find_ancestors, with_roots
 from firmlake.operators.components import connected_groups
-from firmlake.session import settings
-from firmlake.tasks.links import add_roots, list_ancestors
 from tests.builders import bag
 
 
@@ -41,10 +35,8 @@ def graphs(parents):
 
 @pytest.fixture
 def links(spark, graphs):
-    """The graphs as rows, in Arrow batches so short that many graphs span several."""
     rows = [(name, *link) for name, parents in graphs.items() for link in parents.items()]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        yield spark.createDataFrame(rows, "graph string, node long, parent long")
+    return spark.createDataFrame(rows, "graph string, node long, parent long")
 
 
 def path_from(node, parents):
@@ -54,33 +46,27 @@ def path_from(node, parents):
     return path
 
 
-BOTH_WAYS = pytest.mark.parametrize("limit", [1000, 50], ids=["in tasks", "by joins"])
-
-
-@BOTH_WAYS
-def test_roots(graphs, links, limit):
+def test_roots(graphs, links):
     expected = Counter()
     for name, parents in graphs.items():
         for node, parent in parents.items():
             *steps, end = path_from(node, parents)
             root = (end, len(steps)) if parents[end] is None else (None, None)
             expected[(name, node, parent, *root)] += 1
-    assert bag(with_roots(links, limit)) == expected
+    assert bag(with_roots(links, ["graph"])) == expected
 
 
-@BOTH_WAYS
-def test_ancestors(graphs, links, limit):
+def test_ancestors(graphs, links):
     expected = Counter(
         (name, node, ancestor, distance)
         for name, parents in graphs.items()
         for node in parents
         for distance, ancestor in enumerate(path_from(node, parents)[1:], start=1)
     )
-    assert bag(find_ancestors(links, limit)) == expected
+    assert bag(find_ancestors(links, ["graph"])) == expected
 
 
-@BOTH_WAYS
-def test_connected_groups(spark, limit):
+def test_connected_groups(spark):
     random = Random(2)
     chain = random.sample(range(150), 150)
     edges = [*zip(chain, chain[1:]), (500, 500), (600, 601), (601, 600)]
@@ -90,35 +76,6 @@ def test_connected_groups(spark, limit):
         joined = groups[one] | groups[other]
         groups |= dict.fromkeys(joined, joined)
 
-    found = connected_groups(spark.createDataFrame(edges, "node long, neighbor long"), limit)
+    found = connected_groups(spark.createDataFrame(edges, "node long, neighbor long"))
 
     assert bag(found) == Counter((n, min(group)) for n, group in groups.items() if n != min(group))
-
-
-PARENT_LISTS = st.lists(st.lists(st.none() | st.integers(0, 12), min_size=1, max_size=12))
-
-
-@given(PARENT_LISTS, st.integers(1, 9))
-@hypothesis_settings(deadline=None, database=None)
-def test_walks_in_a_task_hold_for_any_links_and_batch_size(parent_lists, batch_size):
-    graphs = [dict(enumerate(parents)) for parents in parent_lists]
-    rows = [
-        {"graph": graph, "node": node, "parent": parent}
-        for graph, parents in enumerate(graphs)
-        for node, parent in parents.items()
-    ]
-    schema = pa.schema(dict.fromkeys(["graph", "node", "parent"], pa.int64()))
-    batches = pa.Table.from_pylist(rows, schema).to_batches(batch_size)
-    ancestors = defaultdict(list)
-    for batch in list_ancestors(batches):
-        for row in batch.to_pylist():
-            ancestors[row["graph"], row["node"]].append((row["distance"], row["ancestor"]))
-    rooted = [row for batch in add_roots(batches) for row in batch.to_pylist()]
-
-    assert len(rooted) == len(rows)
-    for row in rooted:
-        parents = graphs[row["graph"]]
-        path = path_from(row["node"], parents)
-        root = (path[-1], len(path) - 1) if parents[path[-1]] is None else (None, None)
-        assert (row["root"], row["hops"]) == root
-        assert ancestors[row["graph"], row["node"]] == list(enumerate(path))[1:]
