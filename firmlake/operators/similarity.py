@@ -13,11 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import salted_join, shuffle_partitions
 from firmlake.operators.union import union_all
 from firmlake.scratch import materialize
 
 COMPARISONS_PER_TEXT = 50
+# Pairs are made in tiles of about this many rows by this many.
+TILE_ROWS = 500
 
 
 def near_pairs(
@@ -26,16 +28,29 @@ def near_pairs(
     """All pairs of rows with equal ``keys`` whose texts are at most ``max_edits`` apart.
 
     Returns the keys, ``{identifier}_a`` < ``{identifier}_b`` and ``edits``, the Levenshtein
-    distance over code points. Equal texts are searched for once, however many rows hold them.
+    distance over code points. Equal texts are searched for once, however many rows hold them. Their
+    holders are cut into slices on both sides, and the tiles of two slices are dealt to the tasks, so
+    the pairs of one crowded text are spread as evenly as any others.
     """
     holders = _holders(rows, keys, identifier, text)
-    texts = holders.groupBy(*keys, "text").count()
+    texts = materialize(holders.groupBy(*keys, "text").count())
     equal = texts.where("count > 1").selectExpr(*keys, "text", "text AS other_text", "0 AS edits")
     near_texts = _near_texts(texts.drop("count"), keys, max_edits).unionByName(equal)
-    halves = materialize(salted_join(holders, near_texts, [*keys, "text"]))
-    others = holders.withColumnsRenamed({"id": "other_id", "text": "other_text"})
+    slices = materialize(
+        salted_join(holders, texts, [*keys, "text"])
+        .withColumn("part", F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / TILE_ROWS)))
+        .groupBy(*keys, "text", "part")
+        .agg(F.collect_list("id").alias("ids"))
+    )
+    others = slices.toDF(*keys, "other_text", "other_part", "other_ids")
     return (
-        salted_join(halves, others, [*keys, "other_text"])
+        near_texts.join(slices.drop("ids"), [*keys, "text"])
+        .join(others.drop("other_ids"), [*keys, "other_text"])
+        .join(slices, [*keys, "text", "part"])
+        .join(others, [*keys, "other_text", "other_part"])
+        .repartition(shuffle_partitions(rows), *keys, "text", "part", "other_text", "other_part")
+        .withColumn("id", F.explode("ids"))
+        .withColumn("other_id", F.explode("other_ids"))
         .where("edits > 0 OR id < other_id")
         .select(
             F.least("id", "other_id").alias(f"{identifier}_a"),
@@ -105,10 +120,12 @@ def candidate_pairs(
     pairs = []
     while True:
         entries = _split_blocks(entries, max_edits)
-        blocks = entries.groupBy("block").agg(F.when(paired, crowded).alias("crowded")).dropna()
-        entries = materialize(salted_join(entries, blocks, ["block"]))
+        blocks = entries.groupBy("block").agg(
+            F.when(paired, crowded).alias("crowded"), F.ceil(own / TILE_ROWS).alias("parts")
+        )
+        entries = materialize(salted_join(entries, blocks.dropna(), ["block"]))
         pairs.append(_pair_up(entries.where(~F.col("crowded")), keys))
-        entries = entries.where("crowded").drop("crowded")
+        entries = entries.where("crowded").drop("crowded", "parts")
         if entries.isEmpty():
             return union_all(pairs)
 
@@ -141,8 +158,12 @@ def _split_blocks(entries: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _pair_up(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A block too short to be split further is still paired in parts, each by another task."""
     text, other_text = F.col("text"), F.col("other_text")
-    own = entries.where(F.col("gap").isNull()).select("block", *keys, text)
-    partners = entries.dropna(subset="gap").select("block", *keys, text.alias("other_text"))
+    own = entries.where(F.col("gap").isNull()).select(
+        "block", *keys, text, F.pmod(F.xxhash64(text), "parts").alias("part")
+    )
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    partners = entries.dropna(subset="gap").select("block", *keys, text.alias("other_text"), every_part)
     one_way = (F.length(text) < F.length(other_text)) | (text < other_text)
-    return own.join(partners, ["block", *keys]).where(one_way).drop("block")
+    return own.join(partners, ["block", "part", *keys]).where(one_way).drop("block", "part")

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.hashing import slice_number
 
-# Keys are counted in stripes with a sketch each, so that many tasks share the merging.
-_STRIPES = 64
+# Keys are counted in stripes with a sketch each, so that many tasks share the merging. There are
+# enough stripes for every key that could overfill a partition to be tracked.
+_MIN_STRIPES = 64
+_PARTITIONS_PER_STRIPE = 8
 _TRACKED_KEYS_PER_STRIPE = 375
-_HOT_KEYS_PER_STRIPE = 16
 _MIN_ROWS_PER_SLICE = 10_000
 
 
@@ -37,20 +38,24 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def measure_keys(rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
+def measure_keys(
+    rows: DataFrame, keys: Sequence[str], min_slice_rows: int = _MIN_ROWS_PER_SLICE
+) -> KeyLoad:
     """Find the keys that would overfill a shuffle partition.
 
     One pass over the key columns that shuffles only sketches and collects one row per stripe.
     """
-    frequent = f"approx_top_k(key_hash, {_HOT_KEYS_PER_STRIPE}, {_TRACKED_KEYS_PER_STRIPE})"
+    partitions, tracked = shuffle_partitions(rows), _TRACKED_KEYS_PER_STRIPE
+    counts = F.expr(f"approx_top_k(key_hash, {tracked}, {tracked})")
+    frequent = F.filter(counts, lambda key: key["count"] > min_slice_rows)
     stripes = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .groupBy(F.pmod("key_hash", F.lit(_STRIPES)))
-        .agg(F.count("*").alias("rows"), F.expr(frequent).alias("frequent"))
+        .groupBy(F.pmod("key_hash", F.lit(max(_MIN_STRIPES, partitions // _PARTITIONS_PER_STRIPE))))
+        .agg(F.count("*").alias("rows"), frequent.alias("frequent"))
         .collect()
     )
     total = sum(stripe.rows for stripe in stripes)
-    slice_rows = max(total / shuffle_partitions(rows) / 2, _MIN_ROWS_PER_SLICE)
+    slice_rows = max(total / partitions / 2, min_slice_rows)
     slices = {
         key_hash: math.ceil(count / slice_rows)
         for stripe in stripes

@@ -7,6 +7,7 @@ from random import Random
 from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake.operators.similarity import candidate_pairs, near_pairs
 from tests.builders import bag
@@ -56,3 +57,15 @@ def test_texts_that_share_most_of_their_words_are_not_all_compared(spark):
     brands = {"".join(random.choices(ascii_lowercase, k=8)) for _ in range(3000)}
     rows = spark.createDataFrame([(f"acmeholding{brand}ltd",) for brand in brands], "text string")
     assert candidate_pairs(rows, [], 2).count() < len(brands) ** 2 / 20
+
+
+def test_the_pairs_of_one_crowded_name_are_spread_over_the_tasks(spark):
+    namesakes = spark.range(4000).select("id", F.lit("x").alias("place"), F.lit("acme").alias("name"))
+    pairs = near_pairs(namesakes, ["place"], "id", "name", 2)
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 * 3999 // 2 and max(sizes) < sum(sizes) / 3
+
+
+def test_a_crowd_of_short_texts_is_paired_in_parts(spark):
+    texts = spark.createDataFrame([(chr(0x4E00 + n),) for n in range(1200)], "text string")
+    assert candidate_pairs(texts, [], 1).distinct().count() == 1200 * 1199 // 2
