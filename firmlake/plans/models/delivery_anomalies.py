@@ -1,7 +1,8 @@
 """Flagging deliveries that depart from their sender's habits.
 
-A delivery is judged by its sender's preceding deliveries, as it could be on arrival. Where those
-are few, the norms of the whole feed fill in. Scores are in standard deviations.
+A delivery is judged as it could be on the day of its arrival: by all deliveries of its sender that
+arrived before it. Where those are few, the feed's norms of all earlier days fill in. Scores are in
+standard deviations.
 """
 
 from __future__ import annotations
@@ -9,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import measure_keys, salted_join
+from firmlake.operators.skew import salted_join
 from firmlake.plans.quality.deliveries import SENDER, delivery_volumes
 from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
 
-HISTORY_DELIVERIES = 30
 MIN_HISTORY = 3
 
 # A sender's share of invalid documents starts at its feed's, with the weight of this many.
@@ -25,19 +25,13 @@ _MIN_LAG_SPREAD = 1.0
 # A day is an incident if its invalid share is this many times the usual one, with this score.
 _INCIDENT_RISE = 2
 _INCIDENT_SCORE = 4
-# Turns a median absolute deviation into the standard deviation of a normal distribution.
-_MAD_TO_SIGMA = 1.4826
+# The interquartile range of a normal distribution, in standard deviations.
+_QUARTILE_RANGE = 1.349
 
 
-def _median(values: Column) -> Column:
-    ordered, last = F.sort_array(values), F.array_size(values) - 1
-    middles = [F.get(ordered, to_index(last / 2).cast("int")) for to_index in (F.floor, F.ceil)]
-    return (middles[0] + middles[1]) / 2
-
-
-def _spread(values: str, center: Column) -> Column:
+def _spread(quartiles: str) -> Column:
     """A standard deviation that past outliers do not inflate."""
-    return _median(F.transform(values, lambda value: F.abs(value - center))) * _MAD_TO_SIGMA
+    return (F.col(quartiles)[2] - F.col(quartiles)[0]) / _QUARTILE_RANGE
 
 
 def _surprise(observed: Column, expected: Column) -> Column:
@@ -59,43 +53,49 @@ def _count_score(count: Column, usual: Column, relative_spread: Column) -> Colum
 
 
 def _with_feed_norms(deliveries: DataFrame) -> DataFrame:
-    """Add what is usual for the feed, and whether the delivery's day ``is_incident``.
+    """Add what was usual for the feed before the day of ``arrival``, and if that ``is_incident``.
 
     An incident is a day on which the feed's senders as a whole lack fields far more often than
     usual. Every delivery has the same weight in that, so one large sender does not make one.
     """
-    share = F.col("invalid") / F.col("documents")
-    norms = deliveries.groupBy("feed").agg(
-        ((F.sum(share) + 1) / (F.count("*") + 2)).alias("feed_invalid_share"),
-        F.median("lag_days").alias("feed_lag_days"),
+    share, day = F.col("invalid") / F.col("documents"), ["feed", "arrival"]
+    lags = deliveries.groupBy(*day, "lag_days").agg(F.sum(share).alias("shares"), F.count("*").alias("n"))
+    # These windows see one row per day and lag.
+    by_day = Window.partitionBy("feed").orderBy("arrival")
+    before, that_day = by_day.rangeBetween(Window.unboundedPreceding, -1), by_day.rangeBetween(0, 0)
+    usual = (F.zeroifnull(F.sum("shares").over(before)) + 1) / (F.zeroifnull(F.sum("n").over(before)) + 2)
+    shares, count = F.sum("shares").over(that_day), F.sum("n").over(that_day)
+    is_unlikely = _share_score(shares, count, usual) > _INCIDENT_SCORE
+    norms = lags.select(
+        *day,
+        usual.alias("feed_invalid_share"),
+        F.percentile("lag_days", 0.5, F.col("n")).over(before).alias("feed_lag_days"),
+        (is_unlikely & (shares / count > _INCIDENT_RISE * usual)).alias("is_incident"),
     )
-    # The norms are one row per feed.
-    judged = deliveries.join(F.broadcast(norms), "feed")
-    usual = F.max("feed_invalid_share")
-    is_unlikely = _share_score(F.sum(share), F.count("*"), usual) > _INCIDENT_SCORE
-    is_incident = is_unlikely & (F.avg(share) > _INCIDENT_RISE * usual)
-    day = ["feed", "day"]
-    days = judged.groupBy(*day).agg(is_incident.alias("is_incident"))
-    return salted_join(judged, days, day, load=measure_keys(deliveries, day))
+    return salted_join(deliveries, norms.dropDuplicates(day), day)
 
 
 def _with_habits(deliveries: DataFrame) -> DataFrame:
     """Add what was usual for the sender before each delivery."""
-    recent = Window.partitionBy(*SENDER).orderBy("day").rowsBetween(-HISTORY_DELIVERIES, -1)
+    by_arrival = Window.partitionBy(*SENDER).orderBy("loaded_at", "ref_date")
+    earlier = by_arrival.rowsBetween(Window.unboundedPreceding, -1)
+
+    def quartiles(values: Column) -> Column:
+        is_known = F.count(values).over(earlier) >= MIN_HISTORY
+        return F.when(is_known, F.percentile(values, [0.25, 0.5, 0.75]).over(earlier))
+
     prior_invalid = F.col("feed_invalid_share") * _PRIOR_DOCUMENTS
-    is_known = F.col("history") >= MIN_HISTORY
     past = {
-        "history": F.count("*").over(recent),
-        "past_volumes": F.collect_list(F.log("documents")).over(recent),
-        "past_lags": F.collect_list("lag_days").over(recent),
-        "past_documents": F.zeroifnull(F.sum("documents").over(recent)) + _PRIOR_DOCUMENTS,
-        "past_invalid": F.zeroifnull(F.sum("invalid").over(recent)) + prior_invalid,
+        "history": F.count("*").over(earlier),
+        "past_volumes": quartiles(F.log("documents")),
+        "past_lags": quartiles(F.col("lag_days")),
+        "past_documents": F.zeroifnull(F.sum("documents").over(earlier)) + _PRIOR_DOCUMENTS,
+        "past_invalid": F.zeroifnull(F.sum("invalid").over(earlier)) + prior_invalid,
     }
-    own_lag = F.when(is_known, _median(F.col("past_lags")))
     usual = {
-        "usual_documents": F.when(is_known, F.exp(_median(F.col("past_volumes")))),
+        "usual_documents": F.exp(F.col("past_volumes")[1]),
         "usual_invalid_share": F.col("past_invalid") / F.col("past_documents"),
-        "usual_lag_days": F.coalesce(own_lag, "feed_lag_days"),
+        "usual_lag_days": F.coalesce(F.col("past_lags")[1], "feed_lag_days"),
     }
     return deliveries.withColumns(past).withColumns(usual)
 
@@ -109,18 +109,19 @@ def delivery_anomaly_detection(
     much in size for the feed to stand in. Returns one row per feed, sender and date with what was
     seen and what was usual, the three scores, and the ``reasons`` if it ``is_anomaly``. A delivery
     too small to stand out alone is still flagged, as feed_incident, if it lacks fields on a day on
-    which many senders do.
+    which many senders do. One whose date is no real day is always flagged, as bad_date: such text
+    may sort last and then overrides all newer data.
     """
     documents, usual, usual_lag = map(F.col, ("documents", "usual_documents", "usual_lag_days"))
-    volume_spread = F.greatest(_spread("past_volumes", F.log(usual)), F.lit(_MIN_VOLUME_SPREAD))
-    own_lag_spread = F.when(F.col("history") >= MIN_HISTORY, _spread("past_lags", usual_lag))
+    volume_spread = F.greatest(_spread("past_volumes"), F.lit(_MIN_VOLUME_SPREAD))
     scores = {
         "volume_score": _count_score(documents, usual, F.col("volume_spread")),
         "invalid_score": _share_score(F.col("invalid"), documents, F.col("usual_invalid_share")),
         "lag_score": (F.col("lag_days") - usual_lag)
-        / F.greatest(own_lag_spread, F.lit(_MIN_LAG_SPREAD)),
+        / F.greatest(_spread("past_lags"), F.lit(_MIN_LAG_SPREAD)),
     }
     departures = {
+        "bad_date": F.col("day").isNull(),
         "volume_spike": F.col("volume_score") > threshold,
         "volume_drop": F.col("volume_score") < -threshold,
         "incomplete": F.col("invalid_score") > threshold,
@@ -129,7 +130,8 @@ def delivery_anomaly_detection(
         "early": F.col("lag_score") < -threshold,
     }
     reasons = F.concat_ws(",", *[F.when(departs, name) for name, departs in departures.items()])
-    deliveries = materialize(delivery_volumes(Lake(spark, data_dir, lake_dir)))
+    deliveries = delivery_volumes(Lake(spark, data_dir, lake_dir))
+    deliveries = materialize(deliveries.withColumn("arrival", F.expr("unix_date(date(loaded_at))")))
     return (
         _with_habits(_with_feed_norms(deliveries))
         .withColumn("volume_spread", volume_spread)

@@ -1,49 +1,76 @@
-"""Predicting a company's industry group, the first two characters of its primary code."""
+"""Predicting a company's industry group, the first two characters of its primary code.
+
+The model is multinomial naive Bayes. Its counts are a table and companies are scored by a join, so
+it keeps every word, however many there are.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.feeds import COMPANIES
 from firmlake.functions.paths import field_sql
 from firmlake.functions.text import words
+from firmlake.operators.skew import salted_join
 from firmlake.plans.companies.documents import current_companies
 from firmlake.plans.models.splits import TRAIN, split_of
-from firmlake.scratch import materialize
+from firmlake.scratch import materialize, materialize_measuring
 from firmlake.sources.lake import Lake
 
 _TEXT_PATHS = ("primaryName", "registeredName", "tradeStyleNames.name", "summary")
-# The model has one weight per group and trait, so this bounds its size.
-_MAX_TRAITS = 1 << 16
-# Rarer traits are mostly a company's own brand, which says nothing about others.
-_MIN_COMPANIES_PER_TRAIT = 3
+_SMOOTHING = 0.5
+# Every company has this trait, so its row of the model lists all groups with their priors.
+_ANY = "any:"
 
 
 def _traits(text: Column, legal_form: Column) -> Column:
     """The words of a company's texts, and its legal form. Never empty."""
     form = F.concat_ws(":", F.lit("form"), legal_form)
-    return F.array_union(words(text), F.array(form, F.lit("any:")))
+    return F.array_union(words(text), F.array(form, F.lit(_ANY)))
+
+
+def _learn(examples: DataFrame) -> DataFrame:
+    """Per trait, its ``weights``: what it adds to the log likelihood of each group that has it.
+
+    ``gain`` is counted from what an unseen trait would add, which is the group's ``per_trait``.
+    """
+    counts, found = materialize_measuring(
+        examples.select(F.explode("traits").alias("trait"), F.col("known_group").alias("group"))
+        .groupBy("trait", "group")
+        .count()
+        .groupBy("trait")
+        .agg(F.collect_list(F.struct("group", "count")).alias("counts")),
+        traits=F.count("*"),
+    )
+    by_group, is_any = counts.select("trait", F.inline("counts")), F.col("trait") == _ANY
+    priors = by_group.groupBy("group").agg(
+        F.lit(_ANY).alias("trait"),
+        F.log(F.sum(F.when(is_any, F.col("count")))).alias("gain"),
+        F.log(_SMOOTHING / (F.sum("count") + _SMOOTHING * found["traits"])).alias("per_trait"),
+    )
+    gains = by_group.where(~is_any).select(
+        "group", "trait", F.log1p(F.col("count") / _SMOOTHING), F.lit(0.0)
+    )
+    weight = F.struct("group", "gain", "per_trait")
+    return priors.union(gains).groupBy("trait").agg(F.collect_list(weight).alias("weights"))
 
 
 def _predict(companies: DataFrame) -> DataFrame:
-    examples = companies.where(F.col("split") == TRAIN)
-    example_count = examples.count()
-    if not example_count:
-        return companies.withColumn("predicted_group", F.lit(None).cast("string"))
-    groups = StringIndexer(inputCol="known_group", outputCol="label").fit(examples)
-    vectorizer = CountVectorizer(
-        inputCol="traits",
-        outputCol="features",
-        vocabSize=_MAX_TRAITS,
-        minDF=min(_MIN_COMPANIES_PER_TRAIT, example_count),
+    model = _learn(companies.where(F.col("split") == TRAIN))
+    known_traits = F.count("*").over(Window.partitionBy("duns")) - 1
+    # Rounded, so that the order of summing cannot decide a tie.
+    surprise = -F.round(F.sum(F.col("gain") + F.col("per_trait") * F.col("known_traits")), 9)
+    predictions = (
+        salted_join(companies.select("duns", F.explode("traits").alias("trait")), model, ["trait"])
+        .withColumn("known_traits", known_traits)
+        .select("duns", "known_traits", F.inline("weights"))
+        .groupBy("duns", "group")
+        .agg(surprise.alias("surprise"))
+        .groupBy("duns")
+        .agg(F.min(F.struct("surprise", "group"))["group"].alias("predicted_group"))
     )
-    model = Pipeline(stages=[vectorizer, NaiveBayes(smoothing=0.5)]).fit(groups.transform(examples))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=groups.labels)
-    return naming.transform(model.transform(companies))
+    return companies.join(predictions, "duns", "left")
 
 
 def industry_group_prediction(

@@ -1,47 +1,42 @@
 """Linking family members to company records by name, address, founding date and industry.
 
-A company is a candidate for a member if it is the only one that agrees with the member on one of
-several combinations of fields. Companies that share a short combination are told apart by a longer
-one, up to the whole profile. So the search needs no comparison of all companies at an address or
-under a name, however many there are.
+A member's candidates are all companies in its *blocks*: those that agree with it on a name, on the
+street, or on three common fields. A crowded block is refined by each further field, again and again.
+So a company is passed over only where a whole crowd agrees with the member on every field that it
+does, and there is no comparison of all companies at an address or under a name.
 
 A logistic regression then learns from the numbered members how much each agreement counts.
 """
 
 from __future__ import annotations
 
-from itertools import product
-
-import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.feeds import COMPANIES, TREES
 from firmlake.functions.text import core_name, plain_text
 from firmlake.operators.skew import salted_join
+from firmlake.operators.union import union_all
 from firmlake.operators.validation import valid_documents
 from firmlake.parallel import together
 from firmlake.plans.companies.documents import current_companies
 from firmlake.plans.families.trees import current_trees
 from firmlake.plans.models.splits import TRAIN, split_of
-from firmlake.scratch import materialize
+from firmlake.scratch import materialize, materialize_measuring
 from firmlake.sources.lake import Lake
 
 _MEMBER = ["tree_staged_id", "member_no"]
-_TELLING_FIELDS = ("core_name", "street")
+_TELLING_FIELDS = ("full_name", "core_name", "street")
 _COMMON_FIELDS = ("postal_code", "founded", "industry")
-_COMPARED_FIELDS = ("full_name", *_TELLING_FIELDS, *_COMMON_FIELDS, "country")
-_COMBINATIONS = (
-    *[(field,) for field in ("full_name", *_TELLING_FIELDS)],
-    *product(_TELLING_FIELDS, _COMMON_FIELDS),
-    _TELLING_FIELDS,
-    _COMMON_FIELDS,
-    (*_TELLING_FIELDS, *_COMMON_FIELDS),
-    _COMPARED_FIELDS,
-)
+_COMPARED_FIELDS = (*_TELLING_FIELDS, *_COMMON_FIELDS, "country")
+_FIRST_BLOCKS = (*[(field,) for field in _TELLING_FIELDS], _COMMON_FIELDS)
+# The two ends of a name refine a crowd in which the right company's name is misspelled.
+_NAME_ENDS = ("left({}.core_name, 4)", "right({}.core_name, 4)")
+_CROWD = 12
 _MISSPELLING_EDITS = 2
 _WEIGHT_PENALTY = 0.1
-_NEWTON_STEPS = 50
 
 
 def _profile(record: str, founded: str) -> Column:
@@ -93,26 +88,52 @@ def _members(staged: DataFrame) -> DataFrame:
     return _in_plain_text(members, "member")
 
 
-def _keyed(rows: DataFrame, identity: list[str], profile: str) -> DataFrame:
-    """One ``key`` per combination of fields that a row's profile has values for."""
+def _first_blocks(rows: DataFrame, identity: list[str], profile: str) -> DataFrame:
+    """One row per first block: its ``key``, and the hashes of the ``further`` fields."""
+    values = [*(f"{profile}.{field}" for field in _COMPARED_FIELDS), *_NAME_ENDS]
     hashes = [
-        f"nvl2({profile}.{field}, xxhash64('{field}', {profile}.{field}), NULL) AS {field}"
-        for field in _COMPARED_FIELDS
+        f"nvl2({value}, xxhash64({number}, {value}), NULL)".replace("{}", profile)
+        for number, value in enumerate(values)
+    ]
+    blocks = [
+        F.struct(
+            F.expr(" ^ ".join(f"hashes[{number}]" for number in numbers)).alias("key"),
+            F.array_compact(F.slice("hashes", max(numbers) + 2, len(hashes))).alias("further"),
+        )
+        for numbers in ([*map(_COMPARED_FIELDS.index, fields)] for fields in _FIRST_BLOCKS)
     ]
-    keys = ", ".join(" ^ ".join(fields) for fields in _COMBINATIONS)
-    hashed = rows.selectExpr(*identity, *hashes)
-    return hashed.selectExpr(*identity, f"explode(array({keys})) AS key").dropna()
+    hashed = rows.select(*identity, F.array(*map(F.expr, hashes)).alias("hashes"))
+    return hashed.select(*identity, F.inline(F.array(*blocks))).dropna(subset="key")
+
+
+def _refined(entries: DataFrame) -> DataFrame:
+    """One row per further field. Only later fields may follow it, so no block comes twice."""
+    later = F.slice("further", F.col("position") + 2, F.array_size("further"))
+    return (
+        entries.select("*", F.posexplode("further").alias("position", "hash"))
+        .withColumns({"key": F.expr("key ^ hash"), "further": later})
+        .drop("position", "hash", "holders")
+    )
 
 
 def _candidates(members: DataFrame, companies: DataFrame) -> DataFrame:
-    identifying = (
-        _keyed(companies, ["duns"], "company")
-        .groupBy("key")
-        .agg(F.count("*").alias("holders"), F.min("duns").alias("duns"))
-        .where("holders = 1")
+    entries = _first_blocks(companies, ["duns"], "company").unionByName(
+        _first_blocks(members, _MEMBER, "member"), allowMissingColumns=True
     )
-    found = salted_join(_keyed(members, _MEMBER, "member"), identifying, ["key"])
-    links = materialize(found.select(*_MEMBER, "duns").distinct())
+    is_crowded, settled = F.col("holders") > _CROWD, []
+    while True:
+        blocks = entries.groupBy("key").agg(F.count("duns").alias("holders"), F.count("member_no"))
+        shared = blocks.toDF("key", "holders", "seekers").where("holders > 0 AND seekers > 0")
+        entries, found = materialize_measuring(
+            salted_join(entries, shared.drop("seekers"), ["key"]), crowded=F.count_if(is_crowded)
+        )
+        settled.append(entries.where(~is_crowded))
+        if not found["crowded"]:
+            break
+        entries = _refined(entries.where(is_crowded))
+    entries = union_all(settled)
+    seekers, holders = (entries.select("key", *ids).dropna() for ids in (_MEMBER, ["duns"]))
+    links = materialize(seekers.join(holders, "key").drop("key").distinct())
     return salted_join(links, companies, ["duns"]).join(members, _MEMBER)
 
 
@@ -128,26 +149,30 @@ def _signals() -> tuple[list[str], list[str]]:
 
 
 def _learn_log_odds(examples: DataFrame, for_count: int, against_count: int) -> Column:
-    """Fit the regression by Newton's method.
+    """Fit the regression to the patterns of evidence, each weighted by its number of examples.
 
-    Spark counts the examples per pattern of evidence. Whatever the data, there are fewer than
-    20,000 such counts, and they are all that the fit needs.
+    Whatever the data, there are fewer than 20,000 such patterns, so one task holds them.
     """
-    patterns = examples.groupBy("evidence", F.expr("duns = known_duns")).count().collect()
+    patterns = examples.groupBy("evidence", F.expr("duns = known_duns")).count()
     # The prior: full agreement is a match and full disagreement is none. It alone decides when
     # there is nothing to learn from.
-    prior = [([same] * for_count + [not same] * against_count, same, 1) for same in (False, True)]
-    evidence, labels, counts = map(np.array, zip(*sorted([*patterns, *prior])))
-    features = np.column_stack([np.ones(len(evidence)), evidence])
-    weights = np.zeros(features.shape[1])
-    penalty = _WEIGHT_PENALTY * np.eye(len(weights))
-    for _ in range(_NEWTON_STEPS):
-        chances = 1 / (1 + np.exp(-features @ weights))
-        slope = features.T @ (counts * (labels - chances)) - penalty @ weights
-        curvature = (features.T * counts * chances * (1 - chances)) @ features + penalty
-        step = np.linalg.solve(curvature, slope)
-        weights += step / max(1, np.abs(step).max())
-    intercept, *gains = weights.tolist()
+    same = F.col("id") == 1
+    evidence = F.concat(F.array_repeat(same, for_count), F.array_repeat(~same, against_count))
+    weighted, found = materialize_measuring(
+        patterns.union(examples.sparkSession.range(2).select(evidence, same, F.lit(1)))
+        .toDF("evidence", "label", "weight")
+        .repartition(1)
+        .sortWithinPartitions("evidence", "label", "weight"),
+        examples=F.sum("weight"),
+    )
+    features = array_to_vector(F.col("evidence").cast("array<double>")).alias("features")
+    model = LogisticRegression(
+        weightCol="weight",
+        regParam=_WEIGHT_PENALTY / found["examples"],
+        standardization=False,
+        tol=1e-4,
+    ).fit(weighted.select(features, F.col("label").cast("double"), "weight"))
+    intercept, gains = model.intercept, model.coefficients.toArray().tolist()
     terms = [f"if(evidence[{index}], {gain:e}, 0)" for index, gain in enumerate(gains)]
     return F.expr(" + ".join([f"{intercept:e}", *terms]))
 

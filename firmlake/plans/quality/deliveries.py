@@ -1,4 +1,4 @@
-"""Deliveries: what one sender sent in one feed for one real date."""
+"""Deliveries: what one sender sent in one feed for one date."""
 
 from __future__ import annotations
 
@@ -15,11 +15,9 @@ SENDER = ["feed", "company_name"]
 
 
 def with_lag(deliveries: DataFrame) -> DataFrame:
-    """The deliveries whose ``ref_date`` is a real ``day``, with ``lag_days`` to ``loaded_at``."""
-    return (
-        deliveries.withColumn("day", compact_date(F.col("ref_date")))
-        .where(F.col("day").isNotNull())
-        .withColumn("lag_days", F.datediff(F.col("loaded_at").cast("date"), "day"))
+    """Add the ``day`` of ``ref_date`` and ``lag_days`` to ``loaded_at``; null if it is no day."""
+    return deliveries.withColumn("day", compact_date(F.col("ref_date"))).withColumn(
+        "lag_days", F.datediff(F.col("loaded_at").cast("date"), "day")
     )
 
 
@@ -60,7 +58,7 @@ def delivery_timeliness(
         .provenance()
         .groupBy(*SENDER, "ref_date")
         .agg(F.min("load_timestamp").alias("loaded_at"))
-    )
+    ).dropna(subset="day")
     previous_day = F.lag("day").over(Window.partitionBy(*SENDER).orderBy("day"))
     return (
         deliveries.withColumn("gap_days", F.datediff("day", previous_day))

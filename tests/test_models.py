@@ -8,7 +8,7 @@ from firmlake import plans
 from firmlake.feeds import COMPANIES
 from firmlake.plans.companies.documents import current_companies
 from firmlake.sources.lake import Lake
-from tests.builders import address, bag, company, run, staged, tree
+from tests.builders import address, bag, company, run, staged, tree, write_tables
 
 
 def test_industry_groups_beat_the_commonest_group_on_held_out_companies(spark, sample_dir):
@@ -82,6 +82,43 @@ def test_members_are_matched_by_traits_and_never_by_number(lake_of):
     }
 
 
+def test_namesakes_are_told_apart_in_small_blocks_and_in_crowds(lake_of):
+    def record(duns, name, country):
+        return company(duns, primaryName=name, primaryAddress=address(postal_code=None, country=country))
+
+    firms = [record(f"pair{n}", "Pair Ltd", f"Land {n}") for n in range(2)]
+    firms += [record(f"crowd{n}", "Crowd Ltd", f"Land {n}") for n in range(60)]
+    members = [record(None, "Pair Ltd", "Land 1"), record(None, "CROWD", "Land 41")]
+    lake = lake_of(ods_datablocks_raw=[*map(staged, firms)], ods_familytree_raw=[staged(tree("A", *members))])
+
+    matches = bag(run(plans.member_company_matching, lake), "member_no", "matched_duns")
+
+    assert set(matches) == {(1, "pair1"), (2, "crowd41")}
+
+
+def test_a_word_seen_once_still_counts(lake_of):
+    def firm(duns, name, code):
+        return staged(company(duns, primaryName=name, primaryIndustryCode={"usSicV4": code}))
+
+    known = [firm(f"{n}5", f"word{n}", f"{n}0") for n in range(10, 20)]
+    lake = lake_of(ods_datablocks_raw=[*known, firm("new", "word17", None)])
+    predicted = run(plans.industry_group_prediction, lake).where("duns = 'new'")
+    assert bag(predicted, "predicted_group") == {"17": 1}
+
+
+def test_a_delivery_is_judged_by_its_whole_past_and_not_by_its_future(spark, tmp_path):
+    def deliveries(days, duns):
+        dates = [datetime(2026, 1, 1) + timedelta(day) for day in days]
+        return [staged(company(duns), f"{date:%Y%m%d}", date + timedelta(1)) for date in dates]
+
+    past, future = deliveries(range(50), "1"), deliveries(range(50, 99), None)
+    then, now = (
+        bag(plans.delivery_anomaly_detection(spark, write_tables(tmp_path / name, ods_datablocks_raw=rows)))
+        for name, rows in [("then", past), ("now", past + future)]
+    )
+    assert then <= now and max(history for _, _, _, history, *_ in now) == 98
+
+
 def test_planted_departures_are_flagged_and_habits_are_not(lake_of):
     random = Random(6)
     habits = {
@@ -109,7 +146,8 @@ def test_planted_departures_are_flagged_and_habits_are_not(lake_of):
 
     result = run(plans.delivery_anomaly_detection, lake)
 
-    assert result.count() == 100
+    assert result.count() == 101
+    assert bag(result.where("ref_date = 'no date'"), "reasons") == {"bad_date": 1}
     flagged = result.where("is_anomaly AND history >= 3")
     assert set(bag(flagged, "company_name", "ref_date", "reasons")) == {
         (sender, f"202601{day}", reason) for (sender, day), (_, reason) in planted.items()
