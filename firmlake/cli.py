@@ -11,10 +11,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from firmlake import plans, session, streaming
+from firmlake.sources.loads import FOLDER_SETTING
 
 _SHARED_OPTIONS = {
     "shards": "most files per table and date",
     "rule_set": "use this set of mandatory_rules, and whitelist_rules, for the built-in rules",
+    "upload_dir": "folder of the waiting files",
+    "processed_dir": "folder that logged files are moved to",
     "increments": "steps in which the backlog is merged",
     "since": "UTC load time from which rows are merged",
 }
@@ -43,6 +46,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data-dir", required=True, help="folder of uploads and given tables")
         command.add_argument("--lake-dir", required=True, help="folder that the jobs write to")
         command.add_argument("--output", help="new folder for the result; without it, it is shown")
+        command.add_argument(
+            "--folder",
+            action="append",
+            default=[],
+            metavar="NAME=PATH",
+            help="where a table, or uploads or processed, lies; may be repeated",
+        )
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[3:]:
             kind = hints[parameter.name]
@@ -62,7 +72,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("firmlake").setLevel(logging.INFO)
     spark = session.builder(f"firmlake {name}").getOrCreate()
-    result = jobs()[name](spark, **options)
+    places = (place.partition("=") for place in options.pop("folder"))
+    with session.settings(spark, {FOLDER_SETTING + area: path for area, _, path in places}):
+        result = jobs()[name](spark, **options)
     if output:
         result.write.parquet(output)
     else:

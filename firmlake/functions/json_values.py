@@ -9,6 +9,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# VARIANT holds an integer of up to 38 digits and a fraction such as 1.0 alike, as a whole decimal.
+_LONG_FRACTION = r"-?[0-9]{19,}+\.[0-9]++(?![eE])"
+_HUGE_INTEGER = r"-?[1-9][0-9]{38,}+(?![.eE]|\s*+:)"
+
+
+def parse_document(text: Column, huge_integer: str = '"$2"') -> Column:
+    """JSON text as a VARIANT in which integers and fractions stay apart; null if it is none.
+
+    Long fractions are marked as floating-point. An integer that no VARIANT can hold becomes the
+    string of its digits, or else ``huge_integer``.
+    """
+
+    def with_numbers(text: Column, number: str, replacement: str) -> Column:
+        other_tokens = rf'(?:{JSON_STRING}|(?!{number})(?:-?[0-9][-+.0-9eE]*+|[^"]))*+'
+        return F.regexp_replace(text, rf"\G({other_tokens})({number})", f"$1 {replacement}")
+
+    marked = with_numbers(with_numbers(text, _LONG_FRACTION, "$2e0"), _HUGE_INTEGER, huge_integer)
+    return F.try_parse_json(F.when(text.rlike("[0-9]{19}"), marked).otherwise(text))
+
 
 def is_object(value: Column) -> Column:
     """Whether the value is a JSON object. Does not look at what the object holds."""
@@ -28,13 +49,24 @@ def member(value: Column, path: str) -> Column:
 def as_text(value: Column) -> Column:
     """A string as it is, an integer as its digits, anything else as null.
 
-    VARIANT holds both ``1.0`` and integers beyond 64 bits as whole decimals, which their length
-    tells apart.
+    After ``parse_document``, a whole decimal of 19 or more digits was written as an integer.
     """
     fitting = r"\A(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))\z"
     return F.when(F.schema_of_variant(value).rlike(fitting), value.try_cast("string"))
 
 
+def kind_of(value: Column) -> Column:
+    """object, array, string, boolean, long (written as an integer) or double; null for null."""
+    scalar = F.schema_of_variant(value)
+    return (
+        F.when(is_object(value), "object")
+        .when(array_length(value).isNotNull(), "array")
+        .when(scalar.isin("STRING", "BOOLEAN"), F.lower(scalar))
+        .when(as_text(value).isNotNull(), "long")
+        .when(scalar != "VOID", "double")
+    )
+
+
 def as_integer(value: Column) -> Column:
     """An integer, or a string of ASCII digits, that fits 64 bits; anything else as null."""
     kind, text = F.schema_of_variant(value), value.try_cast("string")

@@ -1,53 +1,90 @@
 """From notices of uploaded files to the JSON documents in them.
 
-Blank content holds no document, a JSON array one per element, and anything else one.
+Blank content holds no document, a JSON array one per element, and anything else one. An array is
+first cut into the texts of its elements and each is parsed alone, so one that is beyond the parser
+spoils only itself, and a file may be larger than a VARIANT can be.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.json_values import JSON_STRING, parse_document
+
 UPLOAD = ["upload_id", "file_name"]
 
 _BLANK = r"\A[ \t\r\n]*+\z"
 _ARRAY_START = r"\A[ \t\r\n]*+\["
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OBJECT_START = r"\A[ \t\r\n]*+\{"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+# What Spark's reader would alter: it drops the quotes of a string element, which could then pass
+# for an object, and it rounds fractions to doubles.
+_FRAGILE = r'[\[,]\s*+"\s*+[{\\]|[\[,:]\s*+(?:-?(?=[0-9]*+\.)[0-9.]{17}|[-0-9.]++[eE])'
+_TOKEN = rf'(?:[^"\[\]{{}},]++|{JSON_STRING})++|.'
 
 
-def distinct_uploads(notices: DataFrame) -> DataFrame:
-    """One row per upload, however often it was announced. Copies are dropped before the shuffle."""
-    return notices.dropDuplicates(UPLOAD)
+def document_texts(content: Column) -> Column:
+    """The text of every document of a file; null if it is blank."""
+    quickly = F.when(~content.rlike(_FRAGILE), F.from_json(content, "array<string>", _STRICT))
+    elements = F.coalesce(quickly, F.when(_is_well_formed(content), _cut_at_commas(content)))
+    return F.coalesce(
+        F.when(content.rlike(_ARRAY_START), elements),
+        F.when(~content.rlike(_BLANK), F.array(content)),
+    )
 
 
-def with_documents(files: DataFrame) -> DataFrame:
-    """Parse each file's ``content``, adding ``is_array`` and the array ``documents``.
+def split_documents(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by one row per document: ``doc_no``, ``text``, ``document``.
 
-    A document is a VARIANT, or null where the file is not JSON. Blank files get a null array. The
-    elements of an array are parsed singly, so a file may be larger than a VARIANT can be.
+    The last is a VARIANT, or null where the text cannot be parsed.
     """
-    content, elements = F.col("content"), F.col("elements")
-    parsed = F.from_json(content, "array<variant>", _STRICT_JSON)
-    single = F.when(~content.rlike(_BLANK), F.array(F.try_parse_json(content)))
+    carried = files.drop("content").columns
     return (
-        files.withColumn("elements", F.when(content.rlike(_ARRAY_START), parsed))
-        .withColumns({"is_array": elements.isNotNull(), "documents": F.coalesce(elements, single)})
-        .drop("elements")
+        files.select(*carried, F.posexplode(document_texts(F.col("content"))).alias("doc_no", "text"))
+        .withColumn("doc_no", F.col("doc_no") + 1)
+        .withColumn("document", parse_document(F.col("text")))
     )
 
 
-def split_documents(files: DataFrame, with_text: bool = False) -> DataFrame:
-    """Replace each file's ``content`` by one row per document: ``doc_no`` and ``document``.
+def object_texts(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by the ``text`` of each well-formed object, of any size."""
+    texts = F.explode(document_texts(F.col("content"))).alias("text")
+    documents = files.select(*files.drop("content").columns, texts)
+    return documents.where(F.col("text").rlike(_OBJECT_START) & _is_well_formed(F.col("text")))
+
 
-    ``with_text`` adds ``text``: an array's element as compact JSON, else the whole content.
+def _is_well_formed(content: Column) -> Column:
+    """Skipping an unwanted field checks its syntax without building anything.
+
+    Only a single complete value leaves the wrapping intact, so that its last field is reached.
     """
-    lists = [F.col("documents").alias("document")]
-    if with_text:
-        texts = F.when(F.col("is_array"), F.from_json("content", "array<string>"))
-        lists.append(texts.otherwise(F.array("content")).alias("text"))
-    carried = files.drop("content").columns
-    return (
-        with_documents(files)
-        .select(*carried, F.posexplode(F.arrays_zip(*lists)).alias("position", "found"))
-        .select(*carried, (F.col("position") + 1).alias("doc_no"), "found.*")
-    )
+    wrapped = F.concat(F.lit('{"skipped":[{"value":'), content, F.lit('}],"reached":true}'))
+    parsed = F.from_json(wrapped, "reached boolean", _STRICT | _UNLIMITED)
+    return parsed.reached & content.rlike(r"[\]}][ \t\r\n]*+\z")
+
+
+def _cut_at_commas(array: Column) -> Column:
+    """The elements of a well-formed array exactly as written, at any depth of nesting."""
+
+    def step(state: Column, token: Column) -> Column:
+        change = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        depth, position = state.depth + change, state.position + 1
+        is_cut = (state.depth + depth == 1) | ((depth == 1) & (token == ","))
+        cuts = F.when(is_cut, F.array_append(state.cuts, position)).otherwise(state.cuts)
+        return F.struct(depth.alias("depth"), position.alias("position"), cuts.alias("cuts"))
+
+    def elements(tokens: Column) -> Column:
+        def between_cuts(state: Column) -> Column:
+            def text(end: Column, index: Column) -> Column:
+                start = F.get(state.cuts, index) + 1
+                return F.btrim(F.array_join(F.slice(tokens, start, end - start), ""), F.lit(" \t\r\n"))
+
+            return F.transform(F.slice(state.cuts, 2, F.array_size(state.cuts)), text)
+
+        start = F.expr("struct(0 AS depth, 0 AS position, CAST(array() AS array<int>) AS cuts)")
+        return F.aggregate(tokens, start, step, between_cuts)
+
+    # As the argument of a function, the tokens are found once however often it uses them.
+    return F.get(F.transform(F.array(F.regexp_extract_all(array, F.lit(_TOKEN), 0)), elements), 0)

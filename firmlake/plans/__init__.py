@@ -42,8 +42,9 @@ from firmlake.plans.quality.sketches import (
     approx_frequent_keys,
     approx_size_quantiles,
 )
-from firmlake.plans.staging.archive import upload_archive
+from firmlake.plans.staging.archive import upload_archive, upload_folder_drain
 from firmlake.plans.staging.ingest import staging_ingest, staging_restart
+from firmlake.plans.staging.retention import staging_retention
 from firmlake.plans.staging.takeover import staging_takeover
 from firmlake.plans.staging.upkeep import (
     staged_duplicate_repair,
@@ -60,6 +61,7 @@ from firmlake.plans.uploads.names import upload_name_audit
 from firmlake.plans.uploads.redeliveries import upload_redelivery_check
 from firmlake.plans.warehouse.audit import warehouse_audit
 from firmlake.plans.warehouse.catchup import late_file_catchup
+from firmlake.plans.warehouse.corrections import correction_load
 from firmlake.plans.warehouse.full_load import control_register, full_load_run
 from firmlake.plans.warehouse.load import (
     warehouse_load,
@@ -67,6 +69,7 @@ from firmlake.plans.warehouse.load import (
     warehouse_load_family_tree,
 )
 from firmlake.plans.warehouse.quarantine import quarantine_load, quarantine_replay
+from firmlake.plans.warehouse.repair import warehouse_repair
 from firmlake.plans.warehouse.rules import rule_driven_flatten, rule_driven_validation
 from firmlake.plans.warehouse.tables import (
     dw_company_data,

@@ -7,10 +7,9 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.plans.warehouse.quarantine import quarantine_table
 from firmlake.sources import folders
 from firmlake.sources.keyed_table import live_versions
-from firmlake.sources.lake import QUARANTINE, Lake
+from firmlake.sources.lake import Lake
 
 
 def _obsolete(lake: Lake) -> Iterator[tuple[str, str]]:
@@ -25,15 +24,15 @@ def _obsolete(lake: Lake) -> Iterator[tuple[str, str]]:
         oldest_live = min(live_versions(spark, table), default="")
         yield from ((old, "replaced_version") for old in own_versions if old < oldest_live)
 
-    for generation in folders.find(spark, lake.root, f"tables/{QUARANTINE}{{,-*}}"):
-        if folders.name_of(generation) < quarantine_table(lake):
-            yield generation, "replaced_version"
+    for replaced in folders.find(spark, lake.loads_folder, "*/replaced"):
+        yield replaced, "replaced_dates"
 
 
 def obsolete_folders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """List the lake's folders that newer writes have replaced, for a retention policy to expire.
 
-    ``reason`` is stopped_load or replaced_version. Nothing that a job is still writing is listed.
+    ``reason`` is stopped_load, replaced_version, or replaced_dates for the files that a compaction,
+    repair or rebuild has set aside. Nothing that a job is still writing is listed.
     """
     found = list(_obsolete(Lake(spark, data_dir, lake_dir)))
     return spark.createDataFrame(found, "folder string, reason string")

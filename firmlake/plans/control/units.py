@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from firmlake.feeds import Feed
 from firmlake.functions.file_names import is_listed, name_fields
+from firmlake.scratch import materialize
 from firmlake.sources.loads import SUCCESS
 
 UNIT = ["activity", "ref_date"]
@@ -18,13 +19,17 @@ STAGING_PREFIX = "ODSIngest_"
 WAREHOUSE_PREFIX = "DWIngest_"
 
 
+def staging_activity(file_name: Column) -> Column:
+    """The activity of staging a file of that name; null if the name has too few pieces."""
+    fields = name_fields(file_name)
+    return F.concat(F.lit(STAGING_PREFIX), fields["company_name"], F.lit("_"), fields["file_type"])
+
+
 def with_staging_unit(uploads: DataFrame) -> DataFrame:
     """Uploads with the fields of their names and an ``activity``, null for files staging skips."""
-    activity = F.concat(F.lit(STAGING_PREFIX), "company_name", F.lit("_"), "file_type")
-    listed = is_listed(F.col("folder"), F.col("file_name"))
-    return uploads.withColumns(name_fields(F.col("file_name"))).withColumn(
-        "activity", F.when(listed, activity)
-    )
+    name = F.col("file_name")
+    activity = F.when(is_listed(F.col("folder"), name), staging_activity(name))
+    return uploads.withColumns(name_fields(name) | {"activity": activity})
 
 
 def warehouse_activity(feed: Feed) -> Column:
@@ -59,3 +64,13 @@ def loaded_dates(control_log: DataFrame, feed: Feed) -> DataFrame:
             F.max(F.coalesce("loaded_through", "load_timestamp")).alias("loaded_through"),
         )
     )
+
+
+def with_load_state(staged: DataFrame, control_log: DataFrame, feed: Feed) -> DataFrame:
+    """Staged rows with ``is_loaded``: whether the log says that the warehouse has taken them.
+
+    The dates are stored first, so that the planner sees how few they are and shuffles no document.
+    """
+    dates = materialize(loaded_dates(control_log, feed).select("ref_date", "loaded_through"))
+    is_loaded = F.expr("(load_timestamp <= loaded_through) IS TRUE").alias("is_loaded")
+    return staged.join(dates, "ref_date", "left").select(*staged.columns, is_loaded)

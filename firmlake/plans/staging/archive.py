@@ -1,60 +1,94 @@
 """Closing a staging run: consumed files go to the processed area, the others stay in uploads.
 
-Both areas are tables of the lake that hold each file with its content. The source of the uploads
-is never changed.
+Real files are renamed into the processed folder. A table of uploads cannot be changed, so its two
+areas are the two folders of the table ``upload_areas``, which holds each upload once.
+
+Archiving goes by the control log. So no file is archived before its unit is logged, and the files
+of a run that stopped after logging are archived by the next.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.dates import moment
 from firmlake.functions.file_names import is_listed
-from firmlake.operators.documents import UPLOAD, distinct_uploads
+from firmlake.operators.documents import UPLOAD
 from firmlake.operators.skew import salted_join
-from firmlake.plans.control.units import UNIT, staging_successes, with_staging_unit
+from firmlake.operators.union import union_all
+from firmlake.plans.control.units import UNIT, with_staging_unit
 from firmlake.plans.staging.ingest import stage_uploads
-from firmlake.scratch import materialize
-from firmlake.sources.lake import PROCESSED_FILES, STAGING_STEP, Lake
+from firmlake.scratch import materialize_measuring
+from firmlake.sources.lake import (
+    PROCESSED_FOLDER,
+    STAGING_STEP,
+    UPLOAD_AREAS,
+    UPLOAD_FOLDER,
+    Lake,
+)
+from firmlake.sources.loads import Part
+from firmlake.sources.uploads import UploadFolder, UploadSource, UploadTable
+
+logger = logging.getLogger(__name__)
 
 ARCHIVE_STEP = "archive"
-REMAINING_UPLOADS = "remaining_uploads"
-
-
-def processed_files(lake: Lake, uploads: DataFrame) -> DataFrame:
-    """The processed area, with the columns of ``uploads``."""
-    return lake.read(PROCESSED_FILES, lake.loads(ARCHIVE_STEP), uploads.schema)
-
 
-def archive_uploads(lake: Lake, uploads: DataFrame) -> DataFrame:
-    """Archive the uploads that the control log names as staged, and return those that remain.
-
-    Going by the log means that no file is archived before its unit is logged, and that files of a
-    run that stopped after logging are archived by the next. Uploads that are older than all new
-    ones are not opened again.
-    """
-    held = lake.published(REMAINING_UPLOADS, default=uploads.limit(0))
-    logged = lake.logged(lake.loads(STAGING_STEP))
-    unarchived = materialize(
-        distinct_uploads(uploads.select(*UPLOAD, "modified_at"))
-        .join(processed_files(lake, uploads), UPLOAD, "left_anti")
-        .join(logged.select(*UPLOAD, F.lit(True).alias("is_staged")), UPLOAD, "left")
-        .join(held.select(*UPLOAD, F.lit(True).alias("is_held")), UPLOAD, "left")
-        .fillna(False)
+_AREAS_SCHEMA = (
+    "upload_id bigint, folder string, file_name string, modified_at timestamp_ntz, "
+    "content string, location string"
+)
+
+
+def upload_areas(lake: Lake) -> DataFrame:
+    """The uploads of the given table that runs have dealt with, each with its ``location``."""
+    return lake.read(UPLOAD_AREAS, _AREAS_SCHEMA)
+
+
+def archive_uploads(lake: Lake, source: UploadSource, processed_dir: str | None = None) -> None:
+    """Archive the uploads of a source that has just been staged."""
+    logged = lake.logged([f"{STAGING_STEP}-*"]).select("upload_id")
+    if isinstance(source, UploadTable):
+        _file_notices(lake, source.notices, logged)
+    elif processed_dir := processed_dir or lake.processed_folder():
+        moved = source.move(source.listing.join(logged, "upload_id", "left_semi"), processed_dir)
+        logger.info("moved %d uploads to %s", moved, processed_dir)
+
+
+def _file_notices(lake: Lake, notices: DataFrame, logged: DataFrame) -> None:
+    """Write both areas in one pass over the uploads that neither holds yet."""
+    sightings = [
+        notices.select("upload_id", "modified_at", F.lit(UPLOAD_FOLDER).alias("seen")),
+        logged.select("upload_id", F.lit(None), F.lit(PROCESSED_FOLDER)),
+        upload_areas(lake).select("upload_id", F.lit(None), F.lit(None)),
+    ]
+    is_logged = F.bool_or(F.col("seen") == PROCESSED_FOLDER)
+    location = F.when(is_logged, PROCESSED_FOLDER).otherwise(UPLOAD_FOLDER).alias("location")
+    new, found = materialize_measuring(
+        union_all(rows.toDF(*sightings[0].columns) for rows in sightings)
+        .groupBy("upload_id")
+        .agg(location, F.min("modified_at").alias("at"), F.every(F.isnotnull("seen")).alias("new"))
+        .where("new AND at IS NOT NULL"),
+        oldest=F.min("at").cast("string"),
+    )
+    if found["oldest"]:
+        recent = notices.where(F.col("modified_at") >= moment(found["oldest"]))
+        files = recent.dropDuplicates(["upload_id"]).join(new.drop("at", "new"), "upload_id")
+        lake.load(lake.load_id(ARCHIVE_STEP), [Part(UPLOAD_AREAS, files, folders_by="location")])
+
+
+def _locations(lake: Lake, source: UploadSource, processed_dir: str | None) -> DataFrame:
+    """Every file of both areas as it is found there now, with its ``location``."""
+    if isinstance(source, UploadTable):
+        return upload_areas(lake).drop("content")
+    roots = {UPLOAD_FOLDER: source.root, PROCESSED_FOLDER: processed_dir or lake.processed_folder()}
+    return union_all(
+        UploadFolder(lake.spark, root).full_listing().withColumn("location", F.lit(location))
+        for location, root in roots.items()
+        if root
     )
-    any_staged, oldest_new = unarchived.agg(
-        F.bool_or("is_staged"), F.expr("string(min(modified_at) FILTER (WHERE NOT is_held))")
-    ).first()
-    contents = held.unionByName(uploads.where(F.col("modified_at") >= moment(oldest_new)))
-
-    def files_where(condition: str) -> DataFrame:
-        files = distinct_uploads(contents).join(unarchived.where(condition), UPLOAD, "left_semi")
-        return files.select(uploads.columns)
-
-    if any_staged:
-        lake.load(lake.load_id(ARCHIVE_STEP), {PROCESSED_FILES: files_where("is_staged")})
-    return lake.publish(REMAINING_UPLOADS, files_where("NOT is_staged"))
 
 
 def upload_archive(
@@ -63,29 +97,57 @@ def upload_archive(
     """Stage and archive the waiting uploads, and account for every file.
 
     Returns one row per upload with the ``location`` where it was found afterwards and its
-    ``outcome``: staged, or else not_listed, bad_name, already_loaded or duplicate_unit.
+    ``outcome``: staged, or else not_listed, bad_name, unreadable, already_loaded or duplicate_unit.
     """
     lake = Lake(spark, data_dir, lake_dir, shards)
-    uploads = lake.uploads()
-    done_before = staging_successes(lake.control_log()).select(UNIT).distinct()
-    staged_now = lake.logged(stage_uploads(lake, uploads))
-    remaining = archive_uploads(lake, uploads)
-
-    files = with_staging_unit(
-        processed_files(lake, uploads)
-        .withColumn("location", F.lit("processed"))
-        .unionByName(remaining.withColumn("location", F.lit("uploads")))
-        .drop("content")
-    )
-    done_now = staged_now.select(*UNIT, F.col("upload_id").alias("staged_upload"))
-    units = done_before.unionByName(done_now, allowMissingColumns=True)
+    source = lake.uploads()
+    run = stage_uploads(lake, source)
+    archive_uploads(lake, source)
+    files = with_staging_unit(_locations(lake, source, None).join(run.unreadable, UPLOAD, "left"))
+    done_now = lake.logged(run.loads).select(*UNIT, F.col("upload_id").alias("staged_upload"))
     outcome = (
-        F.when(~is_listed(F.col("folder"), F.col("file_name")), "not_listed")
+        F.when(F.col("staged_upload") == F.col("upload_id"), "staged")
+        .when(~is_listed(F.col("folder"), F.col("file_name")), "not_listed")
         .when(F.col("activity").isNull(), "bad_name")
+        .when(F.col("read_error").isNotNull(), "unreadable")
         .when(F.col("staged_upload").isNull(), "already_loaded")
-        .when(F.col("staged_upload") != F.col("upload_id"), "duplicate_unit")
-        .otherwise("staged")
+        .otherwise("duplicate_unit")
     )
-    return salted_join(files, units, UNIT, "left").select(
+    return salted_join(files, done_now, UNIT, "left").select(
         *UPLOAD, outcome.alias("outcome"), "location"
     )
+
+
+def drain(lake: Lake, source: UploadSource, processed_dir: str | None = None) -> DataFrame:
+    """Stage, log and move the files of a source; the result is that of ``upload_folder_drain``."""
+    run = stage_uploads(lake, source)
+    archive_uploads(lake, source, processed_dir)
+    sizes = lake.provenance().groupBy("file_name").agg(F.count("*").alias("documents"))
+    ever = lake.logged([f"{STAGING_STEP}-*"]).select(UPLOAD).join(sizes, "file_name")
+    now = lake.logged(run.loads).select(*UPLOAD, F.lit(True).alias("staged_now"))
+    return (
+        _locations(lake, source, processed_dir)
+        .join(ever, UPLOAD, "left")
+        .join(now, UPLOAD, "left")
+        .join(run.unreadable, UPLOAD, "left")
+        .fillna({"staged_now": False, "documents": 0})
+        .select("folder", "file_name", "location", "staged_now", "documents", "read_error")
+    )
+
+
+def upload_folder_drain(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    shards: int | None = None,
+    upload_dir: str | None = None,
+    processed_dir: str | None = None,
+) -> DataFrame:
+    """Work off an upload folder: stage and log each due file, then move it to the processed folder.
+
+    A file that cannot be read stays behind for the next run. Returns one row per file of both
+    folders: its ``location``, whether it was ``staged_now``, the ``documents`` that staging holds
+    of it, and any ``read_error``.
+    """
+    lake = Lake(spark, data_dir, lake_dir, shards)
+    return drain(lake, lake.uploads(upload_dir), processed_dir)

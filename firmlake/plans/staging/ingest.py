@@ -2,100 +2,124 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.feeds import FEEDS, Feed
-from firmlake.functions.dates import moment, utc_now
-from firmlake.functions.file_names import name_fields
+from firmlake.functions.dates import utc_now
 from firmlake.functions.hashing import row_id, set_digest
 from firmlake.functions.json_values import as_declared, as_text, is_object, member
-from firmlake.operators.documents import UPLOAD, distinct_uploads, split_documents
+from firmlake.operators.documents import UPLOAD, split_documents
 from firmlake.operators.latest import first_per_key
-from firmlake.operators.pruning import prune
 from firmlake.operators.union import union_all
 from firmlake.plans.control.units import UNIT, staging_successes, with_staging_unit
-from firmlake.scratch import cached, materialize
-from firmlake.sources.lake import STAGING_STEP, SUPERSEDED_FILES, Lake
+from firmlake.scratch import materialize, materialize_measuring
+from firmlake.sources.folders import dates_of, on_dates
+from firmlake.sources.lake import STAGING_STEP, Lake
+from firmlake.sources.loads import Part
+from firmlake.sources.uploads import UploadSource
 
-_FILES_PER_TASK = 20_000
+logger = logging.getLogger(__name__)
 
+TAKEOVER_STEP = "takeover"
 
-def files_to_stage(uploads: DataFrame, control_log: DataFrame) -> DataFrame:
-    """Every unit that is not done yet, with the first upload to arrive for it.
 
-    The log is read only for the dates of these uploads, so a small run stays cheap in an old lake.
-    """
-    candidates = (
-        with_staging_unit(uploads)
-        .where(F.col("activity").isNotNull())
-        .select(*UNIT, *UPLOAD, "modified_at")
-    )
-    first_files = first_per_key(candidates, UNIT, ["modified_at", "upload_id"])
-    entries = prune(control_log, candidates.select("ref_date").distinct(), "ref_date")
-    done = staging_successes(entries).select(UNIT).distinct()
-    return first_files.join(done, UNIT, "left_anti")
+@dataclass
+class StagingRun:
+    """The ``loads`` that a run made, and the files that it found ``unreadable``."""
 
+    loads: list[str]
+    unreadable: DataFrame
 
-def _fetch(uploads: DataFrame, chosen: DataFrame, count: int) -> DataFrame:
-    """The ``count`` chosen files with their content and the fields of their names.
 
-    Ranges of dates and names give every task an equal share and few date folders to write, even
-    when most files have one date; hashing the dates scatters the many small ones. It is cheaper to
-    move the text than the parsed documents.
+def files_to_stage(listing: DataFrame, control_log: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Every unit that is not done yet, with the first of the listed uploads to arrive for it.
+
+    The log is read only for the dates of these uploads, so a small run stays cheap in an old lake.
     """
-    tasks = max(uploads.sparkSession.sparkContext.defaultParallelism, count // _FILES_PER_TASK)
-    return (
-        distinct_uploads(uploads.select(*UPLOAD, "content"))
-        .join(chosen, UPLOAD, "left_semi")
-        .withColumns(name_fields(F.col("file_name")))
-        .repartitionByRange(tasks, F.xxhash64("ref_date"), "file_name")
-    )
+    candidates = with_staging_unit(listing).dropna(subset="activity").select(*UNIT, *listing.columns)
+    done = staging_successes(control_log.where(on_dates(dates_of(candidates))))
+    # An entry has no arrival time, so it comes before every upload of its unit.
+    contenders = candidates.unionByName(done.select(UNIT), allowMissingColumns=True)
+    return first_per_key(contenders, UNIT, order).dropna(subset="upload_id")
 
 
-def wrap_documents(files: DataFrame, feed: Feed) -> DataFrame:
+def wrap_documents(files: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     """One staged row per document of those files whose names route them to the feed.
 
     ``raw_data`` holds the declared fields, typed so that later jobs read only those they need.
     Nothing is lost by that: ``raw_json`` is the whole object, unknown fields included, and
-    ``rejected_text`` whatever was no object.
+    ``rejected_text`` whatever was no object or could not be parsed.
     """
     document = F.col("document")
-    return split_documents(files.where(F.col("feed") == feed.name), with_text=True).select(
+    return split_documents(with_staging_unit(files).where(F.col("feed") == feed.name)).select(
         row_id(F.col("file_name"), F.col("doc_no")).alias("staged_id"),
         "company_name",
         "file_name",
         as_declared(document, feed.schema).alias("raw_data"),
         utc_now().alias("load_timestamp"),
-        "ref_date",
         as_text(member(document, feed.key)).alias("doc_key"),
         F.when(is_object(document), F.col("text")).alias("raw_json"),
-        F.when(~is_object(document), F.col("text")).alias("rejected_text"),
+        F.when(~is_object(document), F.coalesce("text", F.lit("null"))).alias("rejected_text"),
+        "ref_date",
+        *keep,
     )
 
 
-def stage_uploads(lake: Lake, uploads: DataFrame, replace_leftovers: bool = False) -> list[str]:
-    """Stage and log the open units among ``uploads``. Returns the load made, if any.
+def stage_uploads(lake: Lake, source: UploadSource, replace_leftovers: bool = False) -> StagingRun:
+    """Stage and log the open units among the uploads.
 
-    Files are chosen by their names alone, and none older than the oldest chosen one is opened.
-    Content is read once, however many files and dates there are. With ``replace_leftovers`` the
-    same commit withdraws the rows that the given staging tables hold of the chosen files.
+    Files are chosen by their names alone, and only those are read, once. A file that cannot be read
+    is reported and counts as absent, so the next one of its unit takes its turn. With
+    ``replace_leftovers``, and always after a takeover, the same commit removes the rows that
+    staging already holds of the chosen files.
     """
-    chosen = materialize(files_to_stage(uploads, lake.control_log()))
-    count, oldest, digest = chosen.agg(
-        F.count("*"), F.min("modified_at").cast("string"), set_digest(*UPLOAD, "modified_at")
-    ).first()
-    if not count:
-        return []
-    recent = uploads.where(F.col("modified_at") >= moment(oldest))
+    replace_leftovers = replace_leftovers or bool(lake.loads(TAKEOVER_STEP))
+    waiting = source.listing
+    run = StagingRun([], waiting.select(*UPLOAD, F.lit("").alias("read_error")).limit(0))
+    while True:
+        chosen, due = materialize_measuring(
+            files_to_stage(waiting, lake.control_log(), source.arrival_order),
+            files=F.count("*"),
+            oldest=F.min("modified_at").cast("string"),
+        )
+        if not due["files"]:
+            return run
+        fetched, read = materialize_measuring(
+            source.fetch(chosen, due["oldest"]),
+            failures=F.count("read_error"),
+            example=F.min(F.concat("file_name", F.lit(": "), "read_error")),
+            digest=set_digest(*UPLOAD, "modified_at", F.isnull("read_error")),
+        )
+        if read["failures"] < due["files"]:
+            files = fetched.where("read_error IS NULL")
+            run.loads.append(_stage(lake, files, read["digest"], replace_leftovers))
+        if not read["failures"]:
+            return run
+        logger.warning("%(failures)d uploads cannot be read and stay behind; %(example)s", read)
+        failed = fetched.dropna(subset="read_error").select(run.unreadable.columns)
+        run.unreadable = run.unreadable.union(failed)
+        waiting = waiting.join(failed, UPLOAD, "left_anti")
+
+
+def _stage(lake: Lake, files: DataFrame, digest: str, replace_leftovers: bool) -> str:
+    parts, notes = [Part(feed.staging_table, wrap_documents(files, feed)) for feed in FEEDS], {}
+    names = files.select("file_name")
+    for feed in FEEDS if replace_leftovers else ():
+        staged_names = lake.staged(feed).select("file_name", "ref_date").distinct()
+        if dates := dates_of(staged_names.join(names, "file_name", "left_semi")):
+            rewrite = lake.rewrite(feed, dates)
+            others = rewrite.rows.join(materialize(names), "file_name", "left_anti")
+            parts.append(rewrite.keeping(others))
+            # What is kept depends on more than the files, so a stopped attempt is not resumed.
+            notes, digest = notes | rewrite.note, None
     load = lake.load_id(STAGING_STEP)
-    with cached(_fetch(recent, chosen, count)) as files:
-        outputs = {feed.staging_table: wrap_documents(files, feed) for feed in FEEDS}
-        if replace_leftovers:
-            staged_names = lake.provenance().select("file_name").distinct()
-            outputs[SUPERSEDED_FILES] = staged_names.join(chosen, "file_name", "left_semi")
-        lake.load(load, outputs, units=chosen, digest=digest)
-    return [load]
+    lake.load(load, parts, with_staging_unit(files).select(*UNIT, *UPLOAD), digest, notes)
+    return load
 
 
 def staging_ingest(
@@ -108,9 +132,9 @@ def staging_ingest(
     family, and ``raw_data`` its JSON text, null if it is malformed or no object.
     """
     lake = Lake(spark, data_dir, lake_dir, shards)
-    loads = stage_uploads(lake, lake.uploads())
+    loads = stage_uploads(lake, lake.uploads()).loads
     return union_all(
-        lake.newly_staged(feed, loads).select(
+        lake.stored_documents(feed, loads).select(
             F.lit(feed.name).alias("feed"),
             "ref_date",
             "company_name",
@@ -131,20 +155,20 @@ def staging_restart(
     how many rows were kept, replaced and added, and how many staging holds afterwards.
     """
     lake = Lake(spark, data_dir, lake_dir, shards)
-    before = lake.provenance().withColumn("is_final", F.lit(False))
-    loads = stage_uploads(lake, lake.uploads(), replace_leftovers=True)
-    after = lake.provenance().withColumn("is_final", F.lit(True))
-    staged_now = lake.logged(loads).select(UPLOAD)
+
+    def file_sizes(is_final: bool) -> DataFrame:
+        state = F.lit(is_final).alias("is_final")
+        return lake.provenance().groupBy("feed", "ref_date", "file_name", state).count()
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
+    before = materialize(file_sizes(is_final=False))
+    loads = stage_uploads(lake, lake.uploads(), replace_leftovers=True).loads
     is_final, is_restaged = F.col("is_final"), F.col("upload_id").isNotNull()
     return (
-        before.unionByName(after)
-        .groupBy("feed", "ref_date", "file_name", "is_final")
-        .count()
-        .join(staged_now, "file_name", "left")
+        before.unionByName(file_sizes(is_final=True))
+        .join(lake.logged(loads).select(UPLOAD), "file_name", "left")
         .groupBy("feed", "ref_date")
         .agg(
             rows_where(~is_final & ~is_restaged).alias("kept"),

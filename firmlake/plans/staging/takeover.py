@@ -19,21 +19,14 @@ from firmlake.feeds import FEEDS, Feed
 from firmlake.functions.dates import as_utc
 from firmlake.functions.file_names import name_fields
 from firmlake.functions.hashing import row_id
-from firmlake.operators.union import conform, union_all
+from firmlake.operators.union import union_all
 from firmlake.operators.validation import has_all
 from firmlake.parallel import side_by_side
-from firmlake.plans.control.units import (
-    STAGING_PREFIX,
-    UNIT,
-    loaded_dates,
-    successes,
-    with_staging_unit,
-)
+from firmlake.plans.control.units import UNIT, loaded_dates, staging_successes
+from firmlake.plans.staging.ingest import TAKEOVER_STEP
 from firmlake.sources import folders
-from firmlake.sources.lake import STAGING_STEP, Lake
-from firmlake.sources.loads import CONTROL_LOG
-
-TAKEOVER_LOAD = f"{STAGING_STEP}-takeover"
+from firmlake.sources.lake import Lake, as_stored
+from firmlake.sources.loads import CONTROL_LOG, Part
 
 
 def _utc_load_time(rows: DataFrame) -> Column:
@@ -55,55 +48,48 @@ def _batches(spark: SparkSession, table_folder: str) -> list[DataFrame]:
 
 
 def _as_staged(batch: DataFrame, feed: Feed) -> DataFrame:
-    document = conform(F.col("raw_data"), batch.schema["raw_data"].dataType, feed.schema)
-    return batch.select(
-        row_id(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("staged_id"),
-        "company_name",
-        "file_name",
-        document.alias("raw_data"),
-        _utc_load_time(batch).alias("load_timestamp"),
-        F.coalesce(name_fields(F.col("file_name"))["ref_date"], F.lit("")).alias("ref_date"),
-        document[feed.key].alias("doc_key"),
-        F.to_json(batch.raw_data).alias("raw_json"),
-        F.lit(None).cast("string").alias("rejected_text"),
-    )
-
-
-def _finished_units(lake: Lake, staged: list[DataFrame]) -> DataFrame:
-    """The logged units, and those of files that were appended but never logged."""
-    files = union_all(rows.select("file_name") for rows in staged).distinct()
-    units = with_staging_unit(files.withColumn("folder", F.lit(""))).select(*UNIT, "file_name")
-    units = units.dropna().withColumn("loaded_through", F.lit(None).cast("timestamp_ntz"))
-    if folders.find(lake.spark, lake.data_dir, CONTROL_LOG):
-        log = lake.spark.read.parquet(f"{lake.data_dir}/{CONTROL_LOG}", pathGlobFilter="*.parquet")
-        is_staging = F.col("activity").startswith(STAGING_PREFIX)
-        ref_date = F.when(is_staging, name_fields(F.col("file_name"))["ref_date"]).otherwise(
-            F.get(F.split("activity", "_", 3), 2)
-        )
-        logged = successes(log).select("activity", ref_date, "file_name", _utc_load_time(log))
-        units = units.union(logged).dropna(subset="ref_date")
-    return units.groupBy(*UNIT).agg(
-        F.min("file_name").alias("file_name"), F.max("loaded_through").alias("loaded_through")
+    provenance = {
+        "staged_id": row_id(F.col("_metadata.file_path"), F.col("_metadata.row_index")),
+        "load_timestamp": _utc_load_time(batch),
+        "ref_date": F.coalesce(name_fields(F.col("file_name"))["ref_date"], F.lit("")),
+    }
+    return as_stored(batch.withColumns(provenance), feed)
+
+
+def _staged_units(lake: Lake) -> DataFrame | None:
+    """The units of the files that the other loader has logged as staged."""
+    if not folders.find(lake.spark, lake.data_dir, CONTROL_LOG):
+        return None
+    log = lake.spark.read.parquet(f"{lake.data_dir}/{CONTROL_LOG}", pathGlobFilter="*.parquet")
+    return (
+        staging_successes(log)
+        .withColumn("ref_date", name_fields(F.col("file_name"))["ref_date"])
+        .dropna(subset="ref_date")
+        .groupBy(*UNIT)
+        .agg(F.min("file_name").alias("file_name"))
     )
 
 
-def staging_takeover(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Copy another loader's staged documents and finished units into the lake, once.
+def staging_takeover(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
+) -> DataFrame:
+    """Copy another loader's staged documents and its log of staged files into the lake, once.
 
-    Documents get the declared schema and keep all other fields as JSON text. Afterwards nothing
-    that the other loader finished runs again. Returns one row per feed and date of the lake, with
-    its files, documents and valid documents, and whether its warehouse load is pending.
+    Documents get the declared schema and keep all other fields as JSON text. No logged file is
+    staged again. The rows of a file that was never logged may be incomplete: they stay until that
+    file is staged, which replaces them. All dates are left pending, so the next warehouse load
+    builds complete tables. Returns one row per feed and date of the lake, with its files,
+    documents and valid documents, and whether its warehouse load is still pending.
     """
-    lake = Lake(spark, data_dir, lake_dir)
+    lake = Lake(spark, data_dir, lake_dir, shards)
 
-    def documents(feed: Feed) -> DataFrame:
+    def documents(feed: Feed) -> Part:
         batches = _batches(spark, f"{data_dir}/{feed.staging_table}")
-        no_rows = lake.newly_staged(feed, [])
-        return union_all([no_rows, *(_as_staged(batch, feed) for batch in batches)])
+        rows = [lake.stored_documents(feed, []), *(_as_staged(batch, feed) for batch in batches)]
+        return Part(feed.staging_table, union_all(rows))
 
-    if TAKEOVER_LOAD not in lake.loads(STAGING_STEP):
-        outputs = {feed.staging_table: documents(feed) for feed in FEEDS}
-        lake.load(TAKEOVER_LOAD, outputs, _finished_units(lake, list(outputs.values())))
+    if not lake.loads(TAKEOVER_STEP):
+        lake.load(lake.load_id(TAKEOVER_STEP), list(map(documents, FEEDS)), _staged_units(lake))
     control_log = lake.control_log()
 
     def dates(staged: DataFrame, feed: Feed) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Rewrites of staging: fewer files, no repeated loads, one schema.
-
-Each job publishes a new copy and leaves the tables that it read as they are.
-"""
+"""Rewrites of staging: fewer files, no repeated loads, one schema."""
 
 from __future__ import annotations
 
@@ -11,11 +8,13 @@ from pyspark.sql import functions as F
 from firmlake.feeds import COMPANIES, FEEDS, Feed
 from firmlake.operators.union import union_all, union_widening
 from firmlake.parallel import side_by_side
-from firmlake.scratch import materialize
-from firmlake.sources.lake import KEPT_LOADS, Lake
+from firmlake.scratch import materialize_measuring
+from firmlake.sources.lake import Lake
+from firmlake.sources.loads import ALL_DATES
 
 LEGACY_TABLE = "ods_datablocks_legacy"
-REPAIR_STEP = "repair"
+COMPACTION_STEP = "compaction"
+DEDUPLICATION_STEP = "deduplication"
 
 
 def staging_compaction(
@@ -23,14 +22,17 @@ def staging_compaction(
 ) -> DataFrame:
     """Rewrite staging into one folder per feed and date with at most ``shards`` files each.
 
-    ``shards`` is also the number of tasks that write one date, so size it for the largest. Returns
-    each folder's rows, source files, id range and data files, as read back.
+    All later jobs read the new files. ``shards`` is also the number of tasks that write one date,
+    so size it for the largest. Returns each folder's rows, source files, id range and data files,
+    as read back.
     """
     lake = Lake(spark, data_dir, lake_dir, shards)
 
     def compact(feed: Feed) -> DataFrame:
-        stored = lake.publish(f"compacted/{feed.staging_table}", lake.staged(feed), by_date=True)
-        return stored.select(
+        rewrite = lake.rewrite(feed, ALL_DATES)
+        load = lake.load_id(f"{COMPACTION_STEP}-{feed.name}")
+        lake.load(load, [rewrite.keeping(rewrite.rows)], notes=rewrite.note)
+        return lake.stored_documents(feed).select(
             F.lit(feed.name).alias("feed"),
             "ref_date",
             "file_name",
@@ -52,36 +54,41 @@ def staging_compaction(
 
 
 def staged_duplicate_repair(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
 ) -> DataFrame:
     """Rewrite staging with only the earliest load of each file, and list the files repaired.
 
     A load is all rows with one file name and load time. Equal documents within the kept load stay.
-    The lake records the repair, so its later batch jobs no longer see the other loads.
+    Later jobs and streams no longer see the other loads; ``warehouse_repair`` removes what the
+    warehouse has already taken of them.
     """
-    lake = Lake(spark, data_dir, lake_dir)
-    repeated = materialize(lake.across_feeds(lambda staged, _: _repeated_files(staged)))
-    if not repeated.isEmpty():
-        lake.load(lake.load_id(REPAIR_STEP), {KEPT_LOADS: repeated})
+    lake = Lake(spark, data_dir, lake_dir, shards)
 
-    def publish(feed: Feed) -> None:
-        lake.publish(f"repaired/{feed.staging_table}", lake.staged(feed))
+    def repair(staged: DataFrame, feed: Feed) -> DataFrame:
+        repeated, found = materialize_measuring(_repeated_files(staged), dates=F.collect_set("dates"))
+        rewrite = lake.rewrite(feed, {date for dates in found["dates"] for date in dates})
+        kept = rewrite.rows.join(repeated, "file_name", "left").where(
+            "load_timestamp = coalesce(kept_load, load_timestamp)"
+        )
+        load = lake.load_id(f"{DEDUPLICATION_STEP}-{feed.name}")
+        lake.load(load, [rewrite.keeping(kept)], notes=rewrite.note)
+        return repeated.drop("dates")
 
-    side_by_side(spark, publish, FEEDS)
-    return repeated
+    return lake.across_feeds(repair)
 
 
 def _repeated_files(staged: DataFrame) -> DataFrame:
     kept_rows = F.min_by("count", "load_timestamp")
     return (
         staged.groupBy("file_name", "load_timestamp")
-        .count()
+        .agg(F.count("*").alias("count"), F.collect_set("ref_date").alias("dates"))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("loads"),
             F.min("load_timestamp").alias("kept_load"),
             kept_rows.alias("kept_rows"),
             (F.sum("count") - kept_rows).alias("removed_rows"),
+            F.array_distinct(F.flatten(F.collect_set("dates"))).alias("dates"),
         )
         .where(F.col("loads") > 1)
     )

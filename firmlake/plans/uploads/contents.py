@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmlake.feeds import COMPANIES, TREES
 from firmlake.functions.json_values import array_length, as_integer, as_text, is_object, member
-from firmlake.operators.documents import distinct_uploads, split_documents
+from firmlake.operators.documents import split_documents
 from firmlake.sources.lake import Lake
 
 
@@ -37,7 +37,7 @@ def upload_folder_scan(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Count the documents of every file in the upload tree; a corrupt file affects only its row."""
-    uploads = distinct_uploads(Lake(spark, data_dir, lake_dir).uploads())
+    uploads = Lake(spark, data_dir, lake_dir).uploads().read_once()
     return count_documents(uploads.select("upload_id", "folder", "file_name", "content"))
 
 
@@ -48,7 +48,7 @@ def upload_typed_read(spark: SparkSession, data_dir: str, lake_dir: str | None =
     take strings and integers, number columns integers and strings of digits; all else is null.
     Repeated notices are dropped from the short result rows, so no file's text is shuffled.
     """
-    uploads = Lake(spark, data_dir, lake_dir).uploads()
+    uploads = Lake(spark, data_dir, lake_dir).uploads().read()
     files = uploads.where(F.col("file_name").contains(COMPANIES.name))
     document = F.col("document")
     columns = {

@@ -1,25 +1,37 @@
 """The fields that senders really deliver, set against what the lake expects.
 
-These jobs look at the well-formed JSON objects of every upload, in any folder. They visit each
-value at any depth, which Python tasks do in one pass and several times faster than unfolding
-VARIANT values level by level.
+These jobs look at the well-formed JSON objects of every upload, in any folder. A declared schema
+compiles to built-in expressions. The two jobs that visit every value at any depth run in Python
+tasks, which take one pass and are several times faster than unfolding VARIANT level by level.
 """
 
 from __future__ import annotations
 
-from functools import partial
-from typing import Any
+from collections.abc import Iterator
+from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StructType
-
-from firmlake.feeds import FEEDS
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+from firmlake.feeds import FEEDS, Feed
 from firmlake.functions.file_names import feed_named_in
-from firmlake.operators.documents import distinct_uploads
+from firmlake.functions.json_values import kind_of, parse_document
+from firmlake.operators.documents import object_texts, split_documents
+from firmlake.operators.union import union_all
 from firmlake.sources.lake import Lake
 from firmlake.sources.rules import WHITELIST_RULES, rule_table
-from firmlake.tasks.json_fields import count_deliveries, count_kinds, count_misfits
+from firmlake.tasks.json_fields import count_deliveries, count_kinds
+
+_EXPECTED_KINDS = {StructType: "object", ArrayType: "array", StringType: "string", LongType: "long"}
 
 
 def _with_feed(uploads: DataFrame) -> DataFrame:
@@ -34,8 +46,8 @@ def upload_schema_inference(
     Returns one row per path, such as ``industryCodes[].code``, with the ``kinds`` of its non-null
     values. Integers and fractions together make a double; any other conflict makes a string.
     """
-    files = distinct_uploads(Lake(spark, data_dir, lake_dir).uploads())
-    counts = files.select("modified_at", "content").mapInArrow(
+    files = Lake(spark, data_dir, lake_dir).uploads().read_once()
+    counts = object_texts(files.select("modified_at", "content")).mapInArrow(
         count_kinds, "field_path string, kind string, values bigint, first_seen timestamp_ntz"
     )
     is_filled, kinds = F.col("kind") != "", F.col("kinds")
@@ -68,7 +80,7 @@ def whitelist_coverage(
     """
     lake = Lake(spark, data_dir, lake_dir)
     field = ["feed", "field_path"]
-    delivered = _with_feed(distinct_uploads(lake.uploads())).mapInArrow(
+    delivered = object_texts(_with_feed(lake.uploads().read_once())).mapInArrow(
         count_deliveries, "feed string, field_path string, documents bigint"
     )
     whitelisted = rule_table(lake, WHITELIST_RULES).select(*field, "rule_id")
@@ -93,19 +105,63 @@ def upload_type_violations(
     Nothing below such a value is inspected, so one mistake is reported once. Absent and undeclared
     keys are fine. Repeated notices give equal findings, so only the findings are shuffled.
     """
-    samples = {feed.name: _sample(feed.schema) for feed in FEEDS}
-    findings = _with_feed(Lake(spark, data_dir, lake_dir).uploads()).mapInArrow(
-        partial(count_misfits, samples=samples),
-        "upload_id bigint, field_path string, found_kind string, expected_kind string, "
-        "violations bigint",
+    files = _with_feed(Lake(spark, data_dir, lake_dir).uploads().read())
+    finding = ["upload_id", "field_path", "found_kind", "expected_kind"]
+    return (
+        union_all(_misfits(files.where(F.col("feed") == feed.name), feed) for feed in FEEDS)
+        .distinct()
+        .groupBy(finding)
+        .agg(F.count("*").alias("violations"))
+    )
+
+
+def _misfits(files: DataFrame, feed: Feed) -> DataFrame:
+    """One row per value of the wrong kind, with its place in the file.
+
+    A document is cast once per level of the schema, with that level's values left as VARIANT. What
+    lies below a misfit becomes null in the casts of deeper levels.
+    """
+    levels = list(takewhile(bool, (_down_to(feed.schema, depth) for depth in count(1))))
+    document = parse_document(F.col("text"), huge_integer="0")
+    casts = {f"level{n}": F.col("document").try_cast(level) for n, level in enumerate(levels)}
+    checks = [
+        check for name, level in zip(casts, levels) for check in _checks(F.col(name), level, feed.schema)
+    ]
+    return (
+        split_documents(files)
+        .select("upload_id", "doc_no", document.alias("document"))
+        .withColumns(casts)
+        .select("upload_id", "doc_no", F.inline(F.array(*checks)))
+        .select("*", F.posexplode("values").alias("position", "value"))
+        .withColumn("found_kind", kind_of(F.col("value")))
+        .where("found_kind != expected_kind")
+        .drop("values", "value")
     )
-    return findings.distinct()
 
 
-def _sample(data_type: DataType) -> Any:
-    """A JSON value that has every field of a declared type."""
-    if isinstance(data_type, StructType):
-        return {field.name: _sample(field.dataType) for field in data_type}
-    if isinstance(data_type, ArrayType):
-        return [_sample(data_type.elementType)]
-    return 0 if isinstance(data_type, LongType) else ""
+def _down_to(declared: DataType, depth: int) -> DataType | None:
+    """The part of a type that leads to values ``depth`` steps down, which are VARIANT."""
+    if depth == 0:
+        return VariantType()
+    if isinstance(declared, ArrayType):
+        return (element := _down_to(declared.elementType, depth - 1)) and ArrayType(element)
+    if isinstance(declared, StructType):
+        below = {field.name: _down_to(field.dataType, depth - 1) for field in declared}
+        return StructType([StructField(*field) for field in below.items() if field[1]]) or None
+    return None
+
+
+def _checks(value: Column, level: DataType, declared: DataType, path: str = "") -> Iterator[Column]:
+    """(field_path, expected_kind, values) for each VARIANT of a level. Arrays are not nested."""
+    if isinstance(level, StructType):
+        for field in level:
+            below = field.dataType, declared[field.name].dataType, f"{path}.{field.name}"
+            yield from _checks(value[field.name], *below)
+    elif isinstance(level, ArrayType):
+        yield from _checks(value, level.elementType, declared.elementType, f"{path}[]")
+    else:
+        yield F.struct(
+            F.lit(path.removeprefix(".")).alias("field_path"),
+            F.lit(_EXPECTED_KINDS[type(declared)]).alias("expected_kind"),
+            (value if "[]" in path else F.array(value)).alias("values"),
+        )

@@ -25,5 +25,6 @@ def upload_name_audit(spark: SparkSession, data_dir: str, lake_dir: str | None =
         .when(compact_date(F.col("ref_date")).isNull(), "bad_date")
         .when(piece_count(name) > EXPECTED_PIECES, "extra_pieces")
     )
-    uploads = Lake(spark, data_dir, lake_dir).uploads().select("upload_id", "file_name").distinct()
+    listing = Lake(spark, data_dir, lake_dir).uploads().full_listing()
+    uploads = listing.select("upload_id", "file_name").distinct()
     return uploads.withColumns(name_fields(name)).withColumn("problem", problem)

@@ -1,61 +1,124 @@
-"""Uploads that repeat an earlier one's sender, file type and date, and so are never staged."""
+"""Uploads whose sender, file type and date have come before, and which staging therefore skips."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.operators.documents import UPLOAD, distinct_uploads, with_documents
+from firmlake.feeds import FEEDS, Feed
+from firmlake.functions.json_values import parse_document
+from firmlake.operators.documents import UPLOAD
 from firmlake.operators.latest import first_per_key
-from firmlake.operators.skew import measure_keys, salted_join
-from firmlake.plans.control.units import UNIT, with_staging_unit
-from firmlake.scratch import materialize
-from firmlake.sources.lake import Lake
+from firmlake.operators.skew import salted_join
+from firmlake.operators.union import union_all
+from firmlake.plans.control.units import (
+    UNIT,
+    staging_activity,
+    staging_successes,
+    with_staging_unit,
+)
+from firmlake.plans.staging.ingest import wrap_documents
+from firmlake.scratch import materialize, materialize_measuring
+from firmlake.sources.folders import on_dates
+from firmlake.sources.lake import Lake, as_stored
+from firmlake.sources.uploads import UploadSource
 
 
-def _with_digests(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by a digest of it, and one of its documents in any order and layout."""
-    content = F.col("content")
-    texts = F.transform("documents", lambda document: F.coalesce(F.to_json(document), content))
-    return with_documents(files).select(
-        *files.drop("content").columns,
-        F.zeroifnull(F.array_size("documents")).cast("long").alias("documents"),
-        F.sha2(content, 256).alias("text_digest"),
-        F.sha2(F.concat_ws("\n", F.sort_array(texts)), 256).alias("documents_digest"),
+def _summaries(documents: DataFrame, *keys: str) -> DataFrame:
+    """Counts and digests of staged rows that depend on neither their order nor their layout.
+
+    ``declared`` covers the declared fields; ``whole`` covers all, and is null if the text is gone.
+    """
+    declared = F.coalesce(F.to_json("raw_data"), F.lit("{}"))
+    whole = F.coalesce(F.to_json(parse_document(F.col("raw_json"))), "rejected_text")
+    has_text = F.col("raw_json").isNotNull() | F.col("rejected_text").isNotNull()
+    return documents.groupBy(*keys).agg(
+        F.count("*").alias("documents"),
+        F.count_if(F.col("raw_data").isNull()).alias("corrupt_documents"),
+        F.sum(F.xxhash64(declared).cast("decimal(28)")).alias("declared"),
+        F.when(F.every(has_text), F.sum(F.xxhash64(whole).cast("decimal(28)"))).alias("whole"),
+    )
+
+
+def _repeated(lake: Lake, source: UploadSource) -> DataFrame:
+    """The uploads of units that are logged or have several; the latter with ``first_upload_id``."""
+    names = materialize(with_staging_unit(source.listing.distinct()).dropna(subset="activity"))
+    entries = staging_successes(lake.control_log()).select(UNIT)
+    is_logged = F.count("*") > F.count("upload_id")
+    first = F.when(~is_logged, F.min_by("upload_id", F.struct(*source.arrival_order)))
+    units = (
+        names.unionByName(entries, allowMissingColumns=True)
+        .groupBy(UNIT)
+        .agg(first.alias("first_upload_id"), F.count("*").alias("sightings"))
+        .where("sightings > 1")
+    )
+    return salted_join(names, units.drop("sightings"), UNIT)
+
+
+def redeliveries(lake: Lake, source: UploadSource) -> DataFrame:
+    """The rows of ``upload_redelivery_check``, with their units and all columns of the listing."""
+    repeated, found = materialize_measuring(
+        _repeated(lake, source),
+        oldest=F.min("modified_at").cast("string"),
+        dates=F.collect_set("ref_date"),
+    )
+    contents = materialize(source.fetch(repeated, found["oldest"]).where("read_error IS NULL"))
+    summaries = union_all(
+        _summaries(wrap_documents(contents, feed, "upload_id"), "upload_id") for feed in FEEDS
+    )
+    files = materialize(
+        repeated.join(contents.select("upload_id", F.sha2("content", 256).alias("text")), "upload_id")
+        .join(summaries, "upload_id", "left")
+        .fillna({"documents": 0, "corrupt_documents": 0})
+    )
+
+    def first_loads(feed: Feed) -> DataFrame:
+        staged = as_stored(lake.delivered(feed), feed).where(on_dates(found["dates"]))
+        staged = staged.withColumn("activity", staging_activity(F.col("file_name")))
+        loads = _summaries(staged, *UNIT, "load_timestamp").withColumn("feed", F.lit(feed.name))
+        return first_per_key(loads, UNIT, ["load_timestamp"])
+
+    key = ["feed", *UNIT, "outcome"]
+    outcome = F.when(F.isnull("first_upload_id"), "already_loaded").otherwise("duplicate_unit")
+    earlier = (
+        files.where("upload_id = first_upload_id")
+        .unionByName(union_all(map(first_loads, FEEDS)), allowMissingColumns=True)
+        .withColumn("outcome", outcome)
+        .select(*key, F.struct("documents", "text", "declared", "whole").alias("first"))
+    )
+    verdict = (
+        F.when(F.expr("text = first.text"), "identical")
+        .when(F.expr("NOT declared <=> first.declared OR whole != first.whole"), "changed")
+        .otherwise("same_documents")
+    )
+    skipped = files.where("NOT upload_id <=> first_upload_id").withColumn("outcome", outcome)
+    return salted_join(skipped, earlier, key, "left").select(
+        *repeated.columns,
+        "outcome",
+        "documents",
+        "corrupt_documents",
+        F.zeroifnull("first.documents").alias("first_documents"),
+        verdict.alias("verdict"),
     )
 
 
 def upload_redelivery_check(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Tell harmless repeats of an upload from corrections that staging would silently skip.
+    """Tell harmless repeats of a delivery from corrections that staging would silently skip.
 
-    Returns one row per upload that is not the first of its unit. ``verdict`` is identical if it
-    has the first one's text, same_documents if only layout and order differ, else changed.
+    Returns one row per skipped upload. With the ``outcome`` already_loaded it is compared with the
+    documents that were first staged for its unit; with duplicate_unit, with the waiting upload that
+    came first. ``verdict`` is identical if it has that upload's text, same_documents if only layout
+    and order differ, else changed. Where staging holds only the declared fields, only they count.
     """
-    uploads = Lake(spark, data_dir, lake_dir).uploads()
-    names = with_staging_unit(uploads.drop("content").distinct()).dropna(subset="activity")
-    names = materialize(names.select(*UNIT, *UPLOAD, "modified_at"))
-    load = measure_keys(names, UNIT)
-    repeated_units = names.groupBy(*UNIT).count().where("count > 1")
-    repeated = materialize(salted_join(names, repeated_units, UNIT, "left_semi", load))
-    contents = distinct_uploads(uploads.select(*UPLOAD, "content"))
-    digests = _with_digests(contents.join(repeated, UPLOAD, "left_semi"))
-    files = materialize(repeated.join(digests, UPLOAD))
-    firsts = first_per_key(files, UNIT, ["modified_at", "upload_id"])
-    verdict = (
-        F.when(F.col("text_digest") == F.col("first.text_digest"), "identical")
-        .when(F.col("documents_digest") == F.col("first.documents_digest"), "same_documents")
-        .otherwise("changed")
-    )
-    return (
-        salted_join(files, firsts.select(*UNIT, F.struct("*").alias("first")), UNIT, load=load)
-        .where("upload_id != first.upload_id")
-        .select(
-            *UPLOAD,
-            "documents",
-            F.col("first.upload_id").alias("first_upload_id"),
-            F.col("first.documents").alias("first_documents"),
-            verdict.alias("verdict"),
-        )
+    lake = Lake(spark, data_dir, lake_dir)
+    return redeliveries(lake, lake.uploads()).select(
+        *UPLOAD,
+        "documents",
+        "first_upload_id",
+        "first_documents",
+        "verdict",
+        "outcome",
+        "corrupt_documents",
     )

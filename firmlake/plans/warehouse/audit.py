@@ -1,47 +1,93 @@
-"""Checking from the stored files that loads have lost and doubled nothing."""
+"""Checking, row by row, that the stored tables hold what staging and the control log call for."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.feeds import Feed
-from firmlake.operators.pruning import lookup_join
-from firmlake.plans.control.units import loaded_dates
-from firmlake.plans.warehouse.load import loaded_table
-from firmlake.plans.warehouse.quarantine import quarantined
+from firmlake.feeds import FEEDS, Feed
+from firmlake.functions.json_values import parse_document
+from firmlake.operators.union import union_all
+from firmlake.parallel import side_by_side
+from firmlake.plans.control.units import loaded_dates, with_load_state
+from firmlake.plans.warehouse.earlier import earlier_table, held_rows
+from firmlake.plans.warehouse.targets import Target, screen, targets_of
+from firmlake.sources.folders import dates_of, on_dates
 from firmlake.sources.lake import Lake
+from firmlake.sources.loads import ALL_DATES
 
-_PLACES = ("due", "waiting", "loaded", "quarantined")
+DAMAGE = ("lost", "doubled", "unexpected")
 
+_COUNTS = ("expected_rows", "waiting_rows", "stored_rows")
 
-def warehouse_audit(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Account for every staged document: it is loaded, quarantined, or waiting for a load.
 
-    Returns one row per feed and date. ``due`` counts the documents that the control log says are
-    done and ``waiting`` the others; ``loaded`` and ``quarantined`` are counted in this lake's
-    tables. ``unaccounted`` is 0 when all is well, negative if rows were doubled, and positive if
-    they were lost or their date was loaded before this lake began.
-    """
-    lake = Lake(spark, data_dir, lake_dir)
-    control_log, held = lake.control_log(), quarantined(lake)
-
-    def places(staged: DataFrame, feed: Feed) -> DataFrame:
-        times = staged.select("ref_date", "load_timestamp", "staged_id")
-        logged = lookup_join(times, loaded_dates(control_log, feed), "ref_date")
-        is_due = F.col("load_timestamp") <= F.col("loaded_through")
-        return (
-            logged.select("ref_date", F.when(is_due, "due").otherwise("waiting").alias("place"))
-            .union(loaded_table(lake, feed, feed.tables[0]).select("ref_date", F.lit("loaded")))
-            .union(held.where(F.col("feed") == feed.name).select("ref_date", F.lit("quarantined")))
-        )
+def _digest(target: Target) -> Column:
+    """What identifies a row. In quarantine that is the document and where it came from."""
+    if target.table:
+        values = [F.col("load_timestamp").cast("string"), *target.table.columns]
+    else:
+        document = F.to_json(parse_document(F.col("raw_json")))
+        values = ["company_name", "file_name", "quarantine_reason", document, "rejected_text"]
+    return F.unhex(F.md5(F.to_json(F.struct(*values)))).alias("digest")
 
-    def documents_in(place: str) -> Column:
-        return F.count_if(F.col("place") == place).alias(place)
 
+def _compare(lake: Lake, target: Target, screened: DataFrame) -> DataFrame:
+    """Per date: the rows due, waiting and stored, and how the stored ones depart from the due."""
+    role = F.when(F.col("is_loaded"), "expected_rows").otherwise("waiting_rows").alias("role")
+    due = target.rows(screened, "is_loaded").select("ref_date", _digest(target), role)
+    held = held_rows(lake, target).select("ref_date", _digest(target), F.lit("stored_rows"))
+    expected, waiting, stored = map(F.col, _COUNTS)
+    # A table that was rebuilt as a whole rightly holds rows ahead of the control log.
+    allowed = expected + waiting if lake.replaced_dates(target.place) == ALL_DATES else expected
+    departures = expected - stored, F.when(allowed > 0, stored - allowed), F.when(allowed == 0, stored)
     return (
-        lake.across_feeds(places)
-        .groupBy("feed", "ref_date")
-        .agg(*map(documents_in, _PLACES))
-        .withColumn("unaccounted", F.col("due") - F.col("loaded") - F.col("quarantined"))
+        due.union(held)
+        .groupBy("ref_date", "digest")
+        .agg(*(F.count_if(F.col("role") == name).alias(name) for name in _COUNTS))
+        .groupBy("ref_date")
+        .agg(
+            *(F.sum(name).alias(name) for name in _COUNTS),
+            *(F.sum(F.greatest(rows, F.lit(0))).alias(name) for name, rows in zip(DAMAGE, departures)),
+        )
     )
+
+
+def audit(lake: Lake) -> DataFrame:
+    """The result of ``warehouse_audit``. Only digests of the rows are shuffled."""
+    control_log = lake.control_log()
+
+    def of_feed(feed: Feed) -> list[DataFrame]:
+        screened = screen(lake, with_load_state(lake.delivered(feed), control_log, feed), feed)
+        loaded = dates_of(loaded_dates(control_log, feed))
+        # Only this lake's entries count their documents.
+        by_others = set(dates_of(loaded_dates(control_log.where("documents IS NULL"), feed)))
+
+        def findings(target: Target) -> DataFrame:
+            replaced = lake.replaced_dates(target.place)
+            is_here = replaced == ALL_DATES or lake.has_given(earlier_table(target))
+            elsewhere = () if is_here else by_others - replaced
+            status = (
+                F.when(~on_dates(loaded) & (F.col("waiting_rows") > 0), "pending")
+                .when(F.col("doubled") + F.col("unexpected") > 0, "damaged")
+                .when(F.col("lost") == 0, "sound")
+                .when(on_dates(elsewhere), "loaded_elsewhere")
+                .otherwise("damaged")
+            )
+            names = F.lit(target.name).alias("target"), F.lit(feed.name).alias("feed")
+            return _compare(lake, target, screened).select(*names, "*", status.alias("status"))
+
+        return list(map(findings, targets_of(feed)))
+
+    return union_all(rows for found in side_by_side(lake.spark, of_feed, FEEDS) for rows in found)
+
+
+def warehouse_audit(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Prove from the stored rows of all tables that loads have lost and doubled nothing.
+
+    Returns one row per target, feed and date. ``expected_rows`` come from the documents that the
+    control log says are loaded, ``waiting_rows`` from the others. Rows are compared by their whole
+    content, so ``lost``, ``doubled`` and ``unexpected`` rows never cancel out; an edited row is one
+    lost and one unexpected. ``status`` is pending, sound, damaged, or loaded_elsewhere for a date
+    that was loaded before this lake began into tables that the data folder does not have.
+    """
+    return audit(Lake(spark, data_dir, lake_dir))

@@ -7,35 +7,34 @@ from pyspark.sql import functions as F
 
 from firmlake.feeds import Feed
 from firmlake.operators.flatten import row_count
-from firmlake.operators.pruning import pruning_join
 from firmlake.operators.union import union_all
-from firmlake.operators.validation import has_all
 from firmlake.parallel import side_by_side
 from firmlake.plans.control.units import loaded_dates
-from firmlake.plans.warehouse.load import load_documents
-from firmlake.scratch import materialize
+from firmlake.plans.warehouse.load import WarehouseLoad
+from firmlake.plans.warehouse.tables import is_rebuilt
+from firmlake.plans.warehouse.targets import screen
+from firmlake.scratch import materialize, materialize_measuring
+from firmlake.sources.folders import on_dates
 from firmlake.sources.lake import Lake
 from firmlake.sources.rules import feeds_by_rules
 
 
-def late_documents(staged: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The rows staged after their date was loaded. Only dates that have any are read in full."""
-    behind = materialize(
+def late_documents(staged: DataFrame, loaded: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows staged after their date was loaded, and those dates. Only they are read in full."""
+    behind, found = materialize_measuring(
         staged.groupBy("ref_date")
         .agg(F.max("load_timestamp").alias("staged_through"))
         .join(loaded, "ref_date")
         .where(F.col("staged_through") > F.col("loaded_through"))
-        .select("ref_date", "loaded_through")
-    )
-    return (
-        pruning_join(staged, behind, "ref_date")
-        .where(F.col("load_timestamp") > F.col("loaded_through"))
-        .drop("loaded_through")
+        .select("ref_date", "loaded_through"),
+        dates=F.collect_set("ref_date"),
     )
+    candidates = staged.where(on_dates(found["dates"])).join(behind, "ref_date")
+    return candidates.where("load_timestamp > loaded_through").drop("loaded_through"), found["dates"]
 
 
 def _count_per_file(late: DataFrame, feed: Feed) -> DataFrame:
-    is_valid = has_all(late, feed.mandatory)
+    is_valid = F.col("is_admitted")
     children = sum(row_count(late, table) for table in feed.tables if table.array_root)
     return late.groupBy(F.lit(feed.name).alias("feed"), "ref_date", "file_name").agg(
         F.count_if(~is_valid).alias("quarantined"),
@@ -61,10 +60,14 @@ def late_file_catchup(
     control_log = lake.control_log()
 
     def catch_up(feed: Feed) -> DataFrame:
-        # Late rows are few and scattered, so they are gathered once for all the tables.
-        scattered = late_documents(lake.staged(feed), loaded_dates(control_log, feed))
-        late = materialize(scattered.hint("rebalance"))
-        load_documents(lake, feed, late, lake.load_id(feed.name))
-        return _count_per_file(late, feed)
+        staged = lake.delivered(feed)
+        late, dates = late_documents(staged, loaded_dates(control_log, feed))
+        late = materialize(late)
+        if is_rebuilt(lake, feed):
+            # A rebuilt table may have the late rows already, so their dates are replaced whole.
+            WarehouseLoad(lake, feed, staged.where(on_dates(dates))).commit(replaces=dates)
+        else:
+            WarehouseLoad(lake, feed, late).commit()
+        return _count_per_file(screen(lake, late, feed), feed)
 
     return union_all(side_by_side(spark, catch_up, feeds_by_rules(lake, rule_set)))

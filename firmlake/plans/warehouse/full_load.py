@@ -30,7 +30,7 @@ def full_load_run(
     lake = Lake(spark, data_dir, lake_dir, shards)
     feeds = feeds_by_rules(lake, rule_set)
     uploads = lake.uploads()
-    staging_loads = stage_uploads(lake, uploads)
+    staging_loads = stage_uploads(lake, uploads).loads
     _, warehouse_loads = together(
         spark, lambda: archive_uploads(lake, uploads), lambda: load_pending_dates(lake, feeds)
     )
@@ -47,6 +47,6 @@ def control_register(
     A unit is logged only once its rows are written, and earlier entries stay as they are.
     """
     lake = Lake(spark, data_dir, lake_dir, shards)
-    loads = stage_uploads(lake, lake.uploads())
+    loads = stage_uploads(lake, lake.uploads()).loads
     loads += load_pending_dates(lake)
     return lake.logged(loads).select("activity", "ref_date", "file_name", "status")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,81 +18,89 @@ from firmlake.feeds import (
     STOCK_EXCHANGES,
     TREES,
     Feed,
-    Table,
 )
 from firmlake.functions.hashing import set_digest
-from firmlake.operators.pruning import pruning_anti_join
 from firmlake.operators.union import union_all
-from firmlake.operators.validation import valid_documents
 from firmlake.parallel import side_by_side
 from firmlake.plans.control.units import loaded_dates, warehouse_activity
-from firmlake.plans.warehouse.quarantine import invalid_documents, quarantine_table
-from firmlake.plans.warehouse.tables import table_rows
-from firmlake.scratch import cached, materialize
+from firmlake.plans.warehouse.targets import narrow, screen, targets_of
+from firmlake.scratch import materialize_measuring
+from firmlake.sources.folders import dates_of, gather_dates, on_dates
 from firmlake.sources.lake import QUARANTINE, Lake
-from firmlake.sources.loads import CONTROL_LOG
+from firmlake.sources.loads import CONTROL_LOG, Dates, Part
 from firmlake.sources.rules import feeds_by_rules
 
-CACHED_DOCUMENTS_PER_CORE = 200_000
 
+class WarehouseLoad:
+    """Staged documents, made ready for all tables of their feed by one scan.
 
-def load_documents(lake: Lake, feed: Feed, staged: DataFrame, load: str) -> list[str]:
-    """Append staged rows to the feed's tables or the quarantine, then log their dates.
-
-    The tables are written side by side from one cached scan. Nested documents take about ten times
-    their Parquet size in the cache, so in a backlog too large for it each table scans just the
-    fields that it needs instead. Returns the load, unless there was no row.
+    That scan validates them, cuts them down to what the tables need, gathers them by date and finds
+    their ``dates``. Each table is then written from its columns of the result, with no shuffle.
     """
-    dates = materialize(
-        staged.groupBy("ref_date")
-        .agg(
+
+    def __init__(self, lake: Lake, feed: Feed, staged: DataFrame) -> None:
+        self.lake, self.feed = lake, feed
+        self.documents, found = materialize_measuring(
+            gather_dates(narrow(screen(lake, staged, feed), feed)),
+            dates=F.collect_set("ref_date"),
+            digest=set_digest(
+                F.xxhash64(F.lit(repr(feed))), "staged_id", "load_timestamp", "is_admitted"
+            ),
+        )
+        self.dates: list[str] = list(found["dates"])
+        self._digest: str | None = found["digest"]
+
+    def parts(self, replaces: Dates = ()) -> list[Part]:
+        """The rows for every table of the feed and for the quarantine."""
+        targets = targets_of(self.feed)
+        return [Part(target.place, target.rows(self.documents), replaces) for target in targets]
+
+    def units(self) -> DataFrame:
+        """The dates to log, each with its documents and the time up to which they were staged."""
+        return self.documents.groupBy("ref_date").agg(
+            F.lit(self.feed.label).alias("file_name"),
+            warehouse_activity(self.feed).alias("activity"),
             F.max("load_timestamp").alias("loaded_through"),
             F.count("*").alias("documents"),
-            set_digest("staged_id", "load_timestamp").alias("digest"),
         )
-        .withColumns({"file_name": F.lit(feed.label), "activity": warehouse_activity(feed)})
-    )
-    rules = F.lit(repr(feed))
-    count, digest = dates.agg(F.sum("documents"), set_digest("ref_date", "digest", rules)).first()
-    if not count:
-        return []
-    fits = count <= CACHED_DOCUMENTS_PER_CORE * lake.spark.sparkContext.defaultParallelism
-    with cached(staged, eager=True) if fits else nullcontext():
-        outputs = table_rows(valid_documents(staged, feed), feed)
-        outputs[quarantine_table(lake)] = invalid_documents(staged, feed)
-        lake.load(load, outputs, units=dates, digest=digest)
-    return [load]
+
+    def commit(self, replaces: Dates = ()) -> list[str]:
+        """Write the parts and then log the dates. Returns the load, unless there is no work."""
+        if not self.dates and not replaces:
+            return []
+        load = self.lake.load_id(self.feed.name)
+        self.lake.load(load, self.parts(replaces), self.units(), self._digest)
+        return [load]
 
 
 def load_pending_dates(lake: Lake, feeds: Sequence[Feed] = FEEDS) -> list[str]:
-    """Load every date that the control log does not know as loaded; one load per feed."""
+    """Load every date that the control log does not know as loaded; one load per feed.
+
+    Whatever rebuilds or replays have put in the tables for such a date gives way.
+    """
     control_log = lake.control_log()
 
     def load_feed(feed: Feed) -> list[str]:
-        done = loaded_dates(control_log, feed)
-        pending = pruning_anti_join(lake.staged(feed), done, "ref_date")
-        return load_documents(lake, feed, pending, lake.load_id(feed.name))
+        done = dates_of(loaded_dates(control_log, feed))
+        load = WarehouseLoad(lake, feed, lake.staged(feed).where(~on_dates(done)))
+        return load.commit(replaces=load.dates)
 
     return [load for loads in side_by_side(lake.spark, load_feed, feeds) for load in loads]
 
 
-def loaded_table(lake: Lake, feed: Feed, table: Table) -> DataFrame:
-    """A warehouse table as committed loads have filled it, with the ``ref_date`` of each row."""
-    schema = table_rows(lake.staged(feed), feed)[table.name].schema
-    return lake.read(table.name, lake.loads(), schema)
-
-
 def warehouse_targets(feeds: Sequence[Feed] = FEEDS) -> list[str]:
     """The tables that warehouse loads of these feeds write."""
-    return [*(table.name for feed in feeds for table in feed.tables), QUARANTINE]
+    return list(dict.fromkeys(target.name for target in targets_of(*feeds)))
 
 
-def row_counts(lake: Lake, loads: Sequence[str], targets: Sequence[str]) -> DataFrame:
-    """What the loads added to each target per date, counted from the written files."""
+def row_counts(lake: Lake, loads: Sequence[str] | None, targets: Sequence[str]) -> DataFrame:
+    """What the loads added to each target per date, or all it holds, counted from its files."""
 
     def dates(target: str) -> DataFrame:
-        table = quarantine_table(lake) if target == QUARANTINE else target
-        rows = lake.read(table, loads, StructType().add("ref_date", "string"))
+        if target == CONTROL_LOG:
+            rows = lake.logged(loads)
+        else:
+            rows = lake.read_by_date(target, StructType().add("ref_date", "string"), loads)
         return rows.select(F.lit(target).alias("target"), "ref_date")
 
     written = union_all(side_by_side(lake.spark, dates, targets))
@@ -109,26 +116,29 @@ def warehouse_load(
 ) -> DataFrame:
     """Load both feeds' pending dates, or finish a load that stopped between its tables.
 
-    Returns the rows per table and date that warehouse loads of this lake have written so far.
+    Returns the rows per table and date that the lake holds, and the log entries of its loads.
     """
     lake = Lake(spark, data_dir, lake_dir, shards)
     feeds = feeds_by_rules(lake, rule_set)
     load_pending_dates(lake, feeds)
-    loads = [load for feed in feeds for load in lake.loads(feed.name)]
-    return row_counts(lake, loads, [*warehouse_targets(feeds), CONTROL_LOG])
+    entries = row_counts(lake, [f"{feed.name}-*" for feed in feeds], [CONTROL_LOG])
+    return row_counts(lake, None, warehouse_targets(feeds)).union(entries)
 
 
 def _load_and_report(lake: Lake, feed: Feed, count_names: Mapping[str, str]) -> DataFrame:
     """Load one feed's pending dates and give each table's row count a column of its own."""
 
-    def rows_in(*targets: str) -> Column:
-        return F.sum(F.when(F.col("target").isin(*targets), F.col("row_count")).otherwise(0))
-
-    counts = row_counts(lake, load_pending_dates(lake, [feed]), warehouse_targets([feed]))
-    return counts.groupBy("ref_date").agg(
-        rows_in(QUARANTINE, feed.tables[0].name).alias("documents"),
-        rows_in(QUARANTINE).alias("quarantined"),
-        *[rows_in(table).alias(name) for table, name in count_names.items()],
+    def rows_in(target: str) -> Column:
+        return F.sum(F.when(F.col("target") == target, F.col("row_count")).otherwise(0))
+
+    loads = load_pending_dates(lake, [feed])
+    staged = lake.logged(loads).select(F.lit(feed.staging_table), "ref_date", "documents")
+    names = {feed.staging_table: "documents", QUARANTINE: "quarantined", **count_names}
+    return (
+        row_counts(lake, loads, warehouse_targets([feed]))
+        .union(staged)
+        .groupBy("ref_date")
+        .agg(*[rows_in(target).alias(name) for target, name in names.items()])
     )
 
 

@@ -1,104 +1,71 @@
-"""The quarantine: one table for the documents of both feeds that lack a mandatory field.
-
-Documents are kept as JSON text, so the table reads back as one whatever their shapes.
-"""
+"""Building the quarantine anew, and releasing documents from it."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from firmlake.feeds import COMPANIES, FEEDS, INDUSTRY_CODES, STOCK_EXCHANGES, Feed, Table
-from firmlake.functions.dates import utc_now
-from firmlake.functions.json_values import as_declared
+from firmlake.functions.json_values import as_declared, parse_document
 from firmlake.operators.flatten import row_count
-from firmlake.operators.union import union_all
-from firmlake.operators.validation import has_all, missing_paths
-from firmlake.plans.warehouse.tables import table_rows
-from firmlake.scratch import materialize
-from firmlake.sources.lake import QUARANTINE, Lake
+from firmlake.operators.validation import has_all
+from firmlake.parallel import side_by_side
+from firmlake.plans.warehouse.tables import rebuild
+from firmlake.plans.warehouse.targets import WAIVERS, Target, quarantined
+from firmlake.scratch import materialize_measuring
+from firmlake.sources.folders import on_dates
+from firmlake.sources.lake import Lake
+from firmlake.sources.loads import Part
 
 REPLAY_STEP = "replay"
 
-_SCHEMA = (
-    "feed string, staged_id bigint, company_name string, file_name string, ref_date string, "
-    "quarantine_reason string, missing_fields string, raw_json string, rejected_text string, "
-    "load_timestamp timestamp_ntz, quarantined_at timestamp_ntz"
-)
-
-
-def invalid_documents(staged: DataFrame, feed: Feed) -> DataFrame:
-    """The staged rows that lack a mandatory field, each whole and with the reason and the time."""
-
-    def source_text(name: str) -> Column:
-        return F.col(name) if name in staged.columns else F.lit(None).cast("string")
-
-    reason = F.concat(F.lit(f"Missing fields in {feed.label} for date "), "ref_date")
-    return staged.where(~has_all(staged, feed.mandatory)).select(
-        F.lit(feed.name).alias("feed"),
-        "staged_id",
-        "company_name",
-        "file_name",
-        "ref_date",
-        reason.alias("quarantine_reason"),
-        missing_paths(staged, feed.mandatory).alias("missing_fields"),
-        F.coalesce(source_text("raw_json"), F.to_json("raw_data")).alias("raw_json"),
-        source_text("rejected_text").alias("rejected_text"),
-        "load_timestamp",
-        utc_now().alias("quarantined_at"),
-    )
 
-
-def quarantine_table(lake: Lake, replays_ahead: int = 0) -> str:
-    """The table that loads append to. Every replay starts a new generation of it."""
-    generation = len(lake.loads(REPLAY_STEP)) + replays_ahead
-    return f"{QUARANTINE}-{generation:04d}" if generation else QUARANTINE
-
-
-def quarantined(lake: Lake) -> DataFrame:
-    """The documents that loads have quarantined and no replay has released."""
-    return lake.read(quarantine_table(lake), lake.loads(), StructType.fromDDL(_SCHEMA))
-
-
-def quarantine_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def quarantine_load(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
+) -> DataFrame:
     """Build the quarantine anew from all staged documents of both feeds.
 
     Returns one row per invalid document with its provenance, the reason, and its missing paths
-    joined by commas. Empty text counts as present.
+    joined by commas. Empty text counts as present, and released documents stay released.
     """
-    lake = Lake(spark, data_dir, lake_dir)
-    invalid = union_all(invalid_documents(lake.staged(feed), feed) for feed in FEEDS)
-    stored = lake.publish(QUARANTINE, invalid)
-    return stored.drop("raw_json", "rejected_text", "load_timestamp", "quarantined_at")
+    lake = Lake(spark, data_dir, lake_dir, shards)
+    side_by_side(spark, lambda feed: rebuild(lake, feed), FEEDS)
+    provenance = ["feed", "staged_id", "company_name", "file_name", "ref_date"]
+    return quarantined(lake).select(*provenance, "quarantine_reason", "missing_fields")
 
 
-def replay_quarantine(lake: Lake, feed: Feed) -> DataFrame:
-    """Release a feed's quarantined documents that pass its present rules into its tables.
+def replay_quarantine(lake: Lake, feed: Feed, waived_path: str) -> DataFrame:
+    """Release a feed's quarantined documents that lack nothing but the waived path.
 
-    One commit adds them to the warehouse and replaces the quarantine by a generation without
-    them, so a document is never in both. Returns the feed's documents with a ``released`` flag.
+    One commit adds them to the warehouse, takes them out of the quarantine and notes the waiver for
+    all documents staged up to the last of them. Returns what was in quarantine, with ``released``.
     """
-    held = quarantined(lake)
-    is_own = F.col("feed") == feed.name
-    documents = held.withColumn(
-        "raw_data", F.when(is_own, as_declared(F.try_parse_json("raw_json"), feed.ruled_schema))
+    required = feed.waiving(waived_path).mandatory
+    if not lake.has_loaded(Target(feed).place):
+        rebuild(lake, feed)
+    held = Target(feed).stored(lake)
+    document = as_declared(parse_document(F.col("raw_json")), feed.ruled_schema)
+    documents, released = held.withColumn("raw_data", document), F.col("released")
+    checked, found = materialize_measuring(
+        documents.withColumn("released", has_all(documents, required)),
+        dates=F.collect_set(F.when(released, F.col("ref_date"))),
+        through=F.max(F.when(released, F.col("load_timestamp"))).cast("string"),
     )
-    passes = is_own & has_all(documents, feed.mandatory)
-    checked = materialize(documents.withColumn("released", passes))
-    released = checked.where("released")
-    if not released.isEmpty():
-        outputs = table_rows(released, feed)
-        remainder = checked.where(~F.col("released")).select(held.columns)
-        outputs[quarantine_table(lake, replays_ahead=1)] = remainder
-        lake.load(lake.load_id(f"{REPLAY_STEP}-{feed.name}"), outputs)
-    return checked.where(is_own)
+    if dates := found["dates"]:
+        screened = checked.withColumn("is_admitted", released)
+        parts = [Part(table.name, Target(feed, table).rows(screened)) for table in feed.tables]
+        remainder = checked.where(on_dates(dates) & ~released).select(held.columns)
+        parts.append(Part(Target(feed).place, remainder, replaces=dates))
+        waiver = {"feed": feed.name, "path": waived_path, "staged_through": found["through"]}
+        lake.load(lake.load_id(f"{REPLAY_STEP}-{feed.name}"), parts, notes={WAIVERS: waiver})
+    return checked
 
 
 def quarantine_replay(
     spark: SparkSession,
     data_dir: str,
     lake_dir: str | None = None,
+    shards: int | None = None,
     waived_path: str = "primaryAddress.addressRegion.name",
 ) -> DataFrame:
     """Waive one mandatory company field and release the quarantined documents that then pass.
@@ -107,13 +74,7 @@ def quarantine_replay(
     per company document that was in quarantine: whether it was released, and the industry and
     stock rows that it added. A second replay releases nothing.
     """
-    lake = Lake(spark, data_dir, lake_dir)
-    relaxed = COMPANIES.waiving(waived_path)
-    if not lake.has_loaded(quarantine_table(lake)):
-        invalid = invalid_documents(lake.staged(COMPANIES), COMPANIES)
-        lake.load(lake.load_id(QUARANTINE), {quarantine_table(lake): invalid})
-
-    checked = replay_quarantine(lake, relaxed)
+    checked = replay_quarantine(Lake(spark, data_dir, lake_dir, shards), COMPANIES, waived_path)
 
     def rows_added(table: Table) -> Column:
         return F.when(F.col("released"), row_count(checked, table)).otherwise(0)

@@ -1,7 +1,7 @@
 """Building each warehouse table anew from all staged documents, whatever the control log says.
 
-Every job is one pass that reads only the mandatory and whitelisted fields.
-Values are unchanged, and repeated documents and elements are kept.
+Every job is one pass that reads only the mandatory and whitelisted fields, and replaces the table
+that loads fill. Values are unchanged, and repeated documents and elements are kept.
 """
 
 from __future__ import annotations
@@ -20,61 +20,63 @@ from firmlake.feeds import (
     Feed,
     Table,
 )
-from firmlake.functions.paths import quoted
 from firmlake.operators.flatten import flatten
 from firmlake.operators.validation import valid_documents
+from firmlake.plans.warehouse.targets import Target, screen
+from firmlake.sources.folders import gather_dates
 from firmlake.sources.lake import Lake
+from firmlake.sources.loads import ALL_DATES, Part
 
+REBUILD_STEP = "rebuild"
 
-def _rows_to_write(documents: DataFrame, table: Table, *keep: str) -> DataFrame:
-    """Only a sparse table is shuffled, since it would leave a tiny file for every input file."""
-    rows = flatten(documents, table, keep)
-    return rows.hint("rebalance") if table.sparse else rows
 
+def rebuild(lake: Lake, feed: Feed, table: Table | None = None) -> DataFrame:
+    """Replace one table of a feed, or else its share of the quarantine, and return it as stored."""
+    target = Target(feed, table)
+    rows = target.rows(screen(lake, lake.delivered(feed), feed))
+    load = lake.load_id(f"{REBUILD_STEP}-{feed.name}-{target.name}")
+    lake.load(load, [Part(target.place, gather_dates(rows), ALL_DATES)])
+    return lake.read_by_date(target.place, rows.schema).drop("ref_date")
 
-def table_rows(documents: DataFrame, feed: Feed) -> dict[str, DataFrame]:
-    """What valid documents add to each table of their feed, followed by their ``ref_date``."""
 
-    def rows_of(table: Table) -> DataFrame:
-        rows = _rows_to_write(documents, table, "load_timestamp", "ref_date")
-        return rows.selectExpr("load_timestamp", *map(quoted, table.columns), "ref_date")
+def is_rebuilt(lake: Lake, feed: Feed) -> bool:
+    """Whether some table of the feed may hold documents that the control log does not cover."""
+    return bool(lake.loads(f"{REBUILD_STEP}-{feed.name}"))
 
-    return {table.name: rows_of(table) for table in feed.tables}
 
-
-def rebuild(lake: Lake, feed: Feed, table: Table) -> DataFrame:
-    """Publish one table of a feed: ``load_timestamp``, then its whitelisted columns."""
-    documents = valid_documents(lake.staged(feed), feed)
-    return lake.publish(table.name, _rows_to_write(documents, table, "load_timestamp"))
-
-
-def dw_company_data(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def dw_company_data(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
+) -> DataFrame:
     """Build the company table: one row per valid company document."""
-    return rebuild(Lake(spark, data_dir, lake_dir), COMPANIES, COMPANY_DATA)
+    return rebuild(Lake(spark, data_dir, lake_dir, shards), COMPANIES, COMPANY_DATA)
 
 
-def dw_industry_code(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def dw_industry_code(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
+) -> DataFrame:
     """Build the industry-code table: one row per code of each valid company document."""
-    return rebuild(Lake(spark, data_dir, lake_dir), COMPANIES, INDUSTRY_CODES)
+    return rebuild(Lake(spark, data_dir, lake_dir, shards), COMPANIES, INDUSTRY_CODES)
 
 
 def dw_stock_exchanges(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
 ) -> DataFrame:
     """Build the stock-exchange table: one row per listing of each valid company document."""
-    return rebuild(Lake(spark, data_dir, lake_dir), COMPANIES, STOCK_EXCHANGES)
+    return rebuild(Lake(spark, data_dir, lake_dir, shards), COMPANIES, STOCK_EXCHANGES)
 
 
-def dw_family_tree(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def dw_family_tree(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
+) -> DataFrame:
     """Build the tree header table: one row per valid tree document, with or without members."""
-    return rebuild(Lake(spark, data_dir, lake_dir), TREES, FAMILY_TREES)
+    return rebuild(Lake(spark, data_dir, lake_dir, shards), TREES, FAMILY_TREES)
 
 
 def dw_family_tree_members(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
 ) -> DataFrame:
     """Build the member table: one row per member of each valid tree document."""
-    return rebuild(Lake(spark, data_dir, lake_dir), TREES, FAMILY_MEMBERS)
+    return rebuild(Lake(spark, data_dir, lake_dir, shards), TREES, FAMILY_MEMBERS)
 
 
 def listings_outer_flatten(

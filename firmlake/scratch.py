@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from firmlake.sources.folders import discard, discard_at_exit
 
@@ -47,6 +47,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_step(_STEPS_FOLDER.get(), rows)
 
 
+def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of aggregates that are taken in the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Free the tables that the enclosed block materializes when it ends.
@@ -70,21 +77,3 @@ def _write_step(parent: str | None, rows: DataFrame) -> DataFrame:
     if not parent:
         discard_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
-    """Share one computation between several writes. Lost blocks are recomputed from lineage.
-
-    ``eager`` fills the cache at once, so that writes side by side do not each set out to.
-    """
-    if rows.is_cached:
-        yield rows
-        return
-    rows.persist()
-    try:
-        if eager:
-            rows.count()
-        yield rows
-    finally:
-        rows.unpersist()

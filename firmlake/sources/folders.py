@@ -1,20 +1,28 @@
 """Folder conventions, on any file system that Spark can write to.
 
 Every write goes to a folder that does not exist yet, and counts once it has left its success mark.
+Dates name folders, so a list of dates is no longer than the listing that Spark keeps anyway.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Collection
+from contextlib import closing
+from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.functions.hashing import slice_number
+from firmlake.operators.skew import shuffle_partitions
 
 _VERSION = "version-"
+_DATE_FOLDER = "ref_date="
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -56,6 +64,36 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def merge(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder's data into another, by one rename for each thing that the other lacks."""
+    file_system, target_path = _locate(spark, target)
+    if not file_system.isDirectory(target_path):
+        move(spark, source, target)
+        return
+    for child in find(spark, source, "[!_.]*"):
+        merge(spark, child, f"{target}/{name_of(child)}")
+
+
+def make(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def write_json(spark: SparkSession, location: str, value: Any) -> None:
+    """Store a small value in a new file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(json.dumps(value).encode())
+
+
+def read_json(spark: SparkSession, location: str) -> Any:
+    """What ``write_json`` stored."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as an absolute path with the scheme of its file system."""
     file_system, path = _locate(spark, location)
@@ -86,25 +124,31 @@ def next_version(spark: SparkSession, folder: str) -> str:
     return f"{folder}/{_VERSION}{last + 1:08d}"
 
 
-def writer(rows: DataFrame, shards: int | None = None) -> DataFrameWriter:
-    """A writer that marks its success and puts each ``ref_date`` in at most ``shards`` files.
+def writer(rows: DataFrame, shards: int | None = None, folders_by: str | None = None) -> DataFrameWriter:
+    """A writer that marks its success and fills each folder with at most ``shards`` files.
 
-    Without ``shards`` the rows are written from the tasks that hold them, with no shuffle.
+    There is a sub-folder for each value of the column ``folders_by``. Without ``shards`` the rows
+    are written from the tasks that hold them, with no shuffle.
     """
     options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    if shards is None:
-        return rows.write.options(**options)
-    if shards < 1:
-        raise ValueError("shards must be at least 1")
-    gathered = rows.repartition("ref_date", slice_number(rows, shards))
-    return gathered.write.options(maxRecordsPerFile=0, **options)
-
-
-def write_by_date(rows: DataFrame, folder: str, shards: int | None = None) -> None:
-    """Write the rows to a new folder, in one sub-folder per ``ref_date``."""
-    # Spark would lose an empty date and reserves some names, all of which end in an underscore.
-    rows = rows.withColumn("ref_date", F.regexp_replace("ref_date", r"(\A|_)\z", "$1_"))
-    writer(rows, shards).partitionBy("ref_date").parquet(folder)
+    if folders_by == "ref_date":
+        # Spark would lose an empty date and reserves some names, all of which end in an underscore.
+        rows = rows.withColumn("ref_date", F.regexp_replace("ref_date", r"(\A|_)\z", "$1_"))
+    if shards is not None:
+        if shards < 1:
+            raise ValueError("shards must be at least 1")
+        # A folder's shards go to consecutive tasks, so no two of them share one.
+        tasks = max(shards, shuffle_partitions(rows)) if folders_by else shards
+        first = F.pmod(F.hash(folders_by), F.lit(tasks)) if folders_by else F.lit(0)
+        rows = rows.repartitionById(tasks, first + slice_number(rows, shards))
+        options["maxRecordsPerFile"] = "0"
+    configured = rows.write.options(**options)
+    return configured.partitionBy(folders_by) if folders_by else configured
+
+
+def gather_dates(rows: DataFrame) -> DataFrame:
+    """Bring each date's rows together, a large date's in several tasks, so that files are few."""
+    return rows.hint("rebalance", "ref_date")
 
 
 def read(
@@ -116,13 +160,24 @@ def read(
     return spark.read.schema(schema).options(**options).parquet(*folders)
 
 
-def read_by_date(
-    spark: SparkSession, base: str, schema: StructType, folders: list[str] | None = None
-) -> DataFrame:
-    """What ``write_by_date`` wrote to ``base``, or to the given folders below it.
+def stored_date() -> Column:
+    """The ``ref_date`` of a date folder as the text it was. A filter on it skips other folders."""
+    return F.regexp_replace("ref_date", r"_\z", "")
 
-    ``ref_date`` comes back as the text it was, and a filter on it skips the other dates' files.
-    """
-    rows = read(spark, [base] if folders is None else folders, schema, basePath=base)
-    ref_date = F.regexp_replace("ref_date", r"_\z", "")
-    return rows.withColumn("ref_date", ref_date).select(schema.names)
+
+def date_folders(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The paths of a table's date folders, by date."""
+    return {
+        unquote(name_of(path)).removeprefix(_DATE_FOLDER).removesuffix("_"): path
+        for path in find(spark, folder, f"{_DATE_FOLDER}*")
+    }
+
+
+def dates_of(rows: DataFrame) -> list[str]:
+    """The distinct values of ``ref_date``."""
+    return sorted(row.ref_date for row in rows.select("ref_date").distinct().collect())
+
+
+def on_dates(dates: Collection[str]) -> Column:
+    """A filter for those dates that scans push down, so that nothing is shuffled to apply it."""
+    return F.col("ref_date").isin(sorted(dates))

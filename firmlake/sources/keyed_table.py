@@ -9,12 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from firmlake.parallel import together
 from firmlake.sources import folders
 
 logger = logging.getLogger(__name__)
 
-MAX_DELTAS = 20
 _DELTA = "-delta"
 
 
@@ -26,15 +24,16 @@ class KeyedTable:
     makes merging an increment again harmless.
 
     A merge writes a new version folder, which counts only once it is complete, so readers and
-    retries never see half a merge. An increment that is small beside the table is stored as a
-    *delta* that reads apply, so its cost does not grow with the table. A large one, or one delta
-    too many, rewrites the table with the deltas folded in.
+    retries never see half a merge. An increment is stored as a *delta* that reads apply, so its
+    cost does not grow with the table. The one after ``max_deltas`` of them rewrites the table with
+    the deltas folded in; with 0, every version folder is the whole table.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType | str
     combine: Callable[[DataFrame], DataFrame]
+    max_deltas: int
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
@@ -46,15 +45,11 @@ class KeyedTable:
         """Insert, update and delete rows as ``combine`` decides."""
         live = live_versions(self.spark, self.folder)
         rows, version = increment, folders.next_version(self.spark, self.folder)
-        if live:
+        if 0 < len(live) <= self.max_deltas:
+            version += _DELTA
+        elif live:
             stored = folders.read(self.spark, live, self.schema)
-            new_rows, stored_rows = together(self.spark, increment.count, stored.count)
-            if not new_rows:
-                return
-            if len(live) <= MAX_DELTAS and new_rows * MAX_DELTAS <= stored_rows:
-                version += _DELTA
-            else:
-                rows = stored.unionByName(increment, allowMissingColumns=True)
+            rows = stored.unionByName(increment, allowMissingColumns=True)
         folders.writer(self.combine(rows)).parquet(version)
         logger.info("merged an increment into %s", version)
 

@@ -1,57 +1,61 @@
 """The lake: given tables that are only read, and a folder for everything that jobs add.
 
-Jobs keep three kinds of tables there: *loaded* ones grow by loads, *published* ones are rebuilt as
-a whole, and *keyed* ones are kept current by merges. No file is ever changed or removed; a rebuild
-or merge writes a new version that takes over once it is complete.
+Jobs keep three kinds of tables there: *loaded* ones change by loads, *published* ones are rebuilt
+as a whole, and *keyed* ones are kept current by merges. No file is ever changed or removed; what a
+job replaces is set aside, and the new rows take over once they are complete.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from firmlake.feeds import FEEDS, Feed
-from firmlake.functions.json_values import as_declared
-from firmlake.operators.pruning import pruning_anti_join
-from firmlake.operators.skew import salted_join
-from firmlake.operators.union import union_all, union_widening
+from firmlake.functions.json_values import as_declared, parse_document
+from firmlake.operators.union import conform, union_all, union_widening
 from firmlake.parallel import side_by_side
 from firmlake.scratch import new_folder
 from firmlake.sources import folders
 from firmlake.sources.keyed_table import KeyedTable
-from firmlake.sources.loads import CONTROL_LOG, LoadedTables
-from firmlake.sources.upload_folder import read_upload_folder
+from firmlake.sources.loads import ALL_DATES, CONTROL_LOG, Dates, LoadedTables, Part
+from firmlake.sources.uploads import MAX_FILE_BYTES, UploadFolder, UploadSource, UploadTable
 
 logger = logging.getLogger(__name__)
 
 UPLOAD_FOLDER = "uploads"
+PROCESSED_FOLDER = "processed"
 UPLOAD_TABLE = "upload_files"
 
-KEPT_LOADS = "kept_loads"
-PROCESSED_FILES = "processed_files"
 QUARANTINE = "quarantine"
-SUPERSEDED_FILES = "superseded_files"
-STAGING_TABLES = tuple(feed.staging_table for feed in FEEDS)
-OWN_TABLES = (
+UPLOAD_AREAS = "upload_areas"
+STAGING_ARCHIVE = "staging_archive"
+STREAMED = "streamed"
+WINDOW_COUNTS = "window_counts"
+OWN_NAMES = (
+    UPLOAD_FOLDER,
+    PROCESSED_FOLDER,
     CONTROL_LOG,
-    KEPT_LOADS,
-    PROCESSED_FILES,
     QUARANTINE,
-    SUPERSEDED_FILES,
-    *STAGING_TABLES,
+    UPLOAD_AREAS,
+    STAGING_ARCHIVE,
+    STREAMED,
+    WINDOW_COUNTS,
+    *(feed.staging_table for feed in FEEDS),
 )
 
 STAGING_STEP = "staging"
-
-_KEPT_LOADS_SCHEMA = "feed string, file_name string, kept_load timestamp_ntz"
+MAX_FILE_BYTES_SETTING = "spark.firmlake.maxUploadBytes"
+MAX_DELTAS_SETTING = "spark.firmlake.maxDeltas"
+DEFAULT_MAX_DELTAS = 20
 
 
 def staging_schema(feed: Feed) -> StructType:
-    """The columns of a feed's staged rows. Given staging tables may lack the last three."""
+    """The columns of a feed's staged rows. Given staging tables may lack the three of text."""
     return (
         StructType()
         .add("staged_id", "long")
@@ -59,17 +63,53 @@ def staging_schema(feed: Feed) -> StructType:
         .add("file_name", "string")
         .add("raw_data", feed.schema)
         .add("load_timestamp", "timestamp_ntz")
-        .add("ref_date", "string")
         .add("doc_key", "string")
         .add("raw_json", "string")
         .add("rejected_text", "string")
+        .add("ref_date", "string")
     )
 
 
+def as_stored(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Rows that were staged elsewhere, in ``staging_schema``.
+
+    Documents of another shape get the declared one, and keep all their fields in ``raw_json``.
+    """
+    found = rows.schema["raw_data"].dataType
+    document = conform(F.col("raw_data"), found, feed.schema)
+    derived = {
+        "doc_key": document[feed.key],
+        "raw_json": F.lit(None) if found == feed.schema else F.to_json("raw_data"),
+        "rejected_text": F.lit(None),
+    }
+    absent = {name: text.cast("string") for name, text in derived.items() if name not in rows.columns}
+    return rows.withColumns(absent).withColumn("raw_data", document).select(staging_schema(feed).names)
+
+
+def archive_table(feed: Feed) -> str:
+    """A feed's share of the table of documents that have left staging for long-term storage."""
+    return f"{STAGING_ARCHIVE}/feed={feed.name}"
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """The staged ``rows`` of a feed that are to be written anew, and the ``note`` for that load."""
+
+    feed: Feed
+    dates: Dates
+    rows: DataFrame
+    note: dict[str, list[str]]
+
+    def keeping(self, rows: DataFrame) -> Part:
+        """The part that leaves only these of the rows in staging."""
+        kept = folders.gather_dates(rows.select(self.rows.columns))
+        return Part(self.feed.staging_table, kept, self.dates, label="kept")
+
+
 class Lake(LoadedTables):
     """The tables in ``data_dir`` together with what has been added in ``lake_dir``.
 
-    Without a ``lake_dir`` a fresh folder below ``spark.checkpoint.dir`` is used.
+    Without a ``lake_dir`` it is a trial run in a fresh folder below ``spark.checkpoint.dir``.
     """
 
     def __init__(
@@ -81,11 +121,15 @@ class Lake(LoadedTables):
     ) -> None:
         if not folders.find(spark, data_dir):
             raise FileNotFoundError(f"no data folder at {data_dir}")
-        # Loads pick staged documents by date, so only those tables pay for a folder per date.
-        super().__init__(spark, lake_dir or new_folder(spark, "lake"), STAGING_TABLES, shards)
+        super().__init__(spark, lake_dir or new_folder(spark, "lake"), shards)
         self.data_dir = data_dir
+        self.is_trial = not lake_dir
         self._given_schemas: dict[str, StructType] = {}
 
+    def folder_setting(self, name: str) -> str | None:
+        """A trial run reads the uploads where they are set to be, but writes to no set folder."""
+        return None if self.is_trial and name != UPLOAD_FOLDER else super().folder_setting(name)
+
     def has_given(self, name: str) -> bool:
         """Whether the data folder holds the table. A new lake starts without staging and log."""
         return bool(folders.find(self.spark, self.data_dir, f"{name}.parquet"))
@@ -103,49 +147,86 @@ class Lake(LoadedTables):
             self._given_schemas[name] = schema
         return self.spark.read.schema(self._given_schemas[name]).parquet(path)
 
-    def uploads(self) -> DataFrame:
-        """The waiting files: the ``upload_files`` table, or else the folder ``uploads``."""
-        if self.has_given(UPLOAD_TABLE):
-            return self.given(UPLOAD_TABLE)
-        return read_upload_folder(self.spark, f"{self.data_dir}/{UPLOAD_FOLDER}")
+    def uploads(self, folder: str | None = None) -> UploadSource:
+        """The folder that is named or set, else the ``upload_files`` table, else ``uploads``."""
+        folder = folder or self.folder_setting(UPLOAD_FOLDER)
+        if not folder and self.has_given(UPLOAD_TABLE):
+            return UploadTable(self.given(UPLOAD_TABLE))
+        folder = folder or f"{self.data_dir}/{UPLOAD_FOLDER}"
+        if not folders.find(self.spark, folder):
+            logger.warning("there is no upload folder at %s", folder)
+        max_bytes = int(self.spark.conf.get(MAX_FILE_BYTES_SETTING, str(MAX_FILE_BYTES)))
+        return UploadFolder(self.spark, folder, max_bytes)
+
+    def processed_folder(self) -> str | None:
+        """Where real files go once they are logged. A trial run moves none."""
+        if self.is_trial:
+            return None
+        return self.folder_setting(PROCESSED_FOLDER) or f"{self.root}/{PROCESSED_FOLDER}"
 
     def staged(self, feed: Feed) -> DataFrame:
-        """A feed's staged documents, without those that a restart or a repair has withdrawn.
+        """A feed's staged documents. They have every declared field, even if no batch had it."""
+        given, _ = self._given_staging(feed)
+        if given is None:
+            return self.stored_documents(feed)
+        if not self.has_loaded(feed.staging_table) and given.schema["raw_data"].dataType == feed.schema:
+            return given
+        return union_widening(self.stored_documents(feed), given)
+
+    def delivered(self, feed: Feed) -> DataFrame:
+        """The staged documents and the archived ones: all that the warehouse is built from."""
+        if not self.has_loaded(archive_table(feed)):
+            return self.staged(feed)
+        return union_widening(self.staged(feed), self.stored_documents(feed, table=archive_table(feed)))
 
-        They have every declared field, even if no batch had it.
+    def stored_documents(
+        self, feed: Feed, loads: Sequence[str] | None = None, table: str | None = None
+    ) -> DataFrame:
+        """The documents of the lake's own staging table, or those that the given loads staged.
+
+        Their text is parsed again only if the feed's rules name fields that were not stored typed.
         """
-        rows = self._given_and_newly_staged(feed)
-        if not self.has_loaded(KEPT_LOADS):
+        rows = self.read_by_date(table or feed.staging_table, staging_schema(feed), loads)
+        if feed.ruled_schema == feed.schema or not self.has_loaded(feed.staging_table):
             return rows
-        repaired = self.read(KEPT_LOADS, self.loads(), StructType.fromDDL(_KEPT_LOADS_SCHEMA))
-        return (
-            salted_join(rows, repaired.where(F.col("feed") == feed.name), ["file_name"], "left")
-            .where("load_timestamp = coalesce(kept_load, load_timestamp)")
-            .select(rows.columns)
-        )
-
-    def _given_and_newly_staged(self, feed: Feed) -> DataFrame:
-        loads = self.loads(STAGING_STEP)
-        if not self.has_given(feed.staging_table):
-            return self.newly_staged(feed, loads)
-        given = self.given(feed.staging_table)
-        if not loads and given.schema["raw_data"].dataType == feed.schema:
-            return given
-        if self.has_loaded(SUPERSEDED_FILES):
-            superseded = self.read(SUPERSEDED_FILES, loads, given.select("file_name").schema)
-            given = pruning_anti_join(given, superseded, "file_name")
-        return union_widening(self.newly_staged(feed, loads), given)
+        text = F.coalesce("raw_json", F.to_json("raw_data"))
+        return rows.withColumn("raw_data", as_declared(parse_document(text), feed.ruled_schema))
 
-    def newly_staged(self, feed: Feed, loads: Sequence[str]) -> DataFrame:
-        """The documents that the given loads staged, with the text that they came from.
+    def rewrite(self, feed: Feed, dates: Dates) -> Rewrite:
+        """Prepare to write a feed's staged dates anew.
 
-        That text is parsed again only if the feed's rules name fields that were not stored typed.
+        A given table cannot be changed, so all its rows come along, once. The note names its files,
+        which no longer count afterwards.
         """
-        rows = self.read(feed.staging_table, loads, staging_schema(feed))
-        if not loads or feed.ruled_schema == feed.schema:
-            return rows
-        document = as_declared(F.try_parse_json("raw_json"), feed.ruled_schema)
-        return rows.withColumn("raw_data", document)
+        rows = self.read_by_date(feed.staging_table, staging_schema(feed))
+        if dates != ALL_DATES:
+            rows = rows.where(folders.on_dates(dates))
+        given, given_files = self._given_staging(feed)
+        if given is not None:
+            rows = rows.unionByName(as_stored(given, feed))
+        return Rewrite(feed, dates, rows, {_rewrites_topic(feed): given_files})
+
+    def is_rewritten(self, feed: Feed) -> bool:
+        """Whether any of a feed's staged rows may have changed files."""
+        return bool(self.notes(_rewrites_topic(feed)))
+
+    def still_counts(self, feed: Feed) -> Column:
+        """Whether a row of a given staging table is in a file that no rewrite has taken along."""
+        name = F.substring_index("_metadata.file_path", f"/{feed.staging_table}.parquet", -1)
+        return ~name.isin(sorted(self._taken_along(feed)))
+
+    def _taken_along(self, feed: Feed) -> set[str]:
+        return {name for names in self.notes(_rewrites_topic(feed)) for name in names}
+
+    def _given_staging(self, feed: Feed) -> tuple[DataFrame | None, list[str]]:
+        """The given staged rows that still count, if any file does, and those files."""
+        if not self.has_given(feed.staging_table):
+            return None, []
+        given, taken = self.given(feed.staging_table), self._taken_along(feed)
+        names = {path.rpartition(f"/{feed.staging_table}.parquet")[2] for path in given.inputFiles()}
+        if names <= taken:
+            return None, []
+        return given.where(self.still_counts(feed)) if taken else given, sorted(names - taken)
 
     def across_feeds(
         self, shape: Callable[[DataFrame, Feed], DataFrame], feeds: Sequence[Feed] = FEEDS
@@ -164,46 +245,38 @@ class Lake(LoadedTables):
 
     def control_log(self) -> DataFrame:
         """The whole control log: the given entries and those of all loads."""
-        entries = self.logged(self.loads())
         if not self.has_given(CONTROL_LOG):
-            return entries
-        return self.given(CONTROL_LOG).unionByName(entries, allowMissingColumns=True)
-
-    def publish(self, name: str, rows: DataFrame, by_date: bool = False) -> DataFrame:
-        """Replace a table by the rows and return it as stored; ``by_date`` in a folder per date."""
-        version = folders.next_version(self.spark, f"{self.root}/published/{name}")
-        if by_date:
-            folders.write_by_date(rows, version, self.shards)
-            stored = folders.read_by_date(self.spark, version, rows.schema)
-        else:
-            folders.writer(rows).parquet(version)
-            stored = self.spark.read.schema(rows.schema).parquet(version)
+            return self.logged()
+        return self.given(CONTROL_LOG).unionByName(self.logged(), allowMissingColumns=True)
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table by the rows, in at most ``shards`` files, and return it as stored."""
+        version = folders.next_version(self.spark, self._versions_folder(name))
+        folders.writer(rows, self.shards).parquet(version)
         logger.info("published %s", version)
-        return stored
+        return self.spark.read.schema(rows.schema).parquet(version)
 
-    def published_folder(self, name: str) -> str:
-        """Where the current version of a published table lies."""
-        table = f"{self.root}/published/{name}"
-        versions = folders.versions(self.spark, table)
+    def published(self, name: str) -> DataFrame:
+        """A published table as of its last complete rebuild."""
+        versions = folders.versions(self.spark, self._versions_folder(name))
         if not versions:
             raise FileNotFoundError(f"{name} has not been published in {self.root}")
-        return f"{table}/{folders.name_of(versions[-1])}"
+        return self.spark.read.parquet(versions[-1])
 
-    def published(self, name: str, default: DataFrame | None = None) -> DataFrame:
-        """A published table as of its last complete rebuild; before the first, ``default``."""
-        try:
-            return self.spark.read.parquet(self.published_folder(name))
-        except FileNotFoundError:
-            if default is None:
-                raise
-            return default
+    def _versions_folder(self, name: str) -> str:
+        return self.folder_setting(name) or f"{self.root}/published/{name}"
 
     def keyed_table(
         self, name: str, schema: StructType | str, combine: Callable[[DataFrame], DataFrame]
     ) -> KeyedTable:
         """A table that is kept current by merges."""
-        return KeyedTable(self.spark, f"{self.root}/merged/{name}", schema, combine)
+        max_deltas = int(self.spark.conf.get(MAX_DELTAS_SETTING, str(DEFAULT_MAX_DELTAS)))
+        return KeyedTable(self.spark, f"{self.root}/merged/{name}", schema, combine, max_deltas)
 
     def progress_folder(self, stream: str) -> str:
         """Where a stream saves its progress. It belongs to the lake as much as the tables do."""
         return f"{self.root}/streams/{stream}"
+
+
+def _rewrites_topic(feed: Feed) -> str:
+    return f"rewritten_{feed.name}"

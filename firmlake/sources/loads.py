@@ -1,9 +1,10 @@
-"""Parquet tables that grow by loads, each of which arrives in all its tables or in none.
+"""Parquet tables that change by loads, each of which arrives in all its tables or in none.
 
 A load is written aside as an *attempt*: its part of each table, then its control log entries. One
-rename of that folder commits it. The parts are then renamed into their tables, the log's last. So
-a table only ever holds committed rows and any Parquet reader or file stream may use it. An attempt
-that stops before the commit is never seen; one that stops after it is completed by the next job.
+rename of that folder commits it. Further renames then take the dates that it replaces out of their
+tables and put its files in, the log's last. So a table only ever holds committed rows and any
+Parquet reader may use it. An attempt that stops before the commit is never seen; one that stops
+after it is completed by the next job. Replaced files stay in the load's folder below ``loads``.
 """
 
 from __future__ import annotations
@@ -12,12 +13,15 @@ import logging
 import threading
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.functions.dates import utc_now
+from firmlake.functions.paths import quoted
 from firmlake.parallel import side_by_side
 from firmlake.sources import folders
 
@@ -25,40 +29,64 @@ logger = logging.getLogger(__name__)
 
 CONTROL_LOG = "control_log"
 SUCCESS = "SUCCESS"
+ALL_DATES = "all dates"
+FOLDER_SETTING = "spark.firmlake.folder."
 
-# Entries also say which upload was staged, or up to which staging time a date is loaded.
+# Entries also say which upload was staged, or how many documents of a date were loaded and up to
+# which staging time.
 _CONTROL_SCHEMA = (
     "file_name string, activity string, status string, load_timestamp timestamp_ntz, "
-    "ref_date string, upload_id bigint, loaded_through timestamp_ntz"
+    "ref_date string, upload_id bigint, loaded_through timestamp_ntz, documents bigint"
 )
+_FILE_NAME_OPTION = "mapreduce.output.basename"
+_REPLACED = "replaced"
 _RENAMING = threading.Lock()
 
+Dates = Collection[str] | str
+
+
+@dataclass(frozen=True)
+class Part:
+    """Rows for one table, in a sub-folder per value of ``folders_by``.
+
+    They take the place of the dates in ``replaces``, which may be ``ALL_DATES``, and are appended
+    to the others. ``label`` tells several parts of one table apart.
+    """
+
+    table: str
+    rows: DataFrame
+    replaces: Dates = ()
+    folders_by: str | None = "ref_date"
+    label: str = "new"
+
 
 class LoadedTables:
-    """The tables below ``root``, with one sub-folder per load.
+    """The tables of the folder ``root``. The names of their files start with the load's id.
 
-    The ``dated_tables`` have a folder per date within each load. ``shards`` caps the files in
-    which a load puts one date of a table. Loads of one step must not run at the same time.
+    ``shards`` caps the files in which a load puts one date of a table. Loads that write the same
+    table must not run at the same time.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, dated_tables: Collection[str], shards: int | None
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, shards: int | None) -> None:
         self.spark = spark
         self.root = root
         self.attempts_folder = f"{root}/attempts"
-        self._committed_folder = f"{root}/committed"
-        self.dated_tables = dated_tables
+        self.loads_folder = f"{root}/loads"
         self.shards = shards
 
+    def folder_setting(self, name: str) -> str | None:
+        """The folder that the session sets for a table or an area, if any."""
+        return self.spark.conf.get(FOLDER_SETTING + name, None)
+
     def table_folder(self, table: str) -> str:
-        """Where a table lies."""
-        return f"{self.root}/tables/{table}"
+        """Where a table lies, or with ``table/sub-folder`` a share of it."""
+        name, slash, share = table.partition("/")
+        return (self.folder_setting(name) or f"{self.root}/tables/{name}") + slash + share
 
     def loads(self, step: str = "*") -> list[str]:
         """The ids of a step's committed loads, oldest first. ``step`` may be a glob pattern."""
         self._complete_committed()
-        return list(self._parts(CONTROL_LOG, f"{step}-*"))
+        return list(map(folders.name_of, folders.find(self.spark, self.loads_folder, f"{step}-*")))
 
     def load_id(self, step: str, number: int | None = None) -> str:
         """The id of a step's load with that number; by default of its next one."""
@@ -67,73 +95,121 @@ class LoadedTables:
     def load(
         self,
         load: str,
-        outputs: Mapping[str, DataFrame],
+        parts: Sequence[Part],
         units: DataFrame | None = None,
         digest: str | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Append rows to several tables and log ``units``. If any write fails, nothing arrives.
+        """Write the parts, log ``units`` and keep ``notes``. If any write fails, nothing arrives.
 
         ``digest`` stands for the load's input. The parts that a stopped attempt has finished from
         the same input are then taken over instead of written again.
         """
         token = uuid.uuid4().hex
         attempt = f"{self.attempts_folder}/{load}.{digest or token}-{self.shards}.{token}"
-        side_by_side(self.spark, lambda table: self.append(attempt, table, outputs[table]), outputs)
-        self.log(attempt, self.logged([]) if units is None else units)
-        if self._parts(CONTROL_LOG, load):
+        folders.make(self.spark, attempt)
+        side_by_side(self.spark, lambda part: self.append(attempt, part), parts)
+        self.log(attempt, units)
+        replaced = {
+            part.table: ALL_DATES if part.replaces == ALL_DATES else sorted(part.replaces)
+            for part in parts
+            if part.replaces
+        }
+        for topic, note in {**(notes or {}), **({_REPLACED: replaced} if replaced else {})}.items():
+            folders.write_json(self.spark, f"{attempt}/{topic}.json", note)
+        if load in self.loads():
             raise FileExistsError(f"another job has made load {load} in the meantime")
-        folders.move(self.spark, attempt, f"{self._committed_folder}/{load}")
+        folders.move(self.spark, attempt, f"{self.root}/committed/{load}")
         self._complete_committed()
 
-    def append(self, attempt: str, table: str, rows: DataFrame) -> None:
+    def append(self, attempt: str, part: Part) -> None:
         """Provide an attempt's part of a table."""
-        part = f"{attempt}/table={table}"
+        place = f"parts/{part.label}/{part.table}"
         same_input = folders.name_of(attempt).rpartition(".")[0]
-        done = folders.finished(self.spark, self.attempts_folder, f"{same_input}.*/table={table}")
+        done = folders.finished(self.spark, self.attempts_folder, f"{same_input}.*/{place}")
         if done:
-            folders.move(self.spark, done[0], part)
-        elif table in self.dated_tables:
-            folders.write_by_date(rows, part, self.shards)
+            folders.move(self.spark, done[0], f"{attempt}/{place}")
         else:
-            folders.writer(rows, self.shards if "ref_date" in rows.columns else None).parquet(part)
+            writer = folders.writer(part.rows, self.shards, part.folders_by)
+            writer.option(_FILE_NAME_OPTION, _file_stem(attempt, part.label))
+            writer.parquet(f"{attempt}/{place}")
 
-    def log(self, attempt: str, units: DataFrame) -> None:
+    def log(self, attempt: str, units: DataFrame | None) -> None:
         """Log an attempt's finished units (file_name, activity, ref_date) as successful."""
-        entries = units.withColumns({"status": F.lit(SUCCESS), "load_timestamp": utc_now()})
-        no_entries = self.logged([])
-        entries = no_entries.unionByName(entries, allowMissingColumns=True)
-        folders.writer(entries.select(no_entries.columns)).mode("append").parquet(attempt)
-
-    def logged(self, loads: Sequence[str]) -> DataFrame:
-        """The control log entries of the given loads."""
-        paths = [self._part(CONTROL_LOG, load) for load in loads]
-        return folders.read(self.spark, paths, _CONTROL_SCHEMA)
-
-    def read(self, table: str, loads: Sequence[str], schema: StructType) -> DataFrame:
-        """The columns in ``schema`` of what the given loads appended to a table."""
-        parts = self._parts(table)
-        paths = [parts[load] for load in loads if load in parts]
-        if table in self.dated_tables:
-            return folders.read_by_date(self.spark, self.table_folder(table), schema, paths)
-        return folders.read(self.spark, paths, schema)
+        if units is not None:
+            entries = units.withColumns({"status": F.lit(SUCCESS), "load_timestamp": utc_now()})
+            no_entries = self.logged([])
+            entries = no_entries.unionByName(entries, allowMissingColumns=True)
+            writer = folders.writer(entries.select(no_entries.columns), self.shards)
+            writer.option(_FILE_NAME_OPTION, _file_stem(attempt)).parquet(f"{attempt}/log")
+
+    def logged(self, loads: Sequence[str] | None = None) -> DataFrame:
+        """The control log entries of the given loads; by default of all."""
+        return self.read(CONTROL_LOG, _CONTROL_SCHEMA, loads)
+
+    def read(
+        self, table: str, schema: StructType | str, loads: Sequence[str] | None = None
+    ) -> DataFrame:
+        """A table, or what the given loads added to it. A load may be given as a glob pattern."""
+        if loads == [] or not self.has_loaded(table):
+            return folders.read(self.spark, [], schema)
+        options = {"pathGlobFilter": f"{{{','.join(loads)}}}.{Part.label}-*"} if loads else {}
+        return folders.read(self.spark, [self.table_folder(table)], schema, **options)
+
+    def read_by_date(
+        self, table: str, schema: StructType, loads: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The same for a table with date folders: the columns of ``schema``, ``ref_date`` too."""
+        rows = self.read(table, schema, loads)
+        return rows.withColumn("ref_date", folders.stored_date()).select(*map(quoted, schema.names))
 
     def has_loaded(self, table: str) -> bool:
         """Whether any load has written to the table, be it no rows."""
         self._complete_committed()
-        return bool(self._parts(table))
+        return bool(folders.find(self.spark, self.table_folder(table)))
 
-    def _part(self, table: str, load: str) -> str:
-        return f"{self.table_folder(table)}/load_id={load}"
+    def notes(self, topic: str) -> list[Any]:
+        """What loads have noted on a topic."""
+        self._complete_committed()
+        paths = folders.find(self.spark, f"{self.root}/notes/{topic}", "*.json")
+        return [folders.read_json(self.spark, path) for path in paths]
 
-    def _parts(self, table: str, glob: str = "*") -> dict[str, str]:
-        paths = folders.find(self.spark, self.table_folder(table), f"load_id={glob}")
-        return {path.rpartition("=")[2]: path for path in paths}
+    def replaced_dates(self, table: str) -> Dates:
+        """The dates of a table that loads have written as a whole."""
+        noted = [note.get(table, ()) for note in self.notes(_REPLACED)]
+        return ALL_DATES if ALL_DATES in noted else {date for dates in noted for date in dates}
 
     def _complete_committed(self) -> None:
         with _RENAMING:
-            for folder in folders.find(self.spark, self._committed_folder, "*"):
-                load = folders.name_of(folder)
-                for part in folders.find(self.spark, folder, "table=*"):
-                    folders.move(self.spark, part, self._part(part.rpartition("=")[2], load))
-                folders.move(self.spark, folder, self._part(CONTROL_LOG, load))
-                logger.info("load %s has arrived in %s", load, self.root)
+            for folder in folders.find(self.spark, self.root, "committed/*"):
+                self._complete(folder, folders.name_of(folder))
+
+    def _complete(self, folder: str, load: str) -> None:
+        """Each step takes what it has handled out of ``folder``, so a repeat does only the rest."""
+        spark = self.spark
+        plans = folders.find(spark, folder, f"{_REPLACED}.json")
+        replaced = folders.read_json(spark, plans[0]) if plans else {}
+
+        def bring_in(but: Collection[str]) -> None:
+            for part in folders.find(spark, folder, "parts/*/*"):
+                if folders.name_of(part) not in but:
+                    folders.merge(spark, part, self.table_folder(folders.name_of(part)))
+
+        # Rows that change tables are in the new one before they leave the old.
+        bring_in(but={table.partition("/")[0] for table in replaced})
+        for table, dates in replaced.items():
+            for date, path in folders.date_folders(spark, self.table_folder(table)).items():
+                if dates == ALL_DATES or date in dates:
+                    folders.move(spark, path, f"{folder}/{_REPLACED}/{table}/{folders.name_of(path)}")
+        for note in folders.find(spark, folder, "*.json"):
+            topic = folders.name_of(note).removesuffix(".json")
+            folders.move(spark, note, f"{self.root}/notes/{topic}/{load}.json")
+        bring_in(but=())
+        for log in folders.find(spark, folder, "log"):
+            folders.merge(spark, log, self.table_folder(CONTROL_LOG))
+        folders.move(spark, folder, f"{self.loads_folder}/{load}")
+        logger.info("load %s has arrived in %s", load, self.root)
+
+
+def _file_stem(attempt: str, label: str = Part.label) -> str:
+    return f"{folders.name_of(attempt).partition('.')[0]}.{label}"

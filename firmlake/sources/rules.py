@@ -6,6 +6,7 @@ per column of a table. They become the same ``Feed`` and ``Table`` values as the
 
 from __future__ import annotations
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -14,14 +15,18 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Row
 
 from firmlake.feeds import FEEDS, Feed, Table
-from firmlake.sources.lake import OWN_TABLES, Lake
+from firmlake.sources.lake import OWN_NAMES, Lake
+
+logger = logging.getLogger(__name__)
 
 MANDATORY_RULES = "mandatory_rules"
 WHITELIST_RULES = "whitelist_rules"
 MAX_RULES = 100_000
 STANDARD_RULES = "standard"
 
-_TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]{0,127}")
+# What may not stand in a folder's name, or would hide the folder from readers.
+_UNFIT_FOR_FOLDERS = re.compile(r"\A[._]|[\x00-\x1f/\\:%=*?\[\]{}]")
+_MAX_NAME_BYTES = 200
 _SCHEMAS = {
     MANDATORY_RULES: "rule_id bigint, rule_set string, feed string, field_path string",
     WHITELIST_RULES: (
@@ -33,11 +38,15 @@ _SCHEMAS = {
 
 @dataclass(frozen=True)
 class WhitelistedTable:
-    """A table that whitelist rules describe, with the rule behind each column."""
+    """A table that whitelist rules describe, with the rule behind each column.
+
+    ``renamed`` maps the names under which it or its columns are stored to those that could not be.
+    """
 
     feed: str
     table: Table
     rule_ids: list[int]
+    renamed: dict[str, str]
 
 
 def rule_table(lake: Lake, name: str) -> DataFrame:
@@ -74,21 +83,27 @@ def paths_of_set(lake: Lake, rule_set: str) -> dict[str, list[str]]:
 def whitelisted_tables(lake: Lake) -> list[WhitelistedTable]:
     """One table per distinct feed, target table and array root.
 
-    Names become folders and Parquet columns, so one that is taken gets its rule's id appended,
-    and a table name that is no plain identifier is replaced.
+    Names are kept as they are wherever a folder or a Parquet column can have them. One that is
+    empty or already taken, in any case, gets its rule's id appended, and characters that no folder
+    may have are percent-encoded. Every such change is logged.
     """
     groups = defaultdict(list)
     for rule in _read_rules(lake, WHITELIST_RULES):
         groups[rule.feed, rule.target_table, rule.array_root].append(rule)
 
     tables = []
-    table_names = {"table", *OWN_TABLES}
+    table_names = {""}
     for (feed, target, array_root), rules in groups.items():
-        name = _claim(target if _TABLE_NAME.fullmatch(target) else "table", rules[0], table_names)
-        column_names = {"", "load_timestamp", "ref_date"}
+        encoded = _UNFIT_FOR_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", target).encode()
+        name = _claim(encoded[:_MAX_NAME_BYTES].decode(errors="ignore"), rules[0], table_names)
+        column_names = {"", "load_timestamp"}
         columns = {_claim(rule.column_alias, rule, column_names): rule.field_path for rule in rules}
+        wanted = zip([name, *columns], [target, *(rule.column_alias for rule in rules)])
+        renamed = {stored: asked for stored, asked in wanted if stored != asked}
+        for stored, asked in renamed.items():
+            logger.warning("%r of the table %r can only be stored as %r", asked, target, stored)
         rule_ids = [rule.rule_id for rule in rules]
-        tables.append(WhitelistedTable(feed, Table(name, columns, array_root), rule_ids))
+        tables.append(WhitelistedTable(feed, Table(name, columns, array_root), rule_ids, renamed))
     return tables
 
 
@@ -114,7 +129,19 @@ def ruled_feeds(
 
 
 def feeds_by_rules(lake: Lake, rule_set: str | None) -> Sequence[Feed]:
-    """The feeds under a rule set and the whitelist; without a rule set, the built-in ones."""
+    """The feeds under a rule set and the whitelist; without a rule set, the built-in ones.
+
+    A whitelist is refused if loads could not keep one of its names.
+    """
     if rule_set is None:
         return FEEDS
-    return ruled_feeds(paths_of_set(lake, rule_set), whitelisted_tables(lake))
+    tables = whitelisted_tables(lake)
+    for entry in tables:
+        unfit = [
+            *entry.renamed.values(),
+            *(name for name in [entry.table.name] if name.lower() in OWN_NAMES),
+            *(name for name in entry.table.columns if name.lower() == "ref_date"),
+        ]
+        if unfit:
+            raise ValueError(f"{WHITELIST_RULES} has names that the warehouse cannot keep: {unfit}")
+    return ruled_feeds(paths_of_set(lake, rule_set), tables)

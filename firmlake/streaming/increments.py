@@ -6,38 +6,66 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from firmlake.feeds import Feed
-from firmlake.functions.file_names import name_fields
-from firmlake.scratch import cached
+from firmlake.feeds import FEEDS, Feed
+from firmlake.functions.dates import moment
+from firmlake.scratch import materialize_measuring, temporary_steps
 from firmlake.sources import folders
-from firmlake.sources.lake import UPLOAD_FOLDER, UPLOAD_TABLE, Lake, staging_schema
-from firmlake.sources.upload_folder import watch_upload_folder
+from firmlake.sources.lake import STREAMED, UPLOAD_TABLE, Lake, staging_schema
+from firmlake.sources.loads import Part
+from firmlake.sources.uploads import UploadTable
 
 INCREMENT_BYTES_SETTING = "spark.firmlake.incrementBytes"
 DEFAULT_INCREMENT_BYTES = 64 << 30
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_ROW_SCHEMA = "feed string, staged_id bigint, load_timestamp timestamp_ntz"
+_ROW = ["feed", "staged_id", "load_timestamp"]
+
 
 def arriving_uploads(lake: Lake) -> DataFrame:
-    """The uploads as they arrive in the ``upload_files`` table, or else in the folder."""
-    if lake.has_given(UPLOAD_TABLE):
-        return _arriving_rows(lake, UPLOAD_TABLE, lake.given(UPLOAD_TABLE).schema)
-    return watch_upload_folder(lake.spark, f"{lake.data_dir}/{UPLOAD_FOLDER}", **_pace(lake))
+    """The notices of the ``upload_files`` table as they arrive, or else the paths of new files."""
+    source = lake.uploads()
+    if isinstance(source, UploadTable):
+        return _arriving_rows(lake, UPLOAD_TABLE, source.notices.schema)
+    files = _reader(lake, _FILE_SCHEMA).load(source.root, "binaryFile", recursiveFileLookup=True)
+    return files.select("path")
 
 
 def arriving_documents(lake: Lake, feed: Feed) -> DataFrame:
-    """A feed's staged documents as they arrive, in the given table or from staging loads."""
-    schema = staging_schema(feed)
-    loads = folders.pattern(lake.table_folder(feed.staging_table), "load_id=*")
-    staged_here = (
-        lake.spark.readStream.schema(schema)
-        .options(**_pace(lake))
-        .parquet(loads, recursiveFileLookup=True)
-        .withColumn("ref_date", name_fields(F.col("file_name"))["ref_date"])
-    )
-    return _arriving_rows(lake, feed.staging_table, schema).unionByName(staged_here)
+    """A feed's staged documents as they arrive, in the given table or in the lake's own.
+
+    What a repair or restart has removed does not come. What it has kept comes once more, from its
+    new file; a stream that must count each row once keeps a ``Ledger``.
+    """
+    schema, folder = staging_schema(feed), lake.table_folder(feed.staging_table)
+    given = _arriving_rows(lake, feed.staging_table, schema).where(lake.still_counts(feed))
+    folders.make(lake.spark, folder)
+    own = _reader(lake, schema).option("ignoreMissingFiles", True).parquet(folder)
+    return given.unionByName(own.withColumn("ref_date", folders.stored_date()))
+
+
+class Ledger:
+    """The staged rows that a stream has taken, by feed, staged_id and load_timestamp."""
+
+    def __init__(self, lake: Lake, stream: str) -> None:
+        self.lake = lake
+        self.table = f"{STREAMED}/{stream}"
+
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """The rows that the stream has not taken yet. Until staging is rewritten, that is all."""
+        if not any(map(self.lake.is_rewritten, FEEDS)):
+            return batch
+        batch, found = materialize_measuring(batch, oldest=F.min("load_timestamp").cast("string"))
+        taken = self.lake.read(self.table, _ROW_SCHEMA)
+        since = taken.where(F.col("load_timestamp") >= moment(found["oldest"]))
+        return batch.dropDuplicates(_ROW).join(since, _ROW, "left_anti")
+
+    def entries(self, rows: DataFrame) -> Part:
+        """The part that records the rows as taken, for the load that takes them."""
+        return Part(self.table, rows.select(_ROW), folders_by=None)
 
 
 def _arriving_rows(lake: Lake, table: str, schema: StructType) -> DataFrame:
@@ -45,13 +73,13 @@ def _arriving_rows(lake: Lake, table: str, schema: StructType) -> DataFrame:
     if not folders.find(lake.spark, path, "*"):
         # Only as a pattern may the path of a stream name a single file, or nothing yet.
         path = folders.pattern(lake.data_dir, f"{table}[.]parquet")
-    return lake.spark.readStream.schema(schema).options(**_pace(lake)).parquet(path)
+    return _reader(lake, schema).parquet(path)
 
 
-def _pace(lake: Lake) -> dict[str, str]:
-    """Source options: a backlog is worked off in bounded steps, and no file is too old to count."""
+def _reader(lake: Lake, schema: StructType | str) -> DataStreamReader:
+    """A backlog is worked off in bounded steps, and no file is too old to count."""
     limit = lake.spark.conf.get(INCREMENT_BYTES_SETTING, str(DEFAULT_INCREMENT_BYTES))
-    return {"maxBytesPerTrigger": limit, "maxFileAge": "36500d"}
+    return lake.spark.readStream.schema(schema).options(maxBytesPerTrigger=limit, maxFileAge="36500d")
 
 
 def start(
@@ -61,21 +89,20 @@ def start(
     store: Callable[[DataFrame, int], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each increment of new or changed rows to ``store``, with the increment's number.
+    """Hand each increment of new rows to ``store``, with the increment's number.
 
     The stream stops when it has caught up, unless ``every`` is an interval such as "5 minutes".
-    After a failure the last increment comes again, so ``store`` must tolerate repeats. It may use
-    an increment several times: the source is read once.
+    After a failure the last increment comes again, so ``store`` must tolerate repeats. The step
+    tables that it writes are freed after each increment.
     """
 
-    def store_cached(batch: DataFrame, number: int) -> None:
-        with cached(batch):
+    def store_and_free(batch: DataFrame, number: int) -> None:
+        with temporary_steps(lake.spark):
             store(batch, number)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
-        rows.writeStream.foreachBatch(store_cached)
-        .outputMode("update")
+        rows.writeStream.foreachBatch(store_and_free)
         .option("checkpointLocation", lake.progress_folder(name))
         .trigger(**trigger)
         .start()

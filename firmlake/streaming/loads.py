@@ -10,36 +10,53 @@ from firmlake.feeds import FEEDS, Feed
 from firmlake.functions.file_names import name_fields
 from firmlake.operators.union import union_all
 from firmlake.parallel import side_by_side
+from firmlake.plans.staging.archive import archive_uploads
 from firmlake.plans.staging.ingest import stage_uploads
-from firmlake.plans.warehouse.load import load_documents, row_counts, warehouse_targets
+from firmlake.plans.warehouse.load import WarehouseLoad, row_counts, warehouse_targets
+from firmlake.plans.warehouse.tables import is_rebuilt
+from firmlake.scratch import materialize
 from firmlake.sources.lake import STAGING_STEP, Lake
-from firmlake.streaming.increments import arriving_documents, arriving_uploads, start
+from firmlake.sources.uploads import UploadFolder, UploadSource, UploadTable
+from firmlake.streaming.increments import Ledger, arriving_documents, arriving_uploads, start
 
 STREAM_STEP = "stream"
 
 
+def _work_off(lake: Lake, source: UploadSource) -> None:
+    stage_uploads(lake, source)
+    archive_uploads(lake, source)
+
+
 def start_staging(lake: Lake, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Stage a stream of uploads.
+    """Stage and archive a stream of upload notices.
 
-    The control log is the stream's memory, so a repeated notice, a redelivery however late, and
-    an increment that comes again are all skipped alike.
+    A stream of mere paths is taken as the signal to work off the whole upload folder, which also
+    finds the files that Spark's listing hides. The control log is the stream's memory, so a repeated
+    notice, a redelivery however late, and an increment that comes again are all skipped alike.
     """
-    return start(lake, STAGING_STEP, uploads, lambda batch, _: stage_uploads(lake, batch), every)
+
+    def store(batch: DataFrame, _: int) -> None:
+        has_notices = "content" in batch.columns
+        _work_off(lake, UploadTable(materialize(batch)) if has_notices else lake.uploads())
+
+    return start(lake, STAGING_STEP, uploads, store, every)
 
 
 def stream_staging_ingest(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
 ) -> DataFrame:
-    """Stage newly arrived uploads, and list all files staged so far with their document counts.
+    """Stage and archive new uploads, and list all files staged so far with their document counts.
 
     Each unit is staged from its first file, whatever is repeated, late or restarted.
     """
     lake = Lake(spark, data_dir, lake_dir, shards)
     start_staging(lake, arriving_uploads(lake)).awaitTermination()
-    loads = lake.loads(STAGING_STEP)
-    documents = union_all(lake.newly_staged(feed, loads).select("file_name") for feed in FEEDS)
+    if isinstance(source := lake.uploads(), UploadFolder):
+        # Empty files, hidden names and files that were unreadable before start no increment.
+        _work_off(lake, source)
+    documents = union_all(lake.stored_documents(feed).select("file_name") for feed in FEEDS)
     return (
-        lake.logged(loads)
+        lake.logged([f"{STAGING_STEP}-*"])
         .join(documents.groupBy("file_name").count(), "file_name", "left")
         .select(
             "upload_id",
@@ -57,18 +74,23 @@ def start_warehouse_load(
     """Load a stream of one feed's staged documents, whatever their dates.
 
     Each increment is one load named by its number, so one that comes again adds nothing. The
-    stream takes the place of a lake's batch loads.
+    stream takes the place of a lake's batch loads and rebuilds.
     """
-    if lake.loads(feed.name):
+    if lake.loads(feed.name) or is_rebuilt(lake, feed):
         raise RuntimeError(f"a stream would repeat the batch loads of {feed.name} in {lake.root}")
-    step = f"{STREAM_STEP}-{feed.name}"
+    step, name = f"{STREAM_STEP}-{feed.name}", f"warehouse-{feed.name}"
+    ledger = Ledger(lake, name)
 
     def store(batch: DataFrame, number: int) -> None:
-        load = lake.load_id(step, number)
-        if load not in lake.loads(step):
-            load_documents(lake, feed, batch, load)
+        if lake.load_id(step, number) in lake.loads(step):
+            return
+        of_feed = {"feed": F.lit(feed.name)}
+        load = WarehouseLoad(lake, feed, ledger.unseen(batch.withColumns(of_feed)))
+        if load.dates:
+            parts = [*load.parts(), ledger.entries(load.documents.withColumns(of_feed))]
+            lake.load(lake.load_id(step, number), parts, load.units())
 
-    return start(lake, f"warehouse-{feed.name}", staged, store, every)
+    return start(lake, name, staged, store, every)
 
 
 def stream_warehouse_load(
@@ -84,4 +106,4 @@ def stream_warehouse_load(
         start_warehouse_load(lake, feed, arriving_documents(lake, feed)).awaitTermination()
 
     side_by_side(spark, catch_up, FEEDS)
-    return row_counts(lake, lake.loads(STREAM_STEP), warehouse_targets())
+    return row_counts(lake, None, warehouse_targets())

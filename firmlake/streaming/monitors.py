@@ -7,33 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmlake.feeds import COMPANIES, FEEDS, TREES
-from firmlake.operators.latest import last_per_key
 from firmlake.operators.union import union_all
 from firmlake.operators.validation import has_all
-from firmlake.session import settings
+from firmlake.scratch import materialize
 from firmlake.sources.keyed_table import KeyedTable
-from firmlake.sources.lake import Lake
-from firmlake.streaming.increments import arriving_documents, start
+from firmlake.sources.lake import WINDOW_COUNTS, Lake
+from firmlake.sources.loads import Part
+from firmlake.streaming.increments import Ledger, arriving_documents, start
 
 WINDOW = "15 minutes"
 
-_STATE_STORES = 4
-_WINDOW_SCHEMA = (
-    "feed string, window_start timestamp_ntz, documents bigint, quarantined bigint, "
-    "quarantine_rate double"
-)
+_RATE_STREAM = "quarantine_rate"
+_WINDOW_SCHEMA = "feed string, window_start timestamp_ntz, documents bigint, quarantined bigint"
 _PAIRING_SCHEMA = (
     "company_name string, ref_date string, blocks_loaded_at timestamp_ntz, "
     "tree_loaded_at timestamp_ntz, status string, completed_at timestamp_ntz"
 )
 
 
-def _window_figures(lake: Lake) -> KeyedTable:
-    """A window's count only grows, so of two rows the one with more documents is the newer."""
-    return lake.keyed_table(
-        "quarantine_rate",
-        _WINDOW_SCHEMA,
-        combine=lambda rows: last_per_key(rows, ["feed", "window_start"], ["documents"]),
+def window_figures(lake: Lake) -> DataFrame:
+    """The stored figures: per feed and window, the sum of what each increment has counted."""
+    return (
+        lake.read(WINDOW_COUNTS, _WINDOW_SCHEMA)
+        .groupBy("feed", "window_start")
+        .agg(F.sum("documents").alias("documents"), F.sum("quarantined").alias("quarantined"))
+        .withColumn("quarantine_rate", F.col("quarantined") / F.col("documents"))
     )
 
 
@@ -42,26 +40,32 @@ def start_quarantine_rate(
 ) -> StreamingQuery:
     """Count documents and invalid ones per feed and window of load time.
 
-    There is no watermark, so no row is too late. That is affordable because the state is two
-    counters per window, whatever the volume.
+    Each increment adds its counts in one load named by its number, so one that comes again adds
+    nothing. The stream keeps no state and needs no watermark, so no row is too late.
     """
     documents = union_all(
         staged.select(
             F.lit(feed.name).alias("feed"),
+            "staged_id",
             "load_timestamp",
             has_all(staged, feed.mandatory).alias("is_valid"),
         )
         for feed, staged in [(COMPANIES, companies), (TREES, trees)]
     )
-    figures = (
-        documents.groupBy("feed", F.window("load_timestamp", WINDOW).start.alias("window_start"))
-        .agg(F.count("*").alias("documents"), F.count_if(~F.col("is_valid")).alias("quarantined"))
-        .withColumn("quarantine_rate", F.col("quarantined") / F.col("documents"))
-    )
-    stored = _window_figures(lake)
-    # A stream keeps one state store per shuffle partition that it is started with.
-    with settings(lake.spark, {"spark.sql.shuffle.partitions": str(_STATE_STORES)}):
-        return start(lake, "quarantine_rate", figures, lambda rows, _: stored.merge(rows), every)
+    ledger = Ledger(lake, _RATE_STREAM)
+
+    def store(batch: DataFrame, number: int) -> None:
+        load = lake.load_id(_RATE_STREAM, number)
+        if load in lake.loads(_RATE_STREAM):
+            return
+        new = materialize(ledger.unseen(batch))
+        window_start = F.window("load_timestamp", WINDOW).start.alias("window_start")
+        counts = new.groupBy("feed", window_start).agg(
+            F.count("*").alias("documents"), F.count_if(~F.col("is_valid")).alias("quarantined")
+        )
+        lake.load(load, [Part(WINDOW_COUNTS, counts, folders_by=None), ledger.entries(new)])
+
+    return start(lake, _RATE_STREAM, documents, store, every)
 
 
 def stream_quarantine_rate(
@@ -74,7 +78,7 @@ def stream_quarantine_rate(
     lake = Lake(spark, data_dir, lake_dir)
     streams = [arriving_documents(lake, feed) for feed in FEEDS]
     start_quarantine_rate(lake, *streams).awaitTermination()
-    return _window_figures(lake).read()
+    return window_figures(lake)
 
 
 def _pair_halves(rows: DataFrame) -> DataFrame:

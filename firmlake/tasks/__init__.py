@@ -1,7 +1,7 @@
-"""The little Python that runs inside Spark tasks, on Arrow batches: walks of unbounded depth.
+"""The little Python that runs inside Spark tasks, on Arrow batches: single files and open-ended JSON.
 
 These modules import nothing else of the library and are sent along with the tasks, so executors
-need only numpy and pyarrow.
+need only pyarrow.
 """
 
 import sys

@@ -1,4 +1,4 @@
-"""Tallies of the fields in a batch of uploaded files, whose text is in ``content``.
+"""Tallies of the fields in a batch of documents, whose JSON is in ``text``.
 
 Each function is the map side of an aggregation: only its counts leave the task.
 """
@@ -6,10 +6,10 @@ Each function is the map side of an aggregation: only its counts leave the task.
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from itertools import repeat
-from typing import Any
 
 import pyarrow as pa
 
@@ -25,16 +25,16 @@ KINDS = {
     float: "double",
 }
 _SCALARS = {str, bool, int, float}
+_TOKEN = r'("(?:[^"\\]|\\.)*")(\s*:)?|[\[\]{}]|[^\s,\[\]{}]+'
 
 
 def count_kinds(batches: Batches) -> Batches:
     """Per (field_path, kind): its values, and the least ``modified_at`` of a file that has one."""
     for batch in batches:
         counts, first_seen = Counter(), []
-        for file in batch.sort_by("modified_at").to_pylist():
-            for document in _objects(file["content"]):
-                counts.update([(path, type(value)) for path, value in _values(document, "[]")])
-            first_seen += [file["modified_at"]] * (len(counts) - len(first_seen))
+        for document in batch.sort_by("modified_at").to_pylist():
+            counts.update(_typed_paths(document["text"], "[]"))
+            first_seen += [document["modified_at"]] * (len(counts) - len(first_seen))
         yield from _as_batch(
             (_encodable(path), KINDS.get(found, ""), count, seen)
             for ((path, found), count), seen in zip(counts.items(), first_seen)
@@ -45,11 +45,10 @@ def count_deliveries(batches: Batches) -> Batches:
     """Per (feed, field_path): the documents with a scalar there. Arrays add nothing to a path."""
     for batch in batches:
         counts: dict[str, Counter] = {}
-        for file in batch.to_pylist():
-            paths = counts.setdefault(file["feed"], Counter())
-            for document in _objects(file["content"]):
-                values = _values(document, "")
-                paths.update({path for path, value in values if type(value) in _SCALARS})
+        for document in batch.to_pylist():
+            values = _typed_paths(document["text"], "")
+            paths = counts.setdefault(document["feed"], Counter())
+            paths.update({path for path, found in values if found in _SCALARS})
         yield from _as_batch(
             (feed, _encodable(path), count)
             for feed, paths in counts.items()
@@ -57,55 +56,42 @@ def count_deliveries(batches: Batches) -> Batches:
         )
 
 
-def count_misfits(batches: Batches, samples: Mapping[str, dict]) -> Batches:
-    """Per (upload_id, field_path, found kind, expected kind): the values of the wrong kind.
+def _typed_paths(text: str, element_mark: str) -> Iterable[tuple[str, type]]:
+    """The type of every value of a well-formed object, with its path.
 
-    ``samples`` holds for each ``feed`` a document that has every declared field.
+    A path is keys joined by dots, with ``element_mark`` on entering an array. Only the type of an
+    integer matters, so it is never converted and may have any length.
     """
-    for batch in batches:
-        counts = Counter()
-        for file in {file["upload_id"]: file for file in batch.to_pylist()}.values():
-            for document in _objects(file["content"]):
-                for misfit in _misfits(document, samples[file["feed"]]):
-                    counts[(file["upload_id"], *misfit)] += 1
-        yield from _as_batch((*misfit, count) for misfit, count in counts.items())
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _objects(content: str) -> list[dict]:
-    """A file's documents that are well-formed JSON objects."""
     try:
-        value = json.loads(content, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return []
-    return [item for item in (value if type(value) is list else [value]) if type(item) is dict]
-
-
-def _values(document: dict, element_mark: str) -> list[tuple[str, Any]]:
-    """Every value with its path: keys joined by dots, and ``element_mark`` on entering an array."""
+        document, _ = json.JSONDecoder(parse_int=len).raw_decode(text, text.index("{"))
+    except RecursionError:
+        return _typed_paths_by_tokens(text, element_mark)
     queue = list(document.items())
     for path, value in queue:
         if type(value) is dict:
             queue += [(f"{path}.{key}", member) for key, member in value.items()]
         elif type(value) is list:
             queue += zip(repeat(path + element_mark), value)
-    return queue
-
-
-def _misfits(document: dict, sample: dict) -> Iterator[tuple[str, str, str]]:
-    """The non-null values whose kind is not the sample's. Nothing below one is inspected."""
-    queue = [(key, document.get(key), expected) for key, expected in sample.items()]
-    for path, value, expected in queue:
-        if type(value) is not type(expected):
-            if value is not None:
-                yield path, KINDS[type(value)], KINDS[type(expected)]
-        elif type(value) is dict:
-            queue += [(f"{path}.{key}", value.get(key), below) for key, below in expected.items()]
-        elif type(value) is list:
-            queue += zip(repeat(f"{path}[]"), value, repeat(expected[0]))
+    return [(path, type(value)) for path, value in queue]
+
+
+def _typed_paths_by_tokens(text: str, element_mark: str) -> Iterator[tuple[str, type]]:
+    """The same without recursion, for an object that is nested too deeply for the parser."""
+    # For each open container: the start of its members' paths, or the path of its elements.
+    prefixes, key = [""], ""
+    for token in re.compile(_TOKEN).finditer(text, text.index("{") + 1):
+        if token[2]:
+            key = json.loads(token[1])
+        elif token[0] in ("]", "}"):
+            prefixes.pop()
+            if not prefixes:
+                return
+        else:
+            path, key = prefixes[-1] + key, ""
+            found = {"{": dict, "[": list}.get(token[0]) or type(json.loads(token[0], parse_int=len))
+            yield path, found
+            if found in (dict, list):
+                prefixes.append(path + ("." if found is dict else element_mark))
 
 
 def _encodable(path: str) -> str:

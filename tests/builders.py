@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 
 from firmlake.feeds import COMPANY_DOCUMENT, TREE_DOCUMENT
+from firmlake.plans.warehouse.targets import warehouse_table
 from firmlake.sources.lake import Lake
 
 NOON = datetime(2026, 1, 2, 12)
@@ -171,6 +172,11 @@ def bag(result: DataFrame, *columns: str) -> Counter:
     return Counter(row[0] if len(columns) == 1 else tuple(row) for row in rows)
 
 
+def loaded_companies(lake: Lake) -> Counter:
+    """The numbers in the lake's company table."""
+    return bag(warehouse_table(lake, "dw_company_data"), "duns")
+
+
 def assert_equals_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Check names, types and rows of a result against SQL over the tables of a data folder."""
     with duckdb.connect() as database:

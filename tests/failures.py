@@ -20,10 +20,10 @@ def failing_to_write(failing_table: str):
     """Expect the enclosed run to fail because one table cannot be written."""
     append = Lake.append
 
-    def append_or_fail(lake, attempt, table, rows):
-        if table == failing_table:
-            raise InterruptedError(table)
-        append(lake, attempt, table, rows)
+    def append_or_fail(lake, attempt, part):
+        if part.table == failing_table:
+            raise InterruptedError(part.table)
+        append(lake, attempt, part)
 
     with patch.object(Lake, "append", append_or_fail), pytest.raises(InterruptedError):
         yield

@@ -16,7 +16,8 @@ def test_a_new_lake_is_loaded_from_a_folder(spark, tmp_path, capsys):
     (uploads / "acme_family_tree_20260101.json").write_text(json.dumps(tree("1", "1", "2")))
     folders = ["--data-dir", str(tmp_path / "data"), "--lake-dir", str(tmp_path / "lake")]
 
-    main(["full_load_run", *folders, "--shards", "1", "--output", str(tmp_path / "report")])
+    places = [f"--folder={name}={tmp_path / name}" for name in ("processed", "dw_company_data")]
+    main(["full_load_run", *folders, *places, "--shards=1", "--output", str(tmp_path / "report")])
     main(["app_stocks_by_company", *folders])
 
     added = bag(spark.read.parquet(str(tmp_path / "report")), "target", "rows_added")
@@ -31,6 +32,8 @@ def test_a_new_lake_is_loaded_from_a_folder(spark, tmp_path, capsys):
         "control_log": 4,
     }
     assert "ONE" in capsys.readouterr().out
+    assert len(list((tmp_path / "processed").iterdir())) == 2 and not list(uploads.iterdir())
+    assert bag(spark.read.parquet(str(tmp_path / "dw_company_data")), "duns") == {"1": 1}
 
 
 def test_options_take_the_types_and_defaults_of_the_job():
@@ -39,7 +42,7 @@ def test_options_take_the_types_and_defaults_of_the_job():
     assert parse(["approx_frequent_keys", *folders, "--min-share", "0.5"]).min_share == 0.5
     assert parse(["staging_compaction", *folders]).shards == 2
     with pytest.raises(SystemExit):
-        parse(["dw_company_data", *folders, "--shards", "2"])
+        parse(["exchange_rollup", *folders, "--shards", "2"])
 
 
 def test_options_can_be_kept_in_a_file(tmp_path):

@@ -1,4 +1,4 @@
-"""Salted, as-of and pruning joins give the rows of their plain forms."""
+"""Salted and as-of joins give the rows of their plain forms."""
 
 import operator
 from collections import Counter
@@ -8,13 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.operators.as_of import as_of_join
-from firmlake.operators.pruning import (
-    MAX_LISTED_VALUES,
-    lookup_join,
-    prune,
-    pruning_anti_join,
-    pruning_join,
-)
 from firmlake.operators.skew import measure_keys, salted_join
 from firmlake.session import settings
 from tests.builders import bag
@@ -98,11 +91,7 @@ def test_as_of_join_holds_for_salted_keys(spark, in_periods):
     assert bag(joined.groupBy(is_right).count()) == {(True, ROWS): 1}
 
 
-@pytest.mark.parametrize("count", [0, 3, MAX_LISTED_VALUES + 1])
-def test_pruning_joins_hold_for_short_and_long_lists(spark, count):
-    rows, values = spark.range(10_000), spark.range(count)
-    assert pruning_join(rows, values, "id").count() == count
-    assert pruning_anti_join(rows, values, "id").count() == 10_000 - count
-    assert prune(rows, values, "id").join(values, "id").count() == count
-    looked_up = lookup_join(rows, values.withColumn("found", F.lit(True)), "id")
-    assert bag(looked_up, "found") == Counter({True: count, None: 10_000 - count})
+def test_every_hot_key_is_found_however_many_there_are(spark):
+    rows = spark.range(3000 * 50).select((F.col("id") % 3000).alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        assert len(measure_keys(rows, ["key"], min_slice_rows=10).slices) == 3000

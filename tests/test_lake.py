@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from firmlake import plans
 from firmlake.feeds import COMPANIES, COMPANY_DATA
-from firmlake.plans.warehouse.load import loaded_table
+from firmlake.scratch import materialize, temporary_steps
+from firmlake.session import settings
 from firmlake.sources import folders
-from tests.builders import add_rows, bag, company, run, staged, upload
+from firmlake.sources.lake import MAX_DELTAS_SETTING
+from firmlake.sources.loads import Part
+from tests.builders import add_rows, bag, company, loaded_companies, run, staged, upload
 from tests.failures import stopping_before_logging
 
 
@@ -20,9 +23,10 @@ def files_of(*folders):
     return {path: path.read_bytes() for path in paths if path.is_file()}
 
 
-@pytest.mark.parametrize("moves_done", [1, 3, 5])
+@pytest.mark.parametrize("moves_done", [1, 2, 4, 7])
 def test_a_load_that_stops_after_its_commit_is_completed_not_repeated(lake_of, moves_done):
     lake = lake_of(ods_datablocks_raw=[staged(company("1"))])
+    run(plans.dw_company_data, lake)
     move, allowed = folders.move, iter(range(moves_done))
 
     def move_or_stop(*arguments):
@@ -34,7 +38,7 @@ def test_a_load_that_stops_after_its_commit_is_completed_not_repeated(lake_of, m
         run(plans.warehouse_load_data_blocks, lake)
 
     assert run(plans.warehouse_load_data_blocks, lake).isEmpty()
-    assert bag(loaded_table(lake, COMPANIES, COMPANY_DATA), "duns") == {"1": 1}
+    assert loaded_companies(lake) == {"1": 1}
     assert lake.control_log().count() == 1
 
 
@@ -49,7 +53,7 @@ def test_a_failed_rebuild_leaves_the_previous_table_in_place(spark, lake_of):
     assert bag(lake.published("numbers"), "id") == {7: 1}
 
 
-def test_reruns_only_add_files_and_the_obsolete_ones_can_go(lake_of):
+def test_reruns_only_add_files_and_the_obsolete_ones_can_go(spark, lake_of):
     listed = company("1", stockExchanges=[{"tickerName": "ONE"}])
     lake = lake_of(upload_files=[upload("a_data_blocks_20260101.json", listed)])
     jobs = [plans.staging_ingest, plans.app_stocks_by_company, plans.company_current_upsert]
@@ -60,7 +64,8 @@ def test_reruns_only_add_files_and_the_obsolete_ones_can_go(lake_of):
     before = files_of(lake.data_dir, lake.root)
 
     add_rows(lake.data_dir, upload_files=[upload("a_data_blocks_20260102.json", company("2"))])
-    _, mart, current = [run(job, lake) for job in jobs]
+    with settings(spark, {MAX_DELTAS_SETTING: "1"}):
+        _, mart, current = [run(job, lake) for job in jobs]
     assert before.items() <= files_of(lake.data_dir, lake.root).items()
 
     obsolete = run(plans.obsolete_folders, lake).collect()
@@ -110,7 +115,15 @@ def test_a_restart_keeps_finished_parts_unless_the_input_has_changed(
 def test_of_two_jobs_that_make_the_same_load_the_second_fails(spark, lake_of):
     lake = lake_of()
     load = lake.load_id("any")
-    lake.load(load, {"numbers": spark.range(1)})
+    lake.load(load, [Part("numbers", spark.range(1), folders_by=None)])
     with pytest.raises(FileExistsError):
-        lake.load(load, {"numbers": spark.range(5)})
-    assert bag(lake.read("numbers", lake.loads(), spark.range(0).schema), "id") == {0: 1}
+        lake.load(load, [Part("numbers", spark.range(5), folders_by=None)])
+    assert bag(lake.read("numbers", "id long"), "id") == {0: 1}
+
+
+def test_temporary_steps_are_freed_and_their_result_is_kept(spark):
+    with temporary_steps(spark) as keep:
+        step = materialize(spark.range(3))
+        result = keep(step.where("id > 0"))
+    assert not any(Path(file.removeprefix("file:")).exists() for file in step.inputFiles())
+    assert bag(result, "id") == {1: 1, 2: 1}

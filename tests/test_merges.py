@@ -11,7 +11,8 @@ from firmlake.feeds import COMPANIES, COMPANY_DATA, TREES
 from firmlake.plans.companies.current import merge_current_companies
 from firmlake.plans.control.state import merge_control_state
 from firmlake.plans.families.membership import merge_family_members
-from firmlake.sources import keyed_table
+from firmlake.session import settings
+from firmlake.sources.lake import MAX_DELTAS_SETTING
 from tests.builders import NOON, bag, company, frame, logged, run, staged, tree
 
 LATER = NOON + timedelta(days=30)
@@ -35,27 +36,28 @@ def test_a_late_file_never_overwrites_newer_company_data(spark, lake_of):
     assert set(COMPANY_DATA.columns) <= set(current.columns)
 
 
-@pytest.mark.parametrize("others", [0, 500], ids=["by rewrites", "by deltas"])
-def test_newer_trees_replace_members_and_pages_add_up(spark, lake_of, others):
+@pytest.mark.parametrize("max_deltas", ["0", "20"], ids=["by rewrites", "by deltas"])
+def test_newer_trees_replace_members_and_pages_add_up(spark, lake_of, max_deltas):
     lake = lake_of()
 
     def merge(*rows):
-        members = merge_family_members(lake, frame(spark, TREES.staging_table, rows))
+        with settings(spark, {MAX_DELTAS_SETTING: max_deltas}):
+            members = merge_family_members(lake, frame(spark, TREES.staging_table, rows))
         return sorted(bag(members.where("global_duns != 'Z'"), "global_duns", "duns").elements())
 
-    merge(staged(tree("Z", *map(str, range(others)))))
+    merge(staged(tree("Z", *map(str, range(50)))))
     first = [staged(tree("A", "1", "2")), staged(tree("B", "3"))]
     assert merge(*first) == [("A", "1"), ("A", "2"), ("B", "3")]
     assert merge(staged(tree("A", "2"), "20260105"), staged(tree("B"), "20260105")) == [("A", "2")]
     assert merge(*first, staged(tree("A", "4", "2"), "20260105", LATER)) == [("A", "2"), ("A", "4")]
 
 
-def test_small_merges_write_only_their_rows_until_they_are_folded_in(spark, lake_of, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_DELTAS", 2)
+def test_small_merges_write_only_their_rows_until_they_are_folded_in(spark, lake_of):
     lake = lake_of()
 
     def merge(*entries):
-        return bag(merge_control_state(lake, frame(spark, "control_log", entries)), "file_name")
+        with settings(spark, {MAX_DELTAS_SETTING: "2"}):
+            return bag(merge_control_state(lake, frame(spark, "control_log", entries)), "file_name")
 
     def versions():
         return sorted(Path(lake.root, "merged", "control_state").iterdir())

@@ -5,12 +5,16 @@ import re
 import pytest
 
 from firmlake import plans
-from firmlake.feeds import COMPANIES, FAMILY_MEMBERS, TREES
+from firmlake.feeds import COMPANIES, FAMILY_MEMBERS, FAMILY_TREES, TREES
 from firmlake.operators.flatten import flatten
-from firmlake.operators.pruning import pruning_anti_join
 from firmlake.operators.validation import valid_documents
 from firmlake.plans.staging.ingest import files_to_stage
+from firmlake.plans.warehouse.load import WarehouseLoad
+from firmlake.plans.warehouse.targets import Target, screen
+from firmlake.scratch import materialize
 from firmlake.session import settings
+from firmlake.sources import uploads
+from firmlake.sources.folders import dates_of, on_dates
 from firmlake.sources.lake import Lake
 from tests.builders import company, run, upload
 
@@ -46,7 +50,7 @@ def test_loaded_dates_and_unused_fields_of_new_staging_are_not_read(lake_of, pla
     lake = lake_of(upload_files=[upload("a_data_blocks_20260101.json", company("1"))])
     run(plans.staging_ingest, lake)
 
-    pending = pruning_anti_join(lake.staged(COMPANIES), lake.control_log(), "ref_date")
+    pending = lake.staged(COMPANIES).where(~on_dates(dates_of(lake.control_log())))
     plan = plan_of(pending.select("raw_data.duns"))
 
     assert re.search("PartitionFilters: .*20260101", plan)
@@ -55,6 +59,35 @@ def test_loaded_dates_and_unused_fields_of_new_staging_are_not_read(lake_of, pla
 
 def test_staging_reads_the_log_only_for_the_dates_of_its_uploads(lake_of, plan_of):
     lake = lake_of(upload_files=[upload("a_data_blocks_20260101.json", company("1"))])
-    plan = plan_of(files_to_stage(lake.uploads(), lake.control_log()))
+    plan = plan_of(files_to_stage(lake.uploads().listing, lake.control_log(), ["modified_at"]))
     assert re.search(r"PushedFilters: .*EqualTo\(ref_date,20260101\)", plan)
     assert not re.search("ReadSchema: .*content", plan)
+
+
+def test_staging_shuffles_content_once_even_without_broadcasts(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(uploads, "MAX_BROADCAST_IDS", 0)
+    lake = Lake(spark, sample_dir)
+    source = lake.uploads()
+    chosen = materialize(files_to_stage(source.listing, lake.control_log(), source.arrival_order))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        files = source.fetch(chosen, "2000-01-01")
+        assert len(re.findall(r"\) \w*Exchange", plan_of(files))) == 1
+        assert sorted(files.select("upload_id").collect()) == sorted(chosen.select("upload_id").collect())
+
+
+def test_a_load_writes_its_tables_without_reading_staging_again(spark, sample_dir, plan_of):
+    lake = Lake(spark, sample_dir)
+    load = WarehouseLoad(lake, COMPANIES, lake.staged(COMPANIES))
+    assert "summary" not in load.documents.schema["raw_data"].dataType.names
+    for part in load.parts():
+        assert not re.search(f" Exchange|{COMPANIES.staging_table}", plan_of(part.rows))
+
+
+def test_a_rebuild_reads_only_its_fields(spark, sample_dir, plan_of):
+    lake = Lake(spark, sample_dir)
+    plan = plan_of(Target(TREES, FAMILY_TREES).rows(screen(lake, lake.staged(TREES), TREES)))
+    assert "IsNotNull(raw_data.globalUltimateDuns)" in plan and "familyTreeMembers" not in plan
+
+
+def test_declared_types_are_checked_without_python(spark, sample_dir, plan_of):
+    assert not re.search("Python|Arrow", plan_of(plans.upload_type_violations(spark, sample_dir)))

@@ -51,7 +51,7 @@ def test_flattening_equals_a_walk_over_the_documents(spark, awkward, awkward_dir
 
     tables = tmp_path / "published" / "whitelist"
     written = {folder.name for folder in tables.iterdir()}
-    assert written == {"firms", "firms_7", "table_11", "no_array", "members", "items"}
+    assert written == {"firms", "firms_7", "%2E.%2Fescape", "no_array", "members", "items"}
     members = Lake(spark, awkward_dir, str(tmp_path)).published("whitelist/members")
     assert members.columns == ["load_timestamp", "top", "duns", "none"]
 
@@ -135,3 +135,14 @@ def test_undeclared_fields_of_a_given_table_keep_their_types(spark, lake_of, tmp
     assert bag(lake.published("whitelist/taxes"), "id", "all") == {(7, None): 1}
     with pytest.raises(ValueError, match="no rule set"):
         run(plans.rule_driven_flatten, lake, rule_set="misspelled")
+
+
+def test_names_are_kept_and_loads_refuse_those_they_cannot_keep(lake_of):
+    whitelist = numbered("whitelist_rules", [("data_blocks", "dw-x", None, "duns", "ref_date")])
+    lake = lake_of(ods_datablocks_raw=[staged(company("1"))], whitelist_rules=whitelist)
+
+    run(plans.rule_driven_flatten, lake)
+
+    assert bag(lake.published("whitelist/dw-x"), "ref_date") == {"1": 1}
+    with pytest.raises(ValueError, match="cannot keep.*ref_date"):
+        run(plans.warehouse_load, lake, rule_set="standard")

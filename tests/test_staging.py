@@ -1,7 +1,6 @@
 """Staging, archiving and the upkeep of staged tables."""
 
 import json
-import os
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -10,10 +9,10 @@ from pyspark.sql import functions as F
 
 from firmlake import plans
 from firmlake.feeds import COMPANIES, FEEDS, TREES
-from firmlake.plans.staging.archive import REMAINING_UPLOADS, archive_uploads, processed_files
-from firmlake.session import settings
-from firmlake.sources.folders import read_by_date, write_by_date
-from firmlake.sources.lake import PROCESSED_FILES, Lake
+from firmlake.plans.staging.archive import upload_areas
+from firmlake.sources import folders
+from firmlake.sources.lake import UPLOAD_AREAS, Lake
+from firmlake.sources.loads import Part
 from tests.builders import NOON, bag, company, logged, run, staged, tree, upload
 from tests.failures import failing_to_write, stopping_before_logging
 
@@ -105,7 +104,7 @@ def test_restart_replaces_what_stopped_runs_left(lake_of):
 
     assert bag(run(plans.staging_restart, lake)) == {("data_blocks", "20260101", 1, 2, 3, 4): 1}
     assert bag(lake.staged(COMPANIES), "raw_data.duns") == {"kept": 1, "1": 1, "2": 2}
-    assert lake.spark.read.parquet(lake.table_folder(COMPANIES.staging_table)).count() == 3
+    assert lake.spark.read.parquet(lake.table_folder(COMPANIES.staging_table)).count() == 4
     assert lake.control_log().count() == 2
 
 
@@ -113,18 +112,17 @@ def test_a_file_is_archived_only_once_logged_and_then_exactly_once(lake_of):
     good = upload("a_data_blocks_20260101.json", company("1"))
     bad = upload("notes.txt", "hello")
     lake = lake_of(upload_files=[good, good, bad, bad])
-    uploads = lake.uploads()
 
     with stopping_before_logging():
         run(plans.upload_archive, lake)
-    assert archive_uploads(lake, uploads).count() == 2
-    assert processed_files(lake, uploads).isEmpty()
+    assert upload_areas(lake).isEmpty()
 
-    with failing_to_write(PROCESSED_FILES):
+    with failing_to_write(UPLOAD_AREAS):
         run(plans.upload_archive, lake)
     for _ in range(2):
-        assert [row.asDict() for row in archive_uploads(lake, uploads).collect()] == [bad]
-        assert [row.asDict() for row in processed_files(lake, uploads).collect()] == [good]
+        run(plans.upload_archive, lake)
+        filed = [row.asDict() for row in upload_areas(lake).orderBy("location").collect()]
+        assert filed == [good | {"location": "processed"}, bad | {"location": "uploads"}]
 
 
 def test_compaction_keeps_every_row_and_replaces_its_files(spark, awkward, awkward_dir, tmp_path):
@@ -133,8 +131,9 @@ def test_compaction_keeps_every_row_and_replaces_its_files(spark, awkward, awkwa
     report = run(plans.staging_compaction, lake, shards=2).collect()
 
     for feed in FEEDS:
-        before, folder = lake.staged(feed), lake.published_folder(f"compacted/{feed.staging_table}")
-        after = read_by_date(spark, folder, before.schema)
+        before, folder = lake.given(feed.staging_table), lake.table_folder(feed.staging_table)
+        after = lake.staged(feed).select(before.columns)
+        assert all(folder in file for file in after.inputFiles())
         assert after.orderBy("staged_id").collect() == before.orderBy("staged_id").collect()
         files = Counter(file.parent for file in Path(folder).glob("*/*.parquet"))
         rows = [row for row in report if row.feed == feed.name]
@@ -146,13 +145,15 @@ def test_compaction_keeps_every_row_and_replaces_its_files(spark, awkward, awkwa
             assert row[2:6] == (len(given), len(names), min(ids), max(ids))
 
 
-def test_any_text_survives_as_a_date_folder(spark, tmp_path):
+def test_any_text_survives_as_a_date_folder(spark, lake_of):
     dates = ["007", "", " ", "_", "..", "a/b=c%20", "a\n"]
     dates += ["__HIVE_DEFAULT_PARTITION__", "x._COPYING_"]
     rows = spark.range(1).select("id", F.explode(F.lit(dates)).alias("ref_date"))
-    folder = str(tmp_path / "table")
-    write_by_date(rows, folder)
-    assert bag(read_by_date(spark, folder, rows.schema), "ref_date") == Counter(dates)
+    lake = lake_of()
+    for replaced in ([], [], dates[1:]):
+        lake.load(lake.load_id("any"), [Part("table", rows, replaced)])
+    assert bag(lake.read_by_date("table", rows.schema), "ref_date") == Counter(dates + dates[:1] * 2)
+    assert set(folders.date_folders(spark, lake.table_folder("table"))) == set(dates)
 
 
 def test_repair_keeps_each_files_first_load_and_all_other_files(lake_of):
@@ -165,7 +166,7 @@ def test_repair_keeps_each_files_first_load_and_all_other_files(lake_of):
     run(plans.staged_duplicate_repair, lake)
 
     def repaired(feed):
-        return lake.spark.read.parquet(lake.published_folder(f"repaired/{feed.staging_table}"))
+        return lake.stored_documents(feed).select(lake.given(feed.staging_table).columns)
 
     assert bag(repaired(COMPANIES), "raw_data.duns") == {"1": 2, None: 1}
     assert repaired(TREES).collect() == lake.given(TREES.staging_table).collect()
@@ -174,24 +175,18 @@ def test_repair_keeps_each_files_first_load_and_all_other_files(lake_of):
     assert bag(loaded, "company_rows", "quarantined") == {(2, 1): 1}
 
 
-def test_a_run_opens_no_upload_that_an_earlier_run_has_dealt_with(spark, tmp_path):
-    def deliver(name, text, modified):
-        file = tmp_path / "uploads" / name
-        file.parent.mkdir(exist_ok=True)
-        file.write_text(text)
-        os.utime(file, (0, modified))
-
-    long_text = " " * 500 + "{}"
-    deliver("a_data_blocks_20260101.json", long_text, 1e9)
-    deliver("notes.txt", long_text, 1e9)
-    lake = Lake(spark, str(tmp_path), str(tmp_path / "lake"))
-    run(plans.upload_archive, lake)
-
-    deliver("b_data_blocks_20260101.json", "{}", 2e9)
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
-        assert set(bag(run(plans.upload_archive, lake).drop("upload_id"))) == {
-            ("a_data_blocks_20260101.json", "already_loaded", "processed"),
-            ("b_data_blocks_20260101.json", "staged", "processed"),
-            ("notes.txt", "not_listed", "uploads"),
-        }
-    assert bag(lake.published(REMAINING_UPLOADS), "content") == {long_text: 1}
+def test_an_element_beyond_the_parser_spoils_only_itself(lake_of):
+    # Made up: well-formed elements that are nested too deeply, repeat a key or have a huge number.
+    deep, twice = '{"k":' * 1100 + '"]}"' + "}" * 1100, '{"duns": "1", "duns": "2"}'
+    huge = f'{{"duns": {"7" * 5000}, "exact": 0.12345678901234567890123}}'
+    files = [
+        upload(f"{n}_data_blocks_20260101.json", f'[{{"duns": "a,\\"]"}},{odd}, {{"duns": "b"}}]')
+        for n, odd in enumerate([deep, twice, huge, '"{}"'])
+    ]
+    lake = lake_of(upload_files=files)
+
+    rows = run(plans.staging_ingest, lake)
+
+    assert bag(rows, "doc_key") == {'a,"]': 4, "b": 4, "7" * 5000: 1, None: 3}
+    assert huge in bag(rows, "raw_data")
+    assert {deep, '"{}"'} < set(bag(lake.staged(COMPANIES), "rejected_text"))

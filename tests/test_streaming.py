@@ -10,7 +10,8 @@ import pytest
 from firmlake import plans, streaming
 from firmlake.feeds import COMPANIES, COMPANY_DATA, FEEDS
 from firmlake.plans.equivalents import equivalent_sql
-from firmlake.plans.warehouse.load import loaded_table
+from firmlake.plans.warehouse.targets import Target
+from firmlake.scratch import shared_folder
 from firmlake.session import settings
 from firmlake.sources.lake import Lake
 from firmlake.streaming.increments import (
@@ -61,10 +62,7 @@ def test_a_resumed_stream_with_a_repeated_increment_equals_the_sql(lake_of, awkw
     assert_equals_sql(run(job, lake), equivalent_sql(job), lake.data_dir)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [streaming.stream_stocks_mart, streaming.stream_quarantine_rate, streaming.stream_feed_pairing],
-)
+@pytest.mark.parametrize("job", [streaming.stream_stocks_mart, streaming.stream_feed_pairing])
 def test_an_increment_that_is_stored_as_a_delta_equals_the_sql(lake_of, job):
     listed = [company(str(n), stockExchanges=[{"tickerName": "T"}]) for n in range(90)]
     rows = [staged(c, loaded=NOON + timedelta(n), sender=c["duns"]) for n, c in enumerate(listed)]
@@ -130,8 +128,17 @@ def test_files_dropped_in_a_watched_folder_reach_the_warehouse(spark, tmp_path):
 
     run(streaming.stream_warehouse_load, lake)
 
-    companies = loaded_table(lake, COMPANIES, COMPANY_DATA)
+    companies = Target(COMPANIES, COMPANY_DATA).stored(lake)
     assert bag(companies, "duns", "ref_date") == {("1", "00000101"): 1, ("2", "00000101"): 1}
+    assert len(list(Path(lake.processed_folder()).iterdir())) == 2
+    assert not list((tmp_path / "uploads").iterdir())
+
+
+def test_a_stream_frees_its_step_tables(spark, lake_of):
+    steps = Path(shared_folder(spark), "firmlake")
+    before = set(steps.glob("step*"))
+    run(streaming.stream_warehouse_load, lake_of(ods_datablocks_raw=[staged(company("1"))]))
+    assert set(steps.glob("step*")) == before
 
 
 def test_a_stream_does_not_read_what_a_stopped_staging_run_left(lake_of):

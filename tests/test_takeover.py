@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from firmlake import plans
 from firmlake.feeds import COMPANIES, COMPANY_DATA
-from firmlake.plans.warehouse.load import loaded_table
+from firmlake.plans.warehouse.targets import warehouse_table
 from firmlake.sources.lake import Lake
 from tests.builders import add_rows, address, bag, company, run, upload
 
 
-def test_nothing_is_lost_and_nothing_finished_runs_again(spark, tmp_path):
+def test_the_warehouse_gets_every_document_and_only_unlogged_files_are_staged_again(spark, tmp_path):
     data = tmp_path / "data"
 
     def append(sender, ref_date, document, hour):
@@ -44,7 +44,7 @@ def test_nothing_is_lost_and_nothing_finished_runs_again(spark, tmp_path):
 
     for _ in range(2):
         assert set(bag(run(plans.staging_takeover, lake), "ref_date", "documents", "pending")) == {
-            ("20260101", 2, False),
+            ("20260101", 2, True),
             ("20260102", 1, True),
             ("[x]", 1, True),
         }
@@ -52,9 +52,9 @@ def test_nothing_is_lost_and_nothing_finished_runs_again(spark, tmp_path):
     assert (json.loads(late.raw_json)["tax"], late.load_timestamp) == (1, datetime(1970, 1, 1, 3))
 
     run(plans.control_register, lake)
-    run(plans.late_file_catchup, lake)
-    assert bag(loaded_table(lake, COMPANIES, COMPANY_DATA), "duns", "postal_code") == {
+    assert bag(warehouse_table(lake, COMPANY_DATA.name), "duns", "postal_code") == {
         ("late", "8"): 1,
-        ("42", "1000"): 1,
+        ("loaded", "7"): 1,
+        ("again", "1000"): 1,
         ("as text", "1000"): 1,
     }

@@ -1,16 +1,14 @@
 """The JSON jobs against plain Python over the same files, and the folder reader."""
 
 import json
-import os
 from collections import Counter
-from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from firmlake import plans
 from firmlake.feeds import COMPANY_DOCUMENT, TREE_DOCUMENT
-from firmlake.sources.upload_folder import read_upload_folder
-from tests.builders import bag, run, upload
+from tests.builders import bag, company, logged, run, staged, upload
 
 KINDS = {
     dict: "object",
@@ -63,45 +61,40 @@ def test_a_number_is_long_or_double_by_how_it_is_written(lake_of):
     assert kinds == {"a": "long", "b": "double", "c": "double", "d": "long", "e": "long", "f": ""}
 
 
-def test_values_are_found_at_any_depth(lake_of):
-    depth = 300
-    lake = lake_of(upload_files=[upload("deep", '{"k":' * depth + "1" + "}" * depth)])
-    assert bag(run(plans.whitelist_coverage, lake), "field_path") == {".".join("k" * depth): 1}
+@pytest.mark.parametrize("depth", [300, 12_000])
+def test_values_are_found_at_any_depth_and_of_any_length(lake_of, depth):
+    deep = '{"k":' * depth + '[1, "]"]' + "}" * depth
+    lake = lake_of(upload_files=[upload("odd", f'[{deep}, {{"huge": {"7" * 5000}}}, {{"a": 1}}]')])
+    paths = bag(run(plans.whitelist_coverage, lake), "field_path")
+    assert paths == {".".join("k" * depth): 1, "huge": 1, "a": 1}
 
 
-def test_folder_reader_keeps_names_times_and_text(spark, tmp_path):
-    # Made-up files: one with a byte order mark and one that is not UTF-8.
-    files = {
-        "a b+%20é_data_blocks_20260101 (1).json": b'{\r\n "duns": "1"\r\n}\n',
-        "retry/second try/x.json.gz": b"\xef\xbb\xbf[]",
-        "day=1/x.json": b'"caf\xe9"',
-    }
-    root, moment = tmp_path / "up loads", datetime(2026, 3, 8, 2, 30)
-    for name, content in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content)
-        os.utime(root / name, (0, moment.replace(tzinfo=timezone.utc).timestamp()))
-
-    uploads = read_upload_folder(spark, str(root))
-
-    assert set(bag(uploads, "folder", "file_name", "modified_at", "content")) == {
-        ("", "a b+%20é_data_blocks_20260101 (1).json", moment, '{\r\n "duns": "1"\r\n}\n'),
-        ("retry/second try", "x.json.gz", moment, "[]"),
-        ("day=1", "x.json", moment, '"caf\N{REPLACEMENT CHARACTER}"'),
-    }
-    assert len(bag(uploads, "upload_id")) == 3
-
-
-def test_a_filter_on_arrival_time_keeps_older_files_closed(spark, tmp_path):
-    for name, modified in [("old.json", 1e9), ("new.json", 2e9)]:
-        (tmp_path / name).write_text("{}")
-        os.utime(tmp_path / name, (0, modified))
-    uploads = read_upload_folder(spark, str(tmp_path))
-    (tmp_path / "old.json").unlink()
+def test_only_what_is_written_as_an_integer_gives_digits(lake_of):
+    integers = ["7", "-7", "1234567890123456789", "9" * 38, "9" * 39, "-" + "9" * 400]
+    others = ["7.0", "7e0", "1234567890123456789.0", "1" * 30 + ".000", "1e30", "true", "[7]"]
+    documents = [f'{{"note": "{"5" * 40}", "duns": {number}}}' for number in integers + others]
+    files = [upload("data_blocks", content) for content in [*documents, f"[{','.join(documents)}]"]]
+    found = bag(run(plans.upload_typed_read, lake_of(upload_files=files)), "duns")
+    assert found == Counter(2 * [*integers, *[None] * len(others)])
 
-    recent = uploads.where("modified_at >= TIMESTAMP_NTZ '2020-01-01'")
 
-    assert bag(recent, "file_name", "content") == {("new.json", "{}"): 1}
+def test_a_redelivery_of_a_loaded_unit_is_compared_with_staging(lake_of):
+    name, documents = "acme_data_blocks_20260101.json", [company("1"), company("2")]
+    verdicts = [
+        (documents[::-1], "same_documents"),
+        ([company("1"), company("2", defaultCurrency="EUR")], "changed"),
+        ([*documents, documents[0]], "changed"),
+    ]
+    files = [upload(name, content) for content, _ in verdicts]
+    lake = lake_of(
+        upload_files=files,
+        ods_datablocks_raw=[*map(staged, documents), staged(company("3"), sender="other")],
+        control_log=[logged("ODSIngest_acme_data_blocks", "20260101")] * 2,
+    )
+    found = bag(run(plans.upload_redelivery_check, lake), "upload_id", "outcome", "verdict")
+    assert found == {
+        (file["upload_id"], "already_loaded", verdict): 1 for file, (_, verdict) in zip(files, verdicts)
+    }
 
 
 def test_redeliveries_are_compared_with_the_first_file_of_their_unit(lake_of):
@@ -118,7 +111,7 @@ def test_redeliveries_are_compared_with_the_first_file_of_their_unit(lake_of):
     others = [upload(name, "", folder="retry"), *[upload("b_data_blocks_20260101.json", "")] * 2]
     lake = lake_of(upload_files=[*repeats, first, first, *repeats, *others])
 
-    assert bag(run(plans.upload_redelivery_check, lake).drop("file_name")) == {
-        (repeat["upload_id"], count, first["upload_id"], 2, verdict): 1
+    assert bag(run(plans.upload_redelivery_check, lake).drop("file_name", "corrupt_documents")) == {
+        (repeat["upload_id"], count, first["upload_id"], 2, verdict, "duplicate_unit"): 1
         for repeat, (_, count, verdict) in zip(repeats, verdicts)
     }

@@ -8,22 +8,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmlake import plans
-from firmlake.feeds import COMPANIES, COMPANY_DATA, FEEDS, INDUSTRY_CODES
-from firmlake.plans.warehouse.load import loaded_table
-from firmlake.plans.warehouse.quarantine import quarantined
+from firmlake.feeds import COMPANIES, FEEDS, INDUSTRY_CODES
 from firmlake.plans.warehouse.tables import rebuild
+from firmlake.plans.warehouse.targets import quarantined, warehouse_table
 from firmlake.sources.lake import Lake
-from tests.builders import NOON, add_rows, address, bag, company, logged, run, staged, tree, upload
+from tests.builders import (
+    NOON,
+    add_rows,
+    address,
+    bag,
+    company,
+    loaded_companies,
+    logged,
+    run,
+    staged,
+    tree,
+    upload,
+)
 from tests.failures import failing_to_write, stopping_before_logging
 
 
-def loaded_companies(lake):
-    return bag(loaded_table(lake, COMPANIES, COMPANY_DATA), "duns")
-
-
-@pytest.mark.parametrize("limit", [0, 1000], ids=["scan per table", "one cached scan"])
-def test_a_load_that_stops_twice_ends_like_a_rebuild(lake_of, awkward, monkeypatch, limit):
-    monkeypatch.setattr("firmlake.plans.warehouse.load.CACHED_DOCUMENTS_PER_CORE", limit)
+def test_a_load_that_stops_twice_ends_like_a_rebuild(lake_of, awkward):
     lake = lake_of(**{feed.staging_table: awkward[feed.staging_table] for feed in FEEDS})
 
     with stopping_before_logging():
@@ -36,13 +41,14 @@ def test_a_load_that_stops_twice_ends_like_a_rebuild(lake_of, awkward, monkeypat
 
     for feed in FEEDS:
         for table in feed.tables:
-            rebuilt = rebuild(lake, feed, table)
-            assert bag(loaded_table(lake, feed, table).drop("ref_date")) == bag(rebuilt)
+            loaded = bag(warehouse_table(lake, table.name))
             files = list(Path(lake.table_folder(table.name)).rglob("*.parquet"))
-            assert sum(pq.read_metadata(file).num_rows for file in files) == rebuilt.count()
-            assert pq.read_schema(files[0]).names == [*rebuilt.columns, "ref_date"]
-    rebuilt = run(plans.quarantine_load, lake)
-    assert bag(quarantined(lake), *rebuilt.columns) == bag(rebuilt)
+            assert sum(pq.read_metadata(file).num_rows for file in files) == loaded.total()
+            assert pq.read_schema(files[0]).names == ["load_timestamp", *table.columns]
+            assert bag(rebuild(lake, feed, table)) == loaded
+    held = bag(quarantined(lake).drop("quarantined_at"))
+    run(plans.quarantine_load, lake)
+    assert bag(quarantined(lake).drop("quarantined_at")) == held
 
 
 def test_a_second_full_run_adds_nothing_and_a_late_file_waits_for_the_catch_up(lake_of):
@@ -113,10 +119,10 @@ def test_replay_moves_documents_from_quarantine_to_warehouse_in_one_step(lake_of
     assert fates == {("2", True): 1, (None, False): 1}
     assert bag(run(plans.quarantine_replay, lake), "released") == {False: 1}
     assert loaded_companies(lake) == {"1": 1, "2": 1}
-    assert bag(loaded_table(lake, COMPANIES, INDUSTRY_CODES), "priority") == {5: 1, None: 1}
+    assert bag(warehouse_table(lake, INDUSTRY_CODES.name), "priority") == {5: 1, None: 1}
     assert bag(quarantined(lake), "missing_fields") == {"duns": 1, "globalUltimateDuns": 1}
-    obsolete = run(plans.obsolete_folders, lake).where("reason = 'replaced_version'")
-    assert bag(obsolete, "folder") == {f"file:{lake.table_folder('quarantine')}": 1}
+    (obsolete,) = run(plans.obsolete_folders, lake).where("reason = 'replaced_dates'").collect()
+    assert [table.name for table in Path(obsolete.folder.removeprefix("file:")).iterdir()] == ["quarantine"]
 
 
 def test_only_a_mandatory_path_can_be_waived(lake_of):
@@ -147,26 +153,6 @@ def test_given_staging_may_be_partitioned_and_lack_declared_fields(spark, lake_o
     assert bag(report) == {("00000101", 1, 0, 1, 0, 0): 1}
 
 
-def test_the_audit_finds_waiting_doubled_and_lost_rows(lake_of):
-    lake = lake_of(
-        ods_datablocks_raw=[staged(company("1")), staged(company(None))],
-        ods_familytree_raw=[staged(tree("1"))],
-    )
-    run(plans.warehouse_load, lake)
-    add_rows(lake.data_dir, ods_datablocks_raw=[staged(company("2"), loaded=datetime(2126, 1, 1))])
-    assert set(bag(run(plans.warehouse_audit, lake))) == {
-        ("data_blocks", "20260101", 2, 1, 1, 1, 0),
-        ("family_tree", "20260101", 1, 0, 1, 0, 0),
-    }
-
-    for file in list(Path(lake.table_folder(COMPANY_DATA.name)).rglob("*.parquet")):
-        file.with_name(f"copy-{file.name}").write_bytes(file.read_bytes())
-    for file in Path(lake.table_folder("dw_family_tree")).rglob("*.parquet"):
-        file.unlink()
-    findings = bag(run(plans.warehouse_audit, lake), "feed", "unaccounted")
-    assert set(findings) == {("data_blocks", -1), ("family_tree", 1)}
-
-
 def test_a_field_that_only_some_given_files_have_is_loaded(spark, lake_of, tmp_path):
     listed = company("1", stockExchanges=[{"tickerName": "ONE"}])
     whole = lake_of(ods_datablocks_raw=[staged(listed)]).staged(COMPANIES).drop("ref_date")
