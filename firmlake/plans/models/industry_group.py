@@ -1,6 +1,6 @@
 """Predicting a company's industry group, the first two characters of its primary code.
 
-The model is multinomial naive Bayes. Its counts are a table and companies are scored by a join, so
+The model is naive Bayes. Its counts are a table and companies are scored by a join, so
 it keeps every word, however many there are.
 """
 
@@ -15,11 +15,13 @@ from firmlake.functions.text import words
 from firmlake.operators.skew import salted_join
 from firmlake.plans.companies.documents import current_companies
 from firmlake.plans.models.splits import TRAIN, split_of
-from firmlake.scratch import materialize, materialize_measuring
+from firmlake.scratch import materialize
 from firmlake.sources.lake import Lake
 
 _TEXT_PATHS = ("primaryName", "registeredName", "tradeStyleNames.name", "summary")
-_SMOOTHING = 0.5
+# A trait starts out spread over the groups as companies are, with the weight of this many. So a
+# rare one, mostly a company's own brand, counts but little.
+_PRIOR_COMPANIES = 10
 # Every company has this trait, so its row of the model lists all groups with their priors.
 _ANY = "any:"
 
@@ -31,40 +33,30 @@ def _traits(text: Column, legal_form: Column) -> Column:
 
 
 def _learn(examples: DataFrame) -> DataFrame:
-    """Per trait, its ``weights``: what it adds to the log likelihood of each group that has it.
-
-    ``gain`` is counted from what an unseen trait would add, which is the group's ``per_trait``.
-    """
-    counts, found = materialize_measuring(
+    """Per trait, its ``weights``: what it adds to the log odds of each group that has it."""
+    counts = materialize(
         examples.select(F.explode("traits").alias("trait"), F.col("known_group").alias("group"))
         .groupBy("trait", "group")
         .count()
-        .groupBy("trait")
-        .agg(F.collect_list(F.struct("group", "count")).alias("counts")),
-        traits=F.count("*"),
-    )
-    by_group, is_any = counts.select("trait", F.inline("counts")), F.col("trait") == _ANY
-    priors = by_group.groupBy("group").agg(
-        F.lit(_ANY).alias("trait"),
-        F.log(F.sum(F.when(is_any, F.col("count")))).alias("gain"),
-        F.log(_SMOOTHING / (F.sum("count") + _SMOOTHING * found["traits"])).alias("per_trait"),
-    )
-    gains = by_group.where(~is_any).select(
-        "group", "trait", F.log1p(F.col("count") / _SMOOTHING), F.lit(0.0)
     )
-    weight = F.struct("group", "gain", "per_trait")
-    return priors.union(gains).groupBy("trait").agg(F.collect_list(weight).alias("weights"))
+    is_any, count = F.col("trait") == _ANY, F.col("count")
+    # This window sees one row per group.
+    share = count / F.sum(count).over(Window.partitionBy("trait"))
+    shares = materialize(counts.where(is_any).select("group", share.alias("share")))
+    gain = F.when(is_any, F.log("share")).otherwise(F.log1p(count / F.col("share") / _PRIOR_COMPANIES))
+    weights = F.collect_list(F.struct("group", gain.alias("gain"))).alias("weights")
+    return counts.join(shares, "group").groupBy("trait").agg(weights)
 
 
 def _predict(companies: DataFrame) -> DataFrame:
     model = _learn(companies.where(F.col("split") == TRAIN))
-    known_traits = F.count("*").over(Window.partitionBy("duns")) - 1
     # Rounded, so that the order of summing cannot decide a tie.
-    surprise = -F.round(F.sum(F.col("gain") + F.col("per_trait") * F.col("known_traits")), 9)
+    surprise = -F.round(F.sum("gain"), 9)
     predictions = (
         salted_join(companies.select("duns", F.explode("traits").alias("trait")), model, ["trait"])
-        .withColumn("known_traits", known_traits)
-        .select("duns", "known_traits", F.inline("weights"))
+        .select("duns", "weights")
+        .repartition("duns")
+        .select("duns", F.inline("weights"))
         .groupBy("duns", "group")
         .agg(surprise.alias("surprise"))
         .groupBy("duns")
