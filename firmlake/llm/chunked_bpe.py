@@ -16,13 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.arrays import bounded, byte_lengths, excerpts, lists, pack, slices, unpack
 from firmlake.llm.frames import column, ids_and_texts, require_positive
-from firmlake.llm.tokenizer import BatchTokenizer, load_tokenizer, word_edges
+from firmlake.llm.tokenizer import BatchTokenizer, SharedTokenizer, word_edges
 from firmlake.llm.words import odd_constants
 from firmlake.scratch import materialize
 
@@ -48,7 +47,7 @@ def encode_documents(
     The texts are shuffled once, compressed; besides, only fingerprints and shared ids are.
     """
     require_positive(chunk_bytes=chunk_bytes)
-    coder = _Coder(load_tokenizer(docs.sparkSession, tokenizer_path), chunk_bytes, with_decoded)
+    coder = _Coder(SharedTokenizer(docs.sparkSession, tokenizer_path), chunk_bytes, with_decoded)
     texts = ids_and_texts(docs, id_col, text_col).withColumn("key", F.xxhash64("id", "text"))
     uses = materialize(texts.mapInArrow(coder.list_chunks, "key long, chunk binary"))
     owned = (
@@ -75,13 +74,12 @@ def decode_documents(rows: DataFrame, tokenizer_path: str, ids_col: str = "ids")
 
     Null and unknown ids are skipped, and a null or empty list gives empty text.
     """
-    definition = load_tokenizer(rows.sparkSession, tokenizer_path)
+    tokenizer = SharedTokenizer(rows.sparkSession, tokenizer_path)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = BatchTokenizer(definition.value)
         for ids in batches:
             for part in slices(ids.value_lengths().fill_null(0).to_numpy()):
-                yield tokenizer.decode(ids[part])
+                yield tokenizer.get().decode(ids[part])
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")(column(ids_col, "array<int>")))
 
@@ -152,7 +150,7 @@ class Chunks:
 class _Coder:
     """The three passes over the texts."""
 
-    definition: Broadcast
+    tokenizer: SharedTokenizer
     chunk_bytes: int
     with_decoded: bool
 
@@ -190,14 +188,14 @@ class _Coder:
     def _opened(
         self, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, Chunks, BatchTokenizer]]:
-        codec, tokenizer = pa.Codec("zstd"), None
+        codec = pa.Codec("zstd")
         for batch in batches:
             for part in slices(batch["size"].to_numpy()):
                 rows = batch[part]
                 stored = zip(rows["compressed"].to_pylist(), rows["size"].to_pylist())
                 texts = [codec.decompress(data, size, asbytes=True) for data, size in stored]
-                tokenizer = tokenizer or BatchTokenizer(self.definition.value)
-                yield rows, Chunks(pa.array(texts, pa.binary()), self.chunk_bytes), tokenizer
+                chunks = Chunks(pa.array(texts, pa.binary()), self.chunk_bytes)
+                yield rows, chunks, self.tokenizer.get()
 
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

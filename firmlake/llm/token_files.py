@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from firmlake.llm import files
 from firmlake.llm.arrays import bounded, lists, pack, unpack
 from firmlake.llm.frames import ids_and_texts, require_positive, total_bytes
-from firmlake.llm.tokenizer import BatchTokenizer, load_tokenizer
+from firmlake.llm.tokenizer import BatchTokenizer, SharedTokenizer
 from firmlake.sources.folders import qualified
 
 _WRITTEN = "part int, file string, n_documents long, n_tokens long, n_sequences long"
@@ -52,12 +52,12 @@ def write_token_files(
     require_positive(sequence_length=sequence_length, text_bytes_per_file=text_bytes_per_file)
     spark = docs.sparkSession
     folder = qualified(spark, folder)
-    definition = load_tokenizer(spark, tokenizer_path)
+    tokenizer = SharedTokenizer(spark, tokenizer_path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = bounded(batches, "text")
         if (first := next(batches, None)) is not None:
-            stream = _encode(chain([first], batches), BatchTokenizer(definition.value), end_id)
+            stream = _encode(chain([first], batches), tokenizer.get(), end_id)
             yield _write_file(folder, _cut(stream, sequence_length), sequence_length)
 
     texts = ids_and_texts(docs, id_col, text_col)

@@ -1,6 +1,6 @@
 """A BPE tokenizer of the ``tokenizers`` library, applied to Arrow batches.
 
-Such a tokenizer starts afresh at every word, and a corpus repeats its words. So a task hands each
+Such a tokenizer starts afresh at every word, and a corpus repeats its words. So a worker hands each
 distinct word to the library once and assembles the texts' ids with Arrow, which gives the library's
 own result several times sooner.
 """
@@ -12,7 +12,6 @@ import os
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -27,18 +26,28 @@ _WIDE_BLANK_MARKS = [0x80, 0x81, 0x9A, 0xC2]
 _PROBE = "It's one of the 12 words, isn't it?\n\n  Éte: 3.5 km; a.b.c. 東京 (end)!  "
 
 
-def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Share a tokenizer file of the driver with the tasks. Its size is that of a vocabulary.
+class SharedTokenizer:
+    """A tokenizer file, read where the job is started and sent to the tasks.
 
-    A tokenizer that does not start afresh at every word of a probe text is refused.
+    Its size is that of a vocabulary. A tokenizer that does not start afresh at every word of a probe
+    text is refused.
     """
-    with open(path, encoding="utf-8") as file:
-        definition = file.read()
-    tokenizer = BatchTokenizer(definition)
-    _, ids = unpack(tokenizer.encode(pa.array([_PROBE])), tokenizer.id_type)
-    if ids.tolist() != tokenizer.library.encode(_PROBE, add_special_tokens=False).ids:
-        raise ValueError(f"the tokens of {path} depend on neighboring words")
-    return spark.sparkContext.broadcast(definition)
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        with open(path, encoding="utf-8") as file:
+            definition = file.read()
+        tokenizer = BatchTokenizer(definition)
+        _, ids = unpack(tokenizer.encode(pa.array([_PROBE])), tokenizer.id_type)
+        if ids.tolist() != tokenizer.library.encode(_PROBE, add_special_tokens=False).ids:
+            raise ValueError(f"the tokens of {path} depend on neighboring words")
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def get(self) -> BatchTokenizer:
+        """This worker's tokenizer. It lasts as long as the broadcast, and so do its known words."""
+        held = self._shared.value
+        if "tokenizer" not in held:
+            held["tokenizer"] = BatchTokenizer(held["definition"])
+        return held["tokenizer"]
 
 
 def word_edges(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from firmlake.llm import tokenizer as tokenizer_module
 from firmlake.llm.chunked_bpe import Chunks
-from firmlake.llm.tokenizer import BatchTokenizer, load_tokenizer
+from firmlake.llm.tokenizer import BatchTokenizer, SharedTokenizer
 from tests.llm.corpus import ODD_TEXTS, prose
 
 FILES = st.sampled_from(["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -68,4 +68,4 @@ def test_a_tokenizer_that_looks_across_words_is_refused(spark, tmp_path):
     changed.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     changed.save(str(tmp_path / "changed.json"))
     with pytest.raises(ValueError, match="neighboring words"):
-        load_tokenizer(spark, str(tmp_path / "changed.json"))
+        SharedTokenizer(spark, str(tmp_path / "changed.json"))
