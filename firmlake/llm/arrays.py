@@ -9,13 +9,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
-def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> list[slice]:
-    """Consecutive rows whose sizes sum to about ``limit``; a row is never cut."""
+def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive rows whose sizes sum to about ``limit``; a row is never cut.
+
+    Arrow keeps the memory that it has freed, so it is handed back before each slice.
+    """
     firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))
-    return [slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)])]
+    for start, end in pairwise([*firsts.tolist(), len(sizes)]):
+        pa.default_memory_pool().release_unused()
+        yield slice(start, end)
 
 
 def bounded(batches: Iterable[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:

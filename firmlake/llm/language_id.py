@@ -189,7 +189,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
 
     def predict(texts: pa.Array) -> pa.Array:
         model = LanguageModel({name: Automaton(**one) for name, one in shared.value.items()})
-        parts = slices(byte_lengths(texts)) or [slice(0)]
+        parts = slices(byte_lengths(texts)) if len(texts) else [slice(0)]
         return pa.concat_arrays([model.predict(texts[part]) for part in parts])
 
     # Marked nondeterministic so that a filter on the result does not parse the text again.
