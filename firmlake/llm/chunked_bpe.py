@@ -58,7 +58,8 @@ def encode_documents(
         .agg(F.collect_list("chunk").alias("owned"))
     )
     compressed = texts.mapInArrow(_compress, _COMPRESSED)
-    shared = compressed.join(owned, "key").mapInArrow(coder.encode_owned, "chunk binary, ids binary")
+    owners = compressed.join(owned, "key")
+    shared = owners.mapInArrow(coder.encode_owned, "chunk binary, ids binary")
     known = (
         uses.join(shared, "chunk")
         .groupBy("key")
@@ -101,7 +102,8 @@ class Chunks:
         starts, ends = offsets[:-1].copy(), offsets[1:].copy()
         patches = pa.repeat(b"", len(ids))
         hopeless = np.zeros(len(self.offsets) - 1, bool)
-        words, middles = word_edges(self.offsets, self.data), (self.edges[:-1] + self.edges[1:]) // 2
+        words = word_edges(self.offsets, self.data)
+        middles = (self.edges[:-1] + self.edges[1:]) // 2
         # A join is named by the chunk after it. Its repair may take half of either chunk.
         joins, reach = np.setdiff1d(np.arange(len(ids)), self.first), 1
         while len(joins):
@@ -170,7 +172,8 @@ class _Coder:
     def encode_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, chunks, tokenizer in self._opened(batches):
             known, known_ids = batch["known"].flatten().flatten()
-            ids = known_ids.take(pc.index_in(chunks.fingerprints, value_set=known)).cast(pa.binary())
+            places = pc.index_in(chunks.fingerprints, value_set=known)
+            ids = known_ids.take(places).cast(pa.binary())
             reused_before = np.cumsum([0, *ids.is_valid().to_pylist()])[chunks.first]
             own_ids = tokenizer.encode(chunks.texts.filter(ids.is_null()))
             ids = chunks.join(pc.replace_with_mask(ids, ids.is_null(), own_ids), tokenizer)

@@ -157,9 +157,10 @@ def _key(match: str, size: Column | int) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_item_words: int) -> DataFrame:
-    """The distinct windows of the items, under the key of their words and that of their template."""
+    """The items' distinct windows, under the key of their words and that of their template."""
     size = F.least("n_words", F.lit(window))
-    keys = F.create_map(F.lit(VERBATIM), _key(VERBATIM, size), F.lit(TEMPLATE), _key(TEMPLATE, size))
+    matches = [VERBATIM, TEMPLATE]
+    keys = F.map_from_arrays(F.lit(matches), F.array(*(_key(match, size) for match in matches)))
     windows = (
         _positions(_keyed(ids_and_texts(benchmark, "item_id", "text")), window)
         .where(F.col("n_words") >= min_item_words)

@@ -89,5 +89,6 @@ class MinHash:
 
     def confirms(self, shingles: np.ndarray, others: np.ndarray) -> bool:
         """Whether two full sets reach the threshold."""
-        shared = np.count_nonzero(others.take(others.searchsorted(shingles), mode="clip") == shingles)
+        nearest = others.take(others.searchsorted(shingles), mode="clip")
+        shared = np.count_nonzero(nearest == shingles)
         return 100 * shared >= self.percent * (len(shingles) + len(others) - shared)

@@ -196,9 +196,10 @@ class MultiIndex:
                 yield from _rerank(block, k)
 
         schema = queries.schema.toNullable().add("block", "long").add("cells", "binary")
+        block = F.arrow_udf(block_of, "long")("cell", F.xxhash64("id"))
         nearest_first = Window.partitionBy("query_id").orderBy("distance", "id")
         return (
-            self.entries.withColumn("block", F.arrow_udf(block_of, "long")("cell", F.xxhash64("id")))
+            self.entries.withColumn("block", block)
             .unionByName(queries.mapInArrow(visit, schema), allowMissingColumns=True)
             .repartition("block")
             .sortWithinPartitions("block", F.asc_nulls_last("cell"))
@@ -251,7 +252,7 @@ def _visits(
 
     for batch in filter(len, queries):
         for row, vector in enumerate(_doubles(batch["vector"])):
-            cells = np.flatnonzero(layout.sizes) if enough is None else sorted(nearest_cells(vector))
+            cells = sorted(nearest_cells(vector)) if enough else np.flatnonzero(layout.sizes)
             cells = np.asarray(cells, np.int32)
             blocks, starts = np.unique(ranges(firsts[cells], counts[cells]), return_index=True)
             cells = np.repeat(cells, counts[cells])

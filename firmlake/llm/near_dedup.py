@@ -240,7 +240,8 @@ def _meetings(tiles: DataFrame, minhash: MinHash) -> DataFrame:
             signatures, found = as_matrix(signatures), []
             ends = np.cumsum(batch["tile"].value_lengths().to_numpy())
             for tile in np.split(np.arange(len(ids)), ends[:-1]):
-                unsettled = (labels[tile, None] < labels[tile]) & (blocks[tile, None] != blocks[tile])
+                label, block = labels[tile], blocks[tile]
+                unsettled = (label[:, None] < label) & (block[:, None] != block)
                 pairs = tile[np.argwhere(unsettled)]
                 estimates = minhash.estimate(signatures[pairs[:, 0]], signatures[pairs[:, 1]])
                 pairs = pairs[estimates >= minhash.least_estimate]

@@ -70,4 +70,5 @@ def assign_shards(rows: DataFrame, key_col: str, shards: int) -> DataFrame:
     )
     in_stripe = Window.partitionBy("shard", "stripe").orderBy(F.xxhash64("key"), "key")
     slot = F.col("first_slot") + F.row_number().over(in_stripe) - 1
-    return placed.join(first_slots, ["shard", "stripe"]).select("row.*", "shard", slot.alias("slot"))
+    numbered = placed.join(first_slots, ["shard", "stripe"])
+    return numbered.select("row.*", "shard", slot.alias("slot"))

@@ -207,7 +207,8 @@ class _Search:
         starts = np.sort(unpack(later["words"], np.uint32)[1]).astype(np.int64)
         owners = np.searchsorted(words.first, starts, "right") - 1
         opens = (np.diff(starts, prepend=0) > self.window) | (np.diff(owners, prepend=-1) > 0)
-        starts, ends, owners = starts[opens], starts[np.roll(opens, -1)] + self.window, owners[opens]
+        ends = starts[np.roll(opens, -1)] + self.window
+        starts, owners = starts[opens], owners[opens]
         spans_before = np.searchsorted(owners, np.arange(len(docs) + 1))
 
         following = np.append(words.starts, len(words.data))[ends]

@@ -121,14 +121,14 @@ class TokenFile:
 
     def documents(self, start: int = 0, packed: bool = False) -> Iterator[pa.RecordBatch]:
         """Batches of (doc_id, start, ids), for a file whose first id lies at ``start``."""
-        unfinished = np.zeros(0, np.int32)
+        unfinished, per_document = np.zeros(0, np.int32), pack if packed else lists
         for number in range(self._reader.num_record_batches):
             stretch = _Stretch.of_sequences(self._reader.get_batch(number))
             offsets = np.concatenate([[0], len(unfinished) + stretch.ends])
             ids = np.concatenate([unfinished, stretch.ids.astype(np.int32)])
             whole, unfinished = np.split(ids, offsets[-1:])
             yield pa.record_batch(
-                [stretch.doc_ids, start + offsets[:-1], (pack if packed else lists)(offsets, whole)],
+                [stretch.doc_ids, start + offsets[:-1], per_document(offsets, whole)],
                 ["doc_id", "start", "ids"],
             )
             start += len(whole)

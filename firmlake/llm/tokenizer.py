@@ -29,8 +29,8 @@ _PROBE = "It's one of the 12 words, isn't it?\n\n  Éte: 3.5 km; a.b.c. 東京 (
 class SharedTokenizer:
     """A tokenizer file, read where the job is started and sent to the tasks.
 
-    Its size is that of a vocabulary. A tokenizer that does not start afresh at every word of a probe
-    text is refused.
+    Its size is that of a vocabulary. A tokenizer that does not start afresh at every word of a
+    probe text is refused.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

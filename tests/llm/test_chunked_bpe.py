@@ -12,7 +12,8 @@ from tests.llm.corpus import ODD_TEXTS, final_plan, frame, prose, with_clashes
 def test_a_passage_gives_the_same_chunks_wherever_it_stands():
     passage = prose(1, 4000)
     alone = Chunks(pa.array([passage]), 256).texts.to_pylist()
-    within = Chunks(pa.array(["x", f"{prose(2, 33)} {passage} {prose(3, 9)}"]), 256).texts.to_pylist()
+    texts = pa.array(["x", f"{prose(2, 33)} {passage} {prose(3, 9)}"])
+    within = Chunks(texts, 256).texts.to_pylist()
     assert len(alone) > 40 and set(alone[2:-2]) <= set(within)
 
 
@@ -32,7 +33,8 @@ def test_odd_rows_encode_and_decode_as_in_the_library(spark, tokenizer_path):
 def test_only_chunks_of_several_documents_are_handed_round(spark):
     passage = prose(1, 3000)
     rows = [(n, f"{prose(10 + n, 50 * n)} {passage}") for n in range(6)] + [(9, prose(2, 3000))]
-    *sharing, alone = sorted(encode_documents(frame(spark, rows), queries.default_tokenizer()).collect())
+    encoded = encode_documents(frame(spark, rows), queries.default_tokenizer())
+    *sharing, alone = sorted(encoded.collect())
     assert all(row.n_reused >= 0.7 * row.n_chunks for row in sharing)
     assert alone.n_reused == 0 < alone.n_chunks
 

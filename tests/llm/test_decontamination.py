@@ -8,7 +8,7 @@ from firmlake.llm.decontamination import decontaminate, find_contamination, with
 from tests.llm.corpus import ODD_TEXTS, SCHEMAS, final_plan, frame, prose, with_clashes
 
 # The questions are made up for the test.
-WALK = "{0} walks {2} {4} to school, and {1} walks {3} {4}. How much farther than {1} does {0} walk?"
+WALK = "{0} walks {2} {4} to work, and {1} walks {3} {4}. How much farther than {1} does {0} walk?"
 ITEMS = [
     (1, WALK.format("Tom", "Ann", 3, 2, "miles")),
     (2, "Which planet lies closest to the sun?"),
@@ -25,7 +25,9 @@ def test_numbers_names_and_units_become_placeholders(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_copies_and_consistent_variants_are_caught(spark, monkeypatch, no_broadcasts, broadcast_bytes):
+def test_copies_and_consistent_variants_are_caught(
+    spark, monkeypatch, no_broadcasts, broadcast_bytes
+):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_bytes)
     variant = WALK.format("Maria", "Olu", "7.5", "four", "km")
     cases = [

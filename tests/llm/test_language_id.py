@@ -45,7 +45,7 @@ def test_case_markup_and_numbers_are_normalized_away():
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.text("abé ", max_size=60), st.lists(st.text("abcé ", max_size=40), min_size=1, max_size=4))
+@given(st.text("abé ", max_size=60), st.lists(st.text("abcé ", max_size=40), max_size=4))
 def test_the_automaton_finds_the_phrases_that_searching_does(reference, texts):
     texts = [*texts, "".join(texts) * 30]
     model = LanguageModel({"x": Automaton.of(normalize(pa.array([reference]))[1])})
@@ -64,7 +64,8 @@ def test_held_out_documents_get_their_language(spark, sample_dir, sample_documen
 
 
 def test_odd_texts_and_labels(spark):
-    labelled = [*[(ENGLISH, "en")] * 500, (GERMAN, "de"), (None, "fr"), ("123", "es"), ("abc", None)]
+    labelled = [(GERMAN, "de"), (None, "fr"), ("123", "es"), ("abc", None)]
+    labelled += [(ENGLISH, "en")] * 500
     model = fit_language_model(with_clashes(frame(spark, labelled, LABELLED)))
     mostly_german = f"{ENGLISH} " * 300 + f"{GERMAN} " * 30_000
     texts = [None, "", "12 + 3 …", "THE CHILDREN!", mostly_german, "東京は晴れです"]

@@ -51,7 +51,7 @@ def test_joins_of_prose_are_repaired_from_a_few_words(monkeypatch):
     tokenizer, texts = batch_tokenizer("word_bpe_49k.json"), [prose(1, 20_000)]
     chunks = Chunks(pa.array(texts), 1024)
     ids, encode, encoded_again = tokenizer.encode(chunks.texts), tokenizer.encode, []
-    monkeypatch.setattr(tokenizer, "encode", lambda part: encoded_again.append(part) or encode(part))
+    monkeypatch.setattr(tokenizer, "encode", lambda of: encoded_again.append(of) or encode(of))
     assert_as_library(tokenizer, chunks.join(ids, tokenizer), texts)
     assert len(ids) > 50 and sum(part.nbytes for part in encoded_again) < len(texts[0]) / 10
 

@@ -20,7 +20,7 @@ def made_up_urls(seed: int, count: int):
 def test_the_longest_fitting_rule_decides(spark):
     cases = [
         ("HTTP://A.Example.COM/en/X?q#f", "a.example.com", "/en/X", "example.com/en/", "block"),
-        ("http://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("x://net/fr/\n://b/", "net", "/fr/\n://b/", "net/fr/", "block"),
@@ -36,7 +36,7 @@ def test_the_longest_fitting_rule_decides(spark):
 def test_held_out_urls_are_judged_by_their_n_grams(spark):
     training = [*made_up_urls(1, 300), (None, False), ("http://unlabelled.example/", None)]
     model = fit_url_model(with_clashes(frame(spark, training * 2, LABELLED)))
-    held_out = [*made_up_urls(2, 300), (None, False), ("http://a.example/" + "news/" * 50_000, False)]
+    held_out = [*made_up_urls(2, 300), (None, False), (f"x://a.example/{'news/' * 50_000}", False)]
     judged = judge_urls(with_clashes(frame(spark, held_out, LABELLED)), model).collect()
     assert len(judged) == len(held_out) and {row.features for row in judged} == {"mine"}
     assert sum((row.verdict == "block") == row.blocked for row in judged) / len(judged) >= 0.97
@@ -49,6 +49,7 @@ def test_labels_of_one_class_give_that_class(spark):
 
 def test_the_model_of_the_sample_agrees_with_its_rules(spark, sample_dir):
     rows = queries.url_verdicts(spark, sample_dir).collect()
-    agreeing = [(row.block_probability > 0.5) == (row.verdict == "block") for row in rows if row.rule]
+    ruled = [row for row in rows if row.rule]
+    agreeing = [(row.block_probability > 0.5) == (row.verdict == "block") for row in ruled]
     assert len(rows) == queries.table(spark, sample_dir, "pages").count()
     assert sum(agreeing) / len(agreeing) >= 0.95

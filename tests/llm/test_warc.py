@@ -22,7 +22,7 @@ def test_near_ranges_share_a_read_of_bounded_size():
 def test_equal_payloads_revisit_the_first_page(spark, tmp_path):
     # The last payload is made up to look like the end of a record.
     payloads = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 400_000), "\r\n\r\nWARC/1.1\r\n", *["hot"] * 30]
-    pages = [(100 - n, f"http://example.org/{n}" if n % 7 else None, p) for n, p in enumerate(payloads)]
+    pages = [(100 - n, f"http://a/{n}" if n % 7 else None, html) for n, html in enumerate(payloads)]
     expected, first = [], {}
     for page_id, _, html in sorted(pages):
         payload = (html or "").encode()
