@@ -41,6 +41,7 @@ def split_documents(files: DataFrame) -> DataFrame:
     The last is a VARIANT, or null where the text cannot be parsed.
     """
     carried = files.drop("content").columns
+    texts = F.posexplode(document_texts(F.col("content"))).alias("doc_no", "text")
     return (
         files.select(*carried, F.posexplode(document_texts(F.col("content"))).alias("doc_no", "text"))
         .withColumn("doc_no", F.col("doc_no") + 1)

@@ -32,6 +32,7 @@ def _fates(lake: Lake, feed: Feed, cutoff: str) -> DataFrame:
     """Each staged row's id and date with its ``fate``."""
     staged, date = lake.staged(feed), F.col("ref_date")
     current = _current_ids(staged, feed).withColumn("is_current", F.lit(True))
+    times = staged.select("staged_id", date, "load_timestamp")
     fate = (
         F.when((date >= cutoff) | compact_date(date).isNull(), "kept_recent")
         .when(~F.col("is_loaded"), "kept_unloaded")

@@ -66,6 +66,7 @@ def redeliveries(lake: Lake, source: UploadSource) -> DataFrame:
     summaries = union_all(
         _summaries(wrap_documents(contents, feed, "upload_id"), "upload_id") for feed in FEEDS
     )
+    texts = contents.select("upload_id", F.sha2("content", 256).alias("text"))
     files = materialize(
         repeated.join(contents.select("upload_id", F.sha2("content", 256).alias("text")), "upload_id")
         .join(summaries, "upload_id", "left")

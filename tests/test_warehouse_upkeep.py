@@ -130,7 +130,8 @@ def test_the_last_sound_correction_replaces_its_unit_everywhere(lake_of):
 
 def test_retention_loses_nothing_and_keeps_what_is_current(spark, sample_dir, tmp_path):
     lake = Lake(spark, sample_dir, str(tmp_path))
-    current = [bag(run(job, lake)) for job in (plans.listings_per_company, plans.family_summary)]
+    reports = plans.listings_per_company, plans.family_summary
+    current = [bag(run(job, lake)) for job in reports]
 
     archived = sum(row.archived for row in run(plans.staging_retention, lake).collect())
 
