@@ -40,7 +40,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occurred before, and drop the documents of which that leaves nothing."""
+    """Cut out passages that occurred before, and drop the documents of which nothing is left."""
     rows = docs.select("doc_id", "text", whole_row(docs, "text"))
     cleaned = remove_repeated_passages(rows).where("n_removed = 0 OR n_removed < n_words")
     row = F.col("row").withField("text", F.col("text"))
