@@ -1,7 +1,7 @@
 """Following parent links to any depth.
 
-``links`` has one row per ``node``, with the node's ``parent`` or null. The columns named in ``graph``
-tell separate graphs apart. It is read more than once, so it should be a stored table.
+``links`` has one row per ``node``, with the node's ``parent`` or null. The columns named in
+``graph`` tell separate graphs apart. It is read more than once, so it should be a stored table.
 
 No graph is ever gathered in a task. A walk takes a logarithmic number of joins, salted because most
 paths end at a few top nodes. Each pass is written to the shared folder, so plans stay short and a

@@ -43,7 +43,7 @@ def split_documents(files: DataFrame) -> DataFrame:
     carried = files.drop("content").columns
     texts = F.posexplode(document_texts(F.col("content"))).alias("doc_no", "text")
     return (
-        files.select(*carried, F.posexplode(document_texts(F.col("content"))).alias("doc_no", "text"))
+        files.select(*carried, texts)
         .withColumn("doc_no", F.col("doc_no") + 1)
         .withColumn("document", parse_document(F.col("text")))
     )
@@ -80,7 +80,8 @@ def _cut_at_commas(array: Column) -> Column:
         def between_cuts(state: Column) -> Column:
             def text(end: Column, index: Column) -> Column:
                 start = F.get(state.cuts, index) + 1
-                return F.btrim(F.array_join(F.slice(tokens, start, end - start), ""), F.lit(" \t\r\n"))
+                written = F.array_join(F.slice(tokens, start, end - start), "")
+                return F.btrim(written, F.lit(" \t\r\n"))
 
             return F.transform(F.slice(state.cuts, 2, F.array_size(state.cuts)), text)
 

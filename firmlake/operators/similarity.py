@@ -29,8 +29,8 @@ def near_pairs(
 
     Returns the keys, ``{identifier}_a`` < ``{identifier}_b`` and ``edits``, the Levenshtein
     distance over code points. Equal texts are searched for once, however many rows hold them. Their
-    holders are cut into slices on both sides, and the tiles of two slices are dealt to the tasks, so
-    the pairs of one crowded text are spread as evenly as any others.
+    holders are cut into slices on both sides, and the tiles of two slices are dealt to the tasks,
+    so the pairs of one crowded text are spread as evenly as any others.
     """
     holders = _holders(rows, keys, identifier, text)
     texts = materialize(holders.groupBy(*keys, "text").count())
@@ -164,6 +164,8 @@ def _pair_up(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
         "block", *keys, text, F.pmod(F.xxhash64(text), "parts").alias("part")
     )
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    partners = entries.dropna(subset="gap").select("block", *keys, text.alias("other_text"), every_part)
+    partners = entries.dropna(subset="gap").select(
+        "block", *keys, text.alias("other_text"), every_part
+    )
     one_way = (F.length(text) < F.length(other_text)) | (text < other_text)
     return own.join(partners, ["block", "part", *keys]).where(one_way).drop("block", "part")

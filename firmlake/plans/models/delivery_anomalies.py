@@ -59,11 +59,14 @@ def _with_feed_norms(deliveries: DataFrame) -> DataFrame:
     usual. Every delivery has the same weight in that, so one large sender does not make one.
     """
     share, day = F.col("invalid") / F.col("documents"), ["feed", "arrival"]
-    lags = deliveries.groupBy(*day, "lag_days").agg(F.sum(share).alias("shares"), F.count("*").alias("n"))
+    lags = deliveries.groupBy(*day, "lag_days").agg(
+        F.sum(share).alias("shares"), F.count("*").alias("n")
+    )
     # These windows see one row per day and lag.
     by_day = Window.partitionBy("feed").orderBy("arrival")
     before, that_day = by_day.rangeBetween(Window.unboundedPreceding, -1), by_day.rangeBetween(0, 0)
-    usual = (F.zeroifnull(F.sum("shares").over(before)) + 1) / (F.zeroifnull(F.sum("n").over(before)) + 2)
+    past_shares, past_count = (F.zeroifnull(F.sum(name).over(before)) for name in ("shares", "n"))
+    usual = (past_shares + 1) / (past_count + 2)
     shares, count = F.sum("shares").over(that_day), F.sum("n").over(that_day)
     is_unlikely = _share_score(shares, count, usual) > _INCIDENT_SCORE
     norms = lags.select(

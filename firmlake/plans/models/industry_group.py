@@ -43,7 +43,8 @@ def _learn(examples: DataFrame) -> DataFrame:
     # This window sees one row per group.
     share = count / F.sum(count).over(Window.partitionBy("trait"))
     shares = materialize(counts.where(is_any).select("group", share.alias("share")))
-    gain = F.when(is_any, F.log("share")).otherwise(F.log1p(count / F.col("share") / _PRIOR_COMPANIES))
+    lift = F.log1p(count / F.col("share") / _PRIOR_COMPANIES)
+    gain = F.when(is_any, F.log("share")).otherwise(lift)
     weights = F.collect_list(F.struct("group", gain.alias("gain"))).alias("weights")
     return counts.join(shares, "group").groupBy("trait").agg(weights)
 

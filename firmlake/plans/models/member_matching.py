@@ -1,9 +1,9 @@
 """Linking family members to company records by name, address, founding date and industry.
 
 A member's candidates are all companies in its *blocks*: those that agree with it on a name, on the
-street, or on three common fields. A crowded block is refined by each further field, again and again.
-So a company is passed over only where a whole crowd agrees with the member on every field that it
-does, and there is no comparison of all companies at an address or under a name.
+street, or on three common fields. A crowded block is refined by each further field, again and
+again. So a company is passed over only where a whole crowd agrees with the member on every field
+that it does, and there is no comparison of all companies at an address or under a name.
 
 A logistic regression then learns from the numbered members how much each agreement counts.
 """

@@ -41,7 +41,7 @@ def files_to_stage(listing: DataFrame, control_log: DataFrame, order: Sequence[s
 
     The log is read only for the dates of these uploads, so a small run stays cheap in an old lake.
     """
-    candidates = with_staging_unit(listing).dropna(subset="activity").select(*UNIT, *listing.columns)
+    candidates = with_staging_unit(listing).select(*UNIT, *listing.columns).dropna(subset=UNIT)
     done = staging_successes(control_log.where(on_dates(dates_of(candidates))))
     # An entry has no arrival time, so it comes before every upload of its unit.
     contenders = candidates.unionByName(done.select(UNIT), allowMissingColumns=True)

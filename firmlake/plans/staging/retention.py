@@ -40,7 +40,7 @@ def _fates(lake: Lake, feed: Feed, cutoff: str) -> DataFrame:
         .otherwise("archived")
     )
     return (
-        with_load_state(staged.select("staged_id", date, "load_timestamp"), lake.control_log(), feed)
+        with_load_state(times, lake.control_log(), feed)
         .join(current, "staged_id", "left")
         .select("staged_id", date, fate.alias("fate"))
     )
@@ -71,10 +71,8 @@ def staging_retention(
         if found["dates"]:
             rewrite, leaving = lake.rewrite(feed, found["dates"]), fates.where(is_archived)
             key = ["staged_id", "ref_date"]
-            parts = [
-                Part(archive_table(feed), gather_dates(rewrite.rows.join(leaving, key, "left_semi"))),
-                rewrite.keeping(rewrite.rows.join(leaving, key, "left_anti")),
-            ]
+            gone, kept = (rewrite.rows.join(leaving, key, how) for how in ("semi", "anti"))
+            parts = [Part(archive_table(feed), gather_dates(gone)), rewrite.keeping(kept)]
             lake.load(lake.load_id(f"{RETENTION_STEP}-{feed.name}"), parts, notes=rewrite.note)
         counts = [F.count_if(F.col("fate") == fate).alias(fate) for fate in _FATES]
         return fates.groupBy(F.lit(feed.name).alias("feed"), "ref_date").agg(*counts)

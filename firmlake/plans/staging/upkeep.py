@@ -65,7 +65,9 @@ def staged_duplicate_repair(
     lake = Lake(spark, data_dir, lake_dir, shards)
 
     def repair(staged: DataFrame, feed: Feed) -> DataFrame:
-        repeated, found = materialize_measuring(_repeated_files(staged), dates=F.collect_set("dates"))
+        repeated, found = materialize_measuring(
+            _repeated_files(staged), dates=F.collect_set("dates")
+        )
         rewrite = lake.rewrite(feed, {date for dates in found["dates"] for date in dates})
         kept = rewrite.rows.join(repeated, "file_name", "left").where(
             "load_timestamp = coalesce(kept_load, load_timestamp)"

@@ -125,7 +125,9 @@ def _misfits(files: DataFrame, feed: Feed) -> DataFrame:
     document = parse_document(F.col("text"), huge_integer="0")
     casts = {f"level{n}": F.col("document").try_cast(level) for n, level in enumerate(levels)}
     checks = [
-        check for name, level in zip(casts, levels) for check in _checks(F.col(name), level, feed.schema)
+        check
+        for name, level in zip(casts, levels)
+        for check in _checks(F.col(name), level, feed.schema)
     ]
     return (
         split_documents(files)

@@ -68,7 +68,7 @@ def redeliveries(lake: Lake, source: UploadSource) -> DataFrame:
     )
     texts = contents.select("upload_id", F.sha2("content", 256).alias("text"))
     files = materialize(
-        repeated.join(contents.select("upload_id", F.sha2("content", 256).alias("text")), "upload_id")
+        repeated.join(texts, "upload_id")
         .join(summaries, "upload_id", "left")
         .fillna({"documents": 0, "corrupt_documents": 0})
     )

@@ -39,7 +39,11 @@ def _compare(lake: Lake, target: Target, screened: DataFrame) -> DataFrame:
     expected, waiting, stored = map(F.col, _COUNTS)
     # A table that was rebuilt as a whole rightly holds rows ahead of the control log.
     allowed = expected + waiting if lake.replaced_dates(target.place) == ALL_DATES else expected
-    departures = expected - stored, F.when(allowed > 0, stored - allowed), F.when(allowed == 0, stored)
+    departures = {
+        "lost": F.greatest(expected - stored, F.lit(0)),
+        "doubled": F.when((stored > allowed) & (allowed > 0), stored - allowed).otherwise(0),
+        "unexpected": F.when(allowed == 0, stored).otherwise(0),
+    }
     return (
         due.union(held)
         .groupBy("ref_date", "digest")
@@ -47,7 +51,7 @@ def _compare(lake: Lake, target: Target, screened: DataFrame) -> DataFrame:
         .groupBy("ref_date")
         .agg(
             *(F.sum(name).alias(name) for name in _COUNTS),
-            *(F.sum(F.greatest(rows, F.lit(0))).alias(name) for name, rows in zip(DAMAGE, departures)),
+            *(F.sum(rows).alias(name) for name, rows in departures.items()),
         )
     )
 

@@ -30,7 +30,8 @@ def late_documents(staged: DataFrame, loaded: DataFrame) -> tuple[DataFrame, lis
         dates=F.collect_set("ref_date"),
     )
     candidates = staged.where(on_dates(found["dates"])).join(behind, "ref_date")
-    return candidates.where("load_timestamp > loaded_through").drop("loaded_through"), found["dates"]
+    late = candidates.where("load_timestamp > loaded_through").drop("loaded_through")
+    return late, found["dates"]
 
 
 def _count_per_file(late: DataFrame, feed: Feed) -> DataFrame:

@@ -30,7 +30,9 @@ def _with_unit(staged: DataFrame) -> DataFrame:
     return staged.withColumn("activity", staging_activity(F.col("file_name")))
 
 
-def _commit(lake: Lake, feed: Feed, corrections: DataFrame, added: DataFrame, loaded: list[str]) -> None:
+def _commit(
+    lake: Lake, feed: Feed, corrections: DataFrame, added: DataFrame, loaded: list[str]
+) -> None:
     """One load changes staging, its archive, the warehouse dates and the log, or none of them."""
     dates = dates_of(corrections)
     if not dates:
@@ -63,10 +65,10 @@ def correction_load(
 ) -> DataFrame:
     """Replace loaded deliveries by their corrected files, in staging and in the warehouse.
 
-    Of a logged unit's waiting uploads that have documents, none of them corrupt, the last counts. It
-    is a correction if ``upload_redelivery_check`` finds it changed. Its documents then replace all
-    the unit's staged rows, and its date is rebuilt if the warehouse had loaded it. Returns one row
-    per correction with the rows that it removed and added, and how many of those are invalid.
+    Of a logged unit's waiting uploads that have documents, none of them corrupt, the last counts.
+    It is a correction if ``upload_redelivery_check`` finds it changed. Its documents then replace
+    all the unit's staged rows, and its date is rebuilt if the warehouse had loaded it. Returns one
+    row per correction with the rows that it removed and added, and how many of those are invalid.
     """
     lake = Lake(spark, data_dir, lake_dir, shards)
     source = lake.uploads()
@@ -82,7 +84,8 @@ def correction_load(
 
     def correct(feed: Feed) -> DataFrame:
         added, loaded = wrap_documents(files, feed), dates_of(loaded_dates(control_log, feed))
-        removed = _with_unit(lake.delivered(feed)).groupBy(UNIT).agg(F.count("*").alias("removed_rows"))
+        units = _with_unit(lake.delivered(feed)).groupBy(UNIT)
+        removed = units.agg(F.count("*").alias("removed_rows"))
         sizes = added.groupBy("file_name").agg(
             F.count("*").alias("added_rows"),
             F.count_if(~has_all(added, feed.mandatory)).alias("invalid_rows"),
@@ -91,7 +94,8 @@ def correction_load(
             corrections.where(F.col("feed") == feed.name)
             .join(removed, UNIT, "left")
             .join(sizes, "file_name")
-            .withColumns({"removed_rows": F.zeroifnull("removed_rows"), "date_rebuilt": on_dates(loaded)})
+            .fillna({"removed_rows": 0})
+            .withColumn("date_rebuilt", on_dates(loaded))
         )
         _commit(lake, feed, report, added, loaded)
         return report

@@ -99,8 +99,9 @@ class Target:
         """What screened documents give to the target, followed by ``ref_date`` and ``keep``."""
         if self.table is None:
             return screened.where(~F.col("is_admitted")).select("rejection.*", "ref_date", *keep)
-        rows = flatten(screened.where("is_admitted"), self.table, ["load_timestamp", "ref_date", *keep])
-        return rows.selectExpr("load_timestamp", *map(quoted, self.table.columns), "ref_date", *keep)
+        last = ["ref_date", *keep]
+        rows = flatten(screened.where("is_admitted"), self.table, ["load_timestamp", *last])
+        return rows.selectExpr("load_timestamp", *map(quoted, self.table.columns), *last)
 
     def stored(self, lake: Lake) -> DataFrame:
         """The rows that the lake holds, followed by the ``ref_date`` of their folder."""
@@ -123,5 +124,6 @@ def warehouse_table(lake: Lake, name: str, feeds: Sequence[Feed] = FEEDS) -> Dat
 
 def quarantined(lake: Lake) -> DataFrame:
     """The documents of both feeds that are in quarantine, told apart by ``feed``."""
-    shares = [Target(feed).stored(lake).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS]
-    return union_all(shares)
+    return union_all(
+        Target(feed).stored(lake).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS
+    )

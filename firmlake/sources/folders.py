@@ -124,7 +124,9 @@ def next_version(spark: SparkSession, folder: str) -> str:
     return f"{folder}/{_VERSION}{last + 1:08d}"
 
 
-def writer(rows: DataFrame, shards: int | None = None, folders_by: str | None = None) -> DataFrameWriter:
+def writer(
+    rows: DataFrame, shards: int | None = None, folders_by: str | None = None
+) -> DataFrameWriter:
     """A writer that marks its success and fills each folder with at most ``shards`` files.
 
     There is a sub-folder for each value of the column ``folders_by``. Without ``shards`` the rows

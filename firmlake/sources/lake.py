@@ -82,8 +82,8 @@ def as_stored(rows: DataFrame, feed: Feed) -> DataFrame:
         "raw_json": F.lit(None) if found == feed.schema else F.to_json("raw_data"),
         "rejected_text": F.lit(None),
     }
-    absent = {name: text.cast("string") for name, text in derived.items() if name not in rows.columns}
-    return rows.withColumns(absent).withColumn("raw_data", document).select(staging_schema(feed).names)
+    absent = {name: derived[name].cast("string") for name in derived if name not in rows.columns}
+    return rows.withColumns(absent | {"raw_data": document}).select(staging_schema(feed).names)
 
 
 def archive_table(feed: Feed) -> str:
@@ -169,7 +169,8 @@ class Lake(LoadedTables):
         given, _ = self._given_staging(feed)
         if given is None:
             return self.stored_documents(feed)
-        if not self.has_loaded(feed.staging_table) and given.schema["raw_data"].dataType == feed.schema:
+        is_declared = given.schema["raw_data"].dataType == feed.schema
+        if is_declared and not self.has_loaded(feed.staging_table):
             return given
         return union_widening(self.stored_documents(feed), given)
 
@@ -177,7 +178,8 @@ class Lake(LoadedTables):
         """The staged documents and the archived ones: all that the warehouse is built from."""
         if not self.has_loaded(archive_table(feed)):
             return self.staged(feed)
-        return union_widening(self.staged(feed), self.stored_documents(feed, table=archive_table(feed)))
+        archived = self.stored_documents(feed, table=archive_table(feed))
+        return union_widening(self.staged(feed), archived)
 
     def stored_documents(
         self, feed: Feed, loads: Sequence[str] | None = None, table: str | None = None
@@ -223,7 +225,8 @@ class Lake(LoadedTables):
         if not self.has_given(feed.staging_table):
             return None, []
         given, taken = self.given(feed.staging_table), self._taken_along(feed)
-        names = {path.rpartition(f"/{feed.staging_table}.parquet")[2] for path in given.inputFiles()}
+        folder = f"/{feed.staging_table}.parquet"
+        names = {path.rpartition(folder)[2] for path in given.inputFiles()}
         if names <= taken:
             return None, []
         return given.where(self.still_counts(feed)) if taken else given, sorted(names - taken)

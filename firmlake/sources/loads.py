@@ -200,7 +200,8 @@ class LoadedTables:
         for table, dates in replaced.items():
             for date, path in folders.date_folders(spark, self.table_folder(table)).items():
                 if dates == ALL_DATES or date in dates:
-                    folders.move(spark, path, f"{folder}/{_REPLACED}/{table}/{folders.name_of(path)}")
+                    aside = f"{folder}/{_REPLACED}/{table}/{folders.name_of(path)}"
+                    folders.move(spark, path, aside)
         for note in folders.find(spark, folder, "*.json"):
             topic = folders.name_of(note).removesuffix(".json")
             folders.move(spark, note, f"{self.root}/notes/{topic}/{load}.json")

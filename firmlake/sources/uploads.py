@@ -76,7 +76,7 @@ class UploadTable:
         load, date_slice = _date_slices(chosen)
         notices = self.notices.where(F.col("modified_at") >= moment(oldest))
         if load.rows <= MAX_BROADCAST_IDS:
-            notices = notices.join(F.broadcast(chosen.select("upload_id")), "upload_id", "left_semi")
+            notices = notices.join(F.broadcast(chosen.select("upload_id")), "upload_id", "semi")
         # A chosen upload has a row without content, which sorts right before its notices.
         of_upload = Window.partitionBy("ref_date", "slice", "upload_id").orderBy("is_notice")
         return (
@@ -141,8 +141,8 @@ class UploadFolder:
         """Rename the chosen top-level files into a folder of the same file system; their number."""
         target = folders.qualified(self.spark, target)
         names = chosen.select(UPLOAD).repartition(_file_tasks(chosen), "upload_id")
-        moves = names.mapInArrow(partial(files.move_files, root=self.root, target=target), "moved long")
-        return moves.agg(F.sum("moved")).first()[0] or 0
+        move = partial(files.move_files, root=self.root, target=target)
+        return names.mapInArrow(move, "moved long").agg(F.sum("moved")).first()[0] or 0
 
     @cached_property
     def _top_level(self) -> DataFrame:

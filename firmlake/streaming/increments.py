@@ -79,7 +79,8 @@ def _arriving_rows(lake: Lake, table: str, schema: StructType) -> DataFrame:
 def _reader(lake: Lake, schema: StructType | str) -> DataStreamReader:
     """A backlog is worked off in bounded steps, and no file is too old to count."""
     limit = lake.spark.conf.get(INCREMENT_BYTES_SETTING, str(DEFAULT_INCREMENT_BYTES))
-    return lake.spark.readStream.schema(schema).options(maxBytesPerTrigger=limit, maxFileAge="36500d")
+    reader = lake.spark.readStream.schema(schema)
+    return reader.options(maxBytesPerTrigger=limit, maxFileAge="36500d")
 
 
 def start(

@@ -31,8 +31,8 @@ def start_staging(lake: Lake, uploads: DataFrame, every: str | None = None) -> S
     """Stage and archive a stream of upload notices.
 
     A stream of mere paths is taken as the signal to work off the whole upload folder, which also
-    finds the files that Spark's listing hides. The control log is the stream's memory, so a repeated
-    notice, a redelivery however late, and an increment that comes again are all skipped alike.
+    finds the files that Spark's listing hides. The control log is the stream's memory, so repeated
+    notices, redeliveries however late, and increments that come again are all skipped alike.
     """
 
     def store(batch: DataFrame, _: int) -> None:

@@ -1,4 +1,4 @@
-"""The little Python that runs inside Spark tasks, on Arrow batches: single files and open-ended JSON.
+"""The little Python that runs inside Spark tasks: work on single files and on open-ended JSON.
 
 These modules import nothing else of the library and are sent along with the tasks, so executors
 need only pyarrow.

@@ -88,7 +88,7 @@ def _typed_paths_by_tokens(text: str, element_mark: str) -> Iterator[tuple[str,
                 return
         else:
             path, key = prefixes[-1] + key, ""
-            found = {"{": dict, "[": list}.get(token[0]) or type(json.loads(token[0], parse_int=len))
+            found = type(json.loads({"{": "{}", "[": "[]"}.get(token[0], token[0]), parse_int=len))
             yield path, found
             if found in (dict, list):
                 prefixes.append(path + ("." if found is dict else element_mark))

@@ -2,8 +2,6 @@
 
 from datetime import timedelta
 
-import pytest
-
 from firmlake import plans, streaming
 from firmlake.feeds import COMPANIES
 from firmlake.parallel import side_by_side

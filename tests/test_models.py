@@ -84,12 +84,13 @@ def test_members_are_matched_by_traits_and_never_by_number(lake_of):
 
 def test_namesakes_are_told_apart_in_small_blocks_and_in_crowds(lake_of):
     def record(duns, name, country):
-        return company(duns, primaryName=name, primaryAddress=address(postal_code=None, country=country))
+        return company(duns, primaryName=name, primaryAddress=address("1 Quay", None, country))
 
     firms = [record(f"pair{n}", "Pair Ltd", f"Land {n}") for n in range(2)]
     firms += [record(f"crowd{n}", "Crowd Ltd", f"Land {n}") for n in range(60)]
     members = [record(None, "Pair Ltd", "Land 1"), record(None, "CROWD", "Land 41")]
-    lake = lake_of(ods_datablocks_raw=[*map(staged, firms)], ods_familytree_raw=[staged(tree("A", *members))])
+    trees = [staged(tree("A", *members))]
+    lake = lake_of(ods_datablocks_raw=[*map(staged, firms)], ods_familytree_raw=trees)
 
     matches = bag(run(plans.member_company_matching, lake), "member_no", "matched_duns")
 
@@ -112,10 +113,9 @@ def test_a_delivery_is_judged_by_its_whole_past_and_not_by_its_future(spark, tmp
         return [staged(company(duns), f"{date:%Y%m%d}", date + timedelta(1)) for date in dates]
 
     past, future = deliveries(range(50), "1"), deliveries(range(50, 99), None)
-    then, now = (
-        bag(plans.delivery_anomaly_detection(spark, write_tables(tmp_path / name, ods_datablocks_raw=rows)))
-        for name, rows in [("then", past), ("now", past + future)]
-    )
+    first = write_tables(tmp_path / "then", ods_datablocks_raw=past)
+    second = write_tables(tmp_path / "now", ods_datablocks_raw=past + future)
+    then, now = (bag(plans.delivery_anomaly_detection(spark, folder)) for folder in (first, second))
     assert then <= now and max(history for _, _, _, history, *_ in now) == 98
 
 

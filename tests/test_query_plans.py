@@ -16,7 +16,7 @@ from firmlake.session import settings
 from firmlake.sources import uploads
 from firmlake.sources.folders import dates_of, on_dates
 from firmlake.sources.lake import Lake
-from tests.builders import company, run, upload
+from tests.builders import bag, company, run, upload
 
 
 @pytest.fixture
@@ -64,7 +64,7 @@ def test_staging_reads_the_log_only_for_the_dates_of_its_uploads(lake_of, plan_o
     assert not re.search("ReadSchema: .*content", plan)
 
 
-def test_staging_shuffles_content_once_even_without_broadcasts(spark, sample_dir, plan_of, monkeypatch):
+def test_staging_shuffles_content_once_without_broadcasts(spark, sample_dir, plan_of, monkeypatch):
     monkeypatch.setattr(uploads, "MAX_BROADCAST_IDS", 0)
     lake = Lake(spark, sample_dir)
     source = lake.uploads()
@@ -72,7 +72,7 @@ def test_staging_shuffles_content_once_even_without_broadcasts(spark, sample_dir
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         files = source.fetch(chosen, "2000-01-01")
         assert len(re.findall(r"\) \w*Exchange", plan_of(files))) == 1
-        assert sorted(files.select("upload_id").collect()) == sorted(chosen.select("upload_id").collect())
+        assert bag(files, "upload_id") == bag(chosen, "upload_id")
 
 
 def test_a_load_writes_its_tables_without_reading_staging_again(spark, sample_dir, plan_of):

@@ -6,7 +6,18 @@ from datetime import date, datetime
 import pytest
 
 from firmlake import plans
-from tests.builders import NOON, address, bag, company, logged, run, staged, tree, upload, write_tables
+from tests.builders import (
+    NOON,
+    address,
+    bag,
+    company,
+    logged,
+    run,
+    staged,
+    tree,
+    upload,
+    write_tables,
+)
 
 A, B, C, NOBODY, HYPHENATED = "000000001", "000000002", "000000003", "000000000", "00-000-0001"
 FIRST, FIFTH = "20260101", "20260105"
@@ -37,8 +48,8 @@ def member(duns, level, parent=None, country=None, industry=None):
 @pytest.fixture(scope="module")
 def small_dir(tmp_path_factory):
     industry = {"primaryIndustryCode": {"usSicV4": "10"}}
-    old = company(A, primaryName="Alpha", defaultCurrency="EUR", incorporatedDate="1999-07", **industry)
-    old["stockExchanges"] = [listing("OLD", "Main")]
+    old = company(A, primaryName="Alpha", defaultCurrency="EUR", **industry)
+    old |= {"incorporatedDate": "1999-07", "stockExchanges": [listing("OLD", "Main")]}
     new = company(A, primaryName="Alpha Two", **industry)
     new["stockExchanges"] = [listing("NEW", "Side"), listing("NEW", "Side"), None]
     new["industryCodes"] = [code("a", 1, 2), code("b", 1, 1), code("x", 2, None), None]
@@ -59,7 +70,8 @@ def small_dir(tmp_path_factory):
         staged(tree(A, *members), FIFTH, datetime(2026, 1, 6)),
         staged(tree(NOBODY)),
     ]
-    mistyped = {"duns": 5, "primaryName": 1.5, "industryCodes": [{"priority": "03"}], "stockExchanges": {}}
+    mistyped = {"duns": 5, "primaryName": 1.5, "stockExchanges": {}}
+    mistyped["industryCodes"] = [{"priority": "03"}]
     uploads = [
         upload("a_data_blocks_20260101_v2.json", [None, mistyped]),
         upload("my_co_family_tree_20260101.json", ""),
@@ -118,7 +130,10 @@ EXPECTED = {
         ("acme_family_tree_20260101.json", 2, 1, 0, "unlogged"),
         ("acme_family_tree_20260105.json", 1, 1, 0, "unlogged"),
     ],
-    plans.delivery_timeliness: [(BLOCKS, "acme", 2, 1, 4, FIFTH, 4), (TREES, "acme", 2, 0, 1, FIFTH, 4)],
+    plans.delivery_timeliness: [
+        (BLOCKS, "acme", 2, 1, 4, FIFTH, 4),
+        (TREES, "acme", 2, 0, 1, FIFTH, 4),
+    ],
     plans.exchange_rollup: [
         ("exchange", "UT", "Side", 2, 1),
         ("exchange", None, None, 1, 1),
@@ -132,7 +147,11 @@ EXPECTED = {
         (A, FIFTH, "7", FIRST, "left", 2, None),
     ],
     plans.family_summary: [(A, FIFTH, 3, 3, 2, 2, "Utopia"), (NOBODY, FIRST, 0, None, 0, 0, None)],
-    plans.industry_code_arrays: [(1, A, None, None, None), (2, A, "a|b|x|", "2|1||", 4), (3, B, "", "", 0)],
+    plans.industry_code_arrays: [
+        (1, A, None, None, None),
+        (2, A, "a|b|x|", "2|1||", 4),
+        (3, B, "", "", 0),
+    ],
     plans.industry_crosswalk: [
         (1, "a", 2, "x", 1, 1, 1.0),
         (1, "b", 2, "x", 1, 1, 1.0),

@@ -60,7 +60,7 @@ def test_texts_that_share_most_of_their_words_are_not_all_compared(spark):
 
 
 def test_the_pairs_of_one_crowded_name_are_spread_over_the_tasks(spark):
-    namesakes = spark.range(4000).select("id", F.lit("x").alias("place"), F.lit("acme").alias("name"))
+    namesakes = spark.range(4000).selectExpr("id", "'x' AS place", "'acme' AS name")
     pairs = near_pairs(namesakes, ["place"], "id", "name", 2)
     sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000 * 3999 // 2 and max(sizes) < sum(sizes) / 3

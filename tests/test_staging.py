@@ -152,7 +152,8 @@ def test_any_text_survives_as_a_date_folder(spark, lake_of):
     lake = lake_of()
     for replaced in ([], [], dates[1:]):
         lake.load(lake.load_id("any"), [Part("table", rows, replaced)])
-    assert bag(lake.read_by_date("table", rows.schema), "ref_date") == Counter(dates + dates[:1] * 2)
+    stored = bag(lake.read_by_date("table", rows.schema), "ref_date")
+    assert stored == Counter(dates + dates[:1] * 2)
     assert set(folders.date_folders(spark, lake.table_folder("table"))) == set(dates)
 
 

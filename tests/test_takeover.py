@@ -12,7 +12,7 @@ from firmlake.sources.lake import Lake
 from tests.builders import add_rows, address, bag, company, run, upload
 
 
-def test_the_warehouse_gets_every_document_and_only_unlogged_files_are_staged_again(spark, tmp_path):
+def test_every_document_is_loaded_and_only_unlogged_files_are_staged_again(spark, tmp_path):
     data = tmp_path / "data"
 
     def append(sender, ref_date, document, hour):

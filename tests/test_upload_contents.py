@@ -93,7 +93,8 @@ def test_a_redelivery_of_a_loaded_unit_is_compared_with_staging(lake_of):
     )
     found = bag(run(plans.upload_redelivery_check, lake), "upload_id", "outcome", "verdict")
     assert found == {
-        (file["upload_id"], "already_loaded", verdict): 1 for file, (_, verdict) in zip(files, verdicts)
+        (file["upload_id"], "already_loaded", verdict): 1
+        for file, (_, verdict) in zip(files, verdicts)
     }
 
 

@@ -122,7 +122,8 @@ def test_replay_moves_documents_from_quarantine_to_warehouse_in_one_step(lake_of
     assert bag(warehouse_table(lake, INDUSTRY_CODES.name), "priority") == {5: 1, None: 1}
     assert bag(quarantined(lake), "missing_fields") == {"duns": 1, "globalUltimateDuns": 1}
     (obsolete,) = run(plans.obsolete_folders, lake).where("reason = 'replaced_dates'").collect()
-    assert [table.name for table in Path(obsolete.folder.removeprefix("file:")).iterdir()] == ["quarantine"]
+    set_aside = Path(obsolete.folder.removeprefix("file:"))
+    assert [table.name for table in set_aside.iterdir()] == ["quarantine"]
 
 
 def test_only_a_mandatory_path_can_be_waived(lake_of):

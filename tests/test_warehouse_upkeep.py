@@ -38,7 +38,8 @@ def test_damage_is_found_row_by_row_and_only_its_dates_are_rewritten(lake_of):
     (codes,) = data_files(lake, "dw_industry_code/*01")
     codes.with_name("copy.parquet").write_bytes(codes.read_bytes())
     (companies,) = data_files(lake, "dw_company_data/*02")
-    pq.write_table(pq.ParquetFile(companies).read().take([0, 0]), companies.with_name("edit.parquet"))
+    one_row_twice = pq.ParquetFile(companies).read().take([0, 0])
+    pq.write_table(one_row_twice, companies.with_name("edited.parquet"))
     for file in [companies, *data_files(lake, "quarantine/*/*03")]:
         file.unlink()
     assert damage(lake) == {
@@ -140,7 +141,8 @@ def test_retention_loses_nothing_and_keeps_what_is_current(spark, sample_dir, tm
     for feed, rows in zip(FEEDS, given):
         stored = lake.delivered(feed).select(rows.columns)
         assert stored.count() == rows.count() and rows.exceptAll(stored).isEmpty()
-    assert [bag(run(job, lake)) for job in (plans.listings_per_company, plans.family_summary)] == current
+    assert [bag(run(job, lake)) for job in reports] == current
     assert set(bag(run(plans.staging_retention, lake), "archived")) == {0}
     run(plans.dw_family_tree, lake)
-    assert bag(warehouse_table(lake, "dw_family_tree")) == bag(plans.dw_family_tree(spark, sample_dir))
+    untouched = plans.dw_family_tree(spark, sample_dir)
+    assert bag(warehouse_table(lake, "dw_family_tree")) == bag(untouched)
