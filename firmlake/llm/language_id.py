@@ -8,8 +8,8 @@ logarithm of the reference's length, estimate the cross entropy; the language wi
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from firmlake.llm.frames import column, require_positive
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 MAX_LANGUAGES = 256
+# An automaton has fewer than two states per byte, so up to this size they fit in 16 bits.
+MAX_REFERENCE_BYTES = 32_000
 
 # Texts are parsed whole, in stretches of this many bytes side by side. Each starts a new phrase.
 STRETCH_BYTES = 1024
@@ -32,53 +34,53 @@ _OVERSAMPLING = 4
 
 @dataclass(frozen=True)
 class Automaton:
-    """A suffix automaton as a flat table in which a failed step leads on to the next phrase.
+    """A suffix automaton as a table in which a failed step leads on to the next phrase.
 
-    A state is the offset of its row, and ``symbols`` gives a byte's column. Row 0 is the state
-    before any input. The states below ``first_inner`` are reached only by a phrase's first byte.
+    The table has a row per state, and ``symbols`` gives a byte's column. Row 0 is the state before
+    any input. As many rows as there are columns are reached only by the first byte of a phrase.
     """
 
     symbols: np.ndarray
     table: np.ndarray
     bits_per_phrase: float
 
-    @property
-    def first_inner(self) -> int:
-        """The least state that continues a phrase."""
-        width = int(self.symbols.max()) + 1
-        return width * width
-
     @staticmethod
-    def of(reference: np.ndarray) -> Automaton:
-        """The automaton of all substrings of the bytes. Bytes that they lack share column 0."""
+    def of(text: str) -> Automaton:
+        """The automaton of a normalized reference text. Bytes that it lacks share column 0."""
+        reference = normalize(pa.array([text]))[1][:MAX_REFERENCE_BYTES]
         alphabet = np.unique(reference)
         width = len(alphabet) + 1
         symbols = np.zeros(256, np.uint8)
         symbols[alphabet] = np.arange(1, width)
         moves = _suffix_automaton(symbols[reference].tolist())
-        rows = np.tile(np.arange(width, dtype=np.int32), (width + len(moves), 1))
+        table = np.tile(np.arange(width, dtype=np.uint16), (width + len(moves), 1))
         for state, targets in enumerate(moves):
             for symbol, target in targets.items():
-                rows[width + state, symbol] = width + target
-        rows[1:width] = rows[rows[width, 1:]]
-        return Automaton(symbols, rows.ravel() * width, math.log2(len(reference) + 1))
+                table[width + state, symbol] = width + target
+        table[1:width] = table[table[width, 1:]]
+        return Automaton(symbols, table, math.log2(len(reference) + 1))
 
     def count_phrases(self, columns: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The phrases of stretches whose i-th bytes are ``columns[offsets[i]:offsets[i + 1]]``."""
-        symbols, first_inner = self.symbols[columns], self.first_inner
-        states = np.zeros(offsets[1], np.int32)
-        phrases = np.zeros(offsets[1], np.int32)
+        symbols, width = self.symbols[columns], np.int32(self.table.shape[1])
+        states = np.zeros(offsets[1], np.uint16)
+        phrases = np.zeros(offsets[1], np.uint16)
         for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-            states = self.table.take(states[: end - start] + symbols[start:end])
-            phrases[: end - start] += states < first_inner
+            states = self.table.take(states[: end - start] * width + symbols[start:end])
+            phrases[: end - start] += states < width
         return phrases
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The automata by language, in the order of their names."""
+    """The reference text of each language."""
+
+    references: dict[str, str]
 
-    automata: dict[str, Automaton]
+    @cached_property
+    def automata(self) -> dict[str, Automaton]:
+        """The automata, in the order of the languages' names."""
+        return {lang: Automaton.of(text) for lang, text in sorted(self.references.items())}
 
     def parse(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The normalized length of each text, and its phrases with a column per language."""
@@ -134,15 +136,15 @@ def fit_language_model(
     labelled: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
-    examples_per_language: int = 400,
+    examples_per_language: int = 120,
     example_chars: int = 250,
 ) -> LanguageModel:
-    """Build each language's automaton, in a task of its own, from a bounded sample.
+    """Draw each language's reference text, as a bounded sample of the labelled texts.
 
     A reference consists of up to ``examples_per_language`` distinct excerpts of ``example_chars``
     characters, each from the middle of a text. A hash chooses them, so order, partitioning and
-    repeats of the rows do not matter. Excerpts without a label or a letter are ignored. Every task
-    holds all automata, about 15 MB each by default; lower the bounds for many languages.
+    repeats of the rows do not matter. Excerpts without a label or a letter are ignored. At most
+    ``MAX_REFERENCE_BYTES`` of a reference are used, which gives an automaton of about 3 MB.
     """
     require_positive(examples_per_language=examples_per_language, example_chars=example_chars)
     text = F.make_valid_utf8(column(text_col, "string"))
@@ -160,21 +162,15 @@ def fit_language_model(
         return LanguageModel({})
     distinct = F.create_map(*(F.lit(value) for size in sizes for value in size))[F.col("lang")]
     by_draw = Window.partitionBy("lang").orderBy("draw", "excerpt")
-    built = (
+    references = (
         examples.where(F.col("draw") * distinct < _OVERSAMPLING * examples_per_language + 100)
         .distinct()
         .withColumn("rank", F.row_number().over(by_draw))
         .where(F.col("rank") <= examples_per_language)
         .groupBy("lang")
-        .applyInArrow(_build, "lang string, symbols binary, table binary, bits double")
-        .collect()
-    )
-    return LanguageModel(
-        {
-            lang: Automaton(np.frombuffer(symbols, np.uint8), np.frombuffer(table, np.int32), bits)
-            for lang, symbols, table, bits in sorted(built)
-        }
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("rank", "excerpt"))).excerpt, " "))
     )
+    return LanguageModel(dict(references.collect()))
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
@@ -185,10 +181,11 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
     phrase, about 0.8 for prose and near 0 for another script. Ties go to the least name. A text
     that is null or has no letter, or any text if nothing was learned, is ``und`` with zeros.
     """
-    shared = spark.sparkContext.broadcast({name: vars(one) for name, one in model.automata.items()})
+    shared = spark.sparkContext.broadcast({"references": model.references})
 
     def predict(texts: pa.Array) -> pa.Array:
-        model = LanguageModel({name: Automaton(**one) for name, one in shared.value.items()})
+        # Only the references travel. A worker builds the automata once and keeps them beside them.
+        model = shared.value.setdefault("model", LanguageModel(shared.value["references"]))
         parts = slices(byte_lengths(texts)) if len(texts) else [slice(0)]
         return pa.concat_arrays([model.predict(texts[part]) for part in parts])
 
@@ -197,19 +194,6 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
     return function(F.make_valid_utf8(text.cast("string")))
 
 
-def _build(examples: pa.Table) -> pa.Table:
-    reference = " ".join(examples.sort_by("rank")["excerpt"].to_pylist())
-    automaton = Automaton.of(normalize(pa.array([reference]))[1])
-    return pa.table(
-        {
-            "lang": examples["lang"][:1],
-            "symbols": [automaton.symbols.tobytes()],
-            "table": [automaton.table.tobytes()],
-            "bits": [automaton.bits_per_phrase],
-        }
-    )
-
-
 def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     """The moves of every state, by the online construction of Blumer et al. (1985)."""
     moves: list[dict[int, int]] = [{}]

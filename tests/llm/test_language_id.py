@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from firmlake.llm import queries
 from firmlake.llm.language_id import (
     STRETCH_BYTES,
-    Automaton,
     LanguageModel,
     fit_language_model,
     language_of,
@@ -48,7 +47,7 @@ def test_case_markup_and_numbers_are_normalized_away():
 @given(st.text("abé ", max_size=60), st.lists(st.text("abcé ", max_size=40), max_size=4))
 def test_the_automaton_finds_the_phrases_that_searching_does(reference, texts):
     texts = [*texts, "".join(texts) * 30]
-    model = LanguageModel({"x": Automaton.of(normalize(pa.array([reference]))[1])})
+    model = LanguageModel({"x": reference})
     _, phrases = model.parse(pa.array(texts))
     assert phrases[:, 0].tolist() == [
         phrases_by_search(normalized(text), normalized(reference)) for text in texts
