@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Without any labelled document only the former go.
     """
     model = fit_language_model(docs)
-    if not model.automata:
+    if not model.references:
         return docs.where(F.col("text").rlike(LETTER))
     return docs.where(language_of(spark, model, F.col("text")).fit >= MIN_LANGUAGE_FIT)
 
