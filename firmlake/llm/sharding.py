@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.functions.paths import quoted
+from firmlake.functions.paths import is_scalar, quoted
 from firmlake.llm.frames import require_positive, whole_row
 from firmlake.operators.skew import shuffle_partitions
 
@@ -50,17 +50,19 @@ def assign_shards(rows: DataFrame, key_col: str, shards: int) -> DataFrame:
     """The rows with their ``shard`` and their ``slot`` in it, counted from 0 without gaps.
 
     Slots are in a fixed pseudo-random order. A shard is numbered in stripes whose sizes are counted
-    first, so that no task sorts a whole shard. Rows with one key, null included, get consecutive
-    slots of one shard. Input columns named ``shard`` or ``slot`` are replaced.
+    first, so that no task sorts a whole shard, nor all rows of one key. Rows with one key, null
+    included, share a shard, and repeated rows each get a slot. Input columns named ``shard`` or
+    ``slot`` are replaced.
     """
-    key = F.col(quoted(key_col))
-    shard = shard_of(key, shards)
+    shard = shard_of(F.col(quoted(key_col)), shards)
     stripes = math.ceil(_STRIPES_PER_PARTITION * shuffle_partitions(rows) / shards)
+    scalars = [quoted(field.name) for field in rows.schema if is_scalar(field.dataType)]
+    draw = F.xxhash64(F.lit("slot"), quoted(key_col), *scalars)
     placed = rows.select(
         whole_row(rows, "shard", "slot"),
-        key.alias("key"),
         shard.alias("shard"),
-        F.pmod(F.xxhash64(key, F.lit("stripe")), F.lit(stripes)).alias("stripe"),
+        draw.alias("draw"),
+        F.pmod(draw, F.lit(stripes)).alias("stripe"),
     )
     up_to_stripe = Window.partitionBy("shard").orderBy("stripe")
     first_slots = (
@@ -68,7 +70,7 @@ def assign_shards(rows: DataFrame, key_col: str, shards: int) -> DataFrame:
         .count()
         .withColumn("first_slot", F.sum("count").over(up_to_stripe) - F.col("count"))
     )
-    in_stripe = Window.partitionBy("shard", "stripe").orderBy(F.xxhash64("key"), "key")
+    in_stripe = Window.partitionBy("shard", "stripe").orderBy("draw")
     slot = F.col("first_slot") + F.row_number().over(in_stripe) - 1
     numbered = placed.join(first_slots, ["shard", "stripe"])
     return numbered.select("row.*", "shard", slot.alias("slot"))
