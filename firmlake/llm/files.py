@@ -6,14 +6,13 @@ Parquet table. Readers go by that table alone, so the files of lost or doubled a
 
 from __future__ import annotations
 
-import re
 import uuid
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 
+from firmlake.tasks.files import locate
+
 
 def attempt_name(suffix: str) -> str:
     """A file name that no other attempt of any task uses."""
@@ -22,18 +21,13 @@ def attempt_name(suffix: str) -> str:
 
 def create(folder: str, name: str) -> pa.NativeFile:
     """Open a new file in a fully qualified folder."""
-    system, path = _locate(folder)
+    system, path = locate(folder)
     system.create_dir(path)
     return system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20)
 
 
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """Open a file for random access; one on a mounted file system is mapped into memory."""
-    system, path = _locate(folder)
-    return system.open_input_file(f"{path}/{name}")
-
-
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith(("file:", "/")):
-        return fs.LocalFileSystem(use_mmap=True), re.sub(r"\Afile:/+", "/", folder)
-    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", folder), safe=":/@"))
+    system, path = locate(folder)
+    opener = pa.memory_map if system.type_name == "local" else system.open_input_file
+    return opener(f"{path}/{name}")
