@@ -247,12 +247,14 @@ def _meetings(tiles: DataFrame, minhash: MinHash) -> DataFrame:
                 pairs = pairs[estimates >= minhash.least_estimate]
                 if len(pairs):
                     meeting = np.repeat(blocks[pairs].sum(axis=1), 2)
-                    found.append(_distinct(pa.table({"id": ids[pairs.ravel()], "block": meeting})))
+                    found.append(_per_document(ids[pairs.ravel()], meeting))
             if found:
-                yield from _distinct(pa.concat_tables(found)).to_batches()
+                yield from pa.concat_tables(found).combine_chunks().to_batches()
 
-    return tiles.mapInArrow(invitations, "id long, block long").distinct()
+    blocks = F.explode(F.array_distinct(F.flatten(F.collect_set("blocks")))).alias("block")
+    return tiles.mapInArrow(invitations, "id long, blocks array<long>").groupBy("id").agg(blocks)
 
 
-def _distinct(rows: pa.Table) -> pa.Table:
-    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+def _per_document(ids: np.ndarray, blocks: np.ndarray) -> pa.Table:
+    grouped = pa.table({"id": ids, "block": blocks}).group_by("id", use_threads=False)
+    return grouped.aggregate([("block", "distinct")]).rename_columns(["id", "blocks"])
