@@ -21,7 +21,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 # What Spark's reader would alter: it drops the quotes of a string element, which could then pass
 # for an object, and it rounds fractions to doubles.
-_FRAGILE = r'[\[,]\s*+"\s*+[{\\]|[\[,:]\s*+(?:-?(?=[0-9]*+\.)[0-9.]{17}|[-0-9.]++[eE])'
+_FRAGILE = r'[\[,:](?:(?<!:)\s*+"\s*+[{\\]|\s*+(?:-?(?=[0-9]*+\.)[0-9.]{17}|[-0-9.]++[eE]))'
 _TOKEN = rf'(?:[^"\[\]{{}},]++|{JSON_STRING})++|.'
 
 

@@ -20,6 +20,10 @@ def builder(app_name: str) -> SparkSession.Builder:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A year of date folders is listed sooner than a job to list them is started.
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "400")
+        # Writing a date folder costs the same however small it is, so small tables use all cores.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
+        # Parquet has checksums of its own; Hadoop would add a second local file for each.
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
     )
 
 

@@ -166,7 +166,7 @@ class Lake(LoadedTables):
 
     def staged(self, feed: Feed) -> DataFrame:
         """A feed's staged documents. They have every declared field, even if no batch had it."""
-        given, _ = self._given_staging(feed)
+        given = self._given_staging(feed)
         if given is None:
             return self.stored_documents(feed)
         is_declared = given.schema["raw_data"].dataType == feed.schema
@@ -203,10 +203,11 @@ class Lake(LoadedTables):
         rows = self.read_by_date(feed.staging_table, staging_schema(feed))
         if dates != ALL_DATES:
             rows = rows.where(folders.on_dates(dates))
-        given, given_files = self._given_staging(feed)
-        if given is not None:
+        given_files = set()
+        if (given := self._given_staging(feed)) is not None:
             rows = rows.unionByName(as_stored(given, feed))
-        return Rewrite(feed, dates, rows, {_rewrites_topic(feed): given_files})
+            given_files = _file_names(given, feed) - self._taken_along(feed)
+        return Rewrite(feed, dates, rows, {_rewrites_topic(feed): sorted(given_files)})
 
     def is_rewritten(self, feed: Feed) -> bool:
         """Whether any of a feed's staged rows may have changed files."""
@@ -220,16 +221,14 @@ class Lake(LoadedTables):
     def _taken_along(self, feed: Feed) -> set[str]:
         return {name for names in self.notes(_rewrites_topic(feed)) for name in names}
 
-    def _given_staging(self, feed: Feed) -> tuple[DataFrame | None, list[str]]:
-        """The given staged rows that still count, if any file does, and those files."""
+    def _given_staging(self, feed: Feed) -> DataFrame | None:
+        """The given staged rows that still count, if any file does."""
         if not self.has_given(feed.staging_table):
-            return None, []
+            return None
         given, taken = self.given(feed.staging_table), self._taken_along(feed)
-        folder = f"/{feed.staging_table}.parquet"
-        names = {path.rpartition(folder)[2] for path in given.inputFiles()}
-        if names <= taken:
-            return None, []
-        return given.where(self.still_counts(feed)) if taken else given, sorted(names - taken)
+        if not taken:
+            return given
+        return None if _file_names(given, feed) <= taken else given.where(self.still_counts(feed))
 
     def across_feeds(
         self, shape: Callable[[DataFrame, Feed], DataFrame], feeds: Sequence[Feed] = FEEDS
@@ -283,3 +282,8 @@ class Lake(LoadedTables):
 
 def _rewrites_topic(feed: Feed) -> str:
     return f"rewritten_{feed.name}"
+
+
+def _file_names(given: DataFrame, feed: Feed) -> set[str]:
+    """The paths of a given table's files below it, which stay the same if the table is moved."""
+    return {path.rpartition(f"/{feed.staging_table}.parquet")[2] for path in given.inputFiles()}
