@@ -7,6 +7,8 @@ spoils only itself, and a file may be larger than a VARIANT can be.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,10 @@ _FRAGILE = r'[\[,:](?:(?<!:)\s*+"\s*+[{\\]|\s*+(?:-?(?=[0-9]*+\.)[0-9.]{17}|[-0-
 _TOKEN = rf'(?:[^"\[\]{{}},]++|{JSON_STRING})++|.'
 
 
-def document_texts(content: Column) -> Column:
-    """The text of every document of a file; null if it is blank."""
+@cache
+def _document_texts() -> Column:
+    """The text of every document in a file's ``content``; null if that is blank."""
+    content = F.col("content")
     quickly = F.when(~content.rlike(_FRAGILE), F.from_json(content, "array<string>", _STRICT))
     elements = F.coalesce(quickly, F.when(_is_well_formed(content), _cut_at_commas(content)))
     return F.coalesce(
@@ -41,7 +45,7 @@ def split_documents(files: DataFrame) -> DataFrame:
     The last is a VARIANT, or null where the text cannot be parsed.
     """
     carried = files.drop("content").columns
-    texts = F.posexplode(document_texts(F.col("content"))).alias("doc_no", "text")
+    texts = F.posexplode(_document_texts()).alias("doc_no", "text")
     return (
         files.select(*carried, texts)
         .withColumn("doc_no", F.col("doc_no") + 1)
@@ -51,7 +55,7 @@ def split_documents(files: DataFrame) -> DataFrame:
 
 def object_texts(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by the ``text`` of each well-formed object, of any size."""
-    texts = F.explode(document_texts(F.col("content"))).alias("text")
+    texts = F.explode(_document_texts()).alias("text")
     documents = files.select(*files.drop("content").columns, texts)
     return documents.where(F.col("text").rlike(_OBJECT_START) & _is_well_formed(F.col("text")))
 

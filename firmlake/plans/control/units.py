@@ -6,6 +6,8 @@ per sender, file type and date, the warehouse one per feed and date.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,15 @@ def staging_activity(file_name: Column) -> Column:
 
 def with_staging_unit(uploads: DataFrame) -> DataFrame:
     """Uploads with the fields of their names and an ``activity``, null for files staging skips."""
+    return uploads.withColumns(_staging_unit_columns())
+
+
+@cache
+def _staging_unit_columns() -> dict[str, Column]:
+    """Built once, since that takes hundreds of calls into the JVM."""
     name = F.col("file_name")
     activity = F.when(is_listed(F.col("folder"), name), staging_activity(name))
-    return uploads.withColumns(name_fields(name) | {"activity": activity})
+    return name_fields(name) | {"activity": activity}
 
 
 def warehouse_activity(feed: Feed) -> Column:
