@@ -36,13 +36,15 @@ def _steps(daily: DataFrame, state: Column) -> DataFrame:
     )
 
 
-def company_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def company_history(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, shards: int | None = None
+) -> DataFrame:
     """Write each company's versions with gapless validity ranges; the last one is open.
 
     A version starts wherever one of ``TRACKED_COLUMNS`` differs from the previous date, and holds
     from its ``valid_from`` until just before ``valid_to``.
     """
-    lake = Lake(spark, data_dir, lake_dir)
+    lake = Lake(spark, data_dir, lake_dir, shards)
     daily = daily_companies(lake.staged(COMPANIES), *TRACKED_COLUMNS)
     versions = _steps(daily, F.struct(*TRACKED_COLUMNS)).select(
         "duns",

@@ -66,7 +66,8 @@ def approx_size_quantiles(
     lake = Lake(spark, data_dir, lake_dir)
     members = F.zeroifnull(F.array_size("raw_data.familyTreeMembers.duns"))
     loads = lake.staged(COMPANIES).groupBy("file_name", "load_timestamp")
-    upload_sizes = lake.uploads().read().select("upload_id", F.octet_length("content").alias("size"))
+    uploads = lake.uploads().read()
+    upload_sizes = uploads.select("upload_id", F.octet_length("content").alias("size"))
     metrics = {
         "upload_bytes": upload_sizes.distinct(),
         "file_documents": loads.agg(F.count("*").alias("size")),

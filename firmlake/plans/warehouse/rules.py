@@ -62,14 +62,18 @@ def rule_driven_validation(
 
 
 def rule_driven_flatten(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, rule_set: str = STANDARD_RULES
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    shards: int | None = None,
+    rule_set: str = STANDARD_RULES,
 ) -> DataFrame:
     """Write whatever tables the whitelist describes, and profile each written column.
 
     Tables are cut from the documents that pass ``rule_set``. Returns one row per whitelist rule
     with its column's row, non-null and distinct counts and its extremes as text.
     """
-    lake = Lake(spark, data_dir, lake_dir)
+    lake = Lake(spark, data_dir, lake_dir, shards)
     tables = whitelisted_tables(lake)
     feeds = ruled_feeds(paths_of_set(lake, rule_set), tables)
     valid = {feed.name: valid_documents(lake.staged(feed), feed) for feed in feeds}

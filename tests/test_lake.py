@@ -127,3 +127,12 @@ def test_temporary_steps_are_freed_and_their_result_is_kept(spark):
         result = keep(step.where("id > 0"))
     assert not any(Path(file.removeprefix("file:")).exists() for file in step.inputFiles())
     assert bag(result, "id") == {1: 1, 2: 1}
+
+
+@pytest.mark.parametrize(
+    "job", [plans.dw_company_data, plans.quarantine_load, plans.company_history]
+)
+def test_a_folder_gets_as_many_files_as_there_are_shards(lake_of, job):
+    documents = [company(str(n), primaryName=f"Firm {n}" if n % 2 else None) for n in range(80)]
+    lake = lake_of(ods_datablocks_raw=[*map(staged, documents)])
+    assert len(run(job, lake, shards=3).inputFiles()) == 3
