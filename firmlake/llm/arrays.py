@@ -23,10 +23,12 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
         yield slice(start, end)
 
 
-def bounded(batches: Iterable[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text."""
+def bounded(
+    batches: Iterable[pa.RecordBatch], text_col: str, limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of text."""
     for batch in batches:
-        for rows in slices(byte_lengths(batch[text_col])):
+        for rows in slices(byte_lengths(batch[text_col]), limit):
             yield batch[rows]
 
 

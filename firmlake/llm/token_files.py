@@ -31,6 +31,8 @@ from firmlake.sources.folders import qualified
 
 _WRITTEN = "part int, file string, n_documents long, n_tokens long, n_sequences long"
 _TOKENS_PER_BATCH = 1 << 20
+# Every step looks through all the words that the tokenizer remembers, so steps should be few.
+_TEXT_BYTES_PER_STEP = 8 << 20
 
 
 def write_token_files(
@@ -55,7 +57,7 @@ def write_token_files(
     tokenizer = SharedTokenizer(spark, tokenizer_path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = bounded(batches, "text")
+        batches = bounded(batches, "text", _TEXT_BYTES_PER_STEP)
         if (first := next(batches, None)) is not None:
             stream = _encode(chain([first], batches), tokenizer.get(), end_id)
             yield _write_file(folder, _cut(stream, sequence_length), sequence_length)
