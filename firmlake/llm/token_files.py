@@ -31,8 +31,8 @@ from firmlake.sources.folders import qualified
 
 _WRITTEN = "part int, file string, n_documents long, n_tokens long, n_sequences long"
 _TOKENS_PER_BATCH = 1 << 20
-# Every step looks through all the words that the tokenizer remembers, so steps should be few.
-_TEXT_BYTES_PER_STEP = 8 << 20
+# Smaller steps look through the remembered words too often; larger ones take too much memory.
+_TEXT_BYTES_PER_STEP = 4 << 20
 
 
 def write_token_files(
