@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, also when their numbers, names or units were changed.
 
 Both sides are reduced to *templates*: lower-case words, with typed placeholders in those *slots*.
-Windows of the templates are joined by hash. A document then counts as a re-parameterised item only
-if it fills the slots consistently; a window with the very same words always counts.
+A slot may span several words, so "Mary Jane" can stand for "Tom" and "twenty-five" for "3". Windows
+of the templates are joined by hash. A document then counts as a re-parameterised item only if it
+fills the slots consistently; a window with the very same words always counts.
 
 Everything is built-in expressions. Documents stream past the benchmark's windows, and only the
 hits are shuffled.
@@ -95,22 +96,36 @@ def decontaminate(
 
 
 def with_template(rows: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows with the lower-case ``words`` of their text and, word for word, its ``template``."""
+    """The rows with the lower-case ``words`` of their text, its ``template`` and its ``values``.
+
+    The last two are aligned. Consecutive words of one type are one slot, which is ``<name>`` in the
+    template and ``<name>mary_jane<name>`` among the values. Columns of these names are replaced.
+    """
 
     def slot_or_word(token: Column, word: Column) -> Column:
+        def enclosed(slot: str) -> Column:
+            return F.concat(F.lit(slot), word, F.lit(slot))
+
+        numeral = F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS)
         capitalised = F.ascii(token) != F.ascii(word)
         return (
-            F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), NUMBER)
-            .when(word.isin(UNIT_WORDS), UNIT)
-            .when(capitalised & ~word.isin(SENTENCE_OPENERS), NAME)
+            F.when(numeral, enclosed(NUMBER))
+            .when(word.isin(UNIT_WORDS), enclosed(UNIT))
+            .when((token != word) & capitalised & ~word.isin(SENTENCE_OPENERS), enclosed(NAME))
             .otherwise(word)
         )
 
+    def pieces(line: Column) -> Column:
+        return F.when(F.size("words") > 0, F.split(line, " ")).otherwise(F.col("words"))
+
     text = F.coalesce(column(text_col, "string"), F.lit(""))
+    line = F.concat_ws(" ", F.zip_with("values", "words", slot_or_word))
     return (
-        rows.withColumn("template", F.regexp_extract_all(text, F.lit(_TOKEN), 0))
-        .withColumn("words", F.transform("template", lambda token: F.lower(token)))
-        .withColumn("template", F.zip_with("template", "words", slot_or_word))
+        rows.withColumn("values", F.regexp_extract_all(text, F.lit(_TOKEN), 0))
+        .withColumn("words", F.transform("values", lambda token: F.lower(token)))
+        .withColumn("values", F.regexp_replace(line, r"<(\w+)> <\1>", "_"))
+        .withColumn("template", pieces(F.regexp_replace("values", ">[^ ]+", ">")))
+        .withColumn("values", pieces(F.col("values")))
     )
 
 
@@ -128,69 +143,71 @@ def _is_slot(template_word: Column) -> Column:
 
 
 def _positions(texts: DataFrame, window: int) -> DataFrame:
-    """A row per word: its ``start`` in the text, and its place ``at`` in a segment of the text.
+    """A row per word (``verbatim``) and per template word, with its ``start`` among those.
 
-    Segments overlap by a window, and keep the rows narrow however long the text is.
+    It lies ``at`` a place in a segment of that ``pattern``. Segments overlap by a window, and keep
+    the rows narrow however long the text is.
     """
 
-    def segment(first: Column) -> Column:
-        parts = (
-            F.slice(name, first + 1, _WINDOWS_PER_SEGMENT + window - 1).alias(name)
-            for name in ("words", "template")
-        )
-        return F.struct(first.alias("first"), *parts)
-
-    firsts = F.sequence(F.lit(0), F.size("words"), F.lit(_WINDOWS_PER_SEGMENT))
-    last = F.greatest(F.lit(1), F.least(F.size("words"), F.lit(_WINDOWS_PER_SEGMENT)))
+    def segments(verbatim: bool, pattern: Column, values: Column) -> Column:
+        def segment(first: Column) -> Column:
+            return F.struct(
+                F.lit(verbatim).alias("verbatim"),
+                F.size(pattern).alias("length"),
+                first.alias("first"),
+                F.slice(pattern, first + 1, _WINDOWS_PER_SEGMENT + window - 1).alias("pattern"),
+                F.slice(values, first + 1, _WINDOWS_PER_SEGMENT + window - 1).alias("values"),
+            )
+
+        firsts = F.sequence(F.lit(0), F.size(pattern), F.lit(_WINDOWS_PER_SEGMENT))
+        return F.transform(firsts, segment)
+
+    of_words = segments(True, F.col("words"), F.array().cast("array<string>"))
+    of_template = segments(False, F.col("template"), F.col("values"))
+    last = F.greatest(F.lit(1), F.least(F.size("pattern"), F.lit(_WINDOWS_PER_SEGMENT)))
     return (
         with_template(texts)
-        .withColumn("n_words", F.size("words"))
-        .select("owner", "n_words", F.inline(F.transform(firsts, segment)))
+        .select("owner", F.inline(F.concat(of_words, of_template)))
         .withColumn("at", F.explode(F.sequence(F.lit(1), last)))
         .withColumn("start", F.col("first") + F.col("at"))
     )
 
 
-def _key(match: str, size: Column | int) -> Column:
-    words = F.slice("words" if match == VERBATIM else "template", F.col("at"), size)
-    return F.xxhash64(F.lit(match == VERBATIM), words)
+def _window(of: str, size: Column | int) -> Column:
+    return F.slice(of, F.col("at"), size)
+
+
+def _key(size: Column | int) -> Column:
+    return F.xxhash64("verbatim", _window("pattern", size))
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_item_words: int) -> DataFrame:
-    """The items' distinct windows, under the key of their words and that of their template."""
-    size = F.least("n_words", F.lit(window))
-    matches = [VERBATIM, TEMPLATE]
-    keys = F.map_from_arrays(F.lit(matches), F.array(*(_key(match, size) for match in matches)))
+    """The distinct windows of the items' words and of their templates, each under its ``key``."""
+    size = F.least("length", F.lit(window))
     windows = (
         _positions(_keyed(ids_and_texts(benchmark, "item_id", "text")), window)
-        .where(F.col("n_words") >= min_item_words)
-        .where(F.col("start") + size - 1 <= F.col("n_words"))
+        .where(F.col("length") >= min_item_words)
+        .where(F.col("start") + size - 1 <= F.col("length"))
         .select(
+            _key(size).alias("key"),
             F.col("owner").alias("item"),
             F.col("start").alias("item_start"),
-            F.slice("words", F.col("at"), size).alias("item_words"),
-            F.slice("template", F.col("at"), size).alias("item_template"),
-            F.explode(keys).alias("match", "key"),
+            _window("pattern", size).alias("item_pattern"),
+            _window("values", size).alias("item_values"),
         )
     )
     # A template that is mostly slots would fit any table of figures or list of names.
-    telling = 2 * F.size(F.filter("item_template", _is_slot)) <= F.size("item_template")
-    repetitions = F.transform("item_words", lambda word: F.array_position("item_words", word))
-    least = F.min(F.struct("item", "item_start", "item_words", "item_template"))
-    return (
-        windows.where((F.col("match") == VERBATIM) | telling)
-        .groupBy("key", "match", repetitions)
-        .agg(least.alias("least"))
-        .select("key", "match", "least.*")
-    )
+    telling = 2 * F.size(F.filter("item_pattern", _is_slot)) <= F.size("item_pattern")
+    repetitions = F.transform("item_values", lambda value: F.array_position("item_values", value))
+    least = F.min(F.struct("item", "item_start", "item_pattern", "item_values")).alias("least")
+    return windows.where(telling).groupBy("key", repetitions).agg(least).select("key", "least.*")
 
 
 def _document_windows(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    keys = F.array(*(_key(match, size) for size in sizes for match in (VERBATIM, TEMPLATE)))
     return (
         _positions(texts, max(sizes))
-        .withColumn("key", F.explode(keys))
-        .select("owner", "start", "key", F.slice("words", F.col("at"), max(sizes)).alias("words"))
+        .withColumn("key", F.explode(F.array(*map(_key, sizes))))
+        .select("owner", "verbatim", "start", "key", _window("values", max(sizes)).alias("values"))
     )
 
 
@@ -198,31 +215,30 @@ def _best_matches(texts: DataFrame, benchmark: DataFrame, window: int, min_words
     """(owner, item_id, match, n_windows) for the contaminated rows."""
     require_positive(window=window, min_item_words=min_words)
     items = materialize(_item_windows(benchmark, window, min_words))
-    size = F.size("item_words")
-    stored = size * _BYTES_PER_STORED_WORD + 2 * F.octet_length(F.concat_ws("", "item_words"))
+    size, words = F.size("item_pattern"), F.concat_ws("", "item_pattern", "item_values")
+    stored = size * _BYTES_PER_STORED_WORD + F.octet_length(words)
     bytes_by_size = dict(items.groupBy(size).agg(F.sum(stored)).collect())
     if sum(bytes_by_size.values()) <= MAX_BROADCAST_BYTES:
         items = F.broadcast(items)
 
     aligned = F.arrays_zip(
-        F.col("item_template").alias("type"),
-        F.col("item_words").alias("was"),
-        F.slice("words", 1, size).alias("now"),
+        F.col("item_pattern").alias("type"),
+        F.col("item_values").alias("was"),
+        F.slice("values", 1, size).alias("now"),
     )
     slots = F.filter(aligned, lambda word: _is_slot(word.type))
     places = (
         _document_windows(texts, sorted(bytes_by_size) or [window])
         .join(items, "key")
-        .groupBy("owner", "item", F.col("start") - F.col("item_start"))
+        .groupBy("owner", "item", "verbatim", F.col("start") - F.col("item_start"))
         .agg(
-            F.bool_or(F.col("match") == VERBATIM).alias("verbatim"),
             F.size(F.collect_set("start")).cast("long").alias("n_windows"),
             F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
         )
     )
     best = F.min(F.struct(-F.col("n_windows"), ~F.col("verbatim"), "item", "verbatim", "n_windows"))
     return (
-        places.where(F.col("verbatim") | _consistent(F.col("slots")))
+        places.where(F.col("verbatim") | _refilled_consistently(F.col("slots")))
         .groupBy("owner")
         .agg(best.alias("best"))
         .select(
@@ -234,9 +250,23 @@ def _best_matches(texts: DataFrame, benchmark: DataFrame, window: int, min_words
     )
 
 
-def _consistent(slots: Column) -> Column:
-    """Whether equal values of the item stay equal, and its different names stay different."""
-    names = F.filter(slots, lambda slot: slot.type == NAME)
-    return (F.size(F.array_distinct(slots.was)) == F.size(slots)) & (
-        F.size(F.array_distinct(names.now)) == F.size(names)
-    )
+def _refilled_consistently(slots: Column) -> Column:
+    """Whether some value changed, equal ones stayed alike, and unlike names stayed different."""
+
+    def agree(one: Column, other: Column) -> Column:
+        merged_names = (one.type == NAME) & (one.now == other.now)
+        return (
+            F.when(one.was == other.was, _alike(one.now, other.now))
+            .when(merged_names, _alike(one.was, other.was))
+            .otherwise(True)
+        )
+
+    changed = F.filter(slots, lambda slot: slot.was != slot.now)
+    agreeing = F.forall(changed, lambda one: F.forall(slots, lambda other: agree(one, other)))
+    return (F.size(changed) > 0) & agreeing
+
+
+def _alike(*values: Column) -> Column:
+    """Whether one of two values holds the other's words, as "Mary Jane" does "Mary"."""
+    one, other = (F.regexp_replace(value, r"<\w+>", "_") for value in values)
+    return one.contains(other) | other.contains(one)

@@ -24,6 +24,23 @@ def test_numbers_names_and_units_become_placeholders(spark):
     assert " ".join(row.template) == "if <name> pays <unit> <number> for <number> <unit> why"
 
 
+def test_a_slot_may_have_another_number_of_words(spark):
+    longer = WALK.format("Mary Jane", "Jean-Luc Picot", "twenty-five", "one hundred", "km")
+    cases = {
+        longer: "template",
+        longer.replace("does Mary Jane", "does Mary"): "template",
+        "Yesterday " + WALK.format("Maria", "Olu", 7, 4, "km"): "template",
+        longer.replace("does Mary Jane", "does Mary Lou"): None,
+        longer.replace("does Mary Jane", "does Mar"): None,
+        longer.replace("Jean-Luc Picot", "Mary Jane"): None,
+    }
+    docs, benchmark = frame(spark, enumerate(cases)), frame(spark, ITEMS, SCHEMAS["benchmark"])
+    found = sorted(find_contamination(docs, benchmark).collect())
+    assert [row.match for row in found] == list(cases.values())
+    docs, benchmark = frame(spark, ITEMS[:1]), frame(spark, [(9, longer)], SCHEMAS["benchmark"])
+    assert find_contamination(docs, benchmark).first()[1:4] == (True, 9, "template")
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_copies_and_consistent_variants_are_caught(
     spark, monkeypatch, no_broadcasts, broadcast_bytes
