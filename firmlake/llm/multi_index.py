@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by an inverted multi-index (Babenko and Lempitsky, 2012).
 
 The two halves of a vector are quantised separately, and the pair of centroids is its *cell*. A
-query visits cells by their summed distance, drawn from a heap, until they hold enough entries.
-Those are reranked by their exact distance.
+query visits cells by their summed distance, drawn from a heap, until they hold enough different
+vectors, so a crowd of copies does not end a search early. All their entries are then reranked by
+their exact distance.
 
 Cells are laid out in *blocks* of bounded size, a crowded cell over several. Queries travel to the
 blocks that they visit and stream past them, so neither side is ever broadcast or gathered.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.paths import quoted
 from firmlake.llm.arrays import as_matrix, offsets_of, pack, ranges, runs
-from firmlake.llm.frames import column, require_positive
+from firmlake.llm.frames import column, frugal_steps, require_positive
 from firmlake.scratch import materialize
 
 MAX_CENTROIDS = 1024
@@ -42,7 +43,11 @@ class Quantizer:
 
     @staticmethod
     def fit(vectors: np.ndarray, centroids: int) -> Quantizer:
-        """k-means on each half of vectors in random order, starting from the first of them."""
+        """k-means on each half of vectors in random order, starting from the first of them.
+
+        Copies weigh once, so that they do not take centroids from the other vectors.
+        """
+        vectors = vectors[np.unique(_copy_groups(vectors), return_index=True)[1]]
         halves = []
         for half in np.hsplit(vectors, [vectors.shape[1] // 2]):
             means = half[:centroids].copy()
@@ -83,9 +88,10 @@ class Quantizer:
 
 @dataclass(frozen=True)
 class Layout:
-    """How many entries each cell has, and from that in which blocks they lie."""
+    """How many entries and ``distinct`` vectors each cell has, and in which blocks they lie."""
 
     sizes: np.ndarray
+    distinct: np.ndarray
     block_entries: int
 
     def blocks(self) -> tuple[np.ndarray, np.ndarray]:
@@ -117,24 +123,26 @@ class MultiIndex:
         A block holds about ``block_values`` components.
         """
         require_positive(training_rows=training_rows, block_values=block_values)
-        vectors = _usable(rows, id_col, vector_col)
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors = vectors.where(F.size("vector") == dimension)
-        sample = _sample(vectors, training_rows).toArrow()["vector"]
-        centroids = min(math.isqrt(count // _ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
-        quantizer = Quantizer.fit(_doubles(sample) if count else np.zeros((1, 1)), centroids)
-
-        def cell_of(vectors: pa.Array) -> pa.Array:
-            return pa.array(quantizer.cells(_doubles(vectors)), pa.int32())
-
-        entries = materialize(vectors.withColumn("cell", F.arrow_udf(cell_of, "int")("vector")))
-        cells, counts = entries.groupBy("cell").count().toArrow().columns
-        sizes = np.zeros(len(quantizer.first) ** 2, np.int64)
-        sizes[cells.to_numpy()] = counts.to_numpy()
+        with frugal_steps(rows.sparkSession) as keep:
+            vectors = materialize(_usable(rows, id_col, vector_col))
+            lengths = vectors.groupBy(F.size("vector").alias("length")).count()
+            dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+            vectors = vectors.where(F.size("vector") == dimension)
+            sample = _sample(vectors, training_rows).toArrow()["vector"]
+            centroids = min(math.isqrt(count // _ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
+            quantizer = Quantizer.fit(_doubles(sample) if count else np.zeros((1, 1)), centroids)
+
+            def cell_of(vectors: pa.Array) -> pa.Array:
+                return pa.array(quantizer.cells(_doubles(vectors)), pa.int32())
+
+            entries = keep(vectors.withColumn("cell", F.arrow_udf(cell_of, "int")("vector")))
+        census = entries.groupBy("cell").agg(F.count("*"), F.count_distinct(F.xxhash64("vector")))
+        cells, *counts = (values.to_numpy() for values in census.toArrow().columns)
+        sizes, distinct = np.zeros((2, len(quantizer.first) ** 2), np.int64)
+        sizes[cells], distinct[cells] = counts
         least_blocks = _BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
         block_entries = min(block_values // dimension, count // least_blocks) + 1
-        return MultiIndex(entries, quantizer, Layout(sizes, block_entries))
+        return MultiIndex(entries, quantizer, Layout(sizes, distinct, block_entries))
 
     def search(
         self,
@@ -144,7 +152,7 @@ class MultiIndex:
         id_col: str = "vec_id",
         vector_col: str = "embedding",
     ) -> DataFrame:
-        """Each query's ``k`` nearest of at least ``candidates`` entries; with None, of all.
+        """Each query's ``k`` nearest among ``candidates`` or more distinct vectors; None is all.
 
         Columns: query_id, rank (from 1), id and distance (Euclidean, in double precision). Ties go
         to the smaller id, and the entry with the query's own id is skipped. Queries that could not
@@ -155,7 +163,7 @@ class MultiIndex:
         return self._search(fitting, k, candidates).drop("cell")
 
     def candidates_for(self, k: int, recall: float, trial_queries: int = 200) -> int:
-        """How many entries a query must visit for the given recall of its ``k`` nearest.
+        """How many distinct vectors a query must visit for that recall of its ``k`` nearest.
 
         It is measured on ``trial_queries`` entries, against brute force over the whole index.
         """
@@ -164,7 +172,7 @@ class MultiIndex:
         quantizer, layout = self.quantizer, self.layout
 
         def entries_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sizes = layout.sizes.tolist()
+            distinct = layout.distinct.tolist()
             for trial in (row for batch in batches for row in batch.to_pylist()):
                 missing, passed, before = set(trial["cells"]), 0, []
                 cells = quantizer.traverse(np.array(trial["vector"]))
@@ -172,7 +180,7 @@ class MultiIndex:
                     if (cell := next(cells)) in missing:
                         missing.remove(cell)
                         before += [passed] * trial["cells"].count(cell)
-                    passed += sizes[cell]
+                    passed += distinct[cell]
                 yield pa.record_batch({"before": before})
 
         trials = trials.join(wanted.agg(F.collect_list("cell").alias("cells")), "id")
@@ -230,6 +238,23 @@ def _doubles(vectors: pa.Array) -> np.ndarray:
     return as_matrix(vectors).astype(np.float64)
 
 
+def _copy_groups(vectors: np.ndarray) -> np.ndarray:
+    """A number for every vector that its copies share, counted in the order of first occurrence."""
+    packed = pack(np.arange(len(vectors) + 1) * vectors.shape[1], vectors.ravel())
+    return packed.dictionary_encode().indices.to_numpy()
+
+
+def _contenders(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """The rows that can be among a query's ``k`` nearest.
+
+    Copies tie, so only their ``k`` least ids can, and one more in case the query is one of those.
+    """
+    groups = _copy_groups(vectors)
+    order = np.lexsort([ids, groups])
+    places = np.arange(len(ids)) - groups[order].searchsorted(groups[order])
+    return np.sort(order[places <= k])
+
+
 def _nearest(points: np.ndarray, means: np.ndarray) -> np.ndarray:
     norms = np.square(means).sum(axis=1)
     steps = np.array_split(points, len(points) // _VECTORS_PER_STEP + 1)
@@ -240,13 +265,13 @@ def _visits(
     queries: Iterator[pa.RecordBatch], quantizer: Quantizer, layout: Layout, enough: int | None
 ) -> Iterator[pa.RecordBatch]:
     """A row per query and block that it visits, with the cells that it wants there."""
-    sizes, (firsts, counts) = layout.sizes.tolist(), layout.blocks()
+    distinct, (firsts, counts) = layout.distinct.tolist(), layout.blocks()
 
     def nearest_cells(vector: np.ndarray) -> Iterator[int]:
         passed = 0
-        for cell in filter(sizes.__getitem__, quantizer.traverse(vector)):
+        for cell in filter(distinct.__getitem__, quantizer.traverse(vector)):
             yield cell
-            passed += sizes[cell]
+            passed += distinct[cell]
             if passed >= enough:
                 return
 
@@ -274,6 +299,8 @@ def _rerank(block: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]
                 return
             ids, cells = entries["id"].to_numpy(), entries["cell"].to_numpy()
             vectors = _doubles(entries["vector"])
+            rows = _contenders(ids, vectors, k)
+            ids, cells, vectors = ids[rows], cells[rows], vectors[rows]
         found = []
         for query_id, query, wanted in zip(
             visitors["id"].to_pylist(), _doubles(visitors["vector"]), visitors["cells"].to_pylist()

@@ -62,6 +62,18 @@ def test_clustered_vectors_need_few_candidates_and_a_crowded_cell_is_split(spark
     assert found[150] == list(range(0, 30, 3))
 
 
+def test_a_crowd_of_copies_neither_ends_a_search_nor_changes_its_result(spark):
+    points = np.random.default_rng(4).normal(size=(900, 6))
+    points[::3] = points[0]
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
+    rows = frame(spark, vectors.items(), VECTORS)
+    index = MultiIndex.build(rows)
+    assert index.layout.distinct.sum() == 601
+    assert len(np.unique(index.quantizer.first, axis=0)) == len(index.quantizer.first)
+    found = neighbours(index.search(rows.where("vec_id < 60"), 3, candidates=601).collect())
+    assert found == {n: brute_force(vectors, n, 3) for n in range(60)}
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_all_come(spark):
     usable = {1: [1.0, 0.0, 0.0], 2: [0.0, 1.0, 0.0], 3: [0.0, 0.0, 1.0], 4: [1.0, 0.0, 0.0]}
     odd = [None, [], [0.0] * 3, [1.0, None, 0.0], [math.nan, 1.0, 0.0], [-math.inf] * 3, [1.0]]
