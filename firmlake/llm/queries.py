@@ -24,7 +24,7 @@ from firmlake.llm.sharding import assign_shards, shard_of
 from firmlake.llm.substring_dedup import remove_repeated_passages
 from firmlake.llm.token_files import read_token_files, write_token_files
 from firmlake.llm.url_filter import ALLOW, BLOCK, Rule
-from firmlake.scratch import materialize, new_folder
+from firmlake.scratch import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -90,18 +90,12 @@ def warc_archive(spark: SparkSession, data_dir: str, folder: str | None = None)
     """Archive the pages as WARC, and report each page as read back through the index."""
     folder = folder or new_folder(spark, "warc")
     index = warc.write_warc(table(spark, data_dir, "pages"), folder)
-    records = warc.read_records(index, folder)
-    records = materialize(records.withColumn("payload", F.length("payload").cast("long")))
-    responses, revisits = records.where("refers_to IS NULL"), records.where("refers_to IS NOT NULL")
-    originals = responses.selectExpr("record_id AS refers_to", "page_id AS original", "payload")
-    return responses.unionByName(
-        revisits.drop("payload").join(originals.distinct(), "refers_to"), allowMissingColumns=True
-    ).selectExpr(
+    return warc.read_pages(index, folder).selectExpr(
         "page_id",
-        "payload AS payload_bytes",
+        "bigint(length(payload)) AS payload_bytes",
         "payload_digest",
         "record_type",
-        "original AS refers_to",
+        "original_id AS refers_to",
     )
 
 

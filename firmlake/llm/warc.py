@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from firmlake.llm import files
 from firmlake.llm.arrays import bounded
 from firmlake.llm.frames import column, require_positive
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import measure_keys, salted_join
 from firmlake.sources.folders import qualified
 
 _DESCRIPTION = [
@@ -141,6 +141,24 @@ def read_records(
     )
 
 
+def read_pages(selected: DataFrame, folder: str) -> DataFrame:
+    """``read_records``, in which a revisit has the payload of its response, selected or not.
+
+    ``original_id`` is the page id of that response, and null for a response itself. A response is
+    fetched once for all its revisits, and those of a very common payload are spread over tasks.
+    """
+    revisits = selected.where("refers_to IS NOT NULL")
+    wanted = revisits.selectExpr("refers_to AS record_id").distinct()
+    referred = read_index(selected.sparkSession, folder).join(wanted, "record_id", "left_semi")
+    originals = read_records(referred.dropDuplicates(["record_id"]), folder).selectExpr(
+        "record_id AS refers_to", "payload", "page_id AS original_id"
+    )
+    bare, keys = read_records(revisits, folder).drop("payload"), ["refers_to"]
+    filled = salted_join(bare, originals, keys, "left", measure_keys(revisits, keys))
+    responses = read_records(selected.where("refers_to IS NULL"), folder)
+    return responses.unionByName(filled, allowMissingColumns=True)
+
+
 def coalesce_ranges(
     wanted: Iterable[tuple[int, int]], max_gap: int, max_read: int
 ) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from firmlake.llm import queries
-from firmlake.llm.warc import coalesce_ranges, read_records, write_warc
+from firmlake.llm.warc import coalesce_ranges, read_pages, read_records, write_warc
 from tests.llm.corpus import ODD_TEXTS, SCHEMAS, frame, prose, with_clashes, write_corpus
 
 PAGES = SCHEMAS["pages"]
@@ -68,3 +68,15 @@ def test_only_selected_records_are_read_and_damage_is_noticed(spark, tmp_path):
     altered = frame(spark, [("altered", 0, size)], "file string, offset long, length long")
     with pytest.raises(PythonException, match="contradicts its digest"):
         read_records(altered, str(tmp_path)).collect()
+
+
+def test_a_selected_revisit_comes_with_the_payload_of_its_response(spark, tmp_path, no_broadcasts):
+    pages = [(n, f"http://example.com/{n}", [None, "same", f"own {n}"][n % 3]) for n in range(9)]
+    folder = str(tmp_path / "archive")
+    index = write_warc(frame(spark, pages + pages[:2], PAGES), folder)
+    found = read_pages(with_clashes(index.where("page_id >= 6")), folder)
+    assert sorted(found.select("page_id", "record_type", "original_id", "payload").collect()) == [
+        (6, "revisit", 0, b""),
+        (7, "revisit", 1, b"same"),
+        (8, "response", None, b"own 8"),
+    ]
