@@ -12,7 +12,7 @@ from firmlake.parallel import side_by_side
 from firmlake.plans.companies.documents import company_rows, current_of
 from firmlake.plans.control.units import with_load_state
 from firmlake.plans.families.trees import current_trees, tree_pages
-from firmlake.scratch import materialize_measuring
+from firmlake.scratch import materialize, materialize_measuring, temporary_steps
 from firmlake.sources.folders import gather_dates
 from firmlake.sources.lake import Lake, archive_table
 from firmlake.sources.loads import Part
@@ -46,6 +46,19 @@ def _fates(lake: Lake, feed: Feed, cutoff: str) -> DataFrame:
     )
 
 
+def _split(rows: DataFrame, leaving: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id and date are among ``leaving``, and the others.
+
+    One stored join serves both, so documents are shuffled for it once. It hashes the ids, since a
+    merge join would sort the documents and spill them.
+    """
+    key = ["staged_id", "ref_date"]
+    marks = leaving.select(key).distinct().withColumn("leaves", F.lit(True))
+    marked = materialize(rows.join(marks.hint("shuffle_hash"), key, "left"))
+    gone, kept = marked.where("leaves"), marked.where("leaves IS NULL")
+    return gone.drop("leaves"), kept.drop("leaves")
+
+
 def staging_retention(
     spark: SparkSession,
     data_dir: str,
@@ -69,11 +82,11 @@ def staging_retention(
             _fates(lake, feed, cutoff), dates=F.collect_set(F.when(is_archived, F.col("ref_date")))
         )
         if found["dates"]:
-            rewrite, leaving = lake.rewrite(feed, found["dates"]), fates.where(is_archived)
-            key = ["staged_id", "ref_date"]
-            gone, kept = (rewrite.rows.join(leaving, key, how) for how in ("semi", "anti"))
-            parts = [Part(archive_table(feed), gather_dates(gone)), rewrite.keeping(kept)]
-            lake.load(lake.load_id(f"{RETENTION_STEP}-{feed.name}"), parts, notes=rewrite.note)
+            rewrite = lake.rewrite(feed, found["dates"])
+            with temporary_steps(spark):
+                gone, kept = _split(rewrite.rows, fates.where(is_archived))
+                parts = [Part(archive_table(feed), gather_dates(gone)), rewrite.keeping(kept)]
+                lake.load(lake.load_id(f"{RETENTION_STEP}-{feed.name}"), parts, notes=rewrite.note)
         counts = [F.count_if(F.col("fate") == fate).alias(fate) for fate in _FATES]
         return fates.groupBy(F.lit(feed.name).alias("feed"), "ref_date").agg(*counts)
 

@@ -93,17 +93,24 @@ def archive_table(feed: Feed) -> str:
 
 @dataclass(frozen=True)
 class Rewrite:
-    """The staged ``rows`` of a feed that are to be written anew, and the ``note`` for that load."""
+    """The staged ``rows`` of a feed that are to be written anew, and the ``note`` for that load.
+
+    ``carried`` are a given table's rows of other dates. They are copied as they are, so they stay
+    out of the joins by which a job picks the rows to keep.
+    """
 
     feed: Feed
     dates: Dates
     rows: DataFrame
     note: dict[str, list[str]]
+    carried: DataFrame | None = None
 
     def keeping(self, rows: DataFrame) -> Part:
         """The part that leaves only these of the rows in staging."""
-        kept = folders.gather_dates(rows.select(self.rows.columns))
-        return Part(self.feed.staging_table, kept, self.dates, label="kept")
+        kept = rows.select(self.rows.columns)
+        if self.carried is not None:
+            kept = kept.unionByName(self.carried)
+        return Part(self.feed.staging_table, folders.gather_dates(kept), self.dates, label="kept")
 
 
 class Lake(LoadedTables):
@@ -198,16 +205,20 @@ class Lake(LoadedTables):
         """Prepare to write a feed's staged dates anew.
 
         A given table cannot be changed, so all its rows come along, once. The note names its files,
-        which no longer count afterwards.
+        which no longer count afterwards. Its rows without a date are left for the job to judge.
         """
         rows = self.read_by_date(feed.staging_table, staging_schema(feed))
         if dates != ALL_DATES:
             rows = rows.where(folders.on_dates(dates))
-        given_files = set()
+        given_files, carried = set(), None
         if (given := self._given_staging(feed)) is not None:
-            rows = rows.unionByName(as_stored(given, feed))
             given_files = _file_names(given, feed) - self._taken_along(feed)
-        return Rewrite(feed, dates, rows, {_rewrites_topic(feed): sorted(given_files)})
+            given = as_stored(given, feed)
+            if dates != ALL_DATES:
+                may_change = folders.on_dates(dates) | F.isnull("ref_date")
+                given, carried = given.where(may_change), given.where(~may_change)
+            rows = rows.unionByName(given)
+        return Rewrite(feed, dates, rows, {_rewrites_topic(feed): sorted(given_files)}, carried)
 
     def is_rewritten(self, feed: Feed) -> bool:
         """Whether any of a feed's staged rows may have changed files."""

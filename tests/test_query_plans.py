@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from firmlake import plans
 from firmlake.feeds import COMPANIES, FAMILY_MEMBERS, FAMILY_TREES, TREES
@@ -16,7 +17,7 @@ from firmlake.session import settings
 from firmlake.sources import uploads
 from firmlake.sources.folders import dates_of, on_dates
 from firmlake.sources.lake import Lake
-from tests.builders import bag, company, run, upload
+from tests.builders import bag, company, logged, run, staged, upload
 
 
 @pytest.fixture
@@ -89,5 +90,26 @@ def test_a_rebuild_reads_only_its_fields(spark, sample_dir, plan_of):
     assert "IsNotNull(raw_data.globalUltimateDuns)" in plan and "familyTreeMembers" not in plan
 
 
+def test_retention_joins_only_documents_of_changed_dates_and_once(lake_of, monkeypatch):
+    lake = lake_of(
+        ods_datablocks_raw=[staged(company("1"), date) for date in ("20260101", "20260301")],
+        control_log=[logged("DWIngest_DataBlocks_20260101", "20260101")],
+    )
+    written, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, folder):
+        written.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(lake.spark, no_broadcasts | {"spark.sql.maxMetadataStringLength": "10000"}):
+        run(plans.staging_retention, lake)
+
+    joins = [plan for plan in written if "raw_json" in plan and "Join" in plan]
+    assert [re.findall(r"\w+Join", plan) for plan in joins] == [["ShuffledHashJoin"]]
+    assert re.search(r"PushedFilters: .*EqualTo\(ref_date,20260101\).*raw_data", joins[0])
+
+
 def test_declared_types_are_checked_without_python(spark, sample_dir, plan_of):
     assert not re.search("Python|Arrow", plan_of(plans.upload_type_violations(spark, sample_dir)))

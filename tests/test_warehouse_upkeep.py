@@ -146,3 +146,31 @@ def test_retention_loses_nothing_and_keeps_what_is_current(spark, sample_dir, tm
     run(plans.dw_family_tree, lake)
     untouched = plans.dw_family_tree(spark, sample_dir)
     assert bag(warehouse_table(lake, "dw_family_tree")) == bag(untouched)
+
+
+def test_retention_neither_doubles_nor_drops_rows_with_repeated_or_missing_keys(lake_of):
+    old, current = staged(company("1")), staged(company("2"))
+    unnumbered = staged(company("3")) | {"staged_id": None}
+    recent, undated = staged(company("1"), "20260301"), staged(company("4"), None)
+    lake = lake_of(
+        ods_datablocks_raw=[old, old, current, current, unnumbered, recent, recent, undated],
+        control_log=[logged("DWIngest_DataBlocks_20260101", "20260101")],
+    )
+    columns = "staged_id", "ref_date", "raw_data.duns"
+    delivered = bag(lake.delivered(COMPANIES), *columns)
+
+    run(plans.staging_retention, lake)
+
+    assert bag(lake.delivered(COMPANIES), *columns) == delivered
+    archived = delivered - bag(lake.staged(COMPANIES), *columns)
+    assert archived == {(old["staged_id"], "20260101", "1"): 2}
+
+
+def test_a_rewrite_copies_other_given_dates_without_handing_them_to_the_job(lake_of):
+    dates = ["20260101", "20260102", "", None]
+    lake = lake_of(ods_datablocks_raw=[staged(company("1"), date) for date in dates])
+
+    rewrite = lake.rewrite(COMPANIES, ["20260101"])
+
+    assert bag(rewrite.rows, "ref_date") == {"20260101": 1, None: 1}
+    assert bag(rewrite.keeping(rewrite.rows).rows, "ref_date") == Counter(dates)
