staging_restart: look for leftovers once and join only their names

Symptom: Each restart scanned the given staging tables four times and shuffled nearly all their documents twice.
Evidence: Documents were sort-merge joined with all 39,290 waiting file names, though only 675 files had leftovers. Finding those repeated the report's own scan, and the copy into the lake read staging in two halves.
Fix: Leftovers are found once for both feeds, in the file list that the report has stored, and only their names are joined. The copy is split by date only if those names exceed the session's broadcast limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1001 -> 744 s, shuffle 5.33 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 1.54 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 4467 -> 2629 s, shuffle 60.11 -> 19.43 GB, spill 0.00 -> 0.00 GB, read 20.88 -> 8.97 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 1 GB of input CPU 1084 -> 818 s, shuffle 5.33 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 1.54 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -38,6 +38,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner finds the rows small enough to join them without a shuffle."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def measure_keys(
     rows: DataFrame, keys: Sequence[str], min_slice_rows: int = _MIN_ROWS_PER_SLICE
 ) -> KeyLoad:

@@ -15,6 +15,7 @@ from firmlake.functions.hashing import row_id, set_digest
 from firmlake.functions.json_values import as_declared, as_text, is_object, member
 from firmlake.operators.documents import UPLOAD, split_documents
 from firmlake.operators.latest import first_per_key
+from firmlake.operators.skew import fits_broadcast
 from firmlake.operators.union import union_all
 from firmlake.plans.control.units import UNIT, staging_successes, with_staging_unit
 from firmlake.scratch import materialize, materialize_measuring
@@ -27,6 +28,8 @@ logger = logging.getLogger(__name__)
 
 TAKEOVER_STEP = "takeover"
 
+_STAGED_FILE = ["feed", "ref_date", "file_name"]
+
 
 @dataclass
 class StagingRun:
@@ -70,13 +73,19 @@ def wrap_documents(files: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     )
 
 
-def stage_uploads(lake: Lake, source: UploadSource, replace_leftovers: bool = False) -> StagingRun:
+def stage_uploads(
+    lake: Lake,
+    source: UploadSource,
+    replace_leftovers: bool = False,
+    staged_files: DataFrame | None = None,
+) -> StagingRun:
     """Stage and log the open units among the uploads.
 
     Files are chosen by their names alone, and only those are read, once. A file that cannot be read
     is reported and counts as absent, so the next one of its unit takes its turn. With
     ``replace_leftovers``, and always after a takeover, the same commit removes the rows that
-    staging already holds of the chosen files.
+    staging already holds of the chosen files. A caller that has stored a list of the
+    ``staged_files`` (feed, ref_date, file_name) saves the scan that looks for those rows.
     """
     replace_leftovers = replace_leftovers or bool(lake.loads(TAKEOVER_STEP))
     waiting = source.listing
@@ -97,7 +106,7 @@ def stage_uploads(lake: Lake, source: UploadSource, replace_leftovers: bool = Fa
         )
         if read["failures"] < due["files"]:
             files = fetched.where("read_error IS NULL")
-            run.loads.append(_stage(lake, files, read["digest"], replace_leftovers))
+            run.loads.append(_stage(lake, files, read["digest"], replace_leftovers, staged_files))
         if not read["failures"]:
             return run
         logger.warning("%(failures)d uploads cannot be read and stay behind; %(example)s", read)
@@ -106,17 +115,36 @@ def stage_uploads(lake: Lake, source: UploadSource, replace_leftovers: bool = Fa
         waiting = waiting.join(failed, UPLOAD, "left_anti")
 
 
-def _stage(lake: Lake, files: DataFrame, digest: str, replace_leftovers: bool) -> str:
+def _leftovers(
+    lake: Lake, files: DataFrame, staged_files: DataFrame | None
+) -> list[tuple[Feed, list[str], DataFrame]]:
+    """The feeds that already hold rows of the files, each with those rows' dates and file names."""
+    if staged_files is None:
+        staged_files = lake.provenance().select(_STAGED_FILE).distinct()
+    leftovers, found = materialize_measuring(
+        staged_files.select(_STAGED_FILE).join(files, "file_name", "left_semi"),
+        dates=F.collect_set(F.struct("feed", "ref_date")),
+    )
+    return [
+        (feed, dates, leftovers.where(F.col("feed") == feed.name).select("file_name"))
+        for feed in FEEDS
+        if (dates := sorted(date for name, date in found["dates"] if name == feed.name))
+    ]
+
+
+def _stage(
+    lake: Lake,
+    files: DataFrame,
+    digest: str,
+    replace_leftovers: bool,
+    staged_files: DataFrame | None,
+) -> str:
     parts, notes = [Part(feed.staging_table, wrap_documents(files, feed)) for feed in FEEDS], {}
-    names = files.select("file_name")
-    for feed in FEEDS if replace_leftovers else ():
-        staged_names = lake.staged(feed).select("file_name", "ref_date").distinct()
-        if dates := dates_of(staged_names.join(names, "file_name", "left_semi")):
-            rewrite = lake.rewrite(feed, dates)
-            others = rewrite.rows.join(materialize(names), "file_name", "left_anti")
-            parts.append(rewrite.keeping(others))
-            # What is kept depends on more than the files, so a stopped attempt is not resumed.
-            notes, digest = notes | rewrite.note, None
+    for feed, dates, names in _leftovers(lake, files, staged_files) if replace_leftovers else ():
+        rewrite = lake.rewrite(feed, dates, carry=not fits_broadcast(names))
+        parts.append(rewrite.keeping(rewrite.rows.join(names, "file_name", "left_anti")))
+        # What is kept depends on more than the files, so a stopped attempt is not resumed.
+        notes, digest = notes | rewrite.note, None
     load = lake.load_id(STAGING_STEP)
     lake.load(load, parts, with_staging_unit(files).select(*UNIT, *UPLOAD), digest, notes)
     return load
@@ -158,13 +186,13 @@ def staging_restart(
 
     def file_sizes(is_final: bool) -> DataFrame:
         state = F.lit(is_final).alias("is_final")
-        return lake.provenance().groupBy("feed", "ref_date", "file_name", state).count()
+        return lake.provenance().groupBy(*_STAGED_FILE, state).count()
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     before = materialize(file_sizes(is_final=False))
-    loads = stage_uploads(lake, lake.uploads(), replace_leftovers=True).loads
+    loads = stage_uploads(lake, lake.uploads(), replace_leftovers=True, staged_files=before).loads
     is_final, is_restaged = F.col("is_final"), F.col("upload_id").isNotNull()
     return (
         before.unionByName(file_sizes(is_final=True))

@@ -201,11 +201,12 @@ class Lake(LoadedTables):
         text = F.coalesce("raw_json", F.to_json("raw_data"))
         return rows.withColumn("raw_data", as_declared(parse_document(text), feed.ruled_schema))
 
-    def rewrite(self, feed: Feed, dates: Dates) -> Rewrite:
+    def rewrite(self, feed: Feed, dates: Dates, carry: bool = True) -> Rewrite:
         """Prepare to write a feed's staged dates anew.
 
         A given table cannot be changed, so all its rows come along, once. The note names its files,
         which no longer count afterwards. Its rows without a date are left for the job to judge.
+        Without ``carry`` all its rows are, which saves a scan if the job needs no shuffle for that.
         """
         rows = self.read_by_date(feed.staging_table, staging_schema(feed))
         if dates != ALL_DATES:
@@ -214,7 +215,7 @@ class Lake(LoadedTables):
         if (given := self._given_staging(feed)) is not None:
             given_files = _file_names(given, feed) - self._taken_along(feed)
             given = as_stored(given, feed)
-            if dates != ALL_DATES:
+            if carry and dates != ALL_DATES:
                 may_change = folders.on_dates(dates) | F.isnull("ref_date")
                 given, carried = given.where(may_change), given.where(~may_change)
             rows = rows.unionByName(given)

@@ -30,6 +30,30 @@ def plan_of(spark, capsys):
     return explain
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The physical plans of everything that is written or collected during the test."""
+    found, frame_type = [], type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frame_type.collect
+
+    def explain_and_write(writer, folder):
+        found.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, folder)
+
+    def explain_and_collect(rows):
+        found.append(rows._jdf.queryExecution().executedPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    monkeypatch.setattr(frame_type, "collect", explain_and_collect)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        yield found
+
+
+def scans_of(table: str, plans_run: list[str]) -> int:
+    return len(re.findall(rf"FileScan .*/{table}\.parquet", "\n".join(plans_run)))
+
+
 def test_flattening_reads_only_its_leaves_and_does_not_shuffle(spark, sample_dir, plan_of):
     documents = valid_documents(Lake(spark, sample_dir).staged(TREES), TREES)
 
@@ -111,5 +135,32 @@ def test_retention_joins_only_documents_of_changed_dates_and_once(lake_of, monke
     assert re.search(r"PushedFilters: .*EqualTo\(ref_date,20260101\).*raw_data", joins[0])
 
 
+@pytest.mark.parametrize(("broadcast_limit", "scans"), [("10m", 2), ("-1", 3)])
+def test_a_restart_lists_staging_once_and_splits_it_only_to_spare_a_shuffle(
+    lake_of, plans_run, broadcast_limit, scans
+):
+    kept, left_over = staged(company("1"), "20260301"), staged(company("2"))
+    unnamed = staged(company("3")) | {"file_name": None}
+    misdated = left_over | {"ref_date": ""}
+    undated = staged(company("4"), None)
+    again = upload(left_over["file_name"], company("5"))
+    lake = lake_of(
+        ods_datablocks_raw=[kept, kept, left_over, left_over, unnamed, misdated, undated],
+        upload_files=[again, again],
+    )
+
+    with settings(lake.spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        report = run(plans.staging_restart, lake)
+
+    assert set(bag(report.drop("feed"))) == {
+        ("20260101", 1, 2, 1, 2),
+        ("20260301", 2, 0, 0, 2),
+        ("", 0, 1, 0, 0),
+        (None, 1, 0, 0, 1),
+    }
+    assert bag(lake.staged(COMPANIES), "doc_key") == {"1": 2, "3": 1, "4": 1, "5": 1}
+    assert scans_of(COMPANIES.staging_table, plans_run) == scans
+
+
 def test_declared_types_are_checked_without_python(spark, sample_dir, plan_of):
     assert not re.search("Python|Arrow", plan_of(plans.upload_type_violations(spark, sample_dir)))
