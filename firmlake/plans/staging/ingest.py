staging_restart: take over what the stopped run had finished

Symptom: A restart with leftovers parsed every upload and rewrote staging again, although the stopped run had finished those writes.
Evidence: The same four writes ran in both attempts, with 532,553 rows read and 225 MB of shuffle each time. Loads resume by a digest of their input, but this one had none, because the kept rows also depend on staging.
Fix: The digest now covers the path, size and modification time of the staging files that are rewritten. A restart resumes as other loads do, and writes anew if the uploads or those files have changed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1001 -> 744 s, shuffle 5.33 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 1.54 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 4467 -> 2629 s, shuffle 60.11 -> 19.43 GB, spill 0.00 -> 0.00 GB, read 20.88 -> 8.97 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 1 GB of input CPU 1084 -> 818 s, shuffle 5.33 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 1.54 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,8 +20,8 @@ from firmlake.operators.skew import fits_broadcast
 from firmlake.operators.union import union_all
 from firmlake.plans.control.units import UNIT, staging_successes, with_staging_unit
 from firmlake.scratch import materialize, materialize_measuring
-from firmlake.sources.folders import dates_of, on_dates
-from firmlake.sources.lake import STAGING_STEP, Lake
+from firmlake.sources.folders import date_folders, dates_of, file_stamps, on_dates
+from firmlake.sources.lake import STAGING_STEP, Lake, Rewrite
 from firmlake.sources.loads import Part
 from firmlake.sources.uploads import UploadSource
 
@@ -132,6 +133,19 @@ def _leftovers(
     ]
 
 
+def _digest_with_staging(digest: str, lake: Lake, rewrite: Rewrite) -> str:
+    """Extend the uploads' digest by the staging files that a rewrite reads.
+
+    What is kept depends on both, so a stopped attempt is resumed only if neither has changed.
+    """
+    table = rewrite.feed.staging_table
+    stamps = file_stamps(lake.spark, lake.data_dir, f"{table}.parquet")
+    for date, folder in date_folders(lake.spark, lake.table_folder(table)).items():
+        if date in rewrite.dates:
+            stamps += file_stamps(lake.spark, folder)
+    return hashlib.sha256(repr((digest, rewrite.dates, rewrite.note, stamps)).encode()).hexdigest()
+
+
 def _stage(
     lake: Lake,
     files: DataFrame,
@@ -143,8 +157,7 @@ def _stage(
     for feed, dates, names in _leftovers(lake, files, staged_files) if replace_leftovers else ():
         rewrite = lake.rewrite(feed, dates, carry=not fits_broadcast(names))
         parts.append(rewrite.keeping(rewrite.rows.join(names, "file_name", "left_anti")))
-        # What is kept depends on more than the files, so a stopped attempt is not resumed.
-        notes, digest = notes | rewrite.note, None
+        notes, digest = notes | rewrite.note, _digest_with_staging(digest, lake, rewrite)
     load = lake.load_id(STAGING_STEP)
     lake.load(load, parts, with_staging_unit(files).select(*UNIT, *UPLOAD), digest, notes)
     return load

@@ -43,6 +43,19 @@ def find(spark: SparkSession, folder: str, glob: str = "") -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def file_stamps(spark: SparkSession, folder: str, glob: str = "") -> list[tuple[str, int, int]]:
+    """The path, size and time of last change of every file in what ``find`` would match."""
+    file_system, path = _locate(spark, pattern(folder, glob))
+    stamps = []
+    for status in file_system.globStatus(path) or []:
+        location = status.getPath().toString()
+        if status.isDirectory():
+            stamps += file_stamps(spark, location, "*")
+        else:
+            stamps.append((location, status.getLen(), status.getModificationTime()))
+    return sorted(stamps)
+
+
 def finished(spark: SparkSession, folder: str, glob: str) -> list[str]:
     """The full paths of the matching sub-folders whose write ran to its end."""
     return [path.removesuffix("/_SUCCESS") for path in find(spark, folder, f"{glob}/_SUCCESS")]

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from firmlake import plans
@@ -13,7 +14,7 @@ from firmlake.plans.staging.archive import upload_areas
 from firmlake.sources import folders
 from firmlake.sources.lake import UPLOAD_AREAS, Lake
 from firmlake.sources.loads import Part
-from tests.builders import NOON, bag, company, logged, run, staged, tree, upload
+from tests.builders import NOON, add_rows, bag, company, logged, run, staged, tree, upload
 from tests.failures import failing_to_write, stopping_before_logging
 
 LATER = NOON + timedelta(days=1)
@@ -108,6 +109,50 @@ def test_restart_replaces_what_stopped_runs_left(lake_of):
     assert lake.control_log().count() == 2
 
 
+@pytest.fixture
+def lake_with_leftovers(lake_of):
+    return lake_of(
+        ods_datablocks_raw=[staged(company("left over")), staged(company("kept"), sender="other")],
+        upload_files=[upload("acme_data_blocks_20260101.json", company("new"))],
+    )
+
+
+def test_a_restart_takes_over_what_the_stopped_run_had_written(lake_with_leftovers):
+    lake, table = lake_with_leftovers, COMPANIES.staging_table
+    with stopping_before_logging():
+        run(plans.staging_restart, lake)
+    written = {file.name for file in Path(lake.attempts_folder).glob(f"**/{table}/*/*.parquet")}
+
+    run(plans.staging_restart, lake)
+
+    assert bag(lake.staged(COMPANIES), "doc_key") == {"kept": 1, "new": 1}
+    assert lake.control_log().count() == 1
+    assert {file.name for file in Path(lake.table_folder(table)).glob("*/*.parquet")} == written
+
+
+@pytest.mark.parametrize("change", ["given file added", "given file edited", "own file added"])
+def test_a_restart_writes_anew_if_staging_has_changed(lake_with_leftovers, tmp_path, change):
+    lake, table = lake_with_leftovers, COMPANIES.staging_table
+    (given_file,) = Path(lake.data_dir).glob(f"{table}.parquet/*")
+    copy = staged(company("kept"), sender="other")
+    if change == "own file added":
+        run(plans.staging_compaction, lake)
+    with stopping_before_logging():
+        run(plans.staging_restart, lake)
+
+    if change == "given file added":
+        add_rows(lake.data_dir, ods_datablocks_raw=[copy])
+    elif change == "given file edited":
+        add_rows(tmp_path, ods_datablocks_raw=[staged(company("left over")), copy, copy])
+        given_file.write_bytes(next(tmp_path.glob(f"{table}.parquet/*")).read_bytes())
+    else:
+        rows = lake.staged(COMPANIES).where("doc_key = 'kept'")
+        lake.load(lake.load_id("any"), [Part(table, rows)])
+    run(plans.staging_restart, lake)
+
+    assert bag(lake.staged(COMPANIES), "doc_key") == {"kept": 2, "new": 1}
+
+
 def test_a_file_is_archived_only_once_logged_and_then_exactly_once(lake_of):
     good = upload("a_data_blocks_20260101.json", company("1"))
     bad = upload("notes.txt", "hello")
