@@ -184,5 +184,38 @@ def test_an_audit_reads_the_log_once_and_no_staging_for_the_quarantine_alone(lak
         assert scans_of(feed.staging_table, plans_run) == len(feed.tables)
 
 
+@pytest.mark.parametrize(("broadcast_limit", "scans"), [("10m", 3), ("-1", 4)])
+def test_a_correction_reuses_the_contents_and_counts_that_it_was_judged_by(
+    lake_of, plans_run, broadcast_limit, scans
+):
+    old, untimed = staged(company("old")), staged(company("old"), loaded=None)
+    empty = old | {"raw_data": None}
+    unnamed = staged(company("unnamed")) | {"file_name": None}
+    others = [staged(company("other"), date) for date in ("20260301", None)]
+    corrected = upload(old["file_name"], [company("new"), company("new"), {}])
+    never_staged = upload("lost_data_blocks_20260101.json", company("found"))
+    activities = [f"ODSIngest_{sender}_data_blocks" for sender in ("acme", "lost")]
+    lake = lake_of(
+        ods_datablocks_raw=[old, old, untimed, empty, unnamed, *others],
+        upload_files=[corrected, corrected, never_staged],
+        control_log=[
+            logged(activity, "20260101")
+            for activity in (*activities, "DWIngest_DataBlocks_20260101")
+        ],
+    )
+
+    with settings(lake.spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        report = run(plans.correction_load, lake)
+
+    assert bag(report, "upload_id", "removed_rows", "added_rows", "invalid_rows") == {
+        (corrected["upload_id"], 4, 3, 1): 1,
+        (never_staged["upload_id"], 0, 1, 0): 1,
+    }
+    now_staged = {"new": 2, None: 1, "found": 1, "unnamed": 1, "other": 2}
+    assert bag(lake.staged(COMPANIES), "doc_key") == now_staged
+    assert scans_of(COMPANIES.staging_table, plans_run) == scans
+    assert scans_of("upload_files", [plan for plan in plans_run if "content:string" in plan]) == 1
+
+
 def test_declared_types_are_checked_without_python(spark, sample_dir, plan_of):
     assert not re.search("Python|Arrow", plan_of(plans.upload_type_violations(spark, sample_dir)))
